@@ -1,0 +1,74 @@
+"""Folders on any file system that Spark can reach, and the cluster's shared work folder."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """The few file operations that DataFrame readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._root)
+
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._entry(name))
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it is missing."""
+        entries = self._files.listStatus(self._root) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, failing if it exists."""
+        self._files.create(self._entry(name), False).close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name."""
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has itself created."""
+        self._files.delete(self._entry(name), True)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self._root, name)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, which also receives DataFrame checkpoints.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine gets a
+    temporary folder in its place.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillroll-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def unique_name(prefix: str) -> str:
+    """A file name that no other run will choose."""
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder, inside the shared one, for the tables of one run."""
+    return f"{shared_folder(spark).rstrip('/')}/{unique_name(purpose)}"
