@@ -13,6 +13,16 @@ _DAMAGE = "_damaged_json"
 _LENIENT = {"columnNameOfCorruptRecord": _DAMAGE}
 _STRICT = {**_LENIENT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member whose number Spark would not write back as it stands, like 12.30, 1e2 or 0.0005.
+_UNUSUAL_NUMBER = (
+    r":\s*+-?+(?=[0-9])(?!(?:[0-9]++|(?!0\.000)[0-9]{1,7}+\.(?:0|[0-9]{0,7}[1-9]))[\s,}])"
+)
+# Everything, strings included, up to the next member that is a number; and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?[0-9]))*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+
 
 def evaluated_once(value: Column) -> Column:
     """``value`` as a one-row generator, to be given a name in a ``select`` or ``withColumn``.
@@ -23,6 +33,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_numerals_kept(text: Column) -> Column:
+    """JSON whose numbers, when read as text, come out as they are written.
+
+    Spark reads a number through a double, turning 12345678.90 into ``1.23456789E7``. The few
+    texts that have such a number get their numbers quoted.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
+
+
 def parse_object(text: Column, schema: StructType, strict: bool = False) -> Column:
     """As much of a JSON object as Spark can salvage, to be passed to :func:`is_intact`."""
     reporting = StructType([*schema.fields, StructField(_DAMAGE, StringType())])
@@ -47,6 +67,12 @@ def decode_list(text: Column, fields: Sequence[str]) -> Column:
     return F.from_json(F.when(text.startswith("[") | starts_list, text), list_type(fields))
 
 
+def decode_map(text: Column) -> Column:
+    """A flat JSON object as a map of texts; null unless the text is a well-formed object."""
+    intact = parse_object(text, StructType(), strict=True)[_DAMAGE].isNull()
+    return F.from_json(F.when(intact, text), "map<string,string>")
+
+
 def encode(value: Column) -> Column:
     """A struct or array as one line of compact JSON, without its null fields."""
     return F.to_json(value, {"ignoreNullFields": "true"})

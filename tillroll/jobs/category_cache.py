@@ -23,7 +23,7 @@ class CategoryCache:
     def merge(self, calls: DataFrame, load: int) -> None:
         """Count a load of logged calls. Loads have ascending numbers, and each counts once."""
         answers = (
-            calls.dropna(subset="product_name")
+            calls.filter("product_name IS NOT NULL")
             .select("call_id", "product_name", "replied_at", named_category(F.col("reply")))
             .toDF("call_id", "product_name", "replied_at", "vote")
             .distinct()
@@ -61,6 +61,7 @@ class CategoryCache:
             known = agreed.select("product_name", F.col("category").alias("reply"))
             looked_up = materialize(names.join(known, "product_name", "left"))
             asked = categorizer(looked_up.filter(F.isnull("reply")).drop("reply"))
-            return looked_up.dropna(subset="reply").unionByName(asked, allowMissingColumns=True)
+            hits = looked_up.filter("reply IS NOT NULL")
+            return hits.unionByName(asked, allowMissingColumns=True)
 
         return answer

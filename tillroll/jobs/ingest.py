@@ -47,7 +47,8 @@ def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     The uploads that have no content to store are listed in the table ``without_content``.
     """
     spark, path = uploads.sparkSession, f"{folder}/images"
-    new = unseen(uploads.dropna(subset="content"), read_parquet(spark, path, ARCHIVE), "upload_id")
+    files = uploads.filter("content IS NOT NULL")
+    new = unseen(files, read_parquet(spark, path, ARCHIVE), "upload_id")
     archive_entries(new).write.mode("append").parquet(path)
     hollow = uploads.filter(F.isnull("content")).select("upload_id", "filename")
     store(hollow, f"{folder}/without_content")
@@ -70,8 +71,8 @@ def extract_tickets(
 
     Where ``extracted`` is false, the reply was unusable and all ticket fields are null.
     """
-    admitted = record_replies(uploads, folder, converter, extractor).read().filter("rejection IS NULL")
-    tickets = with_numeric_amounts(read_replies(admitted)).select(
+    replies = record_replies(uploads, folder, converter, extractor).read()
+    tickets = with_numeric_amounts(read_replies(replies.filter("rejection IS NULL"))).select(
         "upload_id", (F.col("outcome") == "ok").alias("extracted"), "failure", *TICKET_FIELDS
     )
     return store(tickets, f"{folder}/tickets")
@@ -92,22 +93,24 @@ def ingest(
     reached = statuses.mark
     for load in replies.commits():
         if reached is None or load.version > reached:
-            with cached(_judged(replies.read_commits(load))) as judged:
-                topic.publish(_messages(judged, models.categorizer, key), f"ingest-{load.token}")
-                statuses.append(judged, mark=load.version)
+            with cached(_with_status(replies.read_commits(load))) as readings:
+                topic.publish(_messages(readings, models.categorizer, key), f"ingest-{load.token}")
+                statuses.append(readings, mark=load.version)
     return statuses.read()
 
 
-def _judged(raw_replies: DataFrame) -> DataFrame:
+def _with_status(raw_replies: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     verdict = F.when(outcome == "ok", "published").when(outcome == "no_reply", "no_reply")
     status = F.coalesce("rejection", verdict.otherwise("bad_reply"))
     return read_replies(raw_replies).withColumn("status", status).drop("json_text")
 
 
-def _messages(judged: DataFrame, categorizer: Categorizer, key: str | None) -> DataFrame:
-    tickets = judged.filter("status = 'published'").select(
-        F.col("upload_id").alias("msg_offset"), F.col("uploaded_at").alias("sent_at"), *TICKET_FIELDS
+def _messages(readings: DataFrame, categorizer: Categorizer, key: str | None) -> DataFrame:
+    tickets = (
+        readings.filter("status = 'published'")
+        .select("upload_id", "uploaded_at", *TICKET_FIELDS)
+        .withColumnsRenamed({"upload_id": "msg_offset", "uploaded_at": "sent_at"})
     )
     enriched = enrich_tickets(tickets, categorizer, "msg_offset")
     return to_messages(enriched, key, keep=("msg_offset", "sent_at"))

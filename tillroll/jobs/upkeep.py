@@ -13,8 +13,8 @@ from tillroll.functions.text import stated
 from tillroll.jobs.serving import rebuild_gold
 from tillroll.operators.categorize import reviewed_categories
 from tillroll.operators.enrich import category_moves, recategorize
-from tillroll.operators.quality import validate_messages
-from tillroll.operators.tickets import messages_to_silver, parse_messages, to_silver, with_doubles
+from tillroll.operators.quality import VALIDATED_PATHS, validate_messages
+from tillroll.operators.tickets import parse_messages, to_silver, with_doubles
 from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import cached, materialize
@@ -41,16 +41,16 @@ def quarantine(messages: DataFrame, silver_path: str, quarantine_path: str) -> D
 
     Returns ``msg_offset``, ``accepted`` and ``reasons``, read back from the two tables.
     """
-    evidence = ("msg_offset", "sent_at", "msg_key", "value", "reasons")
-    checked = validate_messages(messages).withColumn(
-        "value", F.when(~F.col("accepted"), F.col("value"))
+    # Two passes, the second parsing little, cost less than keeping all parsed tickets around.
+    passed = validate_messages(messages).filter("accepted")
+    failed = validate_messages(messages, *VALIDATED_PATHS).filter("NOT accepted")
+    silver, held = concurrently(
+        messages.sparkSession,
+        lambda: store(to_silver(passed, keep=("msg_offset", "sent_at")), silver_path),
+        lambda: store(failed.select(*messages.columns, "reasons"), quarantine_path),
     )
-    with cached(to_silver(checked, keep=(*evidence, "accepted"))) as rows:
-        passed = rows.filter("accepted").select("msg_offset", "sent_at", *TICKET_FIELDS)
-        silver = store(passed, silver_path)
-        held = store(rows.filter("NOT accepted").select(*evidence), quarantine_path)
-    verdicts = silver.select("msg_offset", F.lit(True).alias("accepted"), F.lit("").alias("reasons"))
-    return verdicts.union(held.select("msg_offset", F.lit(False), "reasons"))
+    verdicts = held.select("msg_offset", F.lit(False).alias("accepted"), "reasons")
+    return verdicts.union(silver.select("msg_offset", F.lit(True), F.lit("")))
 
 
 def monthly_silver_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -10,9 +10,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import money, sum_or_zero
+from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.categories import is_category
-from tillroll.operators.tickets import dated, explode_lines
+from tillroll.operators.tickets import dated, explode_lines, with_money
 
 WEEK = 7
 
@@ -22,17 +22,18 @@ def fit_spend_trends(tickets: DataFrame, first_day: date, last_day: date) -> Dat
     length = (last_day - first_day).days + 1
     if length <= WEEK:
         raise ValueError("a trend needs more than a week of history")
-    numbers = [range((weekday - first_day.weekday()) % WEEK, length, WEEK) for weekday in range(WEEK)]
+    firsts = ((weekday - first_day.weekday()) % WEEK for weekday in range(WEEK))
+    numbers = [range(first, length, WEEK) for first in firsts]
     middles = [fmean(days) for days in numbers]
     spread = sum((day - middle) ** 2 for days, middle in zip(numbers, middles) for day in days)
 
     history = dated(tickets).filter(F.col("day").between(first_day, last_day))
     daily = (
-        explode_lines(history, "total_price", "category")
+        with_money(explode_lines(history, "total_price", "category"), "total_price")
         .filter(is_category(F.col("category")))
         .groupBy("category", "day")
-        .agg(F.sum(money(F.col("total_price"))).alias("spent"))
-        .dropna(subset="spent")
+        .agg(F.sum("total_price").alias("spent"))
+        .filter("spent IS NOT NULL")
         .withColumn("weekday", F.weekday("day"))
     )
     # Weekday middles are whole or half numbers, so one decimal keeps the sum exact.

@@ -31,7 +31,9 @@ CATEGORY_PROMPT = (
 )
 
 
-def hosted_extractor(connect: Connect, threads: int = 1, prompt: str = EXTRACTION_PROMPT) -> Extractor:
+def hosted_extractor(
+    connect: Connect, threads: int = 1, prompt: str = EXTRACTION_PROMPT
+) -> Extractor:
     """Ask a vision model once about each image, with ``threads`` calls in flight per task."""
 
     def reader() -> Callable[[bytes], str | None]:
@@ -57,8 +59,8 @@ def hosted_categorizer(
 
     def answer(names: DataFrame) -> DataFrame:
         # Names are small but slow, and Spark would size their partitions by bytes.
-        spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "product_name")
+        cores = names.sparkSession.sparkContext.defaultParallelism
         call = call_per_value(F.col("product_name"), labeller, str, threads)
-        return spread.withColumn("reply", call["result"])
+        return names.repartition(cores, "product_name").withColumn("reply", call["result"])
 
     return answer

@@ -26,6 +26,7 @@ _PIECES = (
     r"(?<!\p{L})(\p{L}{5})",  # as much of a word as an abbreviation keeps
     r"([0-9]++ ?\p{L}*+)",  # pack sizes
 )
+_OVERLAP = 2
 
 
 def review_splits(labels: DataFrame, cutoff: date) -> DataFrame:
@@ -45,7 +46,8 @@ def train(labels: DataFrame, cutoff: date, model_path: str) -> None:
     # One blank name per category keeps class numbers aligned even if a category has no review.
     blanks = labels.sparkSession.range(1).select(F.lit(""), F.explode(F.lit(_CLASSES)))
     examples = known.select("product_name", "category").union(blanks)
-    numbered = examples.withColumn("label", F.array_position(F.lit(_CLASSES), F.col("category")) - 1)
+    label = F.array_position(F.lit(_CLASSES), F.col("category")) - 1
+    numbered = examples.withColumn("label", label)
     NaiveBayes(smoothing=0.02).fit(_with_features(numbered)).save(model_path)
 
 
@@ -54,10 +56,17 @@ def learned_categorizer(model_path: str) -> Categorizer:
     model = NaiveBayesModel.load(model_path)
 
     def answer(names: DataFrame) -> DataFrame:
-        return model.transform(_with_features(names)).select(
-            *names.columns,
-            F.get(F.lit(_CLASSES), F.col("prediction").cast("int")).alias("reply"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        # Overlapping pieces repeat their evidence, which would push every probability to 0 or 1.
+        best, damping = F.array_max("_scores"), F.sqrt(F.array_size("_pieces") + 1) * _OVERLAP
+        odds = F.transform("_scores", lambda score: F.exp((score - best) / damping))
+        return (
+            model.transform(_with_features(names))
+            .withColumn("_scores", vector_to_array(F.col("rawPrediction")))
+            .select(
+                *names.columns,
+                F.get(F.lit(_CLASSES), F.col("prediction").cast("int")).alias("reply"),
+                (1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("confidence"),
+            )
         )
 
     return answer
@@ -67,7 +76,7 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
     """Per split: how many names got their ``reviewed`` category."""
     right = F.count_if(F.col("category") == F.col("reviewed"))
     return (
-        predictions.dropna(subset="reviewed")
+        predictions.filter("reviewed IS NOT NULL")
         .groupBy("split")
         .agg(F.count("*").alias("names"), ratio(right, F.count("*")).alias("accuracy"))
     )

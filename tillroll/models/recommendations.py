@@ -6,11 +6,12 @@ strongest tastes just far enough to be sure of enough products that they have no
 work therefore grows with the number of purchases, not with users times products.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.replies import user_tickets
@@ -20,11 +21,14 @@ from tillroll.scaling.joins import Lookup
 from tillroll.scaling.ordering import ranked
 from tillroll.scaling.reuse import materialize
 from tillroll.sources.tables import empty_table
-from tillroll.sources.versioned import store
+from tillroll.sources.versioned import load, store
 
 TASTES = 8
 _TASTES_READ = 2
-_PURCHASES_PER_BLOCK = 5_000_000
+_PURCHASES_PER_BLOCK = 250_000
+# ALS solves each user and each product in one task. One with more purchases than this is trained
+# as several parts, each with a random share of the purchases, whose tastes are then added up.
+PURCHASES_PER_PART = 50_000
 _PAIR = ["user_id", "product_name"]
 
 
@@ -36,12 +40,14 @@ class TasteModel:
     products: DataFrame
 
 
-def split_purchases(uploads: DataFrame, log: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def split_purchases(
+    uploads: DataFrame, log: DataFrame, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
     """The distinct pairs of user and product uploaded before ``cutoff``, and those from then on."""
     early = F.col("uploaded_at") < cutoff
     pairs = materialize(
         explode_lines(user_tickets(uploads, log, "items.name"), "name")
-        .dropna(subset="product_name")
+        .filter("product_name IS NOT NULL")
         .groupBy(*_PAIR)
         .agg(F.max(early).alias("early"), F.max(~early).alias("late"))
     )
@@ -49,35 +55,36 @@ def split_purchases(uploads: DataFrame, log: DataFrame, cutoff: date) -> tuple[D
 
 
 def train(purchases: DataFrame, folder: str, seed: int = 42) -> TasteModel:
-    """Learn tastes from distinct purchases, and save them as the tables ``users`` and ``products``."""
+    """Learn tastes from distinct purchases, and save the tables ``users`` and ``products``."""
     spark = purchases.sparkSession
     users, products, count = concurrently(
         spark,
-        lambda: _numbered(purchases, "user_id", "user"),
-        lambda: _numbered(purchases, "product_name", "item"),
+        lambda: _numbered_parts(purchases, "user_id"),
+        lambda: _numbered_parts(purchases, "product_name"),
         purchases.count,
     )
     user_factors = item_factors = empty_table(spark, "id int, features array<float>")
     if count:
-        ratings = products.join(users.join(purchases)).select("user", "item", F.lit(1).alias("rating"))
-        als = ALS(rank=TASTES, implicitPrefs=True, nonnegative=True, regParam=0.1, alpha=3, seed=seed)
-        fitted = als.setNumBlocks(1 + count // _PURCHASES_PER_BLOCK).fit(materialize(ratings))
+        ratings = _with_part(_with_part(purchases, users, "user"), products, "item")
+        als = ALS(rank=TASTES, implicitPrefs=True, nonnegative=True, seed=seed)
+        als.setNumBlocks(math.isqrt(count // _PURCHASES_PER_BLOCK) + 1)
+        fitted = als.fit(materialize(ratings.select("user", "item", F.lit(1).alias("rating"))))
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
-
-    def saved(numbered: Lookup, number: str, factors: DataFrame, name: str) -> DataFrame:
-        described = numbered.table.join(factors.toDF(number, "tastes"), number).drop(number)
-        return store(described, f"{folder}/{name}")
-
     tables = concurrently(
         spark,
-        lambda: saved(users, "user", user_factors, "users"),
-        lambda: saved(products, "item", item_factors, "products"),
+        lambda: store(_joined_parts(users, user_factors), f"{folder}/users"),
+        lambda: store(_joined_parts(products, item_factors), f"{folder}/products"),
     )
     return TasteModel(*tables)
 
 
+def load_model(spark: SparkSession, folder: str) -> TasteModel:
+    """The model that :func:`train` saved."""
+    return TasteModel(load(spark, f"{folder}/users"), load(spark, f"{folder}/products"))
+
+
 def suggest(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFrame:
-    """For each user, ``places`` products that they have not bought, or all there are, best first."""
+    """For each user, the best ``places`` products that they have not bought, or all there are."""
     weights = model.products.select("*", F.posexplode("tastes").alias("list", "weight"))
     strengths = F.transform("tastes", lambda weight, taste: F.struct(-weight, taste.alias("list")))
     readers = model.users.select(
@@ -86,7 +93,7 @@ def suggest(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFra
         F.col("tastes").alias("liking"),
         F.explode(F.slice(F.sort_array(strengths)["list"], 1, _TASTES_READ)).alias("list"),
     )
-    affinity = sum(F.get("liking", n).cast("double") * F.get("tastes", n) for n in range(TASTES))
+    affinity = sum(F.get("liking", n) * F.get("tastes", n) for n in range(TASTES))
     lists = _ranked_lists(weights, model.products.count())
     return _best_unbought(lists, readers, purchases, affinity, places)
 
@@ -108,11 +115,28 @@ def hit_report(later_purchases: DataFrame, **methods: DataFrame) -> DataFrame:
     return report
 
 
-def _numbered(purchases: DataFrame, column: str, number: str) -> Lookup:
-    """ALS wants small integers. Numbering in sorted order makes them the same in every run."""
+def _numbered_parts(purchases: DataFrame, column: str) -> Lookup:
+    """Each user's or product's ``parts``, numbered up to ``sum_so_far`` alike in every run."""
     counts = purchases.groupBy(column).agg(F.count("*").alias("purchases"))
-    positions = ranked(counts, [F.asc(column)])
-    return Lookup(positions.withColumnRenamed("position", number), column)
+    parted = counts.withColumn("parts", F.ceil(F.col("purchases") / PURCHASES_PER_PART))
+    numbered = ranked(parted, [F.asc(column)], running_sum="parts")
+    return Lookup(numbered.select(column, "purchases", "parts", "sum_so_far"), column)
+
+
+def _with_part(purchases: DataFrame, numbered: Lookup, name: str) -> DataFrame:
+    part = F.col("sum_so_far") - F.pmod(F.xxhash64(F.lit(name), *_PAIR), "parts")
+    return numbered.join(purchases).select(*purchases.columns, part.alias(name))
+
+
+def _joined_parts(numbered: Lookup, factors: DataFrame) -> DataFrame:
+    numbers = F.sequence(F.col("sum_so_far") - F.col("parts") + 1, "sum_so_far")
+    tastes = F.array(*(F.sum(F.get("features", taste)) for taste in range(TASTES)))
+    return (
+        numbered.table.withColumn("id", F.explode(numbers))
+        .join(factors, "id")
+        .groupBy(*numbered.keys, "purchases")
+        .agg(tastes.alias("tastes"))
+    )
 
 
 def _stable(weight: Column) -> Column:
@@ -132,13 +156,21 @@ def _best_unbought(
     lists: Lookup, readers: DataFrame, purchases: DataFrame, score: Column, places: int
 ) -> DataFrame:
     # Even if all of a user's purchases head a list, this many places hold enough other products.
-    depth = F.sequence(F.lit(1).cast("bigint"), F.col("purchases") + places)
+    depth = F.col("purchases") + places
+    starts = F.sequence(F.lit(1), depth, F.lit(PURCHASES_PER_PART))
+    stretch = F.sequence("start", F.least(F.col("start") + PURCHASES_PER_PART - 1, depth))
+    wanted = (
+        readers.withColumn("start", F.explode(starts))
+        .repartition("user_id", "start")
+        .withColumn("place", F.explode(stretch))
+    )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_name")
     return (
-        lists.join(readers.withColumn("place", F.explode(depth)), "inner")
+        lists.join(wanted, "inner")
         .groupBy(*_PAIR)
         .agg(F.max(_stable(score)).alias("score"))
         .join(purchases, _PAIR, "left_anti")
-        .select("user_id", F.row_number().over(best_first).alias("position"), "product_name", "score")
+        .withColumn("position", F.row_number().over(best_first))
         .filter(F.col("position") <= places)
+        .select("user_id", "position", "product_name", "score")
     )

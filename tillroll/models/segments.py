@@ -5,8 +5,6 @@ the partitioning. So the starting centres are the best of many quick tries on a
 and Lloyd's passes then fit them to all mixes. The same tickets always give the same segments.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.categories import is_category
 from tillroll.functions.ticket_json import evaluated_once
 from tillroll.operators.tickets import parse_messages
-from tillroll.scaling.reuse import cached
+from tillroll.scaling.reuse import materialize
 from tillroll.schemas import CATEGORIES
 
 _SEEDING_MIXES = 2000
@@ -45,59 +43,80 @@ def segment_tickets(
     mixes: DataFrame, segments: int = 6, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """Each ticket's ``segment`` and ``distance`` to its mean; and each segment's size and mean."""
-    weighted = mixes.groupBy(*_SHARES).agg(
-        F.count("*").alias("tickets"), F.min(F.xxhash64(F.lit(seed), "msg_offset")).alias("lot")
-    )
-    with cached(weighted):
-        # A mix draws the lowest lot of its tickets, so common mixes are the likeliest to be taken.
-        sample = weighted.orderBy("lot").limit(_SEEDING_MIXES).drop("lot").collect()
-        means = _starting_centres(np.array(sample), segments, np.random.default_rng(seed))
-        for _ in range(_MAX_PASSES):
-            centres, means = means, means.copy()
-            for segment, _, mean in _profiles(weighted, centres).collect():
-                means[segment] = np.round(mean, 9)
-            if np.abs(means - centres).max() < _SETTLED_SHIFT:
-                break
-
-    placed = mixes.withColumn("segment", _nearest(centres))
-    distance = F.sqrt(_squared_distance(F.get(_constant(means), F.col("segment"))))
-    profiles = _profiles(mixes.withColumn("tickets", F.lit(1)), centres)
-    return (
-        placed.select("msg_offset", "labelled_lines", "segment", distance.alias("distance")),
-        profiles.withColumn("mean_mix", F.map_from_arrays(F.lit(list(CATEGORIES)), "mean_mix")),
+    weighted = materialize(
+        mixes.groupBy(*_SHARES).agg(
+            F.count("*").alias("tickets"), F.min(F.xxhash64(F.lit(seed), "msg_offset")).alias("lot")
+        )
     )
+    centres = _starting_centres(*_sample(weighted), segments, np.random.default_rng(seed))
+    means = _mean_mixes(weighted, centres)
+    for _ in range(_MAX_PASSES):
+        if np.allclose(means, centres, rtol=0, atol=_SETTLED_SHIFT):
+            break
+        moved = _mean_mixes(weighted, means)
+        if np.isnan(moved).any():
+            break
+        centres, means = means, moved
+
+    distance = F.sqrt(F.get(_squared_distances(means), F.col("segment")))
+    placed = _with_segment(mixes, centres).withColumn("distance", distance)
+    by_category = F.map_from_arrays(F.lit(list(CATEGORIES)), "mean_mix")
+    return placed.drop(*_SHARES), _profiles(weighted, centres).withColumn("mean_mix", by_category)
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    """A mix's squared distance to each centre, as plain arithmetic that Spark can compile."""
+
+    def to(centre: list[float]) -> str:
+        gaps = (f"({share} - double('{value}'))" for share, value in zip(_SHARES, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.array(*(F.expr(to(centre)) for centre in centres.tolist()))
+
+
+def _with_segment(mixes: DataFrame, centres: np.ndarray) -> DataFrame:
+    nearest = F.array_position("gaps", F.array_min("gaps")) - 1
+    measured = mixes.withColumn("gaps", _squared_distances(centres))
+    return measured.withColumn("segment", nearest.cast("int")).drop("gaps")
 
 
 def _profiles(weighted: DataFrame, centres: np.ndarray) -> DataFrame:
     """The number of tickets nearest to each centre, and their mean mix."""
-    means = (f"sum({share} * tickets) / sum(tickets)" for share in _SHARES)
-    return weighted.groupBy(_nearest(centres).alias("segment")).agg(
-        F.sum("tickets").alias("tickets"), F.expr(f"array({', '.join(means)})").alias("mean_mix")
+    means = (F.sum(F.col(share) * F.col("tickets")) / F.sum("tickets") for share in _SHARES)
+    return (
+        _with_segment(weighted, centres)
+        .groupBy("segment")
+        .agg(F.sum("tickets").alias("tickets"), F.array(*means).alias("mean_mix"))
     )
 
 
-def _constant(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-
+def _mean_mixes(weighted: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One of Lloyd's passes; NaN for an empty segment. Nine places hide the order of summing."""
+    means = np.full_like(centres, np.nan)
+    for profile in _profiles(weighted, centres).collect():
+        means[profile.segment] = np.round(profile.mean_mix, 9)
+    return means
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with(F.array(*_SHARES), centre, lambda own, its: (own - its) * (own - its))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+def _sample(weighted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mixes with the lowest lots, and the number of tickets that each stands for.
 
-def _nearest(centres: np.ndarray) -> Column:
-    scored = F.transform(
-        _constant(centres),
-        lambda centre, index: F.struct(_squared_distance(centre), index.alias("segment")),
-    )
-    return F.array_min(scored)["segment"]
+    A mix holds the lowest lot of its tickets, so a common one is likelier to be drawn. Its weight
+    is divided by that chance.
+    """
+    rows = weighted.orderBy("lot").limit(_SEEDING_MIXES).collect()
+    drawn = np.array(rows, dtype=float).reshape(-1, len(weighted.columns))
+    points, tickets, lots = drawn[:, :-2], drawn[:, -2], drawn[:, -1]
+    cut = lots.max() / 2**64 + 0.5 if len(rows) == _SEEDING_MIXES else 1.0
+    return points, tickets / (1 - (1 - cut) ** tickets)
 
 
-def _starting_centres(sample: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on a sample whose rows are a mix and its weight."""
-    if len(sample) == 0:
+def _starting_centres(
+    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
+) -> np.ndarray:
+    """The best of several k-means++ runs on weighted points."""
+    if len(points) == 0:
         return np.zeros((1, len(_SHARES)))
-    points, weights = sample[:, :-1], sample[:, -1]
     if len(points) <= segments:
         return points
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.categories import category_or_fallback, is_category, named_category
 from tillroll.operators.tickets import explode_lines
+from tillroll.scaling.joins import Lookup
 
 Categorizer = Callable[[DataFrame], DataFrame]
 
@@ -27,7 +28,7 @@ def categorize(names: DataFrame, categorizer: Categorizer) -> DataFrame:
 
 def categorize_products(tickets: DataFrame, categorizer: Categorizer) -> DataFrame:
     """Every distinct line name, with its number of lines; each is categorised once."""
-    named = explode_lines(tickets, "name").dropna(subset="product_name")
+    named = explode_lines(tickets, "name").filter("product_name IS NOT NULL")
     return categorize(named.groupBy("product_name").agg(F.count("*").alias("lines")), categorizer)
 
 
@@ -40,23 +41,25 @@ def rule_categorizer(rules: DataFrame) -> Categorizer:
     have any size.
     """
     precedence = F.struct(F.isnull("priority"), "priority", "rule_id", "category")
-    anchored = (
+    anchored = Lookup(
         rules.filter("keyword != ''")
         .select(F.lower("keyword").alias("keyword"), precedence.alias("rule"))
-        .withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH))
+        .withColumn("piece", F.substring("keyword", 1, _ANCHOR_LENGTH)),
+        "piece",
     )
 
     def answer(names: DataFrame) -> DataFrame:
-        pieces = (
+        substrings = (
             F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{length}}}))."))
             for length in range(1, _ANCHOR_LENGTH + 1)
         )
-        matches = (F.col("piece") == F.col("anchor")) & F.contains("lowered", "keyword")
+        # The null piece joins no rule, and so carries every name through to the result.
+        pieces = F.explode_outer(F.concat(F.array(F.lit(None)), *substrings))
+        cut_up = names.withColumn("lowered", F.lower("product_name")).withColumn("piece", pieces)
         winner = F.min("rule")
         return (
-            names.withColumn("lowered", F.lower("product_name"))
-            .withColumn("piece", F.explode_outer(F.concat(*pieces)))
-            .join(anchored, matches, "left")
+            anchored.join(cut_up)
+            .filter(F.isnull("piece") | F.contains("lowered", "keyword"))
             .groupBy(*names.columns)
             .agg(winner["rule_id"].alias("rule_id"), winner["category"].alias("reply"))
         )

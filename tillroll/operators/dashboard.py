@@ -47,7 +47,7 @@ def spend_by_supermarket(silver: DataFrame) -> DataFrame:
     total = stored_money(F.col("total"))
     not_in_euros = F.when(F.col("currency").isin(*EURO_NAMES), None).otherwise(total)
     shops = (
-        silver.dropna(subset="supermarket")
+        silver.filter("supermarket IS NOT NULL")
         .groupBy("supermarket")
         .agg(
             F.count("*").alias("tickets"),

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ticket_json
-from tillroll.functions.amounts import money
 from tillroll.operators.categorize import Categorizer, categorize
-from tillroll.operators.gold import SPEND_FIELDS
+from tillroll.operators.gold import spend_lines
 from tillroll.operators.tickets import entries, explode_lines, parse_messages, with_doubles
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import materialize
@@ -64,11 +63,11 @@ def recategorize(silver: DataFrame, categories: Lookup) -> DataFrame:
 
 def category_moves(silver: DataFrame, categories: Lookup) -> DataFrame:
     """The lines and spend that :func:`recategorize` moves, or leaves, between two categories."""
-    lines = explode_lines(silver, *SPEND_FIELDS).withColumnRenamed("category", "old_category")
+    lines = spend_lines(silver).withColumnRenamed("category", "old_category")
     return with_doubles(
         categories.join(lines)
         .groupBy("old_category", F.coalesce("category", "old_category").alias("new_category"))
-        .agg(F.count("*").alias("lines"), F.sum(money(F.col("total_price"))).alias("total_spent"))
+        .agg(F.count("*").alias("lines"), F.sum("total_price").alias("total_spent"))
     )
 
 
@@ -116,11 +115,12 @@ def _rewrite_by_join(
         F.posexplode_outer("items.name").alias("index", "product_name"),
     ).withColumn("ticket", F.when(is_first, F.col("ticket")))
     found = F.sort_array(F.collect_list(F.struct("index", "category")))["category"]
+    lines = F.transform("items", lambda line, index: rewrite(line, F.get("_found", index)))
     return (
         categories.join(names)
         .groupBy(key)
         .agg(F.first("ticket", ignorenulls=True).alias("ticket"), found.alias("_found"))
         .select("ticket.*", "_found")
-        .withColumn("items", F.transform("items", lambda line, i: rewrite(line, F.get("_found", i))))
+        .withColumn("items", lines)
         .drop("_found")
     )

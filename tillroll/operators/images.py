@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import images
+from tillroll.functions.ticket_json import decode_map
 from tillroll.operators.model_calls import call_per_value
 
 Converter = Callable[[bytes], bytes]
@@ -39,7 +40,7 @@ def archive_entries(uploads: DataFrame) -> DataFrame:
 
     ``metadata`` holds the entries of ``meta``, none if that is missing or broken, and the user.
     """
-    given = F.map_entries(F.from_json("meta", "map<string,string>"))
+    given = F.map_entries(decode_map(F.col("meta")))
     user = F.map_entries(F.create_map(F.lit("user_id"), F.col("user_id").cast("string")))
     stated = F.concat(
         F.coalesce(given, F.array()), F.when(F.isnull("user_id"), F.array()).otherwise(user)
@@ -62,7 +63,7 @@ def archive_entries(uploads: DataFrame) -> DataFrame:
 
 
 def normalize_images(uploads: DataFrame, converter: Converter) -> DataFrame:
-    """Replace ``content`` by an ``image`` that an extractor can read, judging by content alone.
+    """Replace ``content`` by an ``image`` that an extractor can read, going by content alone.
 
     The ``action`` is ``keep`` for JPEG and PNG, ``convert`` for other images and ``reject`` for the
     rest. Only images to convert leave the JVM. If the converter fails, ``image`` is null and
@@ -105,7 +106,9 @@ def read_uploads(uploads: DataFrame, converter: Converter, extractor: Extractor)
 
 def recorded_extractor(log: DataFrame) -> Extractor:
     """Answer from a vision model's log, to process uploads again without paying again."""
-    recorded = log.select(F.col("upload_id").alias("_id"), "reply", "failure").distinct()
+    replies = log.select(F.col("upload_id").alias("_id"), "reply", "failure")
+    # Replies compress so well that, going by file size, Spark would broadcast far too many.
+    recorded = replies.dropDuplicates(["_id"]).hint("merge")
 
     def answer(rows: DataFrame) -> DataFrame:
         light = rows.withColumn("_asked", F.col("image").isNotNull()).drop("image")

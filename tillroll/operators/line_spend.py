@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import money, ratio, sum_or_zero
+from tillroll.functions.amounts import ratio, sum_or_zero
 from tillroll.functions.dates import month_of, printed_month
-from tillroll.functions.ticket_json import evaluated_once
-from tillroll.operators.gold import SPEND_FIELDS, combined_measures, line_spend, spend_measures
-from tillroll.operators.tickets import dated, explode_lines, explode_lines_by, with_doubles
+from tillroll.operators import gold
+from tillroll.operators.tickets import (
+    dated,
+    explode_lines,
+    explode_lines_by,
+    with_doubles,
+    with_money,
+)
 from tillroll.scaling.ordering import ranked
 from tillroll.scaling.reuse import materialize
 
@@ -17,7 +22,7 @@ SKETCH_BITS = 14
 
 def spend_by_product(tickets: DataFrame) -> DataFrame:
     """All products ranked by spend, with the share of the money taken up to each."""
-    products = _spend_with_tickets(tickets, "name").dropna(subset="product_name")
+    products = _spend_with_tickets(tickets, "name").filter("product_name IS NOT NULL")
     order = [F.desc_nulls_last("total_spent"), F.asc("product_name")]
     return ranked(products, order, running_sum="total_spent").select(
         "product_name",
@@ -37,9 +42,10 @@ def spend_by_category(tickets: DataFrame) -> DataFrame:
 
 
 def _spend_with_tickets(tickets: DataFrame, key: str) -> DataFrame:
-    lines = explode_lines_by(tickets, key, *(field for field in SPEND_FIELDS if field != key))
+    others = (field for field in gold.SPEND_FIELDS if field != key)
+    lines = with_money(explode_lines_by(tickets, key, *others), "total_price")
     holding = F.count_if("is_first").alias("tickets")
-    return lines.groupBy(lines.columns[0]).agg(*spend_measures(), holding)
+    return lines.groupBy(lines.columns[0]).agg(*gold.spend_measures(), holding)
 
 
 def spend_cube(tickets: DataFrame) -> DataFrame:
@@ -49,10 +55,10 @@ def spend_cube(tickets: DataFrame) -> DataFrame:
     aggregate, so the lines themselves are not expanded eightfold.
     """
     dimensions = ("supermarket", "category", "month")
-    finest = line_spend(tickets.withColumn("month", printed_month(F.col("date"))), *dimensions)
+    finest = gold.line_spend(tickets.withColumn("month", printed_month(F.col("date"))), *dimensions)
     flags = {f"by_{name}": F.grouping(name) == 0 for name in dimensions}
     cube = finest.cube(*dimensions).agg(
-        *(flag.alias(name) for name, flag in flags.items()), *combined_measures()
+        *(flag.alias(name) for name, flag in flags.items()), *gold.combined_measures()
     )
     return with_doubles(cube).select(*flags, *dimensions, "total_spent", "num_items")
 
@@ -61,7 +67,7 @@ def top_products(tickets: DataFrame, places: int = 5) -> DataFrame:
     """The products with most spend in each supermarket and category."""
     keys = ["supermarket", "category", "product_name"]
     products = (
-        _lines_with_price(tickets, "name", "category")
+        gold.spend_lines(tickets.filter("supermarket IS NOT NULL"))
         .dropna(subset=[*keys, "total_price"])
         .groupBy(*keys)
         .agg(F.sum("total_price").alias("total_spent"), F.count("*").alias("num_items"))
@@ -77,11 +83,11 @@ def top_products(tickets: DataFrame, places: int = 5) -> DataFrame:
 
 def discount_savings(tickets: DataFrame) -> DataFrame:
     """What discounts saved on paid lines, by supermarket and category. Either sign is a saving."""
-    saving = F.abs(money(F.col("discount")))
+    lines = explode_lines(tickets, "total_price", "discount", "category")
     groups = (
-        _lines_with_price(tickets, "discount", "category")
+        with_money(lines, "total_price", "discount")
         .filter("total_price > 0")
-        .withColumn("saving", saving)
+        .withColumn("saving", F.abs("discount"))
         .groupBy("supermarket", "category")
         .agg(
             F.count("*").alias("lines"),
@@ -94,11 +100,6 @@ def discount_savings(tickets: DataFrame) -> DataFrame:
     return with_doubles(groups.withColumn("saving_rate", rate))
 
 
-def _lines_with_price(tickets: DataFrame, *other_fields: str) -> DataFrame:
-    lines = explode_lines(tickets, "total_price", *other_fields)
-    return lines.withColumn("total_price", evaluated_once(money(F.col("total_price"))))
-
-
 def product_sketches(tickets: DataFrame) -> DataFrame:
     """Per supermarket and month: the named lines, and a HyperLogLog sketch of their names."""
     monthly = dated(tickets).withColumn("month", month_of(F.col("day")))

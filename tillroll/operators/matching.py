@@ -25,7 +25,7 @@ RECEIPT_TRAITS = ("supermarket", "time", "location", "total")
 def unify_supermarket_names(silver: DataFrame) -> DataFrame:
     """Each spelling of a supermarket, with its group's most used name and its group's spend."""
     names = (
-        silver.dropna(subset="supermarket")
+        silver.filter("supermarket IS NOT NULL")
         .groupBy("supermarket")
         .agg(F.count("*").alias("tickets"), F.sum(stored_money(F.col("total"))).alias("spent"))
     )
@@ -46,7 +46,7 @@ def unify_product_names(tickets: DataFrame) -> DataFrame:
     """
     usage = materialize(
         explode_lines(tickets, "name", "category")
-        .dropna(subset="product_name")
+        .filter("product_name IS NOT NULL")
         .groupBy("product_name", "category")
         .agg(F.count("*").alias("lines"))
     )
@@ -54,7 +54,7 @@ def unify_product_names(tickets: DataFrame) -> DataFrame:
     grouped = _group_spellings(names, match_key(F.col("product_name")), fixed_digits=True)
     categories = (
         Lookup(grouped.select("product_name", "component"), "product_name")
-        .join(usage.dropna(subset="category"))
+        .join(usage.filter("category IS NOT NULL"))
         .groupBy("component", "category")
         .agg(F.sum("lines").alias("lines"))
         .groupBy("component")

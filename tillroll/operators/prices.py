@@ -5,13 +5,14 @@ a few misread lines do not move it.
 """
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import ratio
-from tillroll.functions.dates import month_number, month_of
 from tillroll.functions.categories import is_category
+from tillroll.functions.dates import month_number, month_of
 from tillroll.operators.tickets import dated, parse_messages, priced_lines, with_doubles
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.medians import lower_medians
@@ -25,7 +26,7 @@ PRICE_PATHS = ("supermarket", "date", "items.name", "items.unit_price")
 
 def shop_prices(tickets: DataFrame, *other_fields: str) -> DataFrame:
     """The priced lines of tickets with a supermarket and a valid ``day``, and their ``month``."""
-    placed = dated(tickets.dropna(subset="supermarket"))
+    placed = dated(tickets.filter("supermarket IS NOT NULL"))
     return priced_lines(placed.withColumn("month", month_of(F.col("day"))), *other_fields)
 
 
@@ -49,11 +50,9 @@ def price_history(tickets: DataFrame) -> DataFrame:
 def monthly_price_range(*sources: DataFrame) -> DataFrame:
     """Per product and month: the lowest and highest usual price among supermarkets, exactly."""
     keys = [*SHOP_PRODUCT, "month"]
-    lines, *others = (shop_prices(tickets).select(*keys, "unit_price") for tickets in sources)
-    for more in others:
-        lines = lines.unionByName(more)
+    priced = (shop_prices(tickets).select(*keys, "unit_price") for tickets in sources)
     return (
-        lower_medians(lines, keys, "unit_price")
+        lower_medians(reduce(DataFrame.union, priced), keys, "unit_price")
         .groupBy("product_name", "month")
         .agg(
             F.count("*").alias("supermarkets"),
@@ -84,7 +83,7 @@ def category_price_index(tickets: DataFrame) -> DataFrame:
     growth = F.log(ratio(F.col("unit_price"), F.lag("unit_price").over(timeline)))
     links = (
         monthly.withColumn("growth", F.when(follows, growth))
-        .dropna(subset="growth")
+        .filter("growth IS NOT NULL")
         .groupBy("category", "month")
         .agg(F.count("*").alias("matched_pairs"), F.avg("growth").alias("growth"))
     )
@@ -96,15 +95,17 @@ def category_price_index(tickets: DataFrame) -> DataFrame:
 def misread_prices(
     silver: DataFrame, messages: DataFrame, factor: int = 5, min_observations: int = 3
 ) -> DataFrame:
-    """The message lines whose unit price is ``factor`` times the product's usual one, or less
-    than it by that factor, as when the decimal point was lost.
+    """The message lines whose unit price is off by ``factor``, as when a point was lost.
+
+    A product's usual price comes from silver and the messages together.
     """
     parsed = parse_messages(messages, "items.name", "items.unit_price")
     columns = ("msg_offset", "line_no", "product_name", "unit_price")
     incoming = materialize(priced_lines(parsed).select(*columns))
     history = priced_lines(silver).select("product_name", "unit_price")
+    observed = history.union(incoming.select(*history.columns))
     usual = (
-        lower_medians(history.union(incoming.select(*history.columns)), ["product_name"], "unit_price")
+        lower_medians(observed, ["product_name"], "unit_price")
         .filter(F.col("observations") >= min_observations)
         .withColumnRenamed("unit_price", "usual_price")
     )
@@ -114,7 +115,7 @@ def misread_prices(
         Lookup(usual, "product_name")
         .join(incoming, "inner")
         .select(*columns, "usual_price", "observations", direction.alias("direction"))
-        .dropna(subset="direction")
+        .filter("direction IS NOT NULL")
     )
 
 
@@ -142,7 +143,7 @@ def price_quotes(messages: DataFrame) -> DataFrame:
     """The lowest unit ``price`` at which each message shows each product."""
     tickets = parse_messages(messages, "supermarket", "items.name", "items.unit_price")
     return (
-        priced_lines(tickets.dropna(subset="supermarket"))
+        priced_lines(tickets.filter("supermarket IS NOT NULL"))
         .groupBy("msg_offset", *SHOP_PRODUCT)
         .agg(F.min("unit_price").alias("price"))
     )

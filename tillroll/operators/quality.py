@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import lenient_number, money, number, sum_or_zero
 from tillroll.functions.dates import lenient_date, month_of, valid_date
 from tillroll.functions.text import stated, stripped
-from tillroll.functions.ticket_json import evaluated_once
-from tillroll.operators.tickets import explode_lines, parse_messages, with_doubles
+from tillroll.operators.tickets import explode_lines, parse_messages, with_doubles, with_money
 from tillroll.scaling.reuse import materialize
 
 # What a till's own rounding can explain.
 TICKET_TOLERANCE = Decimal("0.02")
 LINE_TOLERANCE = Decimal("0.01")
 
+VALIDATED_PATHS = ("supermarket", "date", "items.name", "total")
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Parse the messages and add ``accepted``, and the ``reasons`` why reports cannot use them."""
+
+def validate_messages(messages: DataFrame, *paths: str) -> DataFrame:
+    """Parse the messages and add ``accepted``, and the ``reasons`` why reports cannot use them.
+
+    If ``paths`` narrow the parsing, they must include ``VALIDATED_PATHS``.
+    """
     faults = {
         "no_supermarket": stated(stripped(F.col("supermarket"))).isNull(),
         "bad_date": valid_date(F.col("date")).isNull(),
@@ -27,7 +31,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     }
     listed = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     return (
-        parse_messages(messages)
+        parse_messages(messages, *paths)
         .withColumn("reasons", F.when(F.col("is_object"), listed).otherwise("unparsable"))
         .withColumn("accepted", F.col("reasons") == "")
     )
@@ -90,12 +94,10 @@ def line_arithmetic_errors(messages: DataFrame) -> DataFrame:
     """The lines whose price is not quantity times unit price, with or without the discount."""
     amounts = ("quantity", "unit_price", "total_price", "discount")
     tickets = parse_messages(messages, *(f"items.{field}" for field in ("name", *amounts)))
-    exact = F.struct(*(money(F.col(field)).alias(field) for field in amounts))
-    lines = explode_lines(tickets, "name", *amounts).withColumn("exact", evaluated_once(exact))
+    lines = with_money(explode_lines(tickets, "name", *amounts), *amounts)
 
-    expected = F.col("exact.quantity") * F.col("exact.unit_price")
-    charged = F.col("exact.total_price")
-    before_discount = charged + F.abs("exact.discount")
+    expected, charged = F.col("quantity") * F.col("unit_price"), F.col("total_price")
+    before_discount = charged + F.abs("discount")
     gap = F.least(F.abs(expected - charged), F.abs(expected - before_discount))
     return with_doubles(
         lines.filter(gap > LINE_TOLERANCE).select(
@@ -142,7 +144,7 @@ def review_sample(messages: DataFrame, size: int = 5, seed: int = 42) -> DataFra
     lot = F.xxhash64(F.lit(seed), "msg_offset")
     draw = F.row_number().over(Window.partitionBy("supermarket").orderBy(lot, "msg_offset"))
     drawn = tickets.withColumn("draw_no", draw).filter(F.col("draw_no") <= size)
-    shops = tickets.groupBy(F.col("supermarket").alias("shop")).agg(F.count("*").alias("population"))
+    shops = tickets.groupBy("supermarket").count().toDF("shop", "population")
     return drawn.join(shops, F.col("supermarket").eqNullSafe(F.col("shop"))).select(
         "supermarket", "draw_no", "population", "msg_offset"
     )

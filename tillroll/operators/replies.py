@@ -51,4 +51,4 @@ def recover_json(log: DataFrame) -> DataFrame:
 def user_tickets(uploads: DataFrame, log: DataFrame, *paths: str) -> DataFrame:
     """The uploads of known users that the extractor could read, with the ticket's fields."""
     readings = read_replies(log, *paths).filter("outcome = 'ok'").dropDuplicates(["upload_id"])
-    return uploads.dropna(subset="user_id").join(readings, "upload_id")
+    return uploads.filter("user_id IS NOT NULL").join(readings, "upload_id")

@@ -44,7 +44,7 @@ def spend_by_month(silver: DataFrame) -> DataFrame:
 def rolling_daily_spend(silver: DataFrame) -> DataFrame:
     """Each supermarket's spend per day, with its 7-day, 30-day and month-to-date totals."""
     days = (
-        dated(silver.dropna(subset="supermarket"))
+        dated(silver.filter("supermarket IS NOT NULL"))
         .groupBy("supermarket", "day")
         .agg(*_tickets_and_spend("day_spent"))
         .withColumn("number", F.unix_date("day"))
@@ -64,7 +64,7 @@ def store_basket_profile(silver: DataFrame) -> DataFrame:
     """Per store: the size and value of its baskets, and its share of the chain's spend."""
     store = ["supermarket", "location"]
     per_total = (
-        silver.dropna(subset="supermarket")
+        silver.filter("supermarket IS NOT NULL")
         .select(*store, _total().alias("total"), line_count(silver).alias("lines"))
         .groupBy(*store, "total")
         .agg(
@@ -135,7 +135,7 @@ def tax_breakdown(silver: DataFrame) -> DataFrame:
     )
     name = F.translate(F.upper("tax.name"), ". ", "")
     return with_doubles(
-        taxes.dropna(subset="tax")
+        taxes.filter("tax IS NOT NULL")
         .withColumn("amount", money(F.col("tax.amount")))
         .groupBy("quarter", "supermarket", name.alias("tax_name"))
         .agg(

@@ -29,6 +29,9 @@ def parse_messages(messages: DataFrame, *paths: str) -> DataFrame:
     an object that merely lacks these fields.
     """
     text, schema, salvaged = F.col("value").cast("string"), ticket_type(paths), F.col("_salvaged")
+    # Whole lists are passed on as text, whereas single leaves are wanted for their values.
+    if not paths or LIST_FIELDS.keys() & set(paths):
+        text = ticket_json.with_numerals_kept(text)
     fields = {field: F.when(F.col("is_object"), salvaged[field]) for field in schema.names}
     return (
         messages.withColumn("_salvaged", evaluated_once(ticket_json.parse_object(text, schema)))
@@ -137,14 +140,20 @@ def line_items(messages: DataFrame) -> DataFrame:
 
 def dated(tickets: DataFrame) -> DataFrame:
     """The tickets with a valid printed date, which is added as ``day``."""
-    return tickets.withColumn("day", valid_date(F.col("date"))).dropna(subset="day")
+    return tickets.withColumn("day", valid_date(F.col("date"))).filter("day IS NOT NULL")
+
+
+def with_money(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows with these text columns as exact amounts, each read once however often it is used."""
+    for column in columns:
+        rows = rows.withColumn(column, evaluated_once(money(F.col(column))))
+    return rows
 
 
 def priced_lines(tickets: DataFrame, *other_fields: str) -> DataFrame:
     """The named lines whose ``unit_price``, now an exact amount, is above 0."""
-    price = evaluated_once(money(F.col("unit_price")))
-    lines = explode_lines(tickets, "name", "unit_price", *other_fields)
-    return lines.withColumn("unit_price", price).filter("product_name IS NOT NULL AND unit_price > 0")
+    lines = with_money(explode_lines(tickets, "name", "unit_price", *other_fields), "unit_price")
+    return lines.filter("product_name IS NOT NULL AND unit_price > 0")
 
 
 def with_doubles(report: DataFrame) -> DataFrame:

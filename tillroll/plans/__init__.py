@@ -4,3 +4,22 @@ Each plan takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` hold
 in :mod:`tillroll.sources.tables`. A plan that writes also takes ``out_dir``, by default a new
 folder inside ``spark.checkpoint.dir``, and returns what it has read back from there.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All plans by name: the public functions of this package's modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if not found.ispkg)
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in names)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

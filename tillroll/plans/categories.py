@@ -1,4 +1,4 @@
-"""Categorising products, and judging and correcting their categories."""
+"""Categorising products, and checking and correcting their categories."""
 
 from datetime import date
 

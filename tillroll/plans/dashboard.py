@@ -27,7 +27,7 @@ def dashboard_refresh(
 
 def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the months that can be selected, oldest first."""
-    silver = DataFolder(spark, data_dir).read("silver_tickets")
+    silver = _silver(spark, data_dir, parsing=False)
     return dashboard.tickets_per_month(silver).select("month", "position")
 
 
@@ -35,36 +35,40 @@ def month_filter(
     spark: SparkSession, data_dir: str, months: Sequence[str] | None = PRESET_MONTHS
 ) -> DataFrame:
     """List the tickets printed in the chosen months; ``None`` chooses every month."""
-    return dashboard.in_months(DataFolder(spark, data_dir).read("silver_tickets"), months)
+    return dashboard.in_months(_silver(spark, data_dir, parsing=False), months)
 
 
 def tickets_per_month(
     spark: SparkSession, data_dir: str, months: Sequence[str] | None = PRESET_MONTHS
 ) -> DataFrame:
     """Count the tickets in each chosen month, oldest first; ``None`` chooses every month."""
-    return dashboard.tickets_per_month(DataFolder(spark, data_dir).read("silver_tickets"), months)
+    return dashboard.tickets_per_month(_silver(spark, data_dir, parsing=False), months)
 
 
 def spend_by_supermarket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum ticket totals per supermarket, and show how much was not stated in euros."""
-    return dashboard.spend_by_supermarket(DataFolder(spark, data_dir).read("silver_tickets"))
+    return dashboard.spend_by_supermarket(_silver(spark, data_dir, parsing=False))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the purchased lines of each category."""
-    return dashboard.category_counts(DataFolder(spark, data_dir).read("silver_tickets"))
+    return dashboard.category_counts(_silver(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category's share of the purchased lines, largest first."""
-    return dashboard.category_share(DataFolder(spark, data_dir).read("silver_tickets"))
+    return dashboard.category_share(_silver(spark, data_dir))
 
 
 def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every stored ticket for reading, with its lines and taxes as text."""
-    return dashboard.display_table(DataFolder(spark, data_dir).read("silver_tickets"))
+    return dashboard.display_table(_silver(spark, data_dir))
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns worth showing, for all tickets and for each supermarket's."""
-    return dashboard.column_usage(DataFolder(spark, data_dir).read("silver_tickets"))
+    return dashboard.column_usage(_silver(spark, data_dir, parsing=False))
+
+
+def _silver(spark: SparkSession, data_dir: str, parsing: bool = True) -> DataFrame:
+    return DataFolder(spark, data_dir).read("silver_tickets", parsing)

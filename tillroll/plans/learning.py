@@ -1,4 +1,4 @@
-"""Training the models, and using them. Data from ``HOLDOUT_FROM`` on only judges a model."""
+"""Training the models, and using them. Data from ``HOLDOUT_FROM`` on only tests a model."""
 
 from datetime import date, timedelta
 
@@ -29,8 +29,8 @@ def learned_product_categorizer(
     names = sold.union(labels.select("product_name")).dropna().distinct()
     predicted = categorize(names, product_classifier.learned_categorizer(model_path))
     splits = product_classifier.review_splits(labels, cutoff)
-    judged = predicted.join(splits, "product_name", "left").fillna({"split": "unlabelled"})
-    predictions = store(judged, f"{out_dir}/predictions")
+    compared = predicted.join(splits, "product_name", "left").fillna({"split": "unlabelled"})
+    predictions = store(compared, f"{out_dir}/predictions")
     store(product_classifier.accuracy_report(predictions), f"{out_dir}/accuracy")
     return predictions.select("product_name", "split", "category", "confidence")
 
@@ -55,8 +55,8 @@ def product_recommendations(
 
 def basket_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the messages into six kinds of shopping trip, and write each kind's size and mix."""
-    mixes = materialize(segments.category_mixes(DataFolder(spark, data_dir).read("ticket_messages")))
-    placed, profiles = segments.segment_tickets(mixes)
+    messages = DataFolder(spark, data_dir).read("ticket_messages")
+    placed, profiles = segments.segment_tickets(materialize(segments.category_mixes(messages)))
     store(profiles, out_dir or work_folder(spark, "segments"))
     return placed
 

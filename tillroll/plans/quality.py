@@ -53,7 +53,8 @@ def check_served_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_supermarket_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings of each supermarket's name, so that its spend is reported once."""
-    return matching.unify_supermarket_names(DataFolder(spark, data_dir).read("silver_tickets"))
+    silver = DataFolder(spark, data_dir).read("silver_tickets", parsing=False)
+    return matching.unify_supermarket_names(silver)
 
 
 def unify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show spend over time, with the change on the month and on the year before."""
-    return ticket_spend.spend_by_month(_silver(spark, data_dir))
+    return ticket_spend.spend_by_month(_silver(spark, data_dir, parsing=False))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each supermarket's daily spend with its 7-day, 30-day and month-to-date totals."""
-    return ticket_spend.rolling_daily_spend(_silver(spark, data_dir))
+    return ticket_spend.rolling_daily_spend(_silver(spark, data_dir, parsing=False))
 
 
 def top_products_per_supermarket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def store_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopping_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show tickets and mean spend by weekday and hour."""
-    return ticket_spend.shopping_hours(_silver(spark, data_dir))
+    return ticket_spend.shopping_hours(_silver(spark, data_dir, parsing=False))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month how tickets and spend divide among payment methods."""
-    return ticket_spend.payment_mix(_silver(spark, data_dir))
+    return ticket_spend.payment_mix(_silver(spark, data_dir, parsing=False))
 
 
 def tax_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def discount_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the unusually large ticket total of each supermarket."""
-    return ticket_spend.ticket_quantiles(_silver(spark, data_dir))
+    return ticket_spend.ticket_quantiles(_silver(spark, data_dir, parsing=False))
 
 
 def approx_distinct_products(
@@ -76,5 +76,5 @@ def approx_distinct_products(
     return line_spend.product_range(store(sketches, out_dir or work_folder(spark, "sketches")))
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).read("silver_tickets")
+def _silver(spark: SparkSession, data_dir: str, parsing: bool = True) -> DataFrame:
+    return DataFolder(spark, data_dir).read("silver_tickets", parsing)

@@ -101,7 +101,8 @@ all_tickets AS NOT MATERIALIZED (
         ) THEN try_cast(COLUMNS('^(subtotal|total)$') AS DOUBLE) END AS '\1_number',
         CASE WHEN regexp_full_match(
             COLUMNS('^(subtotal|total)$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'
-        ) THEN try_cast(COLUMNS('^(subtotal|total)$') AS DECIMAL(18, 4))::DECIMAL(19, 4) END AS '\1',
+        ) THEN try_cast(COLUMNS('^(subtotal|total)$') AS DECIMAL(18, 4))::DECIMAL(19, 4)
+        END AS '\1',
         CASE WHEN regexp_full_match(date, '\d{4}-\d\d?-\d\d?') AND date NOT LIKE '0000%'
             THEN try_cast(date AS DATE) END AS day,
         left(day::VARCHAR, 7) AS month

@@ -22,5 +22,7 @@ WITH RECURSIVE names AS (
 SELECT own.supermarket, own.tickets,
     first(peer.supermarket ORDER BY peer.tickets DESC, peer.supermarket) AS canonical,
     count(*) AS spellings, coalesce(sum(peer.spent), 0)::DOUBLE AS group_spent
-FROM names AS own JOIN reach ON start = own.supermarket JOIN names AS peer ON peer.supermarket = member
+FROM names AS own
+JOIN reach ON start = own.supermarket
+JOIN names AS peer ON peer.supermarket = member
 GROUP BY ALL

@@ -133,8 +133,8 @@ def stream_extraction_timeouts(
     data = DataFolder(spark, data_dir)
     watch = ExtractionWatch(spark, out_dir or work_folder(spark, "timeouts"))
     if not watch.closed:
-        uploads, replies = data.stream("receipt_uploads"), data.stream("extractor_replies")
-        await_all(watch.start(uploads, replies, interval=None))
+        replies = data.stream("extractor_replies", parsing=False)
+        await_all(watch.start(data.stream("receipt_uploads"), replies, interval=None))
         watch.close()
     return watch.outcomes()
 

@@ -11,7 +11,8 @@ from tillroll.sources.folders import shared_folder
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh column identities, Spark cannot always join a checkpoint back to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -17,6 +17,11 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._root)
@@ -59,9 +64,10 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillroll-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    uri = Folder(spark, folder).uri
+    if not (context.getCheckpointDir() or "").startswith(uri):
+        context.setCheckpointDir(uri)
+    return uri
 
 
 def unique_name(prefix: str) -> str:
@@ -71,4 +77,4 @@ def unique_name(prefix: str) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder, inside the shared one, for the tables of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/{unique_name(purpose)}"
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"

@@ -18,6 +18,13 @@ TABLE_SCHEMAS = {
     "category_rules": schemas.CATEGORY_RULES,
     "product_labels": schemas.PRODUCT_LABELS,
 }
+_JSON_TABLES = ("silver_tickets", "ticket_messages", "extractor_replies")
+
+# Compressed JSON that is worth a task of its own, and the least that Spark gives one by itself.
+_BYTES_PER_PARSING_TASK = 192 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# The stored history that a stream takes in one micro-batch while it catches up.
+BATCH_BYTES = 256 << 30
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -26,11 +33,30 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(nothing).select("row.*").limit(0)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A Parquet table that may not have been written yet: then it has columns but no rows."""
     if not Folder(spark, path).exists():
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).options(**options).parquet(path)
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a table that has just been read, from Spark's own listing."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def spread_for_parsing(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Repartition a small table of JSON that Spark would parse on at most half of the cores.
+
+    Spark sizes tasks by compressed bytes, and ticket JSON compresses tenfold. A table that is large
+    or has enough files is returned as it is. For a stream, pass a batch ``scan`` of its files.
+    """
+    scan = rows if scan is None else scan
+    size = scanned_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    if 2 * (size // _SMALLEST_SPLIT_BYTES + 1) > tasks or 2 * len(scan.inputFiles()) > tasks:
+        return rows
+    return rows.repartition(tasks)
 
 
 def read_batches(spark: SparkSession, *paths: str) -> DataFrame:
@@ -71,16 +97,20 @@ class DataFolder:
         """Where a table lies."""
         return f"{self.path}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        """A whole table."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path_of(table))
+    def read(self, table: str, parsing: bool = True) -> DataFrame:
+        """A whole table. Pass ``parsing=False`` if the JSON in it is not going to be parsed."""
+        scan = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path_of(table))
+        return spread_for_parsing(scan) if parsing and table in _JSON_TABLES else scan
 
-    def stream(self, table: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
+    def stream(self, table: str, parsing: bool = True) -> DataFrame:
         """A table as a stream of its files, oldest first, without copying it."""
         # The file source takes a single file only through a pattern, hence the braces.
-        return (
+        files = (
             self.spark.readStream.schema(TABLE_SCHEMAS[table])
-            .option("maxBytesPerTrigger", max_batch_bytes)
+            .option("maxBytesPerTrigger", BATCH_BYTES)
             .option("maxFileAge", "36500d")
             .parquet(f"{self.path}/{{{table}.parquet}}")
         )
+        if parsing and table in _JSON_TABLES:
+            return spread_for_parsing(files, self.read(table, parsing=False))
+        return files

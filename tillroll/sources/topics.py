@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import as_utc_time
 from tillroll.schemas import MESSAGES
 from tillroll.sources.folders import unique_name
-from tillroll.sources.tables import deliver, empty_table, stream_inbox
+from tillroll.sources.tables import deliver, empty_table, read_parquet, stream_inbox
 
 # Low bits of `msg_offset` that hold the Kafka partition; enough for 4096 partitions.
 PARTITION_BITS = 12
@@ -83,4 +83,4 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return read_parquet(spark, self.path, MESSAGES, recursiveFileLookup="true")

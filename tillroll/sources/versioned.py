@@ -12,6 +12,7 @@ A write may carry a *mark*, an ascending number such as a batch id or an offset.
 mark the table has already reached is skipped. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -26,6 +27,8 @@ from tillroll.sources.tables import empty_table, read_parquet
 # Upserts that may lie on top of a full version before the next one folds them all into it.
 MAX_UPSERT_LAYERS = 16
 
+_COMMIT_NAME = re.compile(r"(\d+)_(full|part)_(-?\d+)?_([0-9a-f]{32})")
+
 
 class Commit(NamedTuple):
     """One finished write: a ``full`` version of the table, or a ``part`` added to it."""
@@ -44,7 +47,7 @@ class Commit(NamedTuple):
     @classmethod
     def named(cls, name: str) -> "Commit":
         """The commit that a marker's name describes."""
-        version, kind, mark, token = name.split("_")
+        version, kind, mark, token = _COMMIT_NAME.fullmatch(name).groups()
         return cls(int(version), kind, int(mark) if mark else None, token)
 
 
@@ -91,11 +94,20 @@ class VersionedTable:
         fulls = [index for index, commit in enumerate(history) if commit.kind == "full"]
         return history[max(fulls, default=0) :]
 
+    def outdated_folders(self) -> list[str]:
+        """The data folders that replaced versions and failed writes have left behind.
+
+        A writer removes only what it wrote itself. These can be deleted while no job is running.
+        """
+        current = {commit.name for commit in self.commits()}
+        written = (name for name in self._data.names() if _COMMIT_NAME.fullmatch(name))
+        return [f"{self.path}/{name}" for name in written if name not in current]
+
     def read(self) -> DataFrame:
         """The current rows. Without commits, the path is read as plain Parquet, if it exists."""
         commits = self.commits()
         if not commits:
-            return read_parquet(self.spark, self.path, self.schema)
+            return read_parquet(self.spark, self.path, self.schema).select(*self._fields.names)
         if self.keys and len(commits) > 1:
             return self._newest_per_key([self.read_commits(commit) for commit in commits])
         return self.read_commits(*commits)
@@ -103,7 +115,7 @@ class VersionedTable:
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows that these commits wrote."""
         paths = [f"{self.path}/{commit.name}" for commit in commits]
-        return self.spark.read.schema(self._fields).parquet(*paths)
+        return self.spark.read.schema(self._fields).parquet(*paths).select(*self._fields.names)
 
     def read_last(self) -> DataFrame:
         """The rows of the latest write."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Each job is started with a streaming DataFrame and an ``interval`` between micro-batches, and returns
-the running query. With ``interval=None`` it processes what is available and ends. Progress is
-kept in ``_checkpoint`` inside the output table, so starting again with the same folder resumes
-with nothing lost or counted twice, and a new folder reads the stream from its start.
+Each job is started with a streaming DataFrame and an ``interval`` between micro-batches. With
+``interval=None`` it processes what is available and ends. Progress is kept in ``_checkpoint``
+inside the output table, so starting again with the same folder resumes with nothing lost or
+counted twice, and a new folder reads the stream from its start.
 """

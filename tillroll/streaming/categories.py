@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.amounts import money
-from tillroll.operators.categorize import categorize, reviewed_categories, rule_categorizer
+from tillroll.operators.categorize import (
+    Categorizer,
+    categorize,
+    reviewed_categories,
+    rule_categorizer,
+)
 from tillroll.operators.tickets import explode_lines, parse_messages, with_doubles
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import cached
@@ -34,11 +39,12 @@ class CategorizedLines:
         self, messages: DataFrame, labels: DataFrame, rules: DataFrame, interval: str | None
     ) -> StreamingQuery:
         """Categorise a stream of messages with the static ``labels`` and ``rules``."""
+        by_rules = rule_categorizer(rules)
 
         def handle(lines: DataFrame, batch_id: int) -> None:
             with cached(lines):
                 names = lines.select("product_name").dropna().distinct()
-                known = Lookup(_known_categories(names, labels, rules), "product_name")
+                known = Lookup(_known_categories(names, labels, by_rules), "product_name")
                 fallback = {"category": FALLBACK_CATEGORY, "source": "fallback"}
                 self.lines.append(known.join(lines).fillna(fallback), batch_id)
             added = self.lines.read_last().withColumns(
@@ -59,14 +65,16 @@ class CategorizedLines:
         return with_doubles(self._totals.read())
 
 
-def _known_categories(names: DataFrame, labels: DataFrame, rules: DataFrame) -> DataFrame:
+def _known_categories(names: DataFrame, labels: DataFrame, by_rules: Categorizer) -> DataFrame:
     """The ``category`` and ``source`` of those names that have a review or match a rule."""
     reviewed = reviewed_categories(labels).withColumnRenamed("category", "reviewed")
-    source = F.when(F.col("reviewed").isNotNull(), "review").when(F.col("rule_id").isNotNull(), "rule")
     return (
-        categorize(names, rule_categorizer(rules))
+        categorize(names, by_rules)
         .join(reviewed, "product_name", "left")
-        .withColumns({"category": F.coalesce("reviewed", "category"), "source": source})
-        .select("product_name", "category", "source")
-        .dropna(subset="source")
+        .filter("reviewed IS NOT NULL OR rule_id IS NOT NULL")
+        .select(
+            "product_name",
+            F.coalesce("reviewed", "category").alias("category"),
+            F.when(F.isnull("reviewed"), "rule").otherwise("review").alias("source"),
+        )
     )

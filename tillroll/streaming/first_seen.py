@@ -32,7 +32,7 @@ def for_each_batch_with_firsts(
     # In a stream, the current timestamp is the batch's, and is the same when it is replayed.
     arrival = F.struct(F.current_timestamp().alias("batch"), F.col(row_id).alias("id"))
     firsts = (
-        stream.dropna(subset="digest")
+        stream.filter("digest IS NOT NULL")
         .withColumn("arrival", arrival)
         .groupBy("digest")
         .agg(F.min("arrival")["id"].alias("first_id"))

@@ -28,16 +28,22 @@ def process_tickets(
     silver_interval: str | None = SILVER_INTERVAL,
     gold_interval: str | None = GOLD_INTERVAL,
     gold_mode: GoldMode = "cumulative",
+    bronze_path: str | None = None,
 ) -> None:
-    """Feed silver and gold from one stream, each with its own progress, until both have ended.
+    """Feed silver, gold and optionally bronze from one stream, until all have ended.
 
-    If either layer fails, the other is stopped and the error is raised.
+    Each layer reads the stream itself and keeps its own progress. If one fails, the others are
+    stopped and its error is raised.
     """
-    silver = start_silver(messages, silver_path, silver_interval)
+    queries = [start_silver(messages, silver_path, silver_interval)]
     try:
-        await_all(silver, start_gold(messages, gold_path, gold_interval, gold_mode))
+        queries.append(start_gold(messages, gold_path, gold_interval, gold_mode))
+        if bronze_path:
+            queries.append(start_bronze(messages, bronze_path, silver_interval))
+        await_all(*queries)
     finally:
-        silver.stop()
+        for query in queries:
+            query.stop()
 
 
 def start_bronze(

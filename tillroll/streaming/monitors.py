@@ -68,9 +68,8 @@ class FrequentProducts:
 
     def __init__(self, spark: SparkSession, path: str, capacity: int = 4000) -> None:
         self._capacity = capacity
-        self.summary = VersionedTable(
-            spark, path, "all_lines bigint, counters array<struct<product_name:string,lines:bigint>>"
-        )
+        schema = "all_lines bigint, counters array<struct<product_name:string,lines:bigint>>"
+        self.summary = VersionedTable(spark, path, schema)
 
     def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         """Keep the summary current."""
@@ -97,5 +96,6 @@ class FrequentProducts:
             overflows = F.count("*") > self._capacity
             cut = leaders.agg(F.when(overflows, F.min("lines")).otherwise(0)).first()[0]
             counter = F.struct("product_name", (F.col("lines") - cut).alias("lines"))
-            after = tallies.filter(F.col("lines") > cut).agg(F.collect_list(counter).alias("counters"))
+            survivors = leaders.filter(F.col("lines") > cut)
+            after = survivors.agg(F.collect_list(counter).alias("counters"))
             self.summary.replace(after.withColumn("all_lines", all_lines.scalar()), batch_id)

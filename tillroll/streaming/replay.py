@@ -1,18 +1,21 @@
 """Feeding stored history to a streaming job in a chosen order, to backfill its tables."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import deliver, stream_inbox
+from tillroll.sources.tables import BATCH_BYTES, deliver, scanned_bytes, stream_inbox
 
 
-def ascending_slices(rows: DataFrame, column: str, count: int) -> list[Column]:
-    """Conditions that divide all rows into ``count`` consecutive ranges of an integer column."""
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    if lowest is None:
-        return [F.lit(True)]
+def ascending_slices(rows: DataFrame, column: str, at_least: int) -> list[Column]:
+    """Conditions that divide a stored table into consecutive ranges of an integer column.
+
+    A large table gets as many ranges as it takes to bring them to the size of a micro-batch.
+    """
+    count = max(at_least, math.ceil(scanned_bytes(rows) / BATCH_BYTES))
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(column), F.max(column)).first())
     ends = [lowest + (highest - lowest) * step // count for step in range(1, count + 1)]
     starts = [lowest, *(end + 1 for end in ends)]
     return [F.col(column).between(start, end) for start, end in zip(starts, ends)]

@@ -38,7 +38,7 @@ class UploadSessions:
 
     def start(self, uploads: DataFrame, interval: str | None) -> StreamingQuery:
         """Keep the sessions table current from a stream of uploads."""
-        files = uploads.dropna(subset="user_id").select(
+        files = uploads.filter("user_id IS NOT NULL").select(
             "user_id",
             "uploaded_at",
             F.unhex(digest(F.col("content"))).alias("digest"),
@@ -48,7 +48,7 @@ class UploadSessions:
 
     def read(self) -> DataFrame:
         """All sittings, open ones included."""
-        return self._sessions.read().dropna(subset="uploads")
+        return self._sessions.read().filter("uploads IS NOT NULL")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self._files.append(batch, batch_id)
@@ -72,7 +72,7 @@ class UploadSessions:
         horizons = Lookup(starts, "user_id")
         # As a constant, the oldest horizon lets the scan skip older Parquet files.
         oldest = horizons.table.agg(F.min("since").cast("string")).first()[0]
-        recent = self._files.read().filter(F.col("uploaded_at") >= F.lit(oldest).cast("timestamp_ntz"))
+        recent = self._files.read().filter(F.col("uploaded_at") >= oldest)
         regrouped = self._group(horizons.join(recent, "inner").filter("uploaded_at >= since"))
         return regrouped.join(reopened, ["user_id", "first_at"], "full")
 

@@ -63,7 +63,8 @@ class ExtractionWatch:
         """Time out the uploads that still wait. Call it after both streams have ended for good."""
         if self._decided.mark != self.waiting.mark:
             raise RuntimeError("the last batch was interrupted; run the stream again first")
-        self._given_up.replace(self._judged(self.waiting.read().dropna(subset="uploaded_at")))
+        unanswered = self.waiting.read().filter("uploaded_at IS NOT NULL")
+        self._given_up.replace(self._with_outcome(unanswered))
 
     def outcomes(self) -> DataFrame:
         """The outcomes written so far. ``wait_ms`` is null for a timeout."""
@@ -76,8 +77,8 @@ class ExtractionWatch:
             settled = F.col("uploaded_at").isNotNull() & F.col("replied_at").isNotNull()
             if self._disorder is not None:
                 settled = F.coalesce(settled | self._hopeless(paired), F.lit(False))
-            decided = paired.filter(settled).dropna(subset="uploaded_at")
-            self._decided.append(self._judged(decided), batch_id)
+            decided = paired.filter(settled).filter("uploaded_at IS NOT NULL")
+            self._decided.append(self._with_outcome(decided), batch_id)
             self.waiting.replace(paired.filter(~settled), batch_id)
 
     def _hopeless(self, paired: DataFrame) -> Column:
@@ -89,10 +90,9 @@ class ExtractionWatch:
 
         return overtaken("uploaded_at", "replied_at") | overtaken("replied_at", "uploaded_at")
 
-    def _judged(self, uploads: DataFrame) -> DataFrame:
+    def _with_outcome(self, uploads: DataFrame) -> DataFrame:
         wait = seconds_between(F.col("uploaded_at"), F.col("replied_at"))
         in_time = wait.between(0, self._limit.total_seconds())
         status = F.when(in_time & F.col("spoke"), "answered").when(in_time, "failed")
-        return uploads.withColumns(
-            {"status": status.otherwise("timeout"), "wait_ms": F.when(in_time, F.floor(wait * 1000))}
-        )
+        wait_ms = F.when(in_time, F.floor(wait * 1000))
+        return uploads.withColumns({"status": status.otherwise("timeout"), "wait_ms": wait_ms})
