@@ -26,6 +26,8 @@ SAME_RESULT_AS = {
 }
 # The plans that take another way once their intermediate tables are large.
 SIZE_DEPENDENT = [
+    "categorize_products",
+    "category_cache_upsert",
     "cheaper_alternatives",
     "enrich_items",
     "frequent_baskets",
@@ -38,7 +40,9 @@ SIZE_DEPENDENT = [
     "same_receipt_groups",
     "store_basket_profile",
     "stream_categorize_lines",
+    "stream_drop_resends",
     "stream_ingest_uploads",
+    "stream_price_drop_alerts",
     "stream_upload_sessions",
     "unify_supermarket_names",
     "user_savings_opportunities",

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import JPEG, PNG, message, stored, table, tuples
+from tillroll.folders import shared_folder, work_folder
 from tillroll.schemas import MESSAGES, TICKET_FIELDS
 from tillroll.sources import versioned
-from tillroll.sources.folders import shared_folder, work_folder
 from tillroll.sources.images import scan_images
 from tillroll.sources.layers import read_bronze, read_gold, read_silver
 from tillroll.sources.tables import DataFolder, empty_table, read_batches
@@ -52,7 +52,7 @@ def test_a_write_with_a_reached_mark_is_skipped_even_after_a_restart(spark, tmp_
     assert tuples(reopened.read(), "key") == [("a",), ("b",), ("c",)] and reopened.mark == 5
 
 
-def test_upserts_match_null_keys_and_are_folded(spark, tmp_path, pairs, monkeypatch):
+def test_upserts_match_null_keys_and_are_folded(spark, tmp_path, pairs, monkeypatch, either_way):
     monkeypatch.setattr(versioned, "MAX_UPSERT_LAYERS", 2)
     totals = VersionedTable(spark, str(tmp_path), PAIRS, ["key"])
     for mark, key in enumerate("abab"):

@@ -15,7 +15,8 @@ _STRICT = {**_LENIENT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "
 
 # A member whose number Spark would not write back as it stands, like 12.30, 1e2 or 0.0005.
 _UNUSUAL_NUMBER = (
-    r":\s*+-?+(?=[0-9])(?!(?:[0-9]++|(?!0\.000)[0-9]{1,7}+\.(?:0|[0-9]{0,7}[1-9]))[\s,}])"
+    r'"\s*+:\s*+-?+(?=[0-9])'
+    r"(?!(?:[0-9]++|(?!0\.000)[0-9]{1,7}+\.(?:0|[0-9]{0,7}[1-9]))[\s,}])"
 )
 # Everything, strings included, up to the next member that is a number; and that number.
 _UP_TO_NUMBER = (
@@ -24,15 +25,6 @@ _UP_TO_NUMBER = (
 )
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, to be given a name in a ``select`` or ``withColumn``.
-
-    Catalyst copies a column's expression into every filter on that column, which would parse
-    the same JSON several times. It does not move filters through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def with_numerals_kept(text: Column) -> Column:
     """JSON whose numbers, when read as text, come out as they are written.
 

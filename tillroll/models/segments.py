@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.categories import is_category
-from tillroll.functions.ticket_json import evaluated_once
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.operators.tickets import parse_messages
 from tillroll.scaling.reuse import materialize
 from tillroll.schemas import CATEGORIES
@@ -25,17 +25,18 @@ _SHARES = [f"share_{index}" for index in range(len(CATEGORIES))]
 def category_mixes(messages: DataFrame) -> DataFrame:
     """Per message with lines of a valid category: their number, and each category's share."""
     labels = evaluated_once(F.filter("items.category", is_category))
-    shares = (
-        (F.col("lines") - F.array_size(F.array_remove("labels", category))) / F.col("lines")
-        for category in CATEGORIES
+    lines = F.array_size("labels")
+    mix = F.transform(
+        F.lit(list(CATEGORIES)),
+        lambda category: (lines - F.array_size(F.array_remove("labels", category))) / lines,
     )
+    shares = (F.get("mix", index).alias(share) for index, share in enumerate(_SHARES))
     return (
         parse_messages(messages, "items.category")
         .withColumn("labels", labels)
-        .withColumn("lines", F.array_size("labels"))
-        .filter("lines > 0")
-        .select("msg_offset", "lines", *shares)
-        .toDF("msg_offset", "labelled_lines", *_SHARES)
+        .filter(lines > 0)
+        .withColumn("mix", mix)
+        .select("msg_offset", lines.alias("labelled_lines"), *shares)
     )
 
 

@@ -12,6 +12,7 @@ names with too many words for it go through an exact prefix-filter join.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.functions.text import words
 from tillroll.operators.tickets import priced_lines, with_doubles
 from tillroll.scaling.joins import Lookup
@@ -32,7 +33,7 @@ def cheaper_alternatives(
     products = materialize(
         lower_medians(priced_lines(tickets), ["product_name"], "unit_price")
         .filter(F.col("observations") >= min_lines)
-        .withColumn("words", F.array_distinct(words(F.col("product_name"))))
+        .withColumn("words", evaluated_once(F.array_distinct(words(F.col("product_name")))))
         .filter(F.array_size("words") > 0)
         .select(
             "product_name",

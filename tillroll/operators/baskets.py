@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ticket_json import evaluated_once
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.operators.tickets import entries
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.ordering import ranked

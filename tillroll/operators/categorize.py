@@ -47,12 +47,11 @@ def rule_categorizer(rules: DataFrame) -> Categorizer:
         .withColumn("piece", F.substring("keyword", 1, _ANCHOR_LENGTH)),
         "piece",
     )
+    lengths = anchored.table.agg(F.collect_set(F.length("piece"))).first()[0]
 
     def answer(names: DataFrame) -> DataFrame:
-        substrings = (
-            F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{length}}}))."))
-            for length in range(1, _ANCHOR_LENGTH + 1)
-        )
+        patterns = (F.lit(f"(?s)(?=(.{{{length}}})).") for length in lengths)
+        substrings = (F.regexp_extract_all("lowered", pattern) for pattern in patterns)
         # The null piece joins no rule, and so carries every name through to the result.
         pieces = F.explode_outer(F.concat(F.array(F.lit(None)), *substrings))
         cut_up = names.withColumn("lowered", F.lower("product_name")).withColumn("piece", pieces)

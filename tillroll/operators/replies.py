@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions import ticket_json
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.schemas import ticket_type
 
 
@@ -28,7 +29,7 @@ def read_replies(replies: DataFrame, *paths: str) -> DataFrame:
     fields = {field: F.when(intact, salvaged["ticket"][field]) for field in schema.names}
     return (
         replies.withColumn("json_text", ticket_json.braced_text(F.col("reply")))
-        .withColumn("_salvaged", ticket_json.evaluated_once(parsed))
+        .withColumn("_salvaged", evaluated_once(parsed))
         .withColumn("_intact", ticket_json.is_intact(salvaged, envelope, strict=True))
         .withColumns({"outcome": outcome, "json_text": F.when(intact, text), **fields})
         .drop("reply", "_salvaged", "_intact")

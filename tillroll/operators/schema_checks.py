@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import ratio
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.functions.text import PLACEHOLDER
-from tillroll.functions.ticket_json import evaluated_once
 from tillroll.operators.tickets import entries
 from tillroll.schemas import AMOUNT_FIELDS, LINE_FIELDS, TAX_FIELDS, TICKET_FIELDS
 
@@ -20,47 +20,37 @@ _OBJECT = "map<string,variant>"
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every key and JSON type seen on tickets, lines and taxes, whether or not it is ``known``."""
-    ticket = F.try_parse_json(F.col("value").cast("string")).try_cast(_OBJECT)
-    tickets = messages.select("msg_offset", evaluated_once(ticket).alias("ticket")).dropna()
-
-    def inside(key: str, level: str) -> Column:
-        objects = F.try_element_at("ticket", F.lit(key)).try_cast(f"array<{_OBJECT}>")
-        found = F.transform(F.array_compact(objects), lambda entry: _sightings(entry, level))
-        return F.coalesce(F.flatten(found), F.array())
-
-    seen = F.concat(
-        _sightings(F.col("ticket"), "ticket"), inside("items", "item"), inside("taxes", "tax")
+    members = (
+        _objects_by_level(messages)
+        .select("*", F.posexplode("objects").alias("index", "object"))
+        .select("*", F.explode("object").alias("field", "value"))
+        .withColumn("json_type", evaluated_once(_json_type(F.col("value"))))
     )
-    # Sorted within the message, a sighting that differs from the one before counts the message.
-    sightings = tickets.select("msg_offset", evaluated_once(F.sort_array(seen)).alias("seen"))
-    is_first = ~F.get("seen", F.col("index") - 1).eqNullSafe(F.col("sighting"))
-    known = F.coalesce(
-        *(
-            F.when(F.col("level") == level, F.col("field").isin(*fields))
-            for level, fields in _KNOWN_FIELDS.items()
-        )
-    )
-    return (
-        sightings.select("*", F.posexplode("seen").alias("index", "sighting"))
-        .groupBy("sighting.level", "sighting.field", "sighting.json_type")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(is_first).alias("messages"),
-            F.min("msg_offset").alias("first_offset"),
-        )
-        .withColumn("known", known)
+    # A list's first object counts the message for all that it shows. Only what later objects add
+    # to that, which is little, needs a distinct count.
+    on_first = F.try_element_at(F.get("objects", 0), F.col("field"))
+    is_added = on_first.isNull() | (_json_type(on_first) != F.col("json_type"))
+    adding = F.count_distinct(F.when(is_added, F.col("msg_offset")))
+    known = [f"{level}.{field}" for level, fields in _KNOWN_FIELDS.items() for field in fields]
+    return members.groupBy("level", "field", "json_type").agg(
+        F.count("*").alias("occurrences"),
+        (F.count_if(F.col("index") == 0) + adding).alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.concat_ws(".", "level", "field").isin(known).alias("known"),
     )
 
 
-def _sightings(members: Column, level: str) -> Column:
-    return F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            F.lit(level).alias("level"),
-            member["key"].alias("field"),
-            _json_type(member["value"]).alias("json_type"),
-        ),
-    )
+def _objects_by_level(messages: DataFrame) -> DataFrame:
+    """Per message and ``level``: the list of its ``objects``, with null for other elements."""
+
+    def listed(key: str) -> Column:
+        return F.try_element_at("ticket", F.lit(key)).try_cast(f"array<{_OBJECT}>")
+
+    ticket = F.try_parse_json(F.col("value").cast("string")).try_cast(_OBJECT)
+    objects = F.array(F.array("ticket"), listed("items"), listed("taxes"))
+    levels = F.map_from_arrays(F.lit(["ticket", "item", "tax"]), objects)
+    tickets = messages.select("msg_offset", evaluated_once(ticket).alias("ticket"))
+    return tickets.select("msg_offset", F.explode(levels).alias("level", "objects"))
 
 
 def _json_type(value: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DecimalType
 from tillroll.functions import ticket_json
 from tillroll.functions.amounts import money, number
 from tillroll.functions.dates import valid_date
-from tillroll.functions.ticket_json import evaluated_once
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.schemas import AMOUNT_FIELDS, LINE_FIELDS, LIST_FIELDS, TICKET_FIELDS, ticket_type
 
 MESSAGE_KEY = "ticket"

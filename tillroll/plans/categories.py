@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.folders import work_folder
 from tillroll.jobs.category_cache import CategoryCache
 from tillroll.jobs.upkeep import apply_reviews
 from tillroll.operators import categorize
 from tillroll.operators.enrich import enrich_messages
-from tillroll.sources.folders import work_folder
 from tillroll.sources.tables import DataFolder
 
 

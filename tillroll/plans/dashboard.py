@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.folders import work_folder
 from tillroll.jobs.serving import refresh_dashboard
 from tillroll.operators import dashboard
-from tillroll.sources.folders import work_folder
 from tillroll.sources.tables import DataFolder
 
 # The month selection that the monthly chart is preset to.

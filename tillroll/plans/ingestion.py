@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.folders import work_folder
 from tillroll.functions.amounts import number
 from tillroll.functions.images import digest
 from tillroll.jobs.ingest import Models, archive_uploads, extract_tickets, ingest
@@ -11,7 +12,6 @@ from tillroll.operators import images, replies, upload_reports
 from tillroll.operators.categorize import recorded_categorizer
 from tillroll.operators.tickets import parse_messages
 from tillroll.scaling.concurrency import concurrently
-from tillroll.sources.folders import work_folder
 from tillroll.sources.layers import read_gold
 from tillroll.sources.tables import DataFolder
 from tillroll.sources.topics import FolderTopic

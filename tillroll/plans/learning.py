@@ -4,12 +4,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.folders import unique_name, work_folder
 from tillroll.models import forecast, product_classifier, recommendations, segments
 from tillroll.operators.categorize import categorize
 from tillroll.operators.tickets import explode_lines
 from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.reuse import materialize
-from tillroll.sources.folders import unique_name, work_folder
 from tillroll.sources.tables import DataFolder
 from tillroll.sources.versioned import store
 

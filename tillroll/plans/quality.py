@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.folders import work_folder
 from tillroll.jobs.upkeep import quarantine
 from tillroll.operators import matching, quality, schema_checks
-from tillroll.sources.folders import work_folder
 from tillroll.sources.tables import DataFolder
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.folders import work_folder
 from tillroll.operators import line_spend, ticket_spend
-from tillroll.sources.folders import work_folder
 from tillroll.sources.tables import DataFolder
 from tillroll.sources.versioned import store
 

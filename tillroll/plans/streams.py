@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.folders import work_folder
 from tillroll.jobs.upkeep import replay_bronze
 from tillroll.operators.gold import compare_layers
 from tillroll.operators.images import UNCONVERTED, recorded_extractor
 from tillroll.operators.tickets import line_count
-from tillroll.sources.folders import work_folder
 from tillroll.sources.layers import read_gold, read_silver
 from tillroll.sources.tables import DataFolder
 from tillroll.streaming import layers

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tillroll.sources.folders import shared_folder
+from tillroll.folders import shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Where data comes from and goes to: tables, topics, image folders and the shared work folder."""
+"""Where data comes from and goes to: tables, topics and image folders."""

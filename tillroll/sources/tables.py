@@ -1,5 +1,6 @@
 """Plain Parquet tables, and the data folder that holds the system's stored history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
-from tillroll.sources.folders import Folder, unique_name
+from tillroll.folders import Folder, unique_name
 
 TABLE_SCHEMAS = {
     "silver_tickets": schemas.SILVER,
@@ -67,12 +68,12 @@ def read_batches(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-def deliver(rows: DataFrame, inbox: str, label: str) -> None:
+def deliver(rows: DataFrame, inbox: str, label: str, partition_by: Sequence[str] = ()) -> None:
     """Put rows into an inbox as the subfolder ``label``: all at once, and only the first time."""
     folder = Folder(rows.sparkSession, inbox)
     if not folder.holds(label):
         hidden = unique_name("_pending")
-        rows.write.parquet(f"{inbox}/{hidden}")
+        rows.write.partitionBy(*partition_by).parquet(f"{inbox}/{hidden}")
         folder.rename(hidden, label)
 
 

@@ -10,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.folders import unique_name
 from tillroll.functions.dates import as_utc_time
 from tillroll.schemas import MESSAGES
-from tillroll.sources.folders import unique_name
 from tillroll.sources.tables import deliver, empty_table, read_parquet, stream_inbox
 
 # Low bits of `msg_offset` that hold the Kafka partition; enough for 4096 partitions.

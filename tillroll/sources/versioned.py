@@ -21,8 +21,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.folders import Folder
-from tillroll.sources.tables import empty_table, read_parquet
+from tillroll.folders import Folder
+from tillroll.scaling.joins import Lookup
+from tillroll.settings import BROADCAST_BYTES
+from tillroll.sources.tables import empty_table, read_parquet, scanned_bytes
 
 # Upserts that may lie on top of a full version before the next one folds them all into it.
 MAX_UPSERT_LAYERS = 16
@@ -112,6 +114,19 @@ class VersionedTable:
             return self._newest_per_key([self.read_commits(commit) for commit in commits])
         return self.read_commits(*commits)
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share a key with ``rows``, and possibly others.
+
+        A large table is filtered as it is scanned, so a small batch does not shuffle all of it.
+        """
+        layers = [self.read_commits(commit) for commit in self.commits()]
+        if not layers or sum(map(scanned_bytes, layers)) <= BROADCAST_BYTES.of(self.spark):
+            return self.read()
+        key_hash = F.xxhash64(*self.keys).alias("_key")
+        wanted = Lookup(rows.select(key_hash).distinct(), "_key")
+        hashed = (layer.select("*", key_hash) for layer in layers)
+        return self._newest_per_key([wanted.join(layer, "left_semi") for layer in hashed])
+
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows that these commits wrote."""
         paths = [f"{self.path}/{commit.name}" for commit in commits]
@@ -140,7 +155,7 @@ class VersionedTable:
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], mark: int) -> None:
         """Upsert rows after combining them, by the aggregates ``combine``, with the stored ones."""
-        stored = self.read().withColumn("_changed", F.lit(False))
+        stored = self.read_for(rows).withColumn("_changed", F.lit(False))
         both = stored.unionByName(self._conform(rows).withColumn("_changed", F.lit(True)))
         combined = both.groupBy(*self.keys).agg(*combine, F.max("_changed").alias("_changed"))
         self.upsert(combined.filter("_changed"), mark)

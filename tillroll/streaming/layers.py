@@ -10,6 +10,7 @@ from tillroll.functions.dates import printed_month
 from tillroll.functions.images import digest
 from tillroll.operators.gold import GOLD_PATHS, spend_by_supermarket_category
 from tillroll.operators.tickets import messages_to_silver, parse_messages
+from tillroll.scaling.joins import Lookup
 from tillroll.sources.layers import SILVER_WITH_ORIGIN, gold_table
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.first_seen import for_each_batch_with_firsts
@@ -98,8 +99,8 @@ def start_silver_without_resends(
     silver = VersionedTable(messages.sparkSession, path, SILVER_WITH_ORIGIN)
 
     def append_new(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
-        new = rows.join(firsts.select(F.col("first_id").alias("msg_offset")), "msg_offset", "semi")
-        silver.append(messages_to_silver(new), batch_id)
+        offsets = Lookup(firsts.select(F.col("first_id").alias("msg_offset")), "msg_offset")
+        silver.append(messages_to_silver(offsets.join(rows, "left_semi")), batch_id)
 
     filled = messages.filter(F.octet_length("value") > 0)
     digested = filled.withColumn("digest", F.unhex(digest(F.col("value"))))

@@ -61,6 +61,7 @@ class PriceDropAlerts:
     def _compare(self, messages: DataFrame, batch_id: int) -> None:
         with cached(price_quotes(messages)) as quotes:
             # Alerts go first: until the prices are written, a replay finds the same ones.
-            self._alerts.append(price_drops(quotes, self._last_prices.read(), self._drop), batch_id)
+            earlier = self._last_prices.read_for(quotes)
+            self._alerts.append(price_drops(quotes, earlier, self._drop), batch_id)
             last = quotes.groupBy(*SHOP_PRODUCT).agg(F.max_by("price", "msg_offset").alias("price"))
             self._last_prices.upsert(last, batch_id)

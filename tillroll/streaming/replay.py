@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.folders import Folder
 from tillroll.sources.tables import BATCH_BYTES, deliver, scanned_bytes, stream_inbox
 
 
@@ -25,8 +26,16 @@ def replay(rows: DataFrame, slices: Sequence[Column], inbox: str) -> Iterator[Da
     """Deliver one slice after another to the folder ``inbox``, yielding its stream each time.
 
     Run the job to its end on each yielded stream. It resumes from its checkpoint and so receives
-    exactly the new slice, as one micro-batch. A second replay into the inbox delivers nothing new.
+    exactly the new slice, as one micro-batch. The rows are divided in a single pass. Replaying
+    them into the same inbox again delivers only the slices that an interrupted replay had left.
     """
-    for number, condition in enumerate(slices):
-        deliver(rows.filter(condition), inbox, f"slice-{number}")
-        yield stream_inbox(rows.sparkSession, inbox, rows.schema)
+    folder, staged = Folder(rows.sparkSession, inbox), "_slices"
+    if not folder.holds(staged):
+        number = F.coalesce(*(F.when(holds, index) for index, holds in enumerate(slices)))
+        deliver(rows.withColumn("slice", number), inbox, staged, partition_by=["slice"])
+    for index in range(len(slices)):
+        waiting, arrived = f"{staged}/slice={index}", f"slice-{index}"
+        if folder.holds(waiting):
+            folder.rename(waiting, arrived)
+        if folder.holds(arrived):
+            yield stream_inbox(rows.sparkSession, inbox, rows.schema)
