@@ -32,7 +32,7 @@ NAMES = [
     *["PAN BARRA", "LECHE ENTERA 1L", "LECHE SEMI 1L", "MANZANA", "AGUA 0,0%"] * 3,
     *["leche  entera\xa01l", "LECHE ENTERA 2L", "LECHE ENTERRA 1L", "LECHE", "Pan_x", "PAN a|b"],
     *["CAFÉ MOLIDO", f"CAFE{ACUTE} MOLIDO", EMOJI, WIDE_MARK, " ", "", "null", None],
-    "LECHE con muchas palabras que no caben en una sola línea",
+    "LECHE con muchas palabras que no caben en una sola línea del papel",
     "LECHE con muchas palabras que no caben",
 ]
 AMOUNTS = [

@@ -4,6 +4,7 @@ import json
 
 from tests.builders import JPEG, line, tuples
 from tillroll.cli import main
+from tillroll.sources.topics import FolderTopic
 from tillroll.sources.versioned import load
 
 
@@ -26,12 +27,14 @@ def test_from_images_to_exports(spark, tmp_path):
         "stream --topic @topic --silver @silver --gold @gold --once",
         "dashboard @silver @dashboard --month 2025-01",
         "export gold @gold @export",
+        "publish @silver --topic @second --key again",
     ):
         main([word.replace("@", f"{tmp_path}/") for word in command.split()], spark)
 
     assert tuples(load(spark, f"{tmp_path}/dashboard/tickets_per_month")) == [("2025-01", 1, 1)]
     exported = spark.read.json(f"{tmp_path}/export")
     assert tuples(exported, "supermarket", "category", "total_spent") == [("Sol", "Fruta", 2.0)]
+    assert tuples(FolderTopic(f"{tmp_path}/second").read(spark), "msg_key") == [("again",)]
 
 
 def test_plans_are_listed_and_run_by_name(spark, tmp_path, sample_dir, capsys):
@@ -39,3 +42,6 @@ def test_plans_are_listed_and_run_by_name(spark, tmp_path, sample_dir, capsys):
     assert "spend_by_month: Show spend over time" in capsys.readouterr().out
     main(["run", "spend_by_month", sample_dir("sf0.001"), "--save", f"{tmp_path}/out"], spark)
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0
+    main(["run", "dashboard_refresh", sample_dir("sf0.001"), "--out-dir", str(tmp_path)], spark)
+    assert "tickets_per_month" in capsys.readouterr().out
+    assert load(spark, f"{tmp_path}/months").count() > 0

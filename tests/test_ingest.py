@@ -13,16 +13,16 @@ from pyspark.errors import PythonException
 
 from tests.builders import HEIC, JPEG, WEBP, table, tuples, upload
 from tests.comparison import assert_matches_sql
-from tillroll.jobs.ingest import Models, archive_uploads, extract_tickets, ingest
+from tillroll.jobs.ingest import STATUSES, Models, archive_uploads, extract_tickets, ingest
 from tillroll.models.codec import pillow_converter
 from tillroll.models.hosted import hosted_categorizer, hosted_extractor
-from tillroll.operators.images import normalize_images
+from tillroll.operators.images import UNCONVERTED, normalize_images
 from tillroll.plans.ingestion import receipts_to_gold
 from tillroll.plans.sql import statement
 from tillroll.sources.layers import read_silver
 from tillroll.sources.tables import deliver, stream_inbox
 from tillroll.sources.topics import FolderTopic
-from tillroll.sources.versioned import load
+from tillroll.sources.versioned import VersionedTable, load
 from tillroll.streaming.queries import await_all
 from tillroll.streaming.uploads import UploadIngest
 
@@ -107,6 +107,8 @@ def test_every_upload_gets_a_status_for_the_fewest_calls(
         (8, "bad_image", None),
     ]
     assert calls.counts() == [2, 4, 2]
+    rejected = VersionedTable(spark, f"{tmp_path}/rejected", STATUSES).read()
+    assert tuples(rejected) == tuples(statuses)[2:]
 
     first, second = topic.read(spark).orderBy("msg_offset").collect()
     assert first.msg_key == "ticket" and json.loads(first.value)["total"] == "2,99"
@@ -153,6 +155,12 @@ def test_a_model_that_cannot_be_reached_fails_the_job_not_the_uploads(
     assert statuses.filter("status = 'published'").count() == 2
 
 
+def test_a_reply_cut_off_inside_a_character_is_still_stored(tmp_path, uploads):
+    extractor = hosted_extractor(lambda: lambda prompt, image: '{"total": 1} ' + chr(0xD83D))
+    found = extract_tickets(uploads, str(tmp_path), UNCONVERTED, extractor)
+    assert set(tuples(found, "extracted", "total")) == {(True, 1.0)}
+
+
 def test_extraction_writes_typed_nested_tickets(tmp_path, uploads, calls):
     found = extract_tickets(uploads, str(tmp_path), calls.models.converter, calls.models.extractor)
     assert tuples(found, "upload_id", "extracted", "total", "items.name") == [

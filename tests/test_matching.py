@@ -64,7 +64,7 @@ def test_a_chain_of_readings_is_one_receipt(spark):
     assert tuples(groups) == [*expected, (40, 40, 1, True), (41, 41, 1, True)]
 
 
-@pytest.mark.parametrize("subset_words", [3, 4, 9])
+@pytest.mark.parametrize("subset_words", [3, 4, 9, 12])
 def test_alternatives_are_exact_for_names_of_any_length(spark, tmp_path, subset_words):
     random = Random(7)
     names = (
@@ -88,6 +88,16 @@ def test_long_baskets_count_in_full(spark, tmp_path):
         assert_matches_sql(find(silver), statement(find.__name__), folder)
 
 
+def test_giant_baskets_are_searched_with_the_same_result(spark, tmp_path, either_way):
+    random = Random(10)
+    sizes = [*[30] * 6, *[8] * 150]
+    tickets = [stored(*(line(f"P{n}") for n in random.sample(range(70), size))) for size in sizes]
+    folder = write_data_folder(tmp_path, silver_tickets=[tickets[0], *tickets])
+    silver = DataFolder(spark, folder).read("silver_tickets")
+    found = baskets.products_bought_together(silver, giant_basket=10)
+    assert_matches_sql(found, statement("products_bought_together"), folder)
+
+
 def test_bank_matching_is_valid_and_as_large_as_possible(spark, either_way):
     random = Random(9)
 

@@ -1,5 +1,6 @@
 """The skew-proof building blocks give the plain answer, and really spread a hot key."""
 
+import time
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
@@ -9,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import connected_groups
-from tests.builders import tuples
-from tillroll import settings
+from tests.builders import line, message, stored, tuples, write_data_folder
+from tillroll import plans, settings
 from tillroll.scaling.components import with_components
 from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.joins import Lookup, salted_join, unseen
@@ -118,3 +119,20 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "quick") == [3, "quick"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("name", ["enrich_items", "products_bought_together", "spend_by_product"])
+def test_a_very_long_ticket_does_not_cost_its_length_squared(spark, tmp_path, no_shortcuts, name):
+    def seconds(tickets: int, length: int) -> float:
+        lines = [[line(f"P{ticket}-{n}") for n in range(length)] for ticket in range(tickets)]
+        folder = write_data_folder(
+            tmp_path / str(tickets),
+            silver_tickets=[stored(*own) for own in lines],
+            ticket_messages=[message(offset, *own) for offset, own in enumerate(lines)],
+        )
+        started = time.monotonic()
+        plans.catalog()[name](spark, folder).write.format("noop").mode("append").save()
+        return time.monotonic() - started
+
+    many_short = seconds(tickets=4000, length=10)
+    assert seconds(tickets=1, length=40_000) < 5 + 5 * many_short

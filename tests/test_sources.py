@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import JPEG, PNG, message, stored, table, tuples
 from tillroll.folders import shared_folder, work_folder
-from tillroll.schemas import MESSAGES, TICKET_FIELDS
+from tillroll.schemas import MESSAGES, SILVER, TICKET_FIELDS
 from tillroll.sources import versioned
 from tillroll.sources.images import scan_images
 from tillroll.sources.layers import read_bronze, read_gold, read_silver
@@ -78,13 +78,30 @@ def test_a_table_can_be_replaced_from_itself(spark, tmp_path, pairs):
     assert tuples(store(first.withColumn("value", F.col("value") + 1), str(tmp_path))) == [("a", 2)]
 
 
-def test_batches_are_matched_by_name_and_may_be_empty(spark, tmp_path):
+def test_rows_are_never_hidden_by_mixing_kinds_of_table(spark, tmp_path, pairs):
+    pairs(("plain", 1)).write.parquet(f"{tmp_path}/plain")
+    adopted = VersionedTable(spark, f"{tmp_path}/plain", PAIRS)
+    with pytest.raises(ValueError, match="plain Parquet"):
+        adopted.append(pairs(("new", 2)))
+    adopted.replace(adopted.read())
+    adopted.append(pairs(("new", 2)))
+    assert adopted.read().count() == 2
+    with pytest.raises(ValueError, match="in parts"):
+        load(spark, adopted.path)
+
+    (tmp_path / "sink" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="file sink"):
+        store(pairs(("a", 1)), f"{tmp_path}/sink")
+
+
+@pytest.mark.parametrize("schema", [None, f"msg_offset int, {SILVER}"])
+def test_batches_are_matched_by_name_and_may_be_empty(spark, tmp_path, schema):
     old = table(spark, "silver_tickets", [stored(total=1.0)])
     new = old.select(F.lit(7).alias("msg_offset"), *reversed(TICKET_FIELDS))
     batches = {"old": old, "new": new, "empty": old.limit(0)}
     for name, batch in batches.items():
         batch.write.parquet(f"{tmp_path}/{name}")
-    both = read_batches(spark, *(f"{tmp_path}/{name}" for name in batches))
+    both = read_batches(spark, *(f"{tmp_path}/{name}" for name in batches), schema=schema)
     assert tuples(both, "msg_offset", "supermarket", "total") == [(None, "Sol", 1), (7, "Sol", 1)]
 
 

@@ -13,9 +13,10 @@ from tillroll.jobs.ingest import Models, archive_uploads, ingest
 from tillroll.models.codec import pillow_converter
 from tillroll.models.hosted import hosted_categorizer, hosted_extractor
 from tillroll.operators.images import UNCONVERTED
-from tillroll.operators.tickets import MESSAGE_KEY
+from tillroll.operators.tickets import MESSAGE_KEY, to_messages
 from tillroll.session import create_session
 from tillroll.sources.images import scan_images
+from tillroll.sources.layers import read_silver
 from tillroll.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillroll.streaming import layers
 
@@ -32,7 +33,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a plan over a data folder."""
-    result = plans.catalog()[arguments.plan](spark, arguments.data_dir)
+    plan = plans.catalog()[arguments.plan]
+    writes_tables = "out_dir" in inspect.signature(plan).parameters
+    if arguments.out_dir and not writes_tables:
+        raise SystemExit(f"{arguments.plan} keeps no tables; use --save for its result")
+    options = {"out_dir": arguments.out_dir} if writes_tables else {}
+    result = plan(spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -53,6 +59,12 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     statuses.groupBy("status").count().show()
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Send the stored tickets to the topic again."""
+    silver = read_silver(spark, arguments.silver)
+    _topic(arguments).publish(to_messages(silver, arguments.key or None))
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Feed the silver and gold tables from the topic."""
     intervals = (None, None) if arguments.once else (arguments.silver_every, arguments.gold_every)
@@ -95,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add("run", _run)
     options.add_argument("plan", choices=plans.catalog(), metavar="plan")
     options.add_argument("data_dir")
+    options.add_argument("--out-dir", metavar="FOLDER", help="where the plan keeps its tables")
     options.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
 
     options = add("ingest", _ingest, uses_topic=True)
@@ -105,6 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--key", default=MESSAGE_KEY, help="message key; empty for none")
     options.add_argument("--no-convert", action="store_true", help="send HEIC and WEBP as they are")
 
+    options = add("publish", _publish, uses_topic=True)
+    options.add_argument("silver")
+    options.add_argument("--key", default=MESSAGE_KEY, help="message key; empty for none")
+
     options = add("stream", _stream, uses_topic=True)
     options.add_argument("--silver", required=True)
     options.add_argument("--gold", required=True)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.categorize import Categorizer
+from tillroll.operators.categorize import Categorizer, categorize_products
 from tillroll.operators.enrich import enrich_tickets
 from tillroll.operators.images import Converter, Extractor, archive_entries, read_uploads
 from tillroll.operators.replies import read_replies
@@ -17,7 +17,7 @@ from tillroll.operators.tickets import MESSAGE_KEY, to_messages, with_numeric_am
 from tillroll.scaling.joins import unseen
 from tillroll.scaling.reuse import cached
 from tillroll.schemas import TICKET_FIELDS
-from tillroll.sources.tables import read_parquet
+from tillroll.sources.tables import read_parquet, spread_for_parsing
 from tillroll.sources.topics import Topic
 from tillroll.sources.versioned import VersionedTable, store
 
@@ -71,7 +71,7 @@ def extract_tickets(
 
     Where ``extracted`` is false, the reply was unusable and all ticket fields are null.
     """
-    replies = record_replies(uploads, folder, converter, extractor).read()
+    replies = spread_for_parsing(record_replies(uploads, folder, converter, extractor).read())
     tickets = with_numeric_amounts(read_replies(replies.filter("rejection IS NULL"))).select(
         "upload_id", (F.col("outcome") == "ok").alias("extracted"), "failure", *TICKET_FIELDS
     )
@@ -84,18 +84,21 @@ def ingest(
     """Publish one categorised ticket per readable upload that has not been handled before.
 
     Writes and returns the table ``statuses``, which says of every upload that it was
-    ``published`` or why it was rejected: ``bad_extension``, ``bad_image``, ``no_reply`` or
-    ``bad_reply``. A bad file or a failed call affects only its own row.
+    ``published`` or why it was not: ``bad_extension``, ``bad_image``, ``no_reply`` or
+    ``bad_reply``. The table ``rejected`` lists just the latter. A bad file or a failed call
+    affects only its own row.
     """
     replies = record_replies(uploads, folder, models.converter, models.extractor)
     statuses = VersionedTable(uploads.sparkSession, f"{folder}/statuses", STATUSES)
+    rejected = VersionedTable(uploads.sparkSession, f"{folder}/rejected", STATUSES)
     # Besides this run's load, this picks up any that an interrupted run left unpublished.
     reached = statuses.mark
-    for load in replies.commits():
-        if reached is None or load.version > reached:
-            with cached(_with_status(replies.read_commits(load))) as readings:
-                topic.publish(_messages(readings, models.categorizer, key), f"ingest-{load.token}")
-                statuses.append(readings, mark=load.version)
+    pending = [load for load in replies.commits() if reached is None or load.version > reached]
+    for load in pending:
+        with cached(_with_status(spread_for_parsing(replies.read_commits(load)))) as readings:
+            topic.publish(_messages(readings, models.categorizer, key), f"ingest-{load.token}")
+            rejected.append(readings.filter("status != 'published'"), mark=load.version)
+            statuses.append(readings, mark=load.version)
     return statuses.read()
 
 
@@ -112,5 +115,5 @@ def _messages(readings: DataFrame, categorizer: Categorizer, key: str | None) ->
         .select("upload_id", "uploaded_at", *TICKET_FIELDS)
         .withColumnsRenamed({"upload_id": "msg_offset", "uploaded_at": "sent_at"})
     )
-    enriched = enrich_tickets(tickets, categorizer, "msg_offset")
+    enriched = enrich_tickets(tickets, categorize_products(tickets, categorizer), "msg_offset")
     return to_messages(enriched, key, keep=("msg_offset", "sent_at"))

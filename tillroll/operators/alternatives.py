@@ -9,7 +9,7 @@ product looks up its own subsets. That is exact, and linear in the number of pro
 names with too many words for it go through an exact prefix-filter join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import evaluated_once
@@ -19,8 +19,8 @@ from tillroll.scaling.joins import Lookup
 from tillroll.scaling.medians import lower_medians
 from tillroll.scaling.reuse import materialize
 
-# A name of this many distinct words is filed under 163 subsets.
-SUBSET_WORDS = 9
+# A name of this many distinct words is filed under 1486 subsets; a usual one, under 11.
+SUBSET_WORDS = 12
 
 
 def cheaper_alternatives(
@@ -36,6 +36,7 @@ def cheaper_alternatives(
         .withColumn("words", evaluated_once(F.array_distinct(words(F.col("product_name")))))
         .filter(F.array_size("words") > 0)
         .select(
+            F.monotonically_increasing_id().alias("id"),
             "product_name",
             F.col("unit_price").alias("price"),
             F.get("words", 0).alias("head"),
@@ -62,10 +63,9 @@ def cheaper_alternatives(
     )
 
 
-def _offers(products: DataFrame, *keys: str) -> DataFrame:
-    """The cheapest product, as ``offer``, among those with the same words and ``keys``."""
-    offer = F.min(F.struct("price", "product_name", "rest")).alias("offer")
-    return products.groupBy("head", "rest", "length", *keys).agg(offer)
+def _offer() -> Column:
+    """A product as an alternative. Offers sort by price and then by name."""
+    return F.struct("price", "product_name", "rest")
 
 
 def _with_subsets(products: DataFrame) -> DataFrame:
@@ -85,8 +85,9 @@ def _by_subsets(products: DataFrame) -> DataFrame:
     Shared words and length fix the similarity, so only the cheapest offer per subset and length
     can win. Two are kept, because the cheapest may have just the words of the product itself.
     """
+    per_words = products.groupBy("head", "rest", "length").agg(F.min(_offer()).alias("offer"))
     place = F.row_number().over(Window.partitionBy("head", "subset", "length").orderBy("offer"))
-    cheapest = _with_subsets(_offers(products)).withColumn("place", place).filter("place <= 2")
+    cheapest = _with_subsets(per_words).withColumn("place", place).filter("place <= 2")
     offers = Lookup(cheapest.select("head", "subset", "offer"), "head", "subset")
     found = offers.join(_with_subsets(products), "inner")
     return found.select("product_name", "price", "rest", "offer")
@@ -97,21 +98,25 @@ def _by_rare_words(products: DataFrame, subset_words: int) -> DataFrame:
 
     Names that share half of their words share one from the rarer half of each.
     """
-    spelt_out = products.filter(2 * F.col("length") > subset_words).withColumn(
-        "word", F.explode("rest")
-    )
+    in_reach = products.filter(2 * F.col("length") > subset_words)
+    spelt_out = in_reach.select("id", "price", "length", "head", F.explode("rest").alias("word"))
     usage = Lookup(spelt_out.groupBy("head", "word").count(), "head", "word")
-    rarity = F.row_number().over(Window.partitionBy("product_name").orderBy("count", "word"))
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
     rare = materialize(
         usage.join(spelt_out)
         .withColumn("rarity", rarity)
         .filter("rarity <= length DIV 2 + 1 AND count > 1")
+        .select("head", "word", F.struct("price", "id", "length").alias("one"))
     )
-    is_long = F.col("length") > subset_words
-
-    def meet(seekers: DataFrame, sellers: DataFrame) -> DataFrame:
-        offers = Lookup(_offers(sellers, "word").select("head", "word", "offer"), "head", "word")
-        return offers.join(seekers, "inner").select("product_name", "price", "rest", "offer")
-
-    long_names = rare.filter(is_long)
-    return meet(long_names, rare).unionByName(meet(rare.filter(~is_long), long_names))
+    long_names = rare.filter(F.col("one.length") > subset_words).withColumnRenamed("one", "other")
+    pairs = (
+        Lookup(long_names, "head", "word")
+        .join(rare, "inner")
+        .filter("one.price != other.price AND one.length / other.length BETWEEN 0.5 AND 2")
+        .select(F.greatest("one", "other")["id"], F.least("one", "other")["id"])
+        .toDF("id", "cheaper")
+        .distinct()
+    )
+    offers = Lookup(in_reach.select("id", _offer()).toDF("cheaper", "offer"), "cheaper")
+    found = Lookup(in_reach, "id").join(offers.join(pairs))
+    return found.select("product_name", "price", "rest", "offer")

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,31 @@ from tillroll.scaling.reuse import materialize
 
 # A longer basket is shared among tasks, each starting sets from this many of its products.
 _PRODUCTS_PER_TASK = 64
+# A basket with more products than this is searched for known pairs instead of being paired up.
+GIANT_BASKET = 500
 
 
-def products_bought_together(tickets: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that share ``min_baskets`` baskets, with confidence and lift."""
-    baskets, all_baskets = _baskets(tickets)
+class _Baskets(NamedTuple):
+    distinct: DataFrame  # basket, names, copies
+    total: int
+    longest: int
+
+
+def products_bought_together(
+    tickets: DataFrame, min_baskets: int = 3, giant_basket: int = GIANT_BASKET
+) -> DataFrame:
+    """The pairs of products that share ``min_baskets`` baskets, with confidence and lift.
+
+    Baskets of every size count in full: ``giant_basket`` changes the cost, not the result.
+    """
+    baskets = _baskets(tickets)
     products = _frequent_products(baskets, min_baskets)
-    (pairs,) = _frequent_sets(baskets, products, min_baskets, max_size=2)
+    coded = _coded(baskets, products)
+    if baskets.longest > giant_basket:
+        pairs = _pair_counts_around_giants(coded, min_baskets, giant_basket)
+    else:
+        pairs = _pair_counts(coded)
+    pairs = pairs.filter(F.col("baskets") >= min_baskets)
 
     described = products.table.select("id", F.struct("name", "baskets").alias("product"))
     by_id = Lookup(described, "id")
@@ -43,7 +62,7 @@ def products_bought_together(tickets: DataFrame, min_baskets: int = 3) -> DataFr
         "baskets",
         confidence.alias("confidence_a"),
         (F.col("baskets") / second["baskets"]).alias("confidence_b"),
-        (confidence * all_baskets / second["baskets"]).alias("lift"),
+        (confidence * baskets.total / second["baskets"]).alias("lift"),
     )
 
 
@@ -54,12 +73,12 @@ def frequent_baskets(
 
     Resent tickets count once, or a few copies of one long ticket would fill the result.
     """
-    baskets, all_baskets = _baskets(silver.distinct())
-    threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
+    baskets = _baskets(silver.distinct())
+    threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.total))
     products = _frequent_products(baskets, threshold)
     levels = (
         sets.select(F.array(*sets.drop("baskets").columns).alias("ids"), "baskets")
-        for sets in _frequent_sets(baskets, products, threshold, max_size)
+        for sets in _frequent_sets(_coded(baskets, products), threshold, max_size)
     )
     members = reduce(DataFrame.union, levels).withColumn("id", F.explode("ids"))
     return (
@@ -71,13 +90,12 @@ def frequent_baskets(
             "products",
             F.array_size("ids").alias("size"),
             "baskets",
-            (F.col("baskets") / all_baskets).alias("support"),
+            (F.col("baskets") / baskets.total).alias("support"),
         )
     )
 
 
-def _baskets(tickets: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct baskets as ``names`` and ``copies``, and the number of all baskets."""
+def _baskets(tickets: DataFrame) -> _Baskets:
     listed = entries(tickets, "items", ["name"])["name"]
     names = F.sort_array(F.array_except(listed, F.array(F.lit(None))))
     baskets = materialize(
@@ -85,14 +103,16 @@ def _baskets(tickets: DataFrame) -> tuple[DataFrame, int]:
         .filter(F.array_size("names") > 0)
         .groupBy("names")
         .agg(F.count("*").alias("copies"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
-    return baskets, baskets.agg(F.sum("copies")).first()[0] or 0
+    total, longest = baskets.agg(F.sum("copies"), F.max(F.array_size("names"))).first()
+    return _Baskets(baskets, total or 0, longest or 0)
 
 
-def _frequent_products(baskets: DataFrame, threshold: int) -> Lookup:
+def _frequent_products(baskets: _Baskets, threshold: int) -> Lookup:
     """The names in at least ``threshold`` baskets, with an ``id`` that ascends with popularity."""
     counts = (
-        baskets.select(F.explode("names").alias("name"), "copies")
+        baskets.distinct.select(F.explode("names").alias("name"), "copies")
         .groupBy("name")
         .agg(F.sum("copies").alias("baskets"))
         .filter(F.col("baskets") >= threshold)
@@ -101,39 +121,67 @@ def _frequent_products(baskets: DataFrame, threshold: int) -> Lookup:
     return Lookup(numbered.withColumnRenamed("position", "id"), "name")
 
 
-def _frequent_sets(
-    baskets: DataFrame, products: Lookup, threshold: int, max_size: int
-) -> Iterator[DataFrame]:
-    """For each size from 2, the frequent sets as ``id_0, id_1, ...`` and ``baskets``.
+def _coded(baskets: _Baskets, products: Lookup) -> DataFrame:
+    """Each basket as the sorted ``ids`` of its frequent products, if it has at least two."""
+    members = baskets.distinct.select("basket", "copies", F.explode("names").alias("name"))
+    return materialize(_gathered(products.join(members, "inner")))
 
-    A set grows only by products more popular than its own, which keeps the choices few.
-    """
-    coded = (
-        products.join(baskets.select(*_basket_members()), "inner")
-        .groupBy("basket", "copies")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .filter(F.array_size("ids") > 1)
-    )
-    growing, members = _starts(materialize(coded)), ["id_0"]
+
+def _gathered(members: DataFrame) -> DataFrame:
+    ids = F.sort_array(F.collect_list("id")).alias("ids")
+    return members.groupBy("basket", "copies").agg(ids).filter(F.array_size("ids") > 1)
+
+
+def _frequent_sets(coded: DataFrame, threshold: int, max_size: int) -> Iterator[DataFrame]:
+    """For each size from 2, the frequent sets as ``id_0, id_1, ...`` and ``baskets``."""
+    sets, members = _starts(coded), ["id_0"]
     for size in range(2, max_size + 1):
         members.append(f"id_{size - 1}")
-        later = F.slice("ids", F.col("used") + 1, F.array_size("ids"))
-        growing = (
-            growing.select("*", F.posexplode(later).alias("step", members[-1]))
-            .withColumn("used", F.col("used") + F.col("step") + 1)
-            .drop("step")
-        )
-        counted = growing.groupBy(*members).agg(F.sum("copies").alias("baskets"))
-        frequent = counted.filter(F.col("baskets") >= threshold)
+        sets = _grown(sets, members[-1])
+        frequent = _counted(sets, *members).filter(F.col("baskets") >= threshold)
         if size < max_size:
             survivors = Lookup(frequent, *members)
-            frequent, growing = survivors.table, survivors.join(growing, "left_semi")
+            frequent, sets = survivors.table, survivors.join(sets, "left_semi")
         yield frequent
 
 
-def _basket_members() -> list:
-    identity = F.unhex(F.sha2(F.to_json("names"), 256))
-    return [evaluated_once(identity).alias("basket"), "copies", F.explode("names").alias("name")]
+def _pair_counts(coded: DataFrame) -> DataFrame:
+    return _counted(_grown(_starts(coded), "id_1"), "id_0", "id_1")
+
+
+def _pair_counts_around_giants(coded: DataFrame, threshold: int, giant_basket: int) -> DataFrame:
+    """Exact counts of all pairs that can reach ``threshold``, without pairing up whole giants.
+
+    Giants alone can make a pair frequent only if both products are *regulars*, held by that many
+    giants; so only their regulars are paired. Any other frequent pair is also in an ordinary
+    basket. It is found there, and then looked for in the few giants of its irregular product.
+    """
+    is_giant = F.array_size("ids") > giant_basket
+    held = coded.filter(is_giant).select("basket", "copies", F.explode("ids").alias("id"))
+    regularity = held.groupBy("id").agg((F.sum("copies") >= threshold).alias("regular"))
+    held = materialize(Lookup(regularity, "id").join(held))
+    paired_up = coded.filter(~is_giant).union(_gathered(held.filter("regular")))
+    found = materialize(_pair_counts(paired_up))
+
+    def in_giants(irregular: str, partner: str, partners: DataFrame) -> DataFrame:
+        own = held.filter("NOT regular").select(F.col("id").alias(irregular), "basket", "copies")
+        beside = partners.select(F.col("id").alias(partner), "basket")
+        both = Lookup(own, irregular).join(found, "inner").join(beside, [partner, "basket"])
+        return both.select("id_0", "id_1", "copies")
+
+    more = in_giants("id_0", "id_1", held).union(in_giants("id_1", "id_0", held.filter("regular")))
+    return _counted(more.union(found), "id_0", "id_1")
+
+
+def _counted(sets: DataFrame, *members: str) -> DataFrame:
+    return sets.groupBy(*members).agg(F.sum("copies").alias("baskets"))
+
+
+def _grown(sets: DataFrame, member: str) -> DataFrame:
+    """Each set with each more popular product of its basket, which keeps the choices few."""
+    later = F.slice("ids", F.col("used") + 1, F.array_size("ids"))
+    grown = sets.select("*", F.posexplode(later).alias("step", member))
+    return grown.withColumn("used", F.col("used") + F.col("step") + 1).drop("step")
 
 
 def _starts(coded: DataFrame) -> DataFrame:

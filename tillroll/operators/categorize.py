@@ -66,10 +66,16 @@ def rule_categorizer(rules: DataFrame) -> Categorizer:
     return answer
 
 
+def recorded_categories(calls: DataFrame) -> DataFrame:
+    """The ``category`` of each name in a language model's log, from the last call about it."""
+    last_reply = F.max_by("reply", "call_id")
+    return calls.groupBy("product_name").agg(category_or_fallback(last_reply).alias("category"))
+
+
 def recorded_categorizer(calls: DataFrame) -> Categorizer:
-    """Answer from a language model's log, with the reply to the last call about each name."""
-    latest = calls.groupBy("product_name").agg(F.max_by("reply", "call_id").alias("reply"))
-    return lambda names: names.join(latest, "product_name", "left")
+    """Answer from a language model's log, to process tickets again without paying again."""
+    answers = recorded_categories(calls).withColumnRenamed("category", "reply")
+    return lambda names: names.join(answers, "product_name", "left")
 
 
 def validate_calls(calls: DataFrame) -> DataFrame:

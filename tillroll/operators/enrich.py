@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ticket_json
-from tillroll.operators.categorize import Categorizer, categorize
+from tillroll.functions.evaluation import evaluated_once
 from tillroll.operators.gold import spend_lines
-from tillroll.operators.tickets import entries, explode_lines, parse_messages, with_doubles
+from tillroll.operators.tickets import entries, parse_messages, with_doubles
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import materialize
 from tillroll.schemas import FALLBACK_CATEGORY, LINE_FIELDS
@@ -21,29 +21,28 @@ Rewrite = Callable[[Column, Column], Column]
 _INLINE_BUCKETS = 1024
 
 
-def enrich_tickets(tickets: DataFrame, categorizer: Categorizer, key: str) -> DataFrame:
+def enrich_tickets(tickets: DataFrame, categories: DataFrame, key: str) -> DataFrame:
     """Replace the category of every line of parsed tickets, whose column ``key`` is unique.
 
-    The categorizer is asked once per distinct name. An unnamed line gets the fallback category
-    without a call, and a ticket without a list of lines gets an empty one.
+    ``categories`` has one ``category`` per ``product_name``. Other names and unnamed lines get the
+    fallback, and a ticket without a list of lines gets an empty one.
     """
-    names = explode_lines(tickets, "name").select("product_name").dropna().distinct()
-    categories = categorize(names, categorizer).select("product_name", "category")
-    specific = Lookup(categories.filter(F.col("category") != FALLBACK_CATEGORY), "product_name")
+    specific = categories.filter(F.col("category") != FALLBACK_CATEGORY)
+    lookup = Lookup(specific.select("product_name", "category"), "product_name")
 
     def categorised(line: Column, category: Column) -> Column:
         kept = (line[field].alias(field) for field in LINE_FIELDS if field != "category")
         return F.struct(*kept, F.coalesce(category, F.lit(FALLBACK_CATEGORY)).alias("category"))
 
     listed = tickets.withColumn("items", F.coalesce("items", F.array()))
-    return rewrite_lines(listed, specific, categorised, key)
+    return rewrite_lines(listed, lookup, categorised, key)
 
 
-def enrich_messages(messages: DataFrame, categorizer: Categorizer) -> DataFrame:
+def enrich_messages(messages: DataFrame, categories: DataFrame) -> DataFrame:
     """The categorised ``items`` of every message that is a JSON object with at least one key."""
     has_keys = F.col("is_object") & ~ticket_json.is_empty_object(F.col("value").cast("string"))
     tickets = parse_messages(messages, "items").filter(has_keys).select("msg_offset", "items")
-    return enrich_tickets(tickets, categorizer, "msg_offset")
+    return enrich_tickets(tickets, categories, "msg_offset")
 
 
 def recategorize(silver: DataFrame, categories: Lookup) -> DataFrame:
@@ -107,20 +106,23 @@ def _inlined(categories: DataFrame) -> Callable[[Column], Column]:
 def _rewrite_by_join(
     tickets: DataFrame, categories: Lookup, rewrite: Rewrite, key: str
 ) -> DataFrame:
-    # The ticket rides on its first name only, so it is parsed once and shuffled once.
-    is_first = F.coalesce("index", F.lit(0)) == 0
-    names = tickets.select(
-        key,
-        F.struct(*tickets.columns).alias("ticket"),
-        F.posexplode_outer("items.name").alias("index", "product_name"),
-    ).withColumn("ticket", F.when(is_first, F.col("ticket")))
-    found = F.sort_array(F.collect_list(F.struct("index", "category")))["category"]
+    # A ticket becomes one row for itself and one per name, so it is parsed and shuffled only once.
+    def piece(ticket=None, index=None, name=None) -> Column:
+        parts = {"ticket": ticket, "index": index, "product_name": name}
+        return F.struct(*(F.lit(value).alias(part) for part, value in parts.items()))
+
+    names = F.transform("items", lambda line, index: piece(index=index, name=line["name"]))
+    pieces = F.concat(F.array(piece(F.struct(*tickets.columns))), F.coalesce(names, F.array()))
+    answer = F.when(F.col("index").isNotNull(), F.struct("index", "category"))
+    found = F.sort_array(F.collect_list(answer))["category"]
+    # Unlike `first`, a list of one does not copy the ticket again for every row of the group.
+    ticket = F.get(F.collect_list("ticket"), 0)
     lines = F.transform("items", lambda line, index: rewrite(line, F.get("_found", index)))
     return (
-        categories.join(names)
+        categories.join(tickets.select(key, F.inline(pieces)))
         .groupBy(key)
-        .agg(F.first("ticket", ignorenulls=True).alias("ticket"), found.alias("_found"))
-        .select("ticket.*", "_found")
+        .agg(ticket.alias("ticket"), found.alias("_found"))
+        .select("ticket.*", evaluated_once(F.col("_found")).alias("_found"))
         .withColumn("items", lines)
         .drop("_found")
     )

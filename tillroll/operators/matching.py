@@ -74,12 +74,11 @@ def _most_used(name: str, uses: str) -> Column:
 
 def _group_spellings(names: DataFrame, key: Column, fixed_digits: bool = False) -> DataFrame:
     """Add a ``component`` that is shared by names whose keys are equal or one edit apart."""
-    nodes = materialize(names.withColumns({"key": key, "node": F.monotonically_increasing_id()}))
-    keyed = nodes.filter("key != ''")
-    hubs = Lookup(keyed.groupBy("key").agg(F.min("node").alias("other")), "key")
-    equal = hubs.join(keyed).select("node", "other")
-    similar = one_edit_links(hubs.table.withColumnRenamed("other", "node"), fixed_digits)
-    return with_components(nodes, equal.union(similar))
+    keyed = materialize(names.withColumns({"key": key, "own": F.monotonically_increasing_id()}))
+    # Names with equal keys share a node. An empty key says nothing, so its names keep their own.
+    keys = Lookup(keyed.filter("key != ''").groupBy("key").agg(F.min("own").alias("node")), "key")
+    nodes = keys.join(keyed).withColumn("node", F.coalesce("node", "own"))
+    return materialize(with_components(nodes, one_edit_links(keys.table, fixed_digits)))
 
 
 def one_edit_links(keys: DataFrame, fixed_digits: bool = False) -> DataFrame:
@@ -90,16 +89,18 @@ def one_edit_links(keys: DataFrame, fixed_digits: bool = False) -> DataFrame:
     equals a remainder differs by an insertion. The alphabet bounds the keys per remainder and
     position. With ``fixed_digits``, digits are never cut.
     """
-    positions = F.explode(F.sequence(F.lit(0), F.length("key")))
-    cuts = keys.filter(F.length("key") >= MIN_FUZZY_LENGTH).withColumn("position", positions)
+    # Keys are ASCII, and as bytes they can be cut without counting characters.
+    long_enough = keys.filter(F.length("key") >= MIN_FUZZY_LENGTH)
+    positions = F.explode(F.sequence(F.lit(0), F.length("key"))).alias("position")
+    cuts = long_enough.select("node", F.col("key").cast("binary")).select("*", positions)
     is_whole = F.col("position") == 0
     if fixed_digits:
-        cuts = cuts.filter(is_whole | ~F.substring("key", "position", 1).between("0", "9"))
-    cut = F.overlay("key", F.lit(""), "position", 1)
+        cuts = cuts.filter(is_whole | ~F.substring("key", "position", 1).between(b"0", b"9"))
+    cut = F.overlay("key", F.lit(b""), "position", 1)
     cuts = cuts.withColumn("remainder", F.when(is_whole, F.col("key")).otherwise(cut))
     # A long remainder travels as its digest, or a key would be shuffled in quadratic size.
-    is_short = F.octet_length("remainder") < 64
-    signature = F.when(is_short, F.col("remainder")).otherwise(F.sha2("remainder", 256))
+    digest = F.sha2("remainder", 256).cast("binary")
+    signature = F.when(F.length("remainder") < 64, F.col("remainder")).otherwise(digest)
 
     by_position = Window.partitionBy("signature").orderBy("position")
     shorter_key = F.min(F.when(is_whole, F.col("node"))).over(by_position)

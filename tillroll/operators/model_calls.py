@@ -25,6 +25,10 @@ def call_per_value(
     def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         function = None
 
+        def storable(answer: Any) -> Any:
+            # Half a surrogate pair, as in a reply that was cut off, has no UTF-8 form.
+            return answer.encode(errors="replace").decode() if isinstance(answer, str) else answer
+
         def attempt(argument: Any) -> tuple[Any, str | None]:
             if argument is None:
                 return None, None
@@ -33,8 +37,8 @@ def call_per_value(
                 if result is not None and not isinstance(result, returns):
                     raise TypeError(f"expected {returns.__name__}, got {type(result).__name__}")
             except Exception as error:
-                return None, f"{type(error).__name__}: {error}"
-            return result, None
+                return None, storable(f"{type(error).__name__}: {error}")
+            return storable(result), None
 
         with ThreadPoolExecutor(threads) as pool:
             apply = pool.map if threads > 1 else map

@@ -18,17 +18,19 @@ def validate_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorize.validate_calls(DataFolder(spark, data_dir).read("category_replies"))
 
 
-def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every distinct product name a category from the keyword rules."""
+def categorize_products(
+    spark: SparkSession, data_dir: str, categorizer: categorize.Categorizer | None = None
+) -> DataFrame:
+    """Give every distinct product name a category, by default from the keyword rules."""
     data = DataFolder(spark, data_dir)
-    rules = categorize.rule_categorizer(data.read("category_rules"))
-    return categorize.categorize_products(data.read("silver_tickets"), rules)
+    categorizer = categorizer or categorize.rule_categorizer(data.read("category_rules"))
+    return categorize.categorize_products(data.read("silver_tickets"), categorizer)
 
 
 def enrich_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the category of every line of every message from the model's logged answers."""
     data = DataFolder(spark, data_dir)
-    answers = categorize.recorded_categorizer(data.read("category_replies"))
+    answers = categorize.recorded_categories(data.read("category_replies"))
     return enrich_messages(data.read("ticket_messages"), answers)
 
 

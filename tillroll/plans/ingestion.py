@@ -1,4 +1,4 @@
-"""From uploaded files to tickets. The logged replies stand in for the hosted models."""
+"""From uploaded files to tickets. Unless models are given, their logged replies stand in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,13 @@ from tillroll.sources.versioned import store
 from tillroll.streaming.layers import process_tickets
 
 
-def ingest_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_receipts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Models | None = None
+) -> DataFrame:
     """Publish the uploads as categorised tickets, and report what happened to every file."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "ingest")
-    topic = FolderTopic(f"{out_dir}/topic")
-    statuses = ingest(data.read("receipt_uploads"), out_dir, topic, _recorded_models(data))
+    uploads, topic = data.read("receipt_uploads"), FolderTopic(f"{out_dir}/topic")
+    statuses = ingest(uploads, out_dir, topic, models or _recorded_models(data))
     published = parse_messages(topic.read(spark), "supermarket", "total", "items.category").select(
         F.col("msg_offset").alias("upload_id"),
         "supermarket",
@@ -33,14 +35,16 @@ def ingest_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return statuses.select("upload_id", "status").join(published, "upload_id", "left")
 
 
-def receipts_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def receipts_to_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Models | None = None
+) -> DataFrame:
     """Run the whole system: from uploads through bronze, the topic and silver to gold."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "receipts")
     uploads, topic = data.read("receipt_uploads"), FolderTopic(f"{out_dir}/topic")
     concurrently(
         spark,
         lambda: archive_uploads(uploads, f"{out_dir}/bronze"),
-        lambda: ingest(uploads, f"{out_dir}/bronze", topic, _recorded_models(data)),
+        lambda: ingest(uploads, f"{out_dir}/bronze", topic, models or _recorded_models(data)),
     )
     process_tickets(topic.subscribe(spark), f"{out_dir}/silver", f"{out_dir}/gold", None, None)
     return read_gold(spark, f"{out_dir}/gold")
@@ -65,10 +69,15 @@ def image_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("upload_id", "extension", "size_bytes", "format", "name_matches")
 
 
-def normalize_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def normalize_images(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    converter: images.Converter | None = None,
+) -> DataFrame:
     """Write the uploads as an extractor needs them, and list what was done to each."""
     uploads = DataFolder(spark, data_dir).read("receipt_uploads").select("upload_id", "content")
-    normalized = images.normalize_images(uploads, pillow_converter())
+    normalized = images.normalize_images(uploads, converter or pillow_converter())
     kept = F.when(F.col("action") == "keep", digest(F.col("image")))
     return store(normalized, out_dir or work_folder(spark, "normalized")).select(
         "upload_id", "format", "action", "target_format", kept.alias("kept_sha256")
@@ -80,11 +89,13 @@ def recover_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.recover_json(DataFolder(spark, data_dir).read("extractor_replies"))
 
 
-def extract_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_receipts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Models | None = None
+) -> DataFrame:
     """Read every admitted upload once into a typed ticket, and summarise the tickets."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "extraction")
-    extractor = images.recorded_extractor(data.read("extractor_replies"))
-    tickets = extract_tickets(data.read("receipt_uploads"), out_dir, images.UNCONVERTED, extractor)
+    uploads, models = data.read("receipt_uploads"), models or _recorded_models(data)
+    tickets = extract_tickets(uploads, out_dir, models.converter, models.extractor)
     counts = {"line_count": F.array_size("items"), "tax_count": F.array_size("taxes")}
     return tickets.withColumns(counts).drop("items", "taxes")
 
@@ -107,6 +118,6 @@ def _recorded_models(data: DataFolder) -> Models:
     """Logged replies do not look at the pixels, so their converter has nothing to change."""
     return Models(
         converter=images.UNCONVERTED,
-        extractor=images.recorded_extractor(data.read("extractor_replies")),
+        extractor=images.recorded_extractor(data.read("extractor_replies", parsing=False)),
         categorizer=recorded_categorizer(data.read("category_replies")),
     )

@@ -99,7 +99,7 @@ def stream_ingest_uploads(
     """Ingest uploads in order of arrival, extracting each distinct file only once."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "upload-ingest")
     history, job = data.read("receipt_uploads"), UploadIngest(spark, out_dir)
-    extractor = recorded_extractor(data.read("extractor_replies"))
+    extractor = recorded_extractor(data.read("extractor_replies", parsing=False))
     arrivals = ascending_slices(history, "upload_id", slices)
     for uploads in replay(history, arrivals, f"{out_dir}/inbox"):
         await_all(job.start(uploads, UNCONVERTED, extractor, interval=None))

@@ -20,7 +20,7 @@ from tillroll.settings import FINISH_EDGES
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: equal for nodes that a chain of ``links`` connects.
 
-    ``nodes`` has a unique bigint ``node``, and ``links`` has the columns ``node`` and ``other``.
+    ``nodes`` has a bigint ``node``, and ``links`` has the columns ``node`` and ``other``.
     """
     edges = _distinct_edges(links)
     passes: list[Lookup] = []

@@ -60,12 +60,14 @@ def spread_for_parsing(rows: DataFrame, scan: DataFrame | None = None) -> DataFr
     return rows.repartition(tasks)
 
 
-def read_batches(spark: SparkSession, *paths: str) -> DataFrame:
+def read_batches(spark: SparkSession, *paths: str, schema: str | None = None) -> DataFrame:
     """Parquet files of several schema versions as one table, matched by column name.
 
-    All rows are kept. A column is null in the rows of the files that lack it.
+    All rows are kept, and a column is null in the rows of the files that lack it. Without the
+    combined ``schema``, every file's footer is read first to find it.
     """
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
+    return reader.parquet(*paths)
 
 
 def deliver(rows: DataFrame, inbox: str, label: str, partition_by: Sequence[str] = ()) -> None:

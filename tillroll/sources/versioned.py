@@ -178,6 +178,8 @@ class VersionedTable:
         if self.covers(mark):
             return
         current = self.commits()
+        if not current:
+            self._refuse_to_hide_rows(kind)
         version = current[-1].version + 1 if current else 0
         commit = Commit(version, kind, self.mark if mark is None else mark, uuid.uuid4().hex)
         writer = self._conform(rows).write.partitionBy(*self._partition_by)
@@ -189,6 +191,14 @@ class VersionedTable:
         if kind == "full" and current:
             self._remove_own_commits_before(current[0].version)
 
+    def _refuse_to_hide_rows(self, kind: str) -> None:
+        """From the first commit on, plain Parquet files in the folder are no longer read."""
+        names = self._data.names()
+        if "_spark_metadata" in names:
+            raise ValueError(f"{self.path} belongs to a streaming file sink; use another folder")
+        if kind == "part" and any(name.endswith(".parquet") or "=" in name for name in names):
+            raise ValueError(f"{self.path} is a plain Parquet table; replace it by its rows first")
+
     def _remove_own_commits_before(self, version: int) -> None:
         """Stop a stream from piling up versions, leaving the previous one to its readers."""
         while self._own_commits[0].version < version:
@@ -210,4 +220,6 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     names = Folder(spark, f"{path}/_commits").names()
     if not names:
         raise FileNotFoundError(f"no table has been stored at {path}")
+    if Commit.named(names[-1]).kind != "full":
+        raise ValueError(f"{path} is written in parts; read it through the job that keeps it")
     return spark.read.parquet(f"{path}/{names[-1]}")
