@@ -51,7 +51,8 @@ NOT_LISTS = [None, "null", "", 3, {"name": "PAN BARRA"}, [1], [{"name": "PAN BAR
 NOT_TICKETS = ["", "junk", "null", "42", "[]", '[{"total": 1}]', "{}", " { } ", '{"other": 1}']
 FILES = [JPEG, JPEG + b"2", PNG, HEIC, WEBP, JPEG[:2], b"RIFF", b"%PDF-1.4", b"", None]
 FILENAMES = [*["a.jpg"] * 6, "b.JPEG", "c.Png", "d.HEIC", "e.pdf", "f.jpg.tmp", "jpg", "g.jpg\n"]
-METAS = [None, "{}", '{"b": 1, "a": null}', '{"user_id": "x", "é": true}', '{"cut": "o', "[{}]", ""]
+METAS = [None, "{}", '{"channel": "web", "a": null}', '{"user_id": "x", "é": true}', "[{}]", ""]
+METAS += ['{"channel": 1}', '{"channel": "web", "cut": "of']
 WAITS = [0, 0.0005, 1.5, 2.25, 299.999, 300, 300.000001, 7200, -1]
 # The second is half an hour before Spain's clocks skip an hour.
 EPOCHS = [datetime(2024, 12, 31, 22), datetime(2025, 3, 30, 1, 30)]

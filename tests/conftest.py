@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Madrid")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import line, message, reply, table, tuples, upload
+from tests.builders import NOON, line, message, reply, table, tuples, upload
 from tests.comparison import assert_matches_sql
 from tillroll.operators.gold import compare_layers
 from tillroll.operators.images import UNCONVERTED, recorded_extractor
@@ -152,7 +152,7 @@ def test_timeouts_are_final_once_the_replies_have_moved_on(spark, tmp_path):
     assert tuples(watch.waiting.read(), "upload_id") == [(3,), (4,)]
 
 
-def test_a_late_upload_joins_two_sittings(spark, tmp_path):
+def test_a_late_upload_joins_two_sittings(spark, tmp_path, either_way):
     arrivals = [
         [upload(1, b"a", 0), upload(2, b"a", 60), upload(3, None, 90.01), upload(4, b"b", -99)],
         [],
@@ -174,6 +174,14 @@ def test_gold_modes_and_an_idle_restart(spark, tmp_path, send, mode, expected):
     assert tuples(read_gold(spark, f"{tmp_path}/gold"), "total_spent") == [(expected,)]
 
 
+@pytest.mark.parametrize(("max_lateness", "expected"), [(None, 2), ("1 day", 1)])
+def test_old_windows_are_final_only_on_request(spark, tmp_path, send, max_lateness, expected):
+    for offset, days in enumerate([0, 9, 0]):
+        job = WindowedSpend(spark, f"{tmp_path}/windows", max_lateness=max_lateness)
+        await_all(job.start(send(message(offset, sent_at=NOON + timedelta(days=days))), None))
+    assert dict(tuples(job.read(), "window_start", "tickets"))[NOON] == expected
+
+
 def test_a_resend_from_a_lagging_partition_is_dropped_too(spark, tmp_path, send):
     for offset in (9, 2):
         stream = send(message(offset))

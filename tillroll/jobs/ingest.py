@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.categorize import Categorizer, categorize_products
 from tillroll.operators.enrich import enrich_tickets
 from tillroll.operators.images import Converter, Extractor, archive_entries, read_uploads
-from tillroll.operators.replies import read_replies
+from tillroll.operators.replies import read_replies, with_status
 from tillroll.operators.tickets import MESSAGE_KEY, to_messages, with_numeric_amounts
 from tillroll.scaling.joins import unseen
 from tillroll.scaling.reuse import cached
@@ -95,20 +95,13 @@ def ingest(
     reached = statuses.mark
     pending = [load for load in replies.commits() if reached is None or load.version > reached]
     for load in pending:
-        with cached(_with_status(spread_for_parsing(replies.read_commits(load)))) as readings:
+        with cached(with_status(spread_for_parsing(replies.read_commits(load)))) as readings:
             topic.publish(_messages(readings, models.categorizer, key), f"ingest-{load.token}")
             rejected.append(readings.filter("status != 'published'"), mark=load.version)
             statuses.append(readings, mark=load.version)
     return statuses.read()
 
 
-def _with_status(raw_replies: DataFrame) -> DataFrame:
-    outcome = F.col("outcome")
-    verdict = F.when(outcome == "ok", "published").when(outcome == "no_reply", "no_reply")
-    status = F.coalesce("rejection", verdict.otherwise("bad_reply"))
-    return read_replies(raw_replies).withColumn("status", status).drop("json_text")
-
-
 def _messages(readings: DataFrame, categorizer: Categorizer, key: str | None) -> DataFrame:
     tickets = (
         readings.filter("status = 'published'")

@@ -6,7 +6,6 @@ strongest tastes just far enough to be sure of enough products that they have no
 work therefore grows with the number of purchases, not with users times products.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,7 +24,8 @@ from tillroll.sources.versioned import load, store
 
 TASTES = 8
 _TASTES_READ = 2
-_PURCHASES_PER_BLOCK = 250_000
+_PURCHASES_PER_BLOCK = 500_000
+_MAX_BLOCKS = 2048
 # ALS solves each user and each product in one task. One with more purchases than this is trained
 # as several parts, each with a random share of the purchases, whose tastes are then added up.
 PURCHASES_PER_PART = 50_000
@@ -67,7 +67,7 @@ def train(purchases: DataFrame, folder: str, seed: int = 42) -> TasteModel:
     if count:
         ratings = _with_part(_with_part(purchases, users, "user"), products, "item")
         als = ALS(rank=TASTES, implicitPrefs=True, nonnegative=True, seed=seed)
-        als.setNumBlocks(math.isqrt(count // _PURCHASES_PER_BLOCK) + 1)
+        als.setNumBlocks(min(count // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS))
         fitted = als.fit(materialize(ratings.select("user", "item", F.lit(1).alias("rating"))))
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
     tables = concurrently(

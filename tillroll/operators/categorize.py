@@ -115,3 +115,24 @@ def confusion_table(calls: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.sum("calls").alias("calls"), F.count("*").alias("products"))
         .withColumn("share", F.col("calls") / F.sum("calls").over(Window.partitionBy("reviewed")))
     )
+
+
+def rule_coverage(tickets: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per keyword rule: the products and lines that it decides, and how reviews bear it out.
+
+    A rule without products never matches or always loses. One with fewer ``confirmed`` than
+    ``reviewed`` products matches more than it should.
+    """
+    reviews = reviewed_categories(labels).withColumnRenamed("category", "review")
+    decided = (
+        categorize_products(tickets, rule_categorizer(rules))
+        .join(reviews, "product_name", "left")
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("lines").alias("lines"),
+            F.count("review").alias("reviewed"),
+            F.count_if(F.col("review") == F.col("category")).alias("confirmed"),
+        )
+    )
+    return rules.select("rule_id", "keyword", "category").join(decided, "rule_id", "left").fillna(0)

@@ -36,6 +36,17 @@ def read_replies(replies: DataFrame, *paths: str) -> DataFrame:
     )
 
 
+def with_status(answered: DataFrame, *paths: str) -> DataFrame:
+    """Read uploads that have a ``rejection`` or a ``reply``, and add their ``status``.
+
+    It is the rejection if there is one, and else ``no_reply``, ``bad_reply`` or ``published``.
+    """
+    outcome = F.col("outcome")
+    verdict = F.when(outcome == "ok", "published").when(outcome == "no_reply", "no_reply")
+    status = F.coalesce("rejection", verdict.otherwise("bad_reply"))
+    return read_replies(answered, *paths).withColumn("status", status).drop("json_text")
+
+
 def read_reply_log(log: DataFrame, *paths: str) -> DataFrame:
     """:func:`read_replies` for a log whose rows may repeat: one row per ``upload_id``.
 

@@ -20,23 +20,38 @@ _OBJECT = "map<string,variant>"
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every key and JSON type seen on tickets, lines and taxes, whether or not it is ``known``."""
-    members = (
+
+    def sightings(members: Column) -> Column:
+        described = F.transform_values(
+            members, lambda key, value: F.concat(_json_type(value), F.lit(" "), key)
+        )
+        return F.map_values(described)
+
+    # A message lists all its sightings and then the distinct ones again, which count the message.
+    seen = F.flatten(F.transform(F.array_compact("objects"), sightings))
+    listed = F.posexplode(F.concat("seen", F.array_distinct("seen"))).alias("index", "sighting")
+    counts = (
         _objects_by_level(messages)
-        .select("*", F.posexplode("objects").alias("index", "object"))
-        .select("*", F.explode("object").alias("field", "value"))
-        .withColumn("json_type", evaluated_once(_json_type(F.col("value"))))
+        .select("msg_offset", "level", seen.alias("seen"))
+        .withColumn("length", F.array_size("seen"))
+        .select("msg_offset", "level", "length", listed)
+        .groupBy("level", "sighting")
+        .agg(
+            F.count_if(F.col("index") < F.col("length")).alias("occurrences"),
+            F.count_if(F.col("index") >= F.col("length")).alias("messages"),
+            F.min("msg_offset").alias("first_offset"),
+        )
     )
-    # A list's first object counts the message for all that it shows. Only what later objects add
-    # to that, which is little, needs a distinct count.
-    on_first = F.try_element_at(F.get("objects", 0), F.col("field"))
-    is_added = on_first.isNull() | (_json_type(on_first) != F.col("json_type"))
-    adding = F.count_distinct(F.when(is_added, F.col("msg_offset")))
-    known = [f"{level}.{field}" for level, fields in _KNOWN_FIELDS.items() for field in fields]
-    return members.groupBy("level", "field", "json_type").agg(
-        F.count("*").alias("occurrences"),
-        (F.count_if(F.col("index") == 0) + adding).alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.concat_ws(".", "level", "field").isin(known).alias("known"),
+    json_type, field = (F.split("sighting", " ", 2)[part] for part in (0, 1))
+    known = [f"{level}.{name}" for level, names in _KNOWN_FIELDS.items() for name in names]
+    return counts.select(
+        "level",
+        field.alias("field"),
+        json_type.alias("json_type"),
+        "occurrences",
+        "messages",
+        "first_offset",
+        F.concat_ws(".", "level", field).isin(known).alias("known"),
     )
 
 

@@ -1,12 +1,13 @@
 """Reports on the ingest itself: how many uploads get through, and how reliable reading is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import money
 from tillroll.functions.dates import seconds_between
-from tillroll.functions.images import digest, is_admitted
-from tillroll.operators.replies import read_reply_log
+from tillroll.functions.images import digest, image_format, is_admitted, rejection
+from tillroll.functions.ticket_json import decode_map
+from tillroll.operators.replies import read_reply_log, with_status
 from tillroll.scaling.medians import banded_lower_medians
 from tillroll.scaling.reuse import materialize
 
@@ -50,6 +51,25 @@ def ingest_funnel(uploads: DataFrame, log: DataFrame) -> DataFrame:
     return stages.join(names, "day").join(waits, "day", "left")
 
 
+def outcomes_by_source(uploads: DataFrame, log: DataFrame, meta_key: str = "channel") -> DataFrame:
+    """How many uploads end in each status, by real format and by one entry of their metadata."""
+    content = F.col("content")
+    screened = uploads.select(
+        "upload_id",
+        F.try_element_at(decode_map(F.col("meta")), F.lit(meta_key)).alias(meta_key),
+        image_format(content).alias("format"),
+        rejection(F.col("filename"), content).alias("rejection"),
+    )
+    answered = screened.join(log.dropDuplicates(["upload_id"]).hint("merge"), "upload_id", "left")
+    of_source = F.sum("uploads").over(Window.partitionBy(meta_key, "format"))
+    return (
+        with_status(answered, "total")
+        .groupBy(meta_key, "format", "status")
+        .agg(F.count("*").alias("uploads"))
+        .withColumn("share", F.col("uploads") / of_source)
+    )
+
+
 def repeated_uploads(uploads: DataFrame, log: DataFrame) -> DataFrame:
     """The files that were uploaded more than once, and whether their readings ``agree``."""
     files = uploads.filter(F.octet_length("content") > 0).select(

@@ -62,3 +62,10 @@ def categorizer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the language model's answers with the reviewed categories."""
     data = DataFolder(spark, data_dir)
     return categorize.confusion_table(data.read("category_replies"), data.read("product_labels"))
+
+
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which keyword rules decide how many products, and which the reviews contradict."""
+    data = DataFolder(spark, data_dir)
+    rules, labels = data.read("category_rules"), data.read("product_labels")
+    return categorize.rule_coverage(data.read("silver_tickets"), rules, labels)

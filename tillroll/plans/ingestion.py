@@ -107,6 +107,13 @@ def ingest_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_reports.ingest_funnel(uploads, log)
 
 
+def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which upload channels and image formats lose receipts, and at which step."""
+    data = DataFolder(spark, data_dir)
+    uploads, log = data.read("receipt_uploads"), data.read("extractor_replies", parsing=False)
+    return upload_reports.outcomes_by_source(uploads, log)
+
+
 def repeated_upload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether files that were uploaded several times were read the same way each time."""
     data = DataFolder(spark, data_dir)

@@ -115,14 +115,14 @@ class VersionedTable:
         return self.read_commits(*commits)
 
     def read_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows that share a key with ``rows``, and possibly others.
+        """The current rows that match ``rows`` in the keys that these have, and possibly others.
 
         A large table is filtered as it is scanned, so a small batch does not shuffle all of it.
         """
         layers = [self.read_commits(commit) for commit in self.commits()]
         if not layers or sum(map(scanned_bytes, layers)) <= BROADCAST_BYTES.of(self.spark):
             return self.read()
-        key_hash = F.xxhash64(*self.keys).alias("_key")
+        key_hash = F.xxhash64(*(key for key in self.keys if key in rows.columns)).alias("_key")
         wanted = Lookup(rows.select(key_hash).distinct(), "_key")
         hashed = (layer.select("*", key_hash) for layer in layers)
         return self._newest_per_key([wanted.join(layer, "left_semi") for layer in hashed])
@@ -132,6 +132,10 @@ class VersionedTable:
         paths = [f"{self.path}/{commit.name}" for commit in commits]
         return self.spark.read.schema(self._fields).parquet(*paths).select(*self._fields.names)
 
+    def read_from(self, mark: int) -> DataFrame:
+        """The rows that were appended with this mark or a later one."""
+        return self.read_commits(*(commit for commit in self.commits() if commit.mark >= mark))
+
     def read_last(self) -> DataFrame:
         """The rows of the latest write."""
         return self.read_commits(self.commits()[-1])

@@ -17,10 +17,11 @@ from tillroll.scaling.reuse import materialize
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.queries import for_each_batch
 
-_FILES = "user_id bigint, uploaded_at timestamp_ntz, digest binary, size_bytes bigint"
+_FILES = "user_id bigint, uploaded_at timestamp_ntz, digest binary, size_bytes bigint, batch bigint"
+# `first_batch` is the micro-batch that brought a sitting's first file.
 _SESSIONS = (
     "user_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "uploads bigint, distinct_files bigint, total_bytes bigint"
+    "uploads bigint, distinct_files bigint, total_bytes bigint, first_batch bigint"
 )
 
 
@@ -48,10 +49,10 @@ class UploadSessions:
 
     def read(self) -> DataFrame:
         """All sittings, open ones included."""
-        return self._sessions.read().filter("uploads IS NOT NULL")
+        return self._sessions.read().filter("uploads IS NOT NULL").drop("first_batch")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._files.append(batch, batch_id)
+        self._files.append(batch.withColumn("batch", F.lit(batch_id)), batch_id)
         arrived = self._files.read_last()
         changes = self._changes(arrived) if self._sessions.commits() else self._group(arrived)
         self._sessions.upsert(changes, batch_id)
@@ -64,15 +65,14 @@ class UploadSessions:
         earliest = arrived.groupBy("user_id").agg(F.min("uploaded_at").alias("since"))
         reopened = materialize(
             Lookup(earliest, "user_id")
-            .join(self.read(), "inner")
+            .join(self._sessions.read_for(earliest), "inner")
             .filter(F.col("last_at") + self._gap >= F.col("since"))
-            .select("user_id", "first_at")
+            .select("user_id", "first_at", F.col("first_batch").alias("from_batch"))
         )
-        starts = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        horizons = Lookup(starts, "user_id")
-        # As a constant, the oldest horizon lets the scan skip older Parquet files.
-        oldest = horizons.table.agg(F.min("since").cast("string")).first()[0]
-        recent = self._files.read().filter(F.col("uploaded_at") >= oldest)
+        starts = earliest.union(reopened.select("user_id", "first_at"))
+        horizons = Lookup(starts.groupBy("user_id").agg(F.min("since").alias("since")), "user_id")
+        oldest = reopened.agg(F.min("from_batch")).first()[0]
+        recent = arrived if oldest is None else self._files.read_from(oldest)
         regrouped = self._group(horizons.join(recent, "inner").filter("uploaded_at >= since"))
         return regrouped.join(reopened, ["user_id", "first_at"], "full")
 
@@ -101,5 +101,6 @@ class UploadSessions:
                 F.count("*").alias("uploads"),
                 F.count_distinct("digest").alias("distinct_files"),
                 F.sum("size_bytes").alias("total_bytes"),
+                F.min("batch").alias("first_batch"),
             )
         )
