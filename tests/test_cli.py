@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.builders import JPEG, line, tuples
 from tillroll.cli import main
 from tillroll.sources.topics import FolderTopic
@@ -18,12 +20,13 @@ def _made_up_model():
 connect = _made_up_model()
 
 
-def test_from_images_to_exports(spark, tmp_path):
+@pytest.mark.parametrize("ingest", ["ingest", "watch --once"])
+def test_from_images_to_exports(spark, tmp_path, ingest):
     (tmp_path / "images").mkdir()
     ticket = {"supermarket": "Sol", "date": "2025-1-2", "items": [line("Pera", 2)]}
     (tmp_path / "images" / "a.jpg").write_bytes(JPEG + json.dumps(ticket).encode())
     for command in (
-        f"ingest @images --bronze @bronze --topic @topic --connect {__name__}:connect",
+        f"{ingest} @images --tables @raw --topic @topic --no-convert --connect {__name__}:connect",
         "stream --topic @topic --silver @silver --gold @gold --once",
         "dashboard @silver @dashboard --month 2025-01",
         "export gold @gold @export",
@@ -37,6 +40,12 @@ def test_from_images_to_exports(spark, tmp_path):
     assert tuples(FolderTopic(f"{tmp_path}/second").read(spark), "msg_key") == [("again",)]
 
 
+def test_a_missing_codec_stops_the_ingest_before_it_rejects_any_picture(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.cli.codec_installed", lambda: False)
+    with pytest.raises(SystemExit, match="images extra"):
+        main("ingest in --tables out --topic topic --connect a:b".split(), spark)
+
+
 def test_plans_are_listed_and_run_by_name(spark, tmp_path, sample_dir, capsys):
     main([])
     assert "spend_by_month: Show spend over time" in capsys.readouterr().out

@@ -216,7 +216,7 @@ def test_the_upload_stream_asks_about_each_distinct_file_once(spark, tmp_path, c
         deliver(batch, f"{tmp_path}/inbox", str(number))
         job = UploadIngest(spark, str(tmp_path))
         stream = stream_inbox(spark, f"{tmp_path}/inbox", batch.schema)
-        await_all(job.start(stream, calls.models.converter, calls.models.extractor, None))
+        await_all(job.start(stream, calls.models, None))
 
     assert tuples(job.statuses.read(), "upload_id", "status", "duplicate_of") == [
         (1, "rejected", None),

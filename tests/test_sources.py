@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from tillroll.sources import versioned
 from tillroll.sources.images import scan_images
 from tillroll.sources.layers import read_bronze, read_gold, read_silver
 from tillroll.sources.tables import DataFolder, empty_table, read_batches
-from tillroll.sources.topics import FolderTopic, from_kafka_records
+from tillroll.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tillroll.sources.versioned import VersionedTable, load, store
 from tillroll.streaming.queries import append_to, await_all
 
@@ -123,6 +124,23 @@ def test_a_folder_topic_sends_each_label_once(spark, tmp_path):
         assert tuples(found, "msg_offset") == [(1,), (3,), (4,)]
 
 
+def test_kafka_is_read_from_the_earliest_offset_and_written_by_key_and_value(spark):
+    # There is no broker in the tests, so a stand-in records what would be asked of the connector.
+    topic = KafkaTopic("broker.invalid:9092", "tickets", {"kafka.client.id": "test"})
+    shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "test"}
+    session, messages = Mock(), Mock()
+    topic.subscribe(session)
+    topic.publish(messages)
+
+    reader, writer = session.readStream.format, messages.select.return_value.write.format
+    reader.assert_called_once_with("kafka")
+    writer.assert_called_once_with("kafka")
+    reader().options.assert_called_with(subscribe="tickets", startingOffsets="earliest", **shared)
+    writer().options.assert_called_with(topic="tickets", **shared)
+    sent = empty_table(spark, MESSAGES).select(*messages.select.call_args.args)
+    assert sent.columns == ["key", "value"]
+
+
 def test_kafka_records_become_messages_with_unique_ordered_offsets(spark):
     sent = datetime(2025, 3, 30, 2, 30, tzinfo=timezone.utc)
     records = spark.createDataFrame(

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, line, message, reply, table, tuples, upload
 from tests.comparison import assert_matches_sql
+from tillroll.jobs.ingest import Models
 from tillroll.operators.gold import compare_layers
-from tillroll.operators.images import UNCONVERTED, recorded_extractor
 from tillroll.plans.sql import statement
-from tillroll.sources.layers import read_bronze, read_gold, read_silver
+from tillroll.sources.layers import gold_table, read_bronze, read_gold, read_silver
 from tillroll.sources.tables import TABLE_SCHEMAS, DataFolder, deliver, stream_inbox
 from tillroll.sources.topics import FolderTopic
 from tillroll.sources.versioned import VersionedTable
@@ -106,11 +106,13 @@ def test_dropping_resends(spark, tmp_path, data, rough_ride):
 
 
 def test_ingesting_uploads(spark, tmp_path, data, rough_ride):
-    extractor = recorded_extractor(data.read("extractor_replies"))
+    models = Models.recorded(data.read("extractor_replies"))
+    topic = FolderTopic(f"{tmp_path}/topic")
     for uploads in rough_ride("receipt_uploads", in_order=True):
         job = UploadIngest(spark, str(tmp_path))
-        await_all(job.start(uploads, UNCONVERTED, extractor, None))
+        await_all(job.start(uploads, models, None, topic))
     assert_matches_sql(job.statuses.read(), statement("stream_ingest_uploads"), data.path)
+    assert tuples(topic.read(spark), "msg_offset") == tuples(job.tickets.read(), "upload_id")
 
 
 def test_categorising_lines(spark, tmp_path, data, rough_ride):
@@ -200,6 +202,14 @@ def test_a_running_stream_picks_up_new_messages_by_month(spark, tmp_path, send):
     assert tuples(spark.read.parquet(f"{tmp_path}/silver"), "month") == [(None,), ("2025-01",)]
 
 
+def test_a_table_that_lost_its_checkpoint_is_not_silently_frozen(spark, tmp_path, send):
+    gold = gold_table(spark, f"{tmp_path}/gold")
+    gold.replace(gold.read(), mark=41)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        layers.process_tickets(send(), f"{tmp_path}/silver", gold.path)
+    assert not spark.streams.active
+
+
 def test_a_failing_gold_layer_ends_the_job(spark, tmp_path, send, monkeypatch):
     def full_disk(*_):
         raise OSError("disk full")

@@ -10,5 +10,3 @@ The package is layered; each layer uses only those listed before it:
 * ``jobs`` and ``streaming``: batch and streaming jobs that keep tables current.
 * ``plans``: ready-made runs that take a data folder and return a DataFrame.
 """
-
-__version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""Lets ``python -m tillroll`` run the command line."""
+"""Runs the command line, for ``python -m tillroll`` and for ``spark-submit``."""
 
 from tillroll.cli import main
 

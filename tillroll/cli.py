@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillroll <command>``, or this file given to ``spark-submit``."""
+"""The command line: ``python -m tillroll <command>``."""
 
 import argparse
 import inspect
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tillroll import plans
 from tillroll.jobs import serving
 from tillroll.jobs.ingest import Models, archive_uploads, ingest
-from tillroll.models.codec import pillow_converter
+from tillroll.models.codec import codec_installed, pillow_converter
 from tillroll.models.hosted import hosted_categorizer, hosted_extractor
 from tillroll.operators.images import UNCONVERTED
 from tillroll.operators.tickets import MESSAGE_KEY, to_messages
@@ -19,6 +19,8 @@ from tillroll.sources.images import scan_images
 from tillroll.sources.layers import read_silver
 from tillroll.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillroll.streaming import layers
+from tillroll.streaming.queries import await_all
+from tillroll.streaming.uploads import UploadIngest
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -47,18 +49,20 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Archive a folder of receipt images, and publish the new ones as tickets."""
-    connect = pkgutil.resolve_name(arguments.connect)
-    models = Models(
-        converter=UNCONVERTED if arguments.no_convert else pillow_converter(),
-        extractor=hosted_extractor(connect, arguments.threads),
-        categorizer=hosted_categorizer(connect, arguments.threads),
-    )
-    uploads = scan_images(spark, arguments.images)
-    archive_uploads(uploads, arguments.bronze)
-    statuses = ingest(uploads, arguments.bronze, _topic(arguments), models, arguments.key or None)
+    models, uploads = _models(arguments), scan_images(spark, arguments.images)
+    archive_uploads(uploads, arguments.tables)
+    statuses = ingest(uploads, arguments.tables, _topic(arguments), models, arguments.key or None)
     statuses.groupBy("status").count().show()
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish tickets as images arrive in a folder, reading each distinct file only once."""
+    models, uploads = _models(arguments), scan_images(spark, arguments.images, streaming=True)
+    interval = None if arguments.once else arguments.every
+    job = UploadIngest(spark, arguments.tables)
+    await_all(job.start(uploads, models, interval, _topic(arguments), arguments.key or None))
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Send the stored tickets to the topic again."""
     silver = read_silver(spark, arguments.silver)
@@ -85,6 +89,17 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     listing(spark, arguments.table, arguments.out_dir)
 
 
+def _models(arguments: argparse.Namespace) -> Models:
+    if not arguments.no_convert and not codec_installed():
+        raise SystemExit("converting needs the images extra; install it, or pass --no-convert")
+    connect = pkgutil.resolve_name(arguments.connect)
+    return Models(
+        converter=UNCONVERTED if arguments.no_convert else pillow_converter(),
+        extractor=hosted_extractor(connect, arguments.threads),
+        categorizer=hosted_categorizer(connect, arguments.threads),
+    )
+
+
 def _topic(arguments: argparse.Namespace) -> Topic:
     if arguments.kafka:
         return KafkaTopic(arguments.kafka, arguments.topic)
@@ -96,12 +111,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(command=None)
     commands = parser.add_subparsers()
 
-    def add(name: str, command, uses_topic: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    topic, key, images = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    topic.add_argument("--topic", required=True, help="a folder, or a Kafka topic's name")
+    topic.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    key.add_argument("--key", default=MESSAGE_KEY, help="message key; empty for none")
+    images.add_argument("images")
+    images.add_argument("--tables", required=True, help="this job's own folder for its tables")
+    images.add_argument("--connect", required=True, metavar="MODULE:FUNCTION", help="the model")
+    images.add_argument("--threads", type=int, default=4, help="model calls in flight per task")
+    images.add_argument("--no-convert", action="store_true", help="send HEIC and WEBP as they are")
+
+    def add(name: str, command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = command.__doc__
+        options = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         options.set_defaults(command=command)
-        if uses_topic:
-            options.add_argument("--topic", required=True, help="a folder, or a Kafka topic's name")
-            options.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
         return options
 
     options = add("run", _run)
@@ -110,19 +133,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--out-dir", metavar="FOLDER", help="where the plan keeps its tables")
     options.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
 
-    options = add("ingest", _ingest, uses_topic=True)
-    options.add_argument("images")
-    options.add_argument("--bronze", required=True, help="folder for images, replies and statuses")
-    options.add_argument("--connect", required=True, metavar="MODULE:FUNCTION", help="the model")
-    options.add_argument("--threads", type=int, default=4, help="model calls in flight per task")
-    options.add_argument("--key", default=MESSAGE_KEY, help="message key; empty for none")
-    options.add_argument("--no-convert", action="store_true", help="send HEIC and WEBP as they are")
+    add("ingest", _ingest, images, topic, key)
+
+    options = add("watch", _watch, images, topic, key)
+    options.add_argument("--every", default="1 minute")
+    options.add_argument("--once", action="store_true", help="stop when no new image is left")
 
-    options = add("publish", _publish, uses_topic=True)
+    options = add("publish", _publish, topic, key)
     options.add_argument("silver")
-    options.add_argument("--key", default=MESSAGE_KEY, help="message key; empty for none")
 
-    options = add("stream", _stream, uses_topic=True)
+    options = add("stream", _stream, topic)
     options.add_argument("--silver", required=True)
     options.add_argument("--gold", required=True)
     options.add_argument("--bronze", help="also keep the raw messages in this table")
@@ -141,7 +161,3 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("table")
     options.add_argument("out_dir")
     return parser
-
-
-if __name__ == "__main__":
-    main()

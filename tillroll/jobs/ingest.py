@@ -9,9 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.categorize import Categorizer, categorize_products
+from tillroll.operators.categorize import (
+    Categorizer,
+    categorize_products,
+    no_answers,
+    recorded_categorizer,
+)
 from tillroll.operators.enrich import enrich_tickets
-from tillroll.operators.images import Converter, Extractor, archive_entries, read_uploads
+from tillroll.operators.images import (
+    UNCONVERTED,
+    Converter,
+    Extractor,
+    archive_entries,
+    read_uploads,
+    recorded_extractor,
+)
 from tillroll.operators.replies import read_replies, with_status
 from tillroll.operators.tickets import MESSAGE_KEY, to_messages, with_numeric_amounts
 from tillroll.scaling.joins import unseen
@@ -38,7 +50,13 @@ class Models:
 
     converter: Converter
     extractor: Extractor
-    categorizer: Categorizer
+    categorizer: Categorizer = no_answers
+
+    @classmethod
+    def recorded(cls, extractor_log: DataFrame, category_log: DataFrame | None = None) -> "Models":
+        """Models that answer from their logs. They see no pixels, so nothing is converted."""
+        categorizer = no_answers if category_log is None else recorded_categorizer(category_log)
+        return cls(UNCONVERTED, recorded_extractor(extractor_log), categorizer)
 
 
 def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
@@ -96,15 +114,17 @@ def ingest(
     pending = [load for load in replies.commits() if reached is None or load.version > reached]
     for load in pending:
         with cached(with_status(spread_for_parsing(replies.read_commits(load)))) as readings:
-            topic.publish(_messages(readings, models.categorizer, key), f"ingest-{load.token}")
+            messages = ticket_messages(readings, models.categorizer, key)
+            topic.publish(messages, label=f"ingest-{load.token}")
             rejected.append(readings.filter("status != 'published'"), mark=load.version)
             statuses.append(readings, mark=load.version)
     return statuses.read()
 
 
-def _messages(readings: DataFrame, categorizer: Categorizer, key: str | None) -> DataFrame:
+def ticket_messages(readings: DataFrame, categorizer: Categorizer, key: str | None) -> DataFrame:
+    """The usable readings as categorised messages, numbered and timed like their uploads."""
     tickets = (
-        readings.filter("status = 'published'")
+        readings.filter("outcome = 'ok'")
         .select("upload_id", "uploaded_at", *TICKET_FIELDS)
         .withColumnsRenamed({"upload_id": "msg_offset", "uploaded_at": "sent_at"})
     )

@@ -61,7 +61,8 @@ def monthly_silver_table(spark: SparkSession, path: str) -> VersionedTable:
 def compact_by_month(silver: DataFrame, path: str) -> DataFrame:
     """Rewrite silver into few files per month, and return the new table.
 
-    Rebalancing gives a small month one file and splits a large one among many tasks.
+    Rebalancing gives a small month one file and splits a large one among many tasks, by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
     table = monthly_silver_table(silver.sparkSession, path)
     by_month = silver.withColumn("month", printed_month(F.col("date")))

@@ -1,10 +1,16 @@
 """An image converter on top of Pillow, an optional dependency that executors must have."""
 
 import io
+from importlib.util import find_spec
 
 from tillroll.operators.images import Converter
 
 
+def codec_installed() -> bool:
+    """Whether this Python has what :func:`pillow_converter` needs."""
+    return all(find_spec(module) for module in ("PIL", "pillow_heif"))
+
+
 def pillow_converter(quality: int = 90) -> Converter:
     """A converter that re-encodes HEIC, WEBP and other pictures as RGB JPEG.
 

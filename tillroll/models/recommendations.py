@@ -65,10 +65,16 @@ def train(purchases: DataFrame, folder: str, seed: int = 42) -> TasteModel:
     )
     user_factors = item_factors = empty_table(spark, "id int, features array<float>")
     if count:
-        ratings = _with_part(_with_part(purchases, users, "user"), products, "item")
+        blocks = min(count // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS)
+        # In a fixed order, the ratings give the same sums of floats whatever the file layout.
+        ratings = materialize(
+            _with_part(_with_part(purchases, users, "user"), products, "item")
+            .select("user", "item", F.lit(1).alias("rating"))
+            .repartition(blocks, "user")
+            .sortWithinPartitions("user", "item")
+        )
         als = ALS(rank=TASTES, implicitPrefs=True, nonnegative=True, seed=seed)
-        als.setNumBlocks(min(count // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS))
-        fitted = als.fit(materialize(ratings.select("user", "item", F.lit(1).alias("rating"))))
+        fitted = als.setNumBlocks(blocks).fit(ratings)
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
     tables = concurrently(
         spark,

@@ -32,6 +32,11 @@ def categorize_products(tickets: DataFrame, categorizer: Categorizer) -> DataFra
     return categorize(named.groupBy("product_name").agg(F.count("*").alias("lines")), categorizer)
 
 
+def no_answers(names: DataFrame) -> DataFrame:
+    """The categorizer that knows nothing, so that every name gets the fallback."""
+    return names.withColumn("reply", F.lit(None).cast("string"))
+
+
 def rule_categorizer(rules: DataFrame) -> Categorizer:
     """Answer from keyword rules, and add the ``rule_id`` that won.
 

@@ -4,8 +4,6 @@ No two rows are ever compared. Rows that belong together share a *signature*, ea
 to one member of each of its signatures, and the groups are the connected components of the links.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,12 +121,12 @@ def same_receipt_groups(messages: DataFrame) -> DataFrame:
             money(F.col("total")).cast("string").alias("total"),
         )
     )
-    signature = ["day", "kind", "first", "second", "third"]
+    # A signature is the day and three traits; the fourth is blanked, which no stated trait is.
+    signature = ["day", *RECEIPT_TRAITS]
     triples = (
-        F.struct(F.lit(kind), *(F.col(trait).alias(part) for trait, part in zip(three, "abc")))
-        for kind, three in enumerate(combinations(RECEIPT_TRAITS, 3))
+        F.struct(*RECEIPT_TRAITS).withField(ignored, F.lit("")) for ignored in RECEIPT_TRAITS
     )
-    filed = readings.select("node", "day", F.inline(F.array(*triples))).toDF("node", *signature)
+    filed = readings.select("node", "day", F.inline(F.array(*triples)))
     shared = (
         filed.dropna()
         .groupBy(*signature)

@@ -87,7 +87,7 @@ def entries(tickets: DataFrame, column: str, fields: Sequence[str]) -> Column:
 
 def line_count(tickets: DataFrame) -> Column:
     """The length of ``items``; null where it is no list."""
-    return F.array_size(entries(tickets, "items", ["name"]))
+    return F.array_size(entries(tickets, "items", fields=()))
 
 
 def explode_lines(tickets: DataFrame, *fields: str) -> DataFrame:

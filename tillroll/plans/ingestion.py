@@ -9,7 +9,6 @@ from tillroll.functions.images import digest
 from tillroll.jobs.ingest import Models, archive_uploads, extract_tickets, ingest
 from tillroll.models.codec import pillow_converter
 from tillroll.operators import images, replies, upload_reports
-from tillroll.operators.categorize import recorded_categorizer
 from tillroll.operators.tickets import parse_messages
 from tillroll.scaling.concurrency import concurrently
 from tillroll.sources.layers import read_gold
@@ -94,7 +93,8 @@ def extract_receipts(
 ) -> DataFrame:
     """Read every admitted upload once into a typed ticket, and summarise the tickets."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "extraction")
-    uploads, models = data.read("receipt_uploads"), models or _recorded_models(data)
+    uploads = data.read("receipt_uploads")
+    models = models or Models.recorded(data.read("extractor_replies", parsing=False))
     tickets = extract_tickets(uploads, out_dir, models.converter, models.extractor)
     counts = {"line_count": F.array_size("items"), "tax_count": F.array_size("taxes")}
     return tickets.withColumns(counts).drop("items", "taxes")
@@ -122,9 +122,5 @@ def repeated_upload_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _recorded_models(data: DataFolder) -> Models:
-    """Logged replies do not look at the pixels, so their converter has nothing to change."""
-    return Models(
-        converter=images.UNCONVERTED,
-        extractor=images.recorded_extractor(data.read("extractor_replies", parsing=False)),
-        categorizer=recorded_categorizer(data.read("category_replies")),
-    )
+    extractor_log = data.read("extractor_replies", parsing=False)
+    return Models.recorded(extractor_log, data.read("category_replies"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.folders import work_folder
+from tillroll.jobs.ingest import Models
 from tillroll.jobs.upkeep import replay_bronze
 from tillroll.operators.gold import compare_layers
-from tillroll.operators.images import UNCONVERTED, recorded_extractor
 from tillroll.operators.tickets import line_count
 from tillroll.sources.layers import read_gold, read_silver
 from tillroll.sources.tables import DataFolder
@@ -99,10 +99,10 @@ def stream_ingest_uploads(
     """Ingest uploads in order of arrival, extracting each distinct file only once."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "upload-ingest")
     history, job = data.read("receipt_uploads"), UploadIngest(spark, out_dir)
-    extractor = recorded_extractor(data.read("extractor_replies", parsing=False))
+    models = Models.recorded(data.read("extractor_replies", parsing=False))
     arrivals = ascending_slices(history, "upload_id", slices)
     for uploads in replay(history, arrivals, f"{out_dir}/inbox"):
-        await_all(job.start(uploads, UNCONVERTED, extractor, interval=None))
+        await_all(job.start(uploads, models, interval=None))
     return job.statuses.read()
 
 

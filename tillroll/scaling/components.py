@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scaling.joins import Lookup
@@ -44,10 +44,15 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, the one with the lowest lot among itself and its neighbours.
 
-    def drawn(column: str):
-        return F.struct(F.xxhash64(column, F.lit(seed)).alias("lot"), F.col(column).alias("id"))
+    Lots are hashes, except in the first pass. There they are the ids, so that any number of copies
+    that are all linked to the first of them collapse at once.
+    """
+
+    def drawn(column: str) -> Column:
+        lot = F.xxhash64(column, F.lit(seed)) if seed else F.col(column)
+        return F.struct(lot.alias("lot"), F.col(column).alias("id"))
 
     both_ways = edges.union(edges.select("other", "node"))
     lowest = F.least(F.min(drawn("other")), drawn("node"))

@@ -1,5 +1,6 @@
 """Joins from many rows to a table with few rows per key, whatever the size or the skew."""
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -46,16 +47,15 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     that many parts, and only the table rows of such buckets are copied, once per part. Adaptive
     execution cannot be relied on for this: it leaves a join alone if a side ends in an aggregate.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = sum(sizes.values()) / min(tasks, _KEY_BUCKETS // 2)
-    hot = {number: math.ceil(size / share) for number, size in sizes.items() if size > share}
-    if not hot:
+    if all(size <= share for size in sizes.values()):
         return rows.join(table, list(keys), how)
 
-    parts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    parts = F.coalesce(F.try_element_at(parts_by_bucket, bucket.cast("int")), F.lit(1))
+    wanted = [math.ceil(sizes.get(number, share) / share) for number in range(_KEY_BUCKETS)]
+    parts = F.get(F.from_json(F.lit(json.dumps(wanted)), "array<int>"), bucket)
     # The input partition tells even identical rows apart and, unlike a random number, is the
     # same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % parts)

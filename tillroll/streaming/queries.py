@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.folders import Folder
 from tillroll.sources.versioned import VersionedTable
 
+_CHECKPOINT = "_checkpoint"
 _POLL_SECONDS = 1
 
 
@@ -29,6 +31,9 @@ def for_each_batch(
 
     The last thing ``handle`` does must be to write ``table`` with the batch id as its mark.
     """
+    # A new checkpoint would number its batches from 0 again, and they would all seem to be done.
+    if table.mark is not None and not Folder(table.spark, table.path).holds(_CHECKPOINT):
+        raise ValueError(f"{table.path} has rows but no checkpoint; start in a new folder")
 
     def once(batch: DataFrame, batch_id: int) -> None:
         if table.covers(batch_id):
@@ -54,4 +59,4 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{path}/{_CHECKPOINT}").trigger(**trigger).start()

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.images import digest, is_admitted
-from tillroll.jobs.ingest import RAW_REPLIES
-from tillroll.operators.images import Converter, Extractor, read_uploads
+from tillroll.jobs.ingest import RAW_REPLIES, Models, ticket_messages
+from tillroll.operators.images import read_uploads
 from tillroll.operators.replies import read_replies
-from tillroll.operators.tickets import to_silver
+from tillroll.operators.tickets import MESSAGE_KEY, to_silver
 from tillroll.scaling.joins import Lookup
 from tillroll.schemas import SILVER
+from tillroll.sources.topics import Topic
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.first_seen import for_each_batch_with_firsts
 
@@ -32,17 +33,28 @@ class UploadIngest:
         )
 
     def start(
-        self, uploads: DataFrame, converter: Converter, extractor: Extractor, interval: str | None
+        self,
+        uploads: DataFrame,
+        models: Models,
+        interval: str | None,
+        topic: Topic | None = None,
+        key: str | None = MESSAGE_KEY,
     ) -> StreamingQuery:
-        """Ingest a stream of uploads. The extractor is asked about new admitted files only."""
+        """Ingest a stream of uploads. The extractor is asked about new admitted files only.
+
+        With a ``topic``, the extracted tickets are also categorised and published.
+        """
 
         def handle(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
             traced = Lookup(firsts, "digest").join(rows)
             new = traced.filter("upload_id = first_id")
             # Once the replies are stored, a replay of this batch reads them instead of asking.
-            self.raw_replies.append(read_uploads(new, converter, extractor), batch_id)
+            self.raw_replies.append(read_uploads(new, models.converter, models.extractor), batch_id)
             usable = read_replies(self.raw_replies.read_last()).filter("outcome = 'ok'")
             self.tickets.append(to_silver(usable, keep=["upload_id"]), batch_id)
+            if topic:
+                label = f"ingest-{self.raw_replies.commits()[-1].token}"
+                topic.publish(ticket_messages(usable, models.categorizer, key), label)
             self.statuses.append(_statuses(traced, self.tickets.read_last()), batch_id)
 
         admitted = is_admitted(F.col("filename"), F.col("content"))
