@@ -4,10 +4,11 @@ import json
 from collections import Counter
 
 from tests.builders import line, message, raw_message, stored, table, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillroll.jobs import serving, upkeep
 from tillroll.jobs.monthly_gold import MonthlyGold
-from tillroll.operators import dashboard
+from tillroll.operators import dashboard, line_spend, prices, ticket_spend
+from tillroll.plans.sql import statement
 from tillroll.schemas import TICKET_FIELDS
 from tillroll.sources.layers import read_silver
 from tillroll.sources.tables import DataFolder
@@ -88,6 +89,25 @@ def test_compaction_keeps_every_row_in_one_file_per_month(spark, tmp_path, awkwa
     assert plan.collectLeaves().head().selectedPartitions().partitionCount() == 1
 
 
+def test_reports_on_nested_silver_agree_and_read_only_their_leaves(
+    spark, tmp_path, awkward_dir, configure
+):
+    silver = DataFolder(spark, awkward_dir).read("silver_tickets")
+    nested = upkeep.compact_by_month(silver, str(tmp_path), nested=True)
+    for report in (
+        line_spend.spend_by_product,
+        line_spend.spend_cube,
+        prices.cheapest_supermarket,
+        ticket_spend.tax_breakdown,
+        ticket_spend.store_basket_profile,
+    ):
+        assert_matches_sql(report(nested), statement(report.__name__), awkward_dir)
+
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = line_spend.spend_cube(nested)._jdf.queryExecution().executedPlan().toString()
+    assert "items:array<struct<name:string,total_price:string,category:string>>" in plan
+
+
 def test_deduplicating_twice_removes_nothing_more(spark, tmp_path):
     upkeep.deduplicate(table(spark, "silver_tickets", [*TICKETS, *TICKETS, {}, {}]), str(tmp_path))
     cleaned = read_silver(spark, str(tmp_path))

@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import JPEG, line, tuples
 from tillroll.cli import main
+from tillroll.sources.layers import monthly_silver_table
 from tillroll.sources.topics import FolderTopic
 from tillroll.sources.versioned import load
 
@@ -29,6 +30,7 @@ def test_from_images_to_exports(spark, tmp_path, ingest):
         f"{ingest} @images --tables @raw --topic @topic --no-convert --connect {__name__}:connect",
         "stream --topic @topic --silver @silver --gold @gold --once",
         "dashboard @silver @dashboard --month 2025-01",
+        "compact @silver @monthly --nested",
         "export gold @gold @export",
         "publish @silver --topic @second --key again",
     ):
@@ -38,6 +40,8 @@ def test_from_images_to_exports(spark, tmp_path, ingest):
     exported = spark.read.json(f"{tmp_path}/export")
     assert tuples(exported, "supermarket", "category", "total_spent") == [("Sol", "Fruta", 2.0)]
     assert tuples(FolderTopic(f"{tmp_path}/second").read(spark), "msg_key") == [("again",)]
+    monthly = monthly_silver_table(spark, f"{tmp_path}/monthly", nested=True).read()
+    assert tuples(monthly, "month", "items.name") == [("2025-01", ["Pera"])]
 
 
 def test_a_missing_codec_stops_the_ingest_before_it_rejects_any_picture(spark, monkeypatch):

@@ -1,5 +1,7 @@
 """Tables, topics, image folders and the shared work folder."""
 
+import os
+import time
 from datetime import datetime, timezone
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -125,7 +127,7 @@ def test_a_folder_topic_sends_each_label_once(spark, tmp_path):
 
 
 def test_kafka_is_read_from_the_earliest_offset_and_written_by_key_and_value(spark):
-    # There is no broker in the tests, so a stand-in records what would be asked of the connector.
+    # The broker's address is made up; a stand-in records what would be asked of the connector.
     topic = KafkaTopic("broker.invalid:9092", "tickets", {"kafka.client.id": "test"})
     shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "test"}
     session, messages = Mock(), Mock()
@@ -168,6 +170,17 @@ def test_scanning_admits_four_extensions_in_any_case(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == tuples(scanned)
 
 
+def test_a_photo_with_an_old_file_date_still_enters_the_stream(spark, tmp_path):
+    (tmp_path / "images").mkdir()
+    for name, age_days in [("new.jpg", 0), ("last-year.jpg", 365)]:
+        photo, taken = tmp_path / "images" / name, time.time() - age_days * 86400
+        photo.write_bytes(JPEG)
+        os.utime(photo, (taken, taken))
+        arrivals = scan_images(spark, f"{tmp_path}/images", streaming=True)
+        await_all(append_to(arrivals, f"{tmp_path}/copy", None))
+    assert spark.read.parquet(f"{tmp_path}/copy").count() == 2
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert work_folder(spark, "test").startswith(f"file:{named}/test-")

@@ -1,6 +1,7 @@
 """Parsing messages and replies, and the gold measures. The broken JSON is made up."""
 
 import json
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -115,6 +116,53 @@ def test_an_error_deep_in_a_reply_leaves_no_fields(spark):
     assert tuples(found, "outcome", "supermarket", "items") == [("invalid", None, None)]
 
 
+def test_randomly_damaged_json_is_accepted_only_if_a_strict_parser_accepts_it(spark):
+    random, texts = Random(11), []
+    for _ in range(4000):
+        text = WHOLE
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(1, len(text) - 1)
+            noise = random.choice(["", *'{}[]",:0.e\\ '])
+            text = text[:at] + noise + text[at + random.randrange(2) :]
+        texts.append(text)
+
+    def is_json(text: str) -> bool:
+        try:
+            return bool(json.loads(text))
+        except ValueError:
+            return False
+
+    log = table(spark, "extractor_replies", [reply(n, text) for n, text in enumerate(texts)])
+    outcomes = tuples(read_replies(log), "upload_id", "outcome")
+    assert [texts[n] for n, outcome in outcomes if (outcome == "ok") != is_json(texts[n])] == []
+
+
+def test_lists_of_any_shape_never_disturb_the_fields_around_them(spark):
+    random = Random(12)
+
+    def anything(depth: int):
+        kind = random.randrange(4 if depth else 1)
+        if kind == 0:
+            return random.choice([None, None, "", "x", 1, True])
+        if kind == 1:
+            return [anything(depth - 1) for _ in range(random.randrange(3))]
+        return {key: anything(depth - 1) for key in random.sample(["name", "total", "items"], 2)}
+
+    def length(items) -> int | None:
+        usable = isinstance(items, list) and all(isinstance(x, dict | None) for x in items)
+        return len(items) if usable else None
+
+    shapes = [random.choice([anything(3), [anything(2), anything(2)]]) for _ in range(2000)]
+    expected = [(n, length(items), 7.0) for n, items in enumerate(shapes)]
+    arrived = parsed(spark, [message(n, items=items, total=7) for n, items in enumerate(shapes)])
+    kept = [stored(items=json.dumps(items), subtotal=n, total=7) for n, items in enumerate(shapes)]
+    for rows, key in [
+        (tickets.with_numeric_amounts(arrived), "msg_offset"),
+        (table(spark, "silver_tickets", kept), "subtotal"),
+    ]:
+        assert tuples(rows.select(key, tickets.line_count(rows), "total")) == expected
+
+
 _TEXTS = st.none() | st.text(max_size=8)
 _LINES = st.none() | st.dictionaries(st.sampled_from(LINE_FIELDS), st.text(max_size=8))
 _ROWS = st.fixed_dictionaries(

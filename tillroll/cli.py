@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tillroll import plans
 from tillroll.jobs import serving
 from tillroll.jobs.ingest import Models, archive_uploads, ingest
+from tillroll.jobs.upkeep import compact_by_month
 from tillroll.models.codec import codec_installed, pillow_converter
 from tillroll.models.hosted import hosted_categorizer, hosted_extractor
 from tillroll.operators.images import UNCONVERTED
@@ -83,6 +84,11 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     serving.refresh_dashboard(spark, arguments.silver, arguments.out_dir, arguments.month)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write a copy of silver with few files per printed month."""
+    compact_by_month(read_silver(spark, arguments.silver), arguments.out_dir, arguments.nested)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export silver or gold as JSON records."""
     listing = serving.list_silver if arguments.layer == "silver" else serving.list_gold
@@ -156,6 +162,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("out_dir")
     options.add_argument("--month", action="append", metavar="YYYY-MM", help="may be repeated")
 
+    options = add("compact", _compact)
+    options.add_argument("silver")
+    options.add_argument("out_dir")
+    options.add_argument("--nested", action="store_true", help="store lists as columns, not JSON")
+
     options = add("export", _export)
     options.add_argument("layer", choices=("silver", "gold"))
     options.add_argument("table")

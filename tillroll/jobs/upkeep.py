@@ -14,13 +14,13 @@ from tillroll.jobs.serving import rebuild_gold
 from tillroll.operators.categorize import reviewed_categories
 from tillroll.operators.enrich import category_moves, recategorize
 from tillroll.operators.quality import VALIDATED_PATHS, validate_messages
-from tillroll.operators.tickets import parse_messages, to_silver, with_doubles
+from tillroll.operators.tickets import decode_silver, parse_messages, to_silver, with_doubles
 from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import cached, materialize
-from tillroll.schemas import SILVER, TICKET_FIELDS
-from tillroll.sources.layers import read_bronze
-from tillroll.sources.versioned import VersionedTable, store
+from tillroll.schemas import TICKET_FIELDS
+from tillroll.sources.layers import monthly_silver_table, read_bronze
+from tillroll.sources.versioned import store
 
 # Tickets carry no id; these four fields together stand for one paper receipt.
 RECEIPT_KEY = ("supermarket", "date", "time", "location")
@@ -53,20 +53,16 @@ def quarantine(messages: DataFrame, silver_path: str, quarantine_path: str) -> D
     return verdicts.union(silver.select("msg_offset", F.lit(True), F.lit("")))
 
 
-def monthly_silver_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Silver with one folder per printed ``month``, and one for undated tickets."""
-    return VersionedTable(spark, path, f"{SILVER}, month string", partition_by=["month"])
-
-
-def compact_by_month(silver: DataFrame, path: str) -> DataFrame:
+def compact_by_month(silver: DataFrame, path: str, nested: bool = False) -> DataFrame:
     """Rewrite silver into few files per month, and return the new table.
 
     Rebalancing gives a small month one file and splits a large one among many tasks, by
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. With ``nested``, the lists are decoded once
+    and for all, so that reports parse no JSON; text that is no list then becomes null.
     """
-    table = monthly_silver_table(silver.sparkSession, path)
-    by_month = silver.withColumn("month", printed_month(F.col("date")))
-    table.replace(by_month.hint("rebalance", "month"))
+    table = monthly_silver_table(silver.sparkSession, path, nested)
+    by_month = silver.withColumn("month", printed_month(F.col("date"))).hint("rebalance", "month")
+    table.replace(decode_silver(by_month) if nested else by_month)
     return table.read()
 
 

@@ -19,6 +19,7 @@ from tillroll.operators.tickets import entries
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.ordering import ranked
 from tillroll.scaling.reuse import materialize
+from tillroll.settings import shuffle_tasks
 
 # A longer basket is shared among tasks, each starting sets from this many of its products.
 _PRODUCTS_PER_TASK = 64
@@ -190,7 +191,7 @@ def _starts(coded: DataFrame) -> DataFrame:
     offsets = F.sequence(F.lit(0), size - 1, F.lit(_PRODUCTS_PER_TASK))
     shares = coded.withColumn("offset", F.explode(offsets))
     is_long = size > _PRODUCTS_PER_TASK
-    tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(coded.sparkSession)
     spread = shares.filter(is_long).repartition(tasks, "basket", "offset")
     own_ids = F.slice("ids", F.col("offset") + 1, _PRODUCTS_PER_TASK)
     return (

@@ -19,6 +19,7 @@ from tillroll.functions.dates import valid_date
 from tillroll.functions.evaluation import evaluated_once
 from tillroll.schemas import AMOUNT_FIELDS, LINE_FIELDS, LIST_FIELDS, TICKET_FIELDS, ticket_type
 
+# The key that consumers of the topic expect on every message.
 MESSAGE_KEY = "ticket"
 
 
@@ -97,7 +98,7 @@ def explode_lines(tickets: DataFrame, *fields: str) -> DataFrame:
     ticket without a list of lines gives no rows.
     """
     fields = fields or LINE_FIELDS
-    numbered = F.posexplode(entries(tickets, "items", fields)).alias("_index", "_line")
+    numbered = F.posexplode(_lines(tickets, fields)).alias("_index", "_line")
     columns = {_line_column(field): F.col("_line")[field] for field in fields}
     return (
         tickets.select("*", numbered)
@@ -112,10 +113,7 @@ def explode_lines_by(tickets: DataFrame, key: str, *fields: str) -> DataFrame:
     Counting that flag counts tickets per key, with no ticket id and no distinct count.
     """
     names = (key, *fields)
-    lines = entries(tickets, "items", names)
-    if isinstance(tickets.schema["items"].dataType, ArrayType):
-        lines = F.transform(lines, lambda line: F.struct(*(line[n].alias(n) for n in names)))
-    in_order = tickets.select(evaluated_once(F.sort_array(lines)).alias("lines"))
+    in_order = tickets.select(evaluated_once(F.sort_array(_lines(tickets, names))).alias("lines"))
     repeats = F.get("lines", F.col("index") - 1)[key].eqNullSafe(F.col("line")[key])
     return in_order.select("lines", F.posexplode("lines").alias("index", "line")).select(
         *(F.col("line")[name].alias(_line_column(name)) for name in names),
@@ -162,5 +160,13 @@ def with_doubles(report: DataFrame) -> DataFrame:
     return report.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
+def _lines(tickets: DataFrame, fields: Sequence[str]) -> Column:
+    """The lines with exactly these fields. From nested Parquet, only their columns are read."""
+    kind = tickets.schema["items"].dataType
+    if isinstance(kind, ArrayType) and kind.elementType.names != list(fields):
+        return F.arrays_zip(*(F.col("items")[field].alias(field) for field in fields))
+    return entries(tickets, "items", fields)
+
+
 def _line_column(field: str) -> str:
     return "product_name" if field == "name" else field

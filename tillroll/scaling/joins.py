@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scaling.reuse import materialize
-from tillroll.settings import BROADCAST_BYTES
+from tillroll.settings import BROADCAST_BYTES, shuffle_tasks
 
 # Keys are counted in this many hash buckets, which bounds what is collected to find hot ones.
 _KEY_BUCKETS = 1 << 14
@@ -49,8 +49,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = sum(sizes.values()) / min(tasks, _KEY_BUCKETS // 2)
+    share = sum(sizes.values()) / min(shuffle_tasks(rows.sparkSession), _KEY_BUCKETS // 2)
     if all(size <= share for size in sizes.values()):
         return rows.join(table, list(keys), how)
 

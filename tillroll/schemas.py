@@ -49,9 +49,17 @@ CATEGORIES = (
 )
 FALLBACK_CATEGORY = "Otros"
 
-SILVER = (
-    "supermarket string, date string, time string, location string, items string, "
-    "subtotal double, taxes string, total double, payment_method string, currency string"
+_TICKET_COLUMNS = (
+    "supermarket string, date string, time string, location string, items {items}, "
+    "subtotal double, taxes {taxes}, total double, payment_method string, currency string"
+)
+# Silver holds its lists as JSON text. The nested form is for copies that are reported on often.
+SILVER = _TICKET_COLUMNS.format(items="string", taxes="string")
+NESTED_SILVER = _TICKET_COLUMNS.format_map(
+    {
+        column: "array<struct<" + ", ".join(f"{field} string" for field in fields) + ">>"
+        for column, fields in LIST_FIELDS.items()
+    }
 )
 GOLD = "supermarket string, category string, total_spent double, num_items bigint"
 MESSAGES = "msg_offset bigint, sent_at timestamp_ntz, msg_key string, value binary"

@@ -26,3 +26,8 @@ BROADCAST_BYTES = Limit("spark.tillroll.broadcastBytes", 32 << 20)
 INLINE_BYTES = Limit("spark.tillroll.inlineBytes", 1 << 20)
 # Number of edges, of 16 bytes each, from which one task finishes a shrinking graph.
 FINISH_EDGES = Limit("spark.tillroll.finishEdges", 1_000_000)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import as_utc_time
 from tillroll.functions.images import EXTENSION_FORMATS
+from tillroll.sources.tables import FILE_STREAM_OPTIONS
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,9 +22,10 @@ def _image_glob() -> str:
 def scan_images(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The non-empty files with an image extension in or below a folder, as anonymous uploads.
 
-    ``upload_id`` is a hash of the file's path, so scanning again gives the same ids.
+    ``upload_id`` is a hash of the file's path, so scanning again gives the same ids. Spark treats
+    names that start with a dot or an underscore as hidden, and skips them.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema(_FILES)

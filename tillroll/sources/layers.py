@@ -20,6 +20,12 @@ def read_silver(spark: SparkSession, path: str, with_origin: bool = False) -> Da
     return VersionedTable(spark, path, SILVER_WITH_ORIGIN if with_origin else schemas.SILVER).read()
 
 
+def monthly_silver_table(spark: SparkSession, path: str, nested: bool = False) -> VersionedTable:
+    """Compacted silver, with one folder per printed ``month`` and one for undated tickets."""
+    columns = schemas.NESTED_SILVER if nested else schemas.SILVER
+    return VersionedTable(spark, path, f"{columns}, month string", partition_by=["month"])
+
+
 def gold_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of spend per supermarket and category."""
     return VersionedTable(spark, path, schemas.GOLD)

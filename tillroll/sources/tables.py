@@ -26,6 +26,8 @@ _BYTES_PER_PARSING_TASK = 192 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # The stored history that a stream takes in one micro-batch while it catches up.
 BATCH_BYTES = 256 << 30
+# By default, a file stream silently ignores files that are a week older than the newest.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(BATCH_BYTES), "maxFileAge": "36500d"}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -110,8 +112,7 @@ class DataFolder:
         # The file source takes a single file only through a pattern, hence the braces.
         files = (
             self.spark.readStream.schema(TABLE_SCHEMAS[table])
-            .option("maxBytesPerTrigger", BATCH_BYTES)
-            .option("maxFileAge", "36500d")
+            .options(**FILE_STREAM_OPTIONS)
             .parquet(f"{self.path}/{{{table}.parquet}}")
         )
         if parsing and table in _JSON_TABLES:

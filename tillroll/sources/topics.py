@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tillroll.folders import unique_name
 from tillroll.functions.dates import as_utc_time
 from tillroll.schemas import MESSAGES
-from tillroll.sources.tables import deliver, empty_table, read_parquet, stream_inbox
+from tillroll.sources.tables import (
+    FILE_STREAM_OPTIONS,
+    deliver,
+    empty_table,
+    read_parquet,
+    stream_inbox,
+)
 
 # Low bits of `msg_offset` that hold the Kafka partition; enough for 4096 partitions.
 PARTITION_BITS = 12
@@ -69,7 +75,7 @@ class FolderTopic:
     """
 
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=FILE_STREAM_OPTIONS.copy)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Add a batch, which readers see whole or not at all. A label is sent only once."""

@@ -16,6 +16,7 @@ from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.first_seen import for_each_batch_with_firsts
 from tillroll.streaming.queries import append_to, await_all, for_each_batch
 
+# How often each layer is written unless the caller says otherwise.
 SILVER_INTERVAL = "5 seconds"
 GOLD_INTERVAL = "30 seconds"
 
