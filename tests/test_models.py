@@ -100,9 +100,17 @@ def test_suggestions_beat_the_most_bought_products(spark, tmp_path, sample_dir):
     hits = sum(name in later[user] for user, _, name, _ in rows)
     assert hits > 1.5 * baseline
     assert tuples(load(spark, f"{tmp_path}/hits")) == [("most_bought", baseline), ("tastes", hits)]
-    assert recommendations.load_model(spark, f"{tmp_path}/model").users.count() == len(earlier)
     assert tuples(learning.product_recommendations(spark, data_dir)) == rows
 
+    model = recommendations.load_model(spark, f"{tmp_path}/model")
+    assert model.users.count() == len(earlier)
+    names, weights = zip(*model.products.select("product_name", "tastes").collect())
+    weights = np.array(weights)
+    for user in model.users.collect():
+        unbought = [name not in earlier[user.user_id] for name in names]
+        all_scores = (weights * user.tastes).max(axis=1)[unbought]
+        assert [row[3] for row in rows if row[0] == user.user_id] == sorted(all_scores)[:-6:-1]
+
 
 def test_users_who_bought_nearly_everything_get_what_is_left(spark, awkward_dir, either_way):
     rows = tuples(learning.product_recommendations(spark, awkward_dir))

@@ -128,7 +128,7 @@ def test_timeouts_whichever_stream_delivers_first(spark, tmp_path, data, rough_r
     log = data.read("extractor_replies")
     replies = replay(log, ascending_slices(log, "upload_id", 3)[::-1], f"{tmp_path}/replies")
     for uploads in rough_ride("receipt_uploads"):
-        watch = ExtractionWatch(spark, str(tmp_path))
+        watch = ExtractionWatch(spark, str(tmp_path), disorder=None)
         await_all(watch.start(uploads, next(replies), None))
     watch.close()
     watch.close()

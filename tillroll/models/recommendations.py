@@ -1,11 +1,13 @@
 """Which products to suggest to each user, learnt from what all users bought.
 
-Non-negative implicit ALS describes users and products by a few *tastes*. Rather than scoring every
-product for every user, products are ranked once per taste, and a user reads the rankings of their
-strongest tastes just far enough to be sure of enough products that they have not bought. The
-work therefore grows with the number of purchases, not with users times products.
+Non-negative implicit ALS describes users and products by a few *tastes*. A product's score for a
+user is their match in the taste where it is greatest. The best products can therefore be found
+exactly without scoring all of them: products are ranked once per taste, and a user reads each
+ranking just far enough to get past their own purchases. The work grows with the number of
+purchases, not with users times products.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,8 +24,7 @@ from tillroll.scaling.reuse import materialize
 from tillroll.sources.tables import empty_table
 from tillroll.sources.versioned import load, store
 
-TASTES = 8
-_TASTES_READ = 2
+MAX_TASTES = 8
 _PURCHASES_PER_BLOCK = 500_000
 _MAX_BLOCKS = 2048
 # ALS solves each user and each product in one task. One with more purchases than this is trained
@@ -63,6 +64,8 @@ def train(purchases: DataFrame, folder: str, seed: int = 42) -> TasteModel:
         lambda: _numbered_parts(purchases, "product_name"),
         purchases.count,
     )
+    # With few users, more tastes would only learn each of them by heart.
+    rank = min(MAX_TASTES, max(1, math.isqrt(users.table.count()) // 2))
     user_factors = item_factors = empty_table(spark, "id int, features array<float>")
     if count:
         blocks = min(count // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS)
@@ -73,13 +76,13 @@ def train(purchases: DataFrame, folder: str, seed: int = 42) -> TasteModel:
             .repartition(blocks, "user")
             .sortWithinPartitions("user", "item")
         )
-        als = ALS(rank=TASTES, implicitPrefs=True, nonnegative=True, seed=seed)
+        als = ALS(rank=rank, implicitPrefs=True, nonnegative=True, seed=seed)
         fitted = als.setNumBlocks(blocks).fit(ratings)
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
     tables = concurrently(
         spark,
-        lambda: store(_joined_parts(users, user_factors), f"{folder}/users"),
-        lambda: store(_joined_parts(products, item_factors), f"{folder}/products"),
+        lambda: store(_joined_parts(users, user_factors, rank), f"{folder}/users"),
+        lambda: store(_joined_parts(products, item_factors, rank), f"{folder}/products"),
     )
     return TasteModel(*tables)
 
@@ -91,25 +94,20 @@ def load_model(spark: SparkSession, folder: str) -> TasteModel:
 
 def suggest(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFrame:
     """For each user, the best ``places`` products that they have not bought, or all there are."""
-    weights = model.products.select("*", F.posexplode("tastes").alias("list", "weight"))
-    strengths = F.transform("tastes", lambda weight, taste: F.struct(-weight, taste.alias("list")))
-    readers = model.users.select(
-        "user_id",
-        "purchases",
-        F.col("tastes").alias("liking"),
-        F.explode(F.slice(F.sort_array(strengths)["list"], 1, _TASTES_READ)).alias("list"),
-    )
-    affinity = sum(F.get("liking", n) * F.get("tastes", n) for n in range(TASTES))
+    weights = model.products.select("product_name", F.posexplode("tastes").alias("list", "weight"))
+    likings = model.users.select("*", F.posexplode("tastes").alias("list", "liking"))
+    # A taste that a user lacks scores 0 throughout; one such list is enough to fill up from.
+    readers = likings.filter("liking > 0 OR list = 0").drop("tastes")
     lists = _ranked_lists(weights, model.products.count())
-    return _best_unbought(lists, readers, purchases, affinity, places)
+    return _best_unbought(lists, readers, purchases, places)
 
 
 def suggest_most_bought(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFrame:
     """The baseline: for each user, the products with most buyers among those they lack."""
     weights = model.products.withColumns({"list": F.lit(0), "weight": F.col("purchases")})
+    readers = model.users.withColumns({"list": F.lit(0), "liking": F.lit(1.0)}).drop("tastes")
     lists = _ranked_lists(weights, model.products.count())
-    readers = model.users.select("user_id", "purchases", F.lit(0).alias("list"))
-    return _best_unbought(lists, readers, purchases, F.col("weight"), places)
+    return _best_unbought(lists, readers, purchases, places)
 
 
 def hit_report(later_purchases: DataFrame, **methods: DataFrame) -> DataFrame:
@@ -134,9 +132,9 @@ def _with_part(purchases: DataFrame, numbered: Lookup, name: str) -> DataFrame:
     return numbered.join(purchases).select(*purchases.columns, part.alias(name))
 
 
-def _joined_parts(numbered: Lookup, factors: DataFrame) -> DataFrame:
+def _joined_parts(numbered: Lookup, factors: DataFrame, rank: int) -> DataFrame:
     numbers = F.sequence(F.col("sum_so_far") - F.col("parts") + 1, "sum_so_far")
-    tastes = F.array(*(F.sum(F.get("features", taste)) for taste in range(TASTES)))
+    tastes = F.array(*(_stable(F.sum(F.get("features", taste))) for taste in range(rank)))
     return (
         numbered.table.withColumn("id", F.explode(numbers))
         .join(factors, "id")
@@ -146,20 +144,20 @@ def _joined_parts(numbered: Lookup, factors: DataFrame) -> DataFrame:
 
 
 def _stable(weight: Column) -> Column:
-    """Cut off the last digits, in which sums of floats differ between runs."""
-    return F.round(weight.cast("double"), 5)
+    """Keep five significant digits; in later ones, sums of floats can differ between runs."""
+    return F.format_string("%.4e", weight).cast("double")
 
 
 def _ranked_lists(weights: DataFrame, products: int) -> Lookup:
     """Every product's ``place`` in each ``list``, by descending ``weight``."""
-    order = [F.asc("list"), _stable(F.col("weight")).desc(), F.asc("product_name")]
+    order = [F.asc("list"), F.desc("weight"), F.asc("product_name")]
     place = F.col("position") - F.col("list").cast("bigint") * products
-    placed = ranked(weights.drop("purchases"), order).withColumn("place", place)
-    return Lookup(placed.drop("position"), "list", "place")
+    placed = ranked(weights.select("list", "weight", "product_name"), order)
+    return Lookup(placed.withColumn("place", place).drop("position"), "list", "place")
 
 
 def _best_unbought(
-    lists: Lookup, readers: DataFrame, purchases: DataFrame, score: Column, places: int
+    lists: Lookup, readers: DataFrame, purchases: DataFrame, places: int
 ) -> DataFrame:
     # Even if all of a user's purchases head a list, this many places hold enough other products.
     depth = F.col("purchases") + places
@@ -174,7 +172,7 @@ def _best_unbought(
     return (
         lists.join(wanted, "inner")
         .groupBy(*_PAIR)
-        .agg(F.max(_stable(score)).alias("score"))
+        .agg(F.max(F.col("liking") * F.col("weight")).alias("score"))
         .join(purchases, _PAIR, "left_anti")
         .withColumn("position", F.row_number().over(best_first))
         .filter(F.col("position") <= places)

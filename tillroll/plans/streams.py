@@ -131,7 +131,8 @@ def stream_extraction_timeouts(
 ) -> DataFrame:
     """Match uploads with the extractor's replies, and flag those not answered in five minutes."""
     data = DataFolder(spark, data_dir)
-    watch = ExtractionWatch(spark, out_dir or work_folder(spark, "timeouts"))
+    # Stored files can come in any order, so no upload gives up before the history has ended.
+    watch = ExtractionWatch(spark, out_dir or work_folder(spark, "timeouts"), disorder=None)
     if not watch.closed:
         replies = data.stream("extractor_replies", parsing=False)
         await_all(watch.start(data.stream("receipt_uploads"), replies, interval=None))

@@ -35,7 +35,7 @@ class ExtractionWatch:
         spark: SparkSession,
         folder: str,
         limit: timedelta = timedelta(minutes=5),
-        disorder: timedelta | None = None,
+        disorder: timedelta | None = timedelta(hours=6),
     ) -> None:
         self._limit = limit
         self._disorder = disorder
