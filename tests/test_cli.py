@@ -52,7 +52,7 @@ def test_a_missing_codec_stops_the_ingest_before_it_rejects_any_picture(spark, m
 
 def test_plans_are_listed_and_run_by_name(spark, tmp_path, sample_dir, capsys):
     main([])
-    assert "spend_by_month: Show spend over time" in capsys.readouterr().out
+    assert "spend_by_month: Monthly tickets and spend" in capsys.readouterr().out
     main(["run", "spend_by_month", sample_dir("sf0.001"), "--save", f"{tmp_path}/out"], spark)
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0
     main(["run", "dashboard_refresh", sample_dir("sf0.001"), "--out-dir", str(tmp_path)], spark)

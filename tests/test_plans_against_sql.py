@@ -18,7 +18,6 @@ WITHOUT_SQL = {
     "product_recommendations",
     "review_sample",
     "ticket_publish",
-    "unify_product_names",
 }
 SAME_RESULT_AS = {
     "stream_silver": "silver_rows",

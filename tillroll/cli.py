@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.command is None:
         for name, plan in plans.catalog().items():
-            print(f"{name}: {inspect.getdoc(plan)}")
+            print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
     else:
         arguments.command(spark or create_session(), arguments)
 

@@ -26,6 +26,7 @@ _PIECES = (
     r"(?<!\p{L})(\p{L}{5})",  # as much of a word as an abbreviation keeps
     r"([0-9]++ ?\p{L}*+)",  # pack sizes
 )
+# Roughly how many of these pieces say the same thing about a word.
 _OVERLAP = 2
 
 

@@ -1,25 +1,26 @@
 """Kinds of shopping trip, found by k-means on the mix of categories of each ticket.
 
-One k-means run often ends in a poor optimum, and Spark's own starts from centres that depend on
-the partitioning. So the starting centres are the best of many quick tries on a small hash sample,
-and Lloyd's passes then fit them to all mixes. The same tickets always give the same segments.
+Tickets with equal mixes are counted first, so the model is fitted to weighted distinct mixes. One
+k-means run often ends in a poor optimum, so several run side by side and the best is kept.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.categories import is_category
 from tillroll.functions.evaluation import evaluated_once
 from tillroll.operators.tickets import parse_messages
+from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.reuse import materialize
 from tillroll.schemas import CATEGORIES
 
-_SEEDING_MIXES = 2000
-_SEEDING_TRIES = 20
-_MAX_PASSES = 20
-_SETTLED_SHIFT = 0.005
-_SHARES = [f"share_{index}" for index in range(len(CATEGORIES))]
+_RUNS = 6
+_MIXES_PER_TASK = 20_000
+_MAX_TASKS = 4096
 
 
 def category_mixes(messages: DataFrame) -> DataFrame:
@@ -30,13 +31,11 @@ def category_mixes(messages: DataFrame) -> DataFrame:
         F.lit(list(CATEGORIES)),
         lambda category: (lines - F.array_size(F.array_remove("labels", category))) / lines,
     )
-    shares = (F.get("mix", index).alias(share) for index, share in enumerate(_SHARES))
     return (
         parse_messages(messages, "items.category")
         .withColumn("labels", labels)
         .filter(lines > 0)
-        .withColumn("mix", mix)
-        .select("msg_offset", lines.alias("labelled_lines"), *shares)
+        .select("msg_offset", lines.alias("labelled_lines"), mix.alias("mix"))
     )
 
 
@@ -44,96 +43,49 @@ def segment_tickets(
     mixes: DataFrame, segments: int = 6, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """Each ticket's ``segment`` and ``distance`` to its mean; and each segment's size and mean."""
-    weighted = materialize(
-        mixes.groupBy(*_SHARES).agg(
-            F.count("*").alias("tickets"), F.min(F.xxhash64(F.lit(seed), "msg_offset")).alias("lot")
-        )
+    weighted = materialize(mixes.groupBy("mix").agg(F.count("*").alias("tickets")))
+    model = _best_model(weighted, segments, seed)
+
+    def with_segment(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("segment", F.lit(0))
+        return model.transform(_with_features(rows))
+
+    # The model's centres are one step behind its assignments, so the means are taken afresh.
+    shares = (F.get("mix", index) for index in range(len(CATEGORIES)))
+    mean = F.array(*(F.sum(share * F.col("tickets")) / F.sum("tickets") for share in shares))
+    profiles = materialize(
+        with_segment(weighted)
+        .groupBy("segment")
+        .agg(F.sum("tickets").alias("tickets"), mean.alias("mean_mix"))
     )
-    centres = _starting_centres(*_sample(weighted), segments, np.random.default_rng(seed))
-    means = _mean_mixes(weighted, centres)
-    for _ in range(_MAX_PASSES):
-        if np.allclose(means, centres, rtol=0, atol=_SETTLED_SHIFT):
-            break
-        moved = _mean_mixes(weighted, means)
-        if np.isnan(moved).any():
-            break
-        centres, means = means, moved
-
-    distance = F.sqrt(F.get(_squared_distances(means), F.col("segment")))
-    placed = _with_segment(mixes, centres).withColumn("distance", distance)
-    by_category = F.map_from_arrays(F.lit(list(CATEGORIES)), "mean_mix")
-    return placed.drop(*_SHARES), _profiles(weighted, centres).withColumn("mean_mix", by_category)
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    """A mix's squared distance to each centre, as plain arithmetic that Spark can compile."""
-
-    def to(centre: list[float]) -> str:
-        gaps = (f"({share} - double('{value}'))" for share, value in zip(_SHARES, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.array(*(F.expr(to(centre)) for centre in centres.tolist()))
-
-
-def _with_segment(mixes: DataFrame, centres: np.ndarray) -> DataFrame:
-    nearest = F.array_position("gaps", F.array_min("gaps")) - 1
-    measured = mixes.withColumn("gaps", _squared_distances(centres))
-    return measured.withColumn("segment", nearest.cast("int")).drop("gaps")
-
-
-def _profiles(weighted: DataFrame, centres: np.ndarray) -> DataFrame:
-    """The number of tickets nearest to each centre, and their mean mix."""
-    means = (F.sum(F.col(share) * F.col("tickets")) / F.sum("tickets") for share in _SHARES)
+    squares = F.zip_with("mix", "mean_mix", lambda own, usual: (own - usual) * (own - usual))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # The broadcast has one row per segment.
+    placed = with_segment(mixes).join(F.broadcast(profiles), "segment")
     return (
-        _with_segment(weighted, centres)
-        .groupBy("segment")
-        .agg(F.sum("tickets").alias("tickets"), F.array(*means).alias("mean_mix"))
+        placed.select("msg_offset", "labelled_lines", "segment", distance.alias("distance")),
+        profiles.withColumn("mean_mix", F.map_from_arrays(F.lit(list(CATEGORIES)), "mean_mix")),
     )
 
 
-def _mean_mixes(weighted: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One of Lloyd's passes; NaN for an empty segment. Nine places hide the order of summing."""
-    means = np.full_like(centres, np.nan)
-    for profile in _profiles(weighted, centres).collect():
-        means[profile.segment] = np.round(profile.mean_mix, 9)
-    return means
-
-
-def _sample(weighted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mixes with the lowest lots, and the number of tickets that each stands for.
-
-    A mix holds the lowest lot of its tickets, so a common one is likelier to be drawn. Its weight
-    is divided by that chance.
-    """
-    rows = weighted.orderBy("lot").limit(_SEEDING_MIXES).collect()
-    drawn = np.array(rows, dtype=float).reshape(-1, len(weighted.columns))
-    points, tickets, lots = drawn[:, :-2], drawn[:, -2], drawn[:, -1]
-    cut = lots.max() / 2**64 + 0.5 if len(rows) == _SEEDING_MIXES else 1.0
-    return points, tickets / (1 - (1 - cut) ** tickets)
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("mix")))
 
 
-def _starting_centres(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best of several k-means++ runs on weighted points."""
-    if len(points) == 0:
-        return np.zeros((1, len(_SHARES)))
-    if len(points) <= segments:
-        return points
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def one_try() -> np.ndarray:
-        centres, odds = points[:0], weights
-        for _ in range(segments):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * gaps(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            members = np.eye(segments)[gaps(centres).argmin(axis=1)].T * weights
-            used = members.any(axis=1)
-            centres[used] = members[used] @ points / members[used].sum(axis=1, keepdims=True)
-        return centres
-
-    tries = (one_try() for _ in range(_SEEDING_TRIES))
-    return min(tries, key=lambda centres: weights @ gaps(centres).min(axis=1))
+def _best_model(weighted: DataFrame, segments: int, seed: int) -> KMeansModel | None:
+    """The run with the lowest cost, and of equal ones the first; ``None`` below two mixes."""
+    count = weighted.count()
+    if count < 2:
+        return None
+    # The starting centres depend on the layout of the rows, so it is made the same every time.
+    tasks = min(count // _MIXES_PER_TASK + 1, _MAX_TASKS)
+    laid_out = weighted.repartition(tasks, "mix").sortWithinPartitions("mix")
+    points = materialize(_with_features(laid_out).drop("mix"))
+    runs = (
+        KMeans(k=segments, seed=seed + run, weightCol="tickets", predictionCol="segment")
+        for run in range(_RUNS)
+    )
+    models = concurrently(weighted.sparkSession, *(partial(run.fit, points) for run in runs))
+    costs = [model.summary.trainingCost for model in models]
+    return next(model for model, cost in zip(models, costs) if cost <= min(costs) * (1 + 1e-9))

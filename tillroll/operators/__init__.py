@@ -1,5 +1,7 @@
 """DataFrame transformations: parsing, categorising, checking and reporting.
 
 Unless an operator says otherwise, text compares exactly as written, repeated tickets count every
-time, currencies are not converted, and amounts that are no numbers are skipped.
+time, currencies are not converted, and amounts that are no numbers are skipped. A sum of line
+prices is null if nothing remains, and a sum of ticket totals is 0. Ties go to the name that comes
+first by code point.
 """

@@ -14,21 +14,24 @@ from tillroll.sources.tables import DataFolder
 
 
 def validate_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force each logged answer of the language model into the closed set of categories."""
+    """One row per logged call: the category it yields, and whether the reply was valid."""
     return categorize.validate_calls(DataFolder(spark, data_dir).read("category_replies"))
 
 
 def categorize_products(
     spark: SparkSession, data_dir: str, categorizer: categorize.Categorizer | None = None
 ) -> DataFrame:
-    """Give every distinct product name a category, by default from the keyword rules."""
+    """One row per product name with its category, by default from the keyword rules.
+
+    Rules cost nothing per name, unlike a hosted model.
+    """
     data = DataFolder(spark, data_dir)
     categorizer = categorizer or categorize.rule_categorizer(data.read("category_rules"))
     return categorize.categorize_products(data.read("silver_tickets"), categorizer)
 
 
 def enrich_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the category of every line of every message from the model's logged answers."""
+    """Each message's lines, still nested, with the categories last given to their names."""
     data = DataFolder(spark, data_dir)
     answers = categorize.recorded_categories(data.read("category_replies"))
     return enrich_messages(data.read("ticket_messages"), answers)
@@ -40,7 +43,10 @@ def category_cache_upsert(
     out_dir: str | None = None,
     second_load_from: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Build the cache of agreed categories from the earlier calls, then merge in the later."""
+    """Load the model's answers into the category cache in two steps, and list the cache.
+
+    A majority over all calls is steadier than any single answer.
+    """
     calls = DataFolder(spark, data_dir).read("category_replies")
     cache = CategoryCache(spark, out_dir or work_folder(spark, "category-cache"))
     is_early = F.col("replied_at") < second_load_from
@@ -52,14 +58,14 @@ def category_cache_upsert(
 def recategorize_silver(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the reviewed categories to all stored tickets, and show how spend moves."""
+    """Rewrite silver and gold with the reviewed categories; one row per kind of move."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "recategorized")
     silver, labels = data.read("silver_tickets"), data.read("product_labels")
     return apply_reviews(silver, labels, f"{out_dir}/silver", f"{out_dir}/gold")
 
 
 def categorizer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the language model's answers with the reviewed categories."""
+    """A confusion table of the language model's answers against the reviewed categories."""
     data = DataFolder(spark, data_dir)
     return categorize.confusion_table(data.read("category_replies"), data.read("product_labels"))
 

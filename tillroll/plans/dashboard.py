@@ -41,12 +41,12 @@ def month_filter(
 def tickets_per_month(
     spark: SparkSession, data_dir: str, months: Sequence[str] | None = PRESET_MONTHS
 ) -> DataFrame:
-    """Count the tickets in each chosen month, oldest first; ``None`` chooses every month."""
+    """The monthly chart: tickets per chosen month; ``None`` chooses every month."""
     return dashboard.tickets_per_month(_silver(spark, data_dir, parsing=False), months)
 
 
 def spend_by_supermarket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum ticket totals per supermarket, and show how much was not stated in euros."""
+    """The supermarket chart: the sum of ticket totals, and the part in other currencies."""
     return dashboard.spend_by_supermarket(_silver(spark, data_dir, parsing=False))
 
 
@@ -56,17 +56,17 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each category's share of the purchased lines, largest first."""
+    """The category chart: lines per category, ranked, as counts and as fractions."""
     return dashboard.category_share(_silver(spark, data_dir))
 
 
 def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every stored ticket for reading, with its lines and taxes as text."""
+    """The dashboard's ticket table, with lines and taxes spelt out for people."""
     return dashboard.display_table(_silver(spark, data_dir))
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns worth showing, for all tickets and for each supermarket's."""
+    """Which silver columns are blank throughout, overall and for each supermarket."""
     return dashboard.column_usage(_silver(spark, data_dir, parsing=False))
 
 

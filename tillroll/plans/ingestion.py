@@ -21,7 +21,10 @@ from tillroll.streaming.layers import process_tickets
 def ingest_receipts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Models | None = None
 ) -> DataFrame:
-    """Publish the uploads as categorised tickets, and report what happened to every file."""
+    """Take uploads all the way to the topic; one row per file with its status.
+
+    A published file also shows the shop, total and line categories of its message.
+    """
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "ingest")
     uploads, topic = data.read("receipt_uploads"), FolderTopic(f"{out_dir}/topic")
     statuses = ingest(uploads, out_dir, topic, models or _recorded_models(data))
@@ -37,7 +40,10 @@ def ingest_receipts(
 def receipts_to_gold(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Models | None = None
 ) -> DataFrame:
-    """Run the whole system: from uploads through bronze, the topic and silver to gold."""
+    """End to end: archive and ingest the uploads, then stream the topic to silver and gold.
+
+    Returns gold. Running it again on the same ``out_dir`` publishes only new uploads.
+    """
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "receipts")
     uploads, topic = data.read("receipt_uploads"), FolderTopic(f"{out_dir}/topic")
     concurrently(
@@ -50,7 +56,10 @@ def receipts_to_gold(
 
 
 def image_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every uploaded file with its name and metadata, and list the archive."""
+    """Copy the uploads into the raw archive; one row per stored file.
+
+    Nothing is checked, so that a better extractor can later be run on everything ever sent.
+    """
     uploads = DataFolder(spark, data_dir).read("receipt_uploads")
     return archive_uploads(uploads, out_dir or work_folder(spark, "archive")).select(
         "upload_id",
@@ -74,7 +83,10 @@ def normalize_images(
     out_dir: str | None = None,
     converter: images.Converter | None = None,
 ) -> DataFrame:
-    """Write the uploads as an extractor needs them, and list what was done to each."""
+    """Prepare the uploads for an extractor; one row per file with what was done to it.
+
+    Extractors take JPEG and PNG, whereas phones also send HEIC and WEBP, often misnamed.
+    """
     uploads = DataFolder(spark, data_dir).read("receipt_uploads").select("upload_id", "content")
     normalized = images.normalize_images(uploads, converter or pillow_converter())
     kept = F.when(F.col("action") == "keep", digest(F.col("image")))
@@ -84,14 +96,17 @@ def normalize_images(
 
 
 def recover_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the JSON object from each reply of the extractor, or say why there is none."""
+    """Cut the JSON out of the extractor's replies; one row per upload with the outcome.
+
+    Models wrap their answer in prose or code fences, and sometimes break it.
+    """
     return replies.recover_json(DataFolder(spark, data_dir).read("extractor_replies"))
 
 
 def extract_receipts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Models | None = None
 ) -> DataFrame:
-    """Read every admitted upload once into a typed ticket, and summarise the tickets."""
+    """Write a typed, uncategorised ticket per admitted upload, and list their headers."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "extraction")
     uploads = data.read("receipt_uploads")
     models = models or Models.recorded(data.read("extractor_replies", parsing=False))
@@ -101,7 +116,7 @@ def extract_receipts(
 
 
 def ingest_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the uploads that pass each ingest stage, and time the extraction."""
+    """Daily health of the ingest: uploads admitted, answered and published, and the wait."""
     data = DataFolder(spark, data_dir)
     uploads, log = data.read("receipt_uploads"), data.read("extractor_replies")
     return upload_reports.ingest_funnel(uploads, log)
@@ -115,7 +130,10 @@ def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_upload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether files that were uploaded several times were read the same way each time."""
+    """One row per file that was sent more than once, and whether its readings agree.
+
+    Equal bytes should read alike, so this measures the extractor without any labels.
+    """
     data = DataFolder(spark, data_dir)
     uploads, log = data.read("receipt_uploads"), data.read("extractor_replies")
     return upload_reports.repeated_uploads(uploads, log)

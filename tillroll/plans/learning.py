@@ -20,7 +20,10 @@ HOLDOUT_FROM = date(2025, 1, 1)
 def learned_product_categorizer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = HOLDOUT_FROM
 ) -> DataFrame:
-    """Train and save a classifier, categorise all names with it, and write its ``accuracy``."""
+    """Categorise every known name with a classifier trained on the earlier reviews.
+
+    Writes the model, its ``predictions``, and its ``accuracy`` on names reviewed only later.
+    """
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "classifier")
     labels, model_path = data.read("product_labels"), f"{out_dir}/{unique_name('model')}"
     product_classifier.train(labels, cutoff, model_path)
@@ -38,7 +41,10 @@ def learned_product_categorizer(
 def product_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = HOLDOUT_FROM
 ) -> DataFrame:
-    """Suggest five new products to each user, and write their ``hits`` beside a baseline's."""
+    """Five products per user that they have not bought yet and are likely to.
+
+    Writes the ``model``, and its ``hits`` among later purchases beside those of a baseline.
+    """
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "recommendations")
     uploads, log = data.read("receipt_uploads"), data.read("extractor_replies")
     earlier, later = recommendations.split_purchases(uploads, log, cutoff)
@@ -54,7 +60,7 @@ def product_recommendations(
 
 
 def basket_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the messages into six kinds of shopping trip, and write each kind's size and mix."""
+    """Assign each message to one of six kinds of shopping trip, and write their profiles."""
     messages = DataFolder(spark, data_dir).read("ticket_messages")
     placed, profiles = segments.segment_tickets(materialize(segments.category_mixes(messages)))
     store(profiles, out_dir or work_folder(spark, "segments"))
@@ -68,7 +74,10 @@ def category_spend_forecast(
     history_from: date = HISTORY_FROM,
     cutoff: date = HOLDOUT_FROM,
 ) -> DataFrame:
-    """Write each category's trend and weekday levels, and forecast four weeks from ``cutoff``."""
+    """Expected spend per category on each of the 28 days from ``cutoff``.
+
+    Writes the fitted trend and weekday levels.
+    """
     silver = DataFolder(spark, data_dir).read("silver_tickets")
     trends = forecast.fit_spend_trends(silver, history_from, cutoff - timedelta(days=1))
     return forecast.forecast_spend(store(trends, out_dir or work_folder(spark, "trends")), cutoff)

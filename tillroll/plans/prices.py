@@ -7,26 +7,29 @@ from tillroll.sources.tables import DataFolder
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each product's price history per supermarket, as periods of unchanged price."""
+    """One row per stretch of time in which a product kept its price in a supermarket."""
     return prices.price_history(DataFolder(spark, data_dir).read("silver_tickets"))
 
 
 def cheapest_supermarket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each product and month which supermarket sold it cheapest."""
+    """Per product and month: the range of prices among supermarkets, and who had the lowest."""
     return prices.cheapest_supermarket(DataFolder(spark, data_dir).read("silver_tickets"))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure grocery inflation per category, month on month."""
+    """A monthly price index per category, starting from 100.
+
+    Only like is compared with like, so a change in what people buy does not move it.
+    """
     return prices.category_price_index(DataFolder(spark, data_dir).read("silver_tickets"))
 
 
 def misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the incoming lines whose unit price is far from the product's usual price."""
+    """The message lines priced at five times, or a fifth of, what the product usually costs."""
     data = DataFolder(spark, data_dir)
     return prices.misread_prices(data.read("silver_tickets"), data.read("ticket_messages"))
 
 
 def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest for each product the most similar product that usually costs less."""
+    """Per product: the closest product by name that is usually cheaper."""
     return alternatives.cheaper_alternatives(DataFolder(spark, data_dir).read("silver_tickets"))

@@ -11,59 +11,74 @@ from tillroll.sources.tables import DataFolder
 def quarantine_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pass the messages that reports can use, and set the others aside with their reasons."""
+    """Split the messages into silver and a quarantine table; one verdict per message."""
     out_dir = out_dir or work_folder(spark, "validated")
     return quarantine(_messages(spark, data_dir), f"{out_dir}/silver", f"{out_dir}/quarantine")
 
 
 def repair_dates_and_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the day-first dates and decimal commas that strict parsing loses."""
+    """Each message's date and total when read leniently, and whether that made a difference.
+
+    Spanish tills print ``08/03/24`` and ``2,99``, which the reports treat as missing.
+    """
     return quality.repair_dates_and_totals(_messages(spark, data_dir))
 
 
 def reconcile_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each ticket's lines and taxes add up to its stated amounts."""
+    """Per ticket: the sums of its lines and taxes, and whether they fit its totals.
+
+    A mismatch usually means that the extractor skipped or misread a line.
+    """
     return quality.reconcile_ticket_totals(_messages(spark, data_dir))
 
 
 def line_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines whose quantity times unit price does not give the line price."""
+    """The lines on which quantity, unit price, discount and line price contradict each other."""
     return quality.line_arithmetic_errors(_messages(spark, data_dir))
 
 
 def receipt_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after the purchase receipts arrive."""
+    """Messages per month sent, banded by how old the receipt was by then.
+
+    It shows how much a past month's figures can still change.
+    """
     return quality.arrival_delay(_messages(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of five tickets per supermarket, for checking by hand."""
+    """Five tickets per supermarket, drawn evenly and the same each time, to check by hand."""
     return quality.review_sample(_messages(spark, data_dir))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keys and JSON types really arrive, including those that parsing drops."""
+    """A census of the keys and value types in the messages.
+
+    The parser ignores keys that it does not know, so a change in the model would go unnoticed.
+    """
     return schema_checks.schema_drift(_messages(spark, data_dir))
 
 
 def check_served_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored tickets that lack a field which the listing documents as required."""
+    """Per field that listings promise: how many stored tickets do not deliver it."""
     return schema_checks.missing_served_fields(DataFolder(spark, data_dir).read("silver_tickets"))
 
 
 def unify_supermarket_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of each supermarket's name, so that its spend is reported once."""
+    """Map each way a supermarket is written to one usual name, with the group's spend."""
     silver = DataFolder(spark, data_dir).read("silver_tickets", parsing=False)
     return matching.unify_supermarket_names(silver)
 
 
 def unify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a catalogue by grouping the spellings of product names, without mixing pack sizes."""
+    """Map each way a product is written to one usual name and category."""
     return matching.unify_product_names(DataFolder(spark, data_dir).read("silver_tickets"))
 
 
 def same_receipt_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the messages that are different readings of one paper receipt."""
+    """For each message: the paper receipt that it is a reading of, named by its first offset.
+
+    Tickets have no id, and two photos of one receipt rarely read exactly alike.
+    """
     return matching.same_receipt_groups(_messages(spark, data_dir))
 
 

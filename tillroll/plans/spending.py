@@ -9,69 +9,78 @@ from tillroll.sources.versioned import store
 
 
 def spend_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by spend, and show how much of the money the leading ones take."""
+    """Products in order of spend, with the running share of all the money.
+
+    The share shows how few products make up most of the bill.
+    """
     return line_spend.spend_by_product(_silver(spark, data_dir))
 
 
 def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum spend per category across all supermarkets."""
+    """One row per category: its spend, lines and tickets, and its share of the money."""
     return line_spend.spend_by_category(_silver(spark, data_dir))
 
 
 def spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show spend over time, with the change on the month and on the year before."""
+    """Monthly tickets and spend, compared with one month and with one year earlier."""
     return ticket_spend.spend_by_month(_silver(spark, data_dir, parsing=False))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute spend by supermarket, category and month, with all subtotals."""
+    """Spend by supermarket, category and month at every level of detail.
+
+    A dashboard can drill down in this table without touching the tickets.
+    """
     return line_spend.spend_cube(_silver(spark, data_dir))
 
 
 def rolling_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each supermarket's daily spend with its 7-day, 30-day and month-to-date totals."""
+    """One row per supermarket and day, with totals over the last week, 30 days and month."""
     return ticket_spend.rolling_daily_spend(_silver(spark, data_dir, parsing=False))
 
 
 def top_products_per_supermarket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five products with most spend in each supermarket and category."""
+    """The five best-selling products, by money, of each category in each supermarket."""
     return line_spend.top_products(_silver(spark, data_dir))
 
 
 def store_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare stores by the size and value of their baskets, and by their share of the chain."""
+    """One row per store: typical basket length and value, and its weight in the chain."""
     return ticket_spend.store_basket_profile(_silver(spark, data_dir))
 
 
 def shopping_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show tickets and mean spend by weekday and hour."""
+    """The number and mean value of tickets for each hour of the week."""
     return ticket_spend.shopping_hours(_silver(spark, data_dir, parsing=False))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show month by month how tickets and spend divide among payment methods."""
+    """One row per month and payment method, with its share of the month's tickets."""
     return ticket_spend.payment_mix(_silver(spark, data_dir, parsing=False))
 
 
 def tax_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the printed taxes by quarter, supermarket and tax name."""
+    """Tax paid per quarter, supermarket and kind of tax, and how many entries are unreadable."""
     return ticket_spend.tax_breakdown(_silver(spark, data_dir))
 
 
 def discount_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where discounts are given, and how much they saved."""
+    """Per supermarket and category: how many lines were discounted, and by how much."""
     return line_spend.discount_savings(_silver(spark, data_dir))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the unusually large ticket total of each supermarket."""
+    """The approximate median, 90th and 99th percentile of each supermarket's totals."""
     return ticket_spend.ticket_quantiles(_silver(spark, data_dir, parsing=False))
 
 
 def approx_distinct_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per supermarket and month, and estimate the product range from these."""
+    """Roughly how many different products each supermarket sold, per month and overall.
+
+    The monthly sketches are stored, so any other period can be had without reading tickets.
+    """
     sketches = line_spend.product_sketches(_silver(spark, data_dir))
     return line_spend.product_range(store(sketches, out_dir or work_folder(spark, "sketches")))
 

@@ -30,7 +30,7 @@ from tillroll.streaming.uploads import UploadIngest
 def process_ticket_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 2
 ) -> DataFrame:
-    """Feed silver and gold from one stream, and compare the two layers per supermarket."""
+    """Run silver and gold off one stream, with a restart, and set them side by side per shop."""
     out_dir = out_dir or work_folder(spark, "layers")
     silver, gold = f"{out_dir}/silver", f"{out_dir}/gold"
     for messages in _messages_by_offset(spark, data_dir, out_dir, slices):
@@ -39,14 +39,14 @@ def process_ticket_stream(
 
 
 def stream_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every message exactly once to silver."""
+    """Stream the messages into silver, one row each, and return the table."""
     silver = out_dir or work_folder(spark, "silver")
     await_all(layers.start_silver(_messages(spark, data_dir), silver, interval=None))
     return read_silver(spark, silver, with_origin=True).drop("sent_at")
 
 
 def stream_gold_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace gold by each micro-batch's own spend; the last batch is the last month sent."""
+    """Stream to a gold table that shows only the last micro-batch: the last month sent."""
     out_dir = out_dir or work_folder(spark, "gold")
     history = DataFolder(spark, data_dir).read("ticket_messages")
     last_month = history.agg(F.trunc(F.to_date(F.max("sent_at")), "month")).first()[0]
@@ -59,7 +59,7 @@ def stream_gold_latest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_gold_cumulative(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 3
 ) -> DataFrame:
-    """Keep gold at the running spend per supermarket and category."""
+    """Stream to a gold table that covers every message so far, and return it."""
     out_dir = out_dir or work_folder(spark, "gold")
     for messages in _messages_by_offset(spark, data_dir, out_dir, slices):
         await_all(layers.start_gold(messages, f"{out_dir}/gold", interval=None))
@@ -67,7 +67,10 @@ def stream_gold_cumulative(
 
 
 def bronze_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every raw message in bronze, then rebuild silver from bronze alone."""
+    """Stream the raw messages into bronze, and derive a new silver table from there.
+
+    With bronze, a fix to the parser can be applied to messages that the topic has long dropped.
+    """
     out_dir = out_dir or work_folder(spark, "bronze")
     await_all(layers.start_bronze(_messages(spark, data_dir), f"{out_dir}/bronze", interval=None))
     silver = replay_bronze(spark, f"{out_dir}/bronze", f"{out_dir}/silver")
@@ -84,7 +87,7 @@ def bronze_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 2
 ) -> DataFrame:
-    """Write each ticket to silver once, however often and however late it is resent."""
+    """Stream to a silver table that takes each distinct message only the first time."""
     out_dir = out_dir or work_folder(spark, "first-messages")
     silver = f"{out_dir}/silver"
     for messages in _messages_by_offset(spark, data_dir, out_dir, slices):
@@ -96,7 +99,7 @@ def stream_drop_resends(
 def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 2
 ) -> DataFrame:
-    """Ingest uploads in order of arrival, extracting each distinct file only once."""
+    """Stream the uploads through the extractor, skipping known files; one status each."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "upload-ingest")
     history, job = data.read("receipt_uploads"), UploadIngest(spark, out_dir)
     models = Models.recorded(data.read("extractor_replies", parsing=False))
@@ -109,7 +112,7 @@ def stream_ingest_uploads(
 def stream_windowed_spend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Monitor tickets and spend per supermarket in sliding one-hour windows."""
+    """Tickets, spend and unreadable totals per supermarket for each hour, every half hour."""
     job = WindowedSpend(spark, out_dir or work_folder(spark, "windows"))
     await_all(job.start(_messages(spark, data_dir), interval=None))
     return job.read()
@@ -118,7 +121,7 @@ def stream_windowed_spend(
 def stream_categorize_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Categorise lines from reviews first and rules second, and keep spend per category."""
+    """Stream the lines through reviews and rules; totals per category and by what decided."""
     data = DataFolder(spark, data_dir)
     job = CategorizedLines(spark, out_dir or work_folder(spark, "categorized"))
     labels, rules = data.read("product_labels"), data.read("category_rules")
@@ -129,7 +132,7 @@ def stream_categorize_lines(
 def stream_extraction_timeouts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match uploads with the extractor's replies, and flag those not answered in five minutes."""
+    """Per admitted upload: whether the extractor answered within five minutes, and how fast."""
     data = DataFolder(spark, data_dir)
     # Stored files can come in any order, so no upload gives up before the history has ended.
     watch = ExtractionWatch(spark, out_dir or work_folder(spark, "timeouts"), disorder=None)
@@ -143,7 +146,7 @@ def stream_extraction_timeouts(
 def stream_upload_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group each user's uploads into sittings as they arrive."""
+    """One row per burst of uploads by a user, with its files, distinct files and bytes."""
     job = UploadSessions(spark, out_dir or work_folder(spark, "sessions"))
     await_all(job.start(DataFolder(spark, data_dir).stream("receipt_uploads"), interval=None))
     return job.read()
@@ -152,7 +155,7 @@ def stream_upload_sessions(
 def stream_latest_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each product's current price per supermarket, which late receipts cannot set back."""
+    """The most recently printed price of each product in each supermarket, kept by a stream."""
     job = LatestPrices(spark, out_dir or work_folder(spark, "prices"))
     await_all(job.start(_messages(spark, data_dir), interval=None))
     return job.read()
@@ -161,7 +164,7 @@ def stream_latest_prices(
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 2
 ) -> DataFrame:
-    """Raise an alert when a product arrives at least 10% cheaper than last seen in a shop."""
+    """The messages in which a product costs at least a tenth less than in the shop's last."""
     out_dir = out_dir or work_folder(spark, "alerts")
     job = PriceDropAlerts(spark, out_dir)
     for messages in _messages_by_offset(spark, data_dir, out_dir, slices):
@@ -172,7 +175,7 @@ def stream_price_drop_alerts(
 def approx_frequent_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Track the products on at least 0.1% of all lines, in a summary of bounded size."""
+    """The products on at least 0.1% of all streamed lines, counted in a fixed-size summary."""
     job = FrequentProducts(spark, out_dir or work_folder(spark, "frequent-products"))
     await_all(job.start(_messages(spark, data_dir), interval=None))
     return job.read()
