@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import JPEG, PNG, message, stored, table, tuples
 from tillroll.folders import shared_folder, work_folder
+from tillroll.operators.tickets import to_messages
 from tillroll.schemas import MESSAGES, SILVER, TICKET_FIELDS
 from tillroll.sources import versioned
 from tillroll.sources.images import scan_images
@@ -126,6 +127,19 @@ def test_a_folder_topic_sends_each_label_once(spark, tmp_path):
         assert tuples(found, "msg_offset") == [(1,), (3,), (4,)]
 
 
+def test_a_folder_topic_numbers_and_times_bare_messages(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    for key in ("first", "second"):
+        topic.publish(to_messages(table(spark, "silver_tickets", [stored()] * 5), key))
+    offsets, keys, times = zip(*tuples(topic.read(spark), "msg_offset", "msg_key", "sent_at"))
+    assert len(set(offsets)) == 10 and keys == ("first",) * 5 + ("second",) * 5 and all(times)
+
+
+def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        DataFolder(spark, str(tmp_path)).stream("receipt_uploads")
+
+
 def test_kafka_is_read_from_the_earliest_offset_and_written_by_key_and_value(spark):
     # The broker's address is made up; a stand-in records what would be asked of the connector.
     topic = KafkaTopic("broker.invalid:9092", "tickets", {"kafka.client.id": "test"})

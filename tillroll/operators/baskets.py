@@ -56,14 +56,15 @@ def products_bought_together(
         pairs = by_id.join(member).withColumnRenamed("product", side)
 
     first, second = F.least("one", "other"), F.greatest("one", "other")
-    confidence = F.col("baskets") / first["baskets"]
+    shared = F.col("baskets").cast("double")
+    by_chance = first["baskets"].cast("double") * second["baskets"]
     return pairs.select(
         first["name"].alias("product_a"),
         second["name"].alias("product_b"),
         "baskets",
-        confidence.alias("confidence_a"),
-        (F.col("baskets") / second["baskets"]).alias("confidence_b"),
-        (confidence * baskets.total / second["baskets"]).alias("lift"),
+        (shared / first["baskets"]).alias("confidence_a"),
+        (shared / second["baskets"]).alias("confidence_b"),
+        (shared * baskets.total / by_chance).alias("lift"),
     )
 
 

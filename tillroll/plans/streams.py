@@ -1,7 +1,7 @@
 """The streaming jobs, run over the stored history until they have caught up with it.
 
-Jobs whose result does not depend on arrival order stream the table's files where they lie. The
-others get the history replayed in slices, and are stopped and resumed between slices.
+Most jobs stream the table's files where they lie. Those that write gold or depend on the order of
+arrival get the history replayed in slices, and are stopped and resumed between slices.
 """
 
 from collections.abc import Iterator

@@ -109,12 +109,11 @@ class DataFolder:
 
     def stream(self, table: str, parsing: bool = True) -> DataFrame:
         """A table as a stream of its files, oldest first, without copying it."""
+        scan = self.read(table, parsing=False)
         # The file source takes a single file only through a pattern, hence the braces.
         files = (
             self.spark.readStream.schema(TABLE_SCHEMAS[table])
             .options(**FILE_STREAM_OPTIONS)
             .parquet(f"{self.path}/{{{table}.parquet}}")
         )
-        if parsing and table in _JSON_TABLES:
-            return spread_for_parsing(files, self.read(table, parsing=False))
-        return files
+        return spread_for_parsing(files, scan) if parsing and table in _JSON_TABLES else files

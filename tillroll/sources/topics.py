@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.folders import unique_name
 from tillroll.functions.dates import as_utc_time
 from tillroll.schemas import MESSAGES
-from tillroll.sources.tables import (
-    FILE_STREAM_OPTIONS,
-    deliver,
-    empty_table,
-    read_parquet,
-    stream_inbox,
-)
+from tillroll.sources.tables import FILE_STREAM_OPTIONS, deliver, read_parquet, stream_inbox
 
 # Low bits of `msg_offset` that hold the Kafka partition; enough for 4096 partitions.
 PARTITION_BITS = 12
@@ -71,7 +65,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A folder with one subfolder per published batch.
 
-    It keeps ``msg_offset`` and ``sent_at`` where the publisher supplies them.
+    It keeps ``msg_offset`` and ``sent_at`` if the publisher supplies them, and sets them if not.
     """
 
     path: str
@@ -79,8 +73,12 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Add a batch, which readers see whole or not at all. A label is sent only once."""
-        layout = empty_table(messages.sparkSession, MESSAGES)
-        complete = layout.unionByName(messages, allowMissingColumns=True).select(*layout.columns)
+        if "sent_at" not in messages.columns:
+            messages = messages.withColumn("sent_at", as_utc_time(F.current_timestamp()))
+        if "msg_offset" not in messages.columns:
+            last = self.read(messages.sparkSession).agg(F.max("msg_offset")).first()[0] or 0
+            messages = messages.withColumn("msg_offset", F.monotonically_increasing_id() + last + 1)
+        complete = messages.select("msg_offset", "sent_at", "msg_key", "value")
         deliver(complete, self.path, label or unique_name("batch"))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
