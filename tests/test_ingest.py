@@ -9,7 +9,7 @@ import uuid
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from tests.builders import HEIC, JPEG, WEBP, table, tuples, upload
 from tests.comparison import assert_matches_sql
@@ -230,6 +230,24 @@ def test_the_upload_stream_asks_about_each_distinct_file_once(spark, tmp_path, c
     assert calls.counts() == [0, 2, 0]
 
 
+def test_a_batch_replayed_after_a_crash_is_not_extracted_again(spark, tmp_path, topic, calls):
+    class UnreachableTopic:
+        def publish(self, messages, label):
+            raise ConnectionError
+
+    batch = table(spark, "receipt_uploads", [upload(1, READABLE)])
+    deliver(batch, f"{tmp_path}/inbox", "first")
+    stream = stream_inbox(spark, f"{tmp_path}/inbox", batch.schema)
+
+    def run(destination) -> None:
+        await_all(UploadIngest(spark, str(tmp_path)).start(stream, calls.models, None, destination))
+
+    with pytest.raises(StreamingQueryException):
+        run(UnreachableTopic())
+    run(topic)
+    assert tuples(topic.read(spark), "msg_offset") == [(1,)] and calls.counts()[1] == 1
+
+
 def test_running_the_whole_system_again_changes_nothing(spark, tmp_path, sample_dir):
     data_dir = sample_dir("sf0.001")
     for _ in range(2):

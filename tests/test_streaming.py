@@ -132,6 +132,8 @@ def test_timeouts_whichever_stream_delivers_first(spark, tmp_path, data, rough_r
         await_all(watch.start(uploads, next(replies), None))
     watch.close()
     watch.close()
+    with pytest.raises(RuntimeError, match="closed"):
+        watch.start(uploads, log, None)
     assert_matches_sql(watch.outcomes(), statement("stream_extraction_timeouts"), data.path)
 
 
@@ -184,6 +186,21 @@ def test_old_windows_are_final_only_on_request(spark, tmp_path, send, max_latene
     assert dict(tuples(job.read(), "window_start", "tickets"))[NOON] == expected
 
 
+def test_one_long_run_keeps_only_the_last_two_gold_versions(spark, tmp_path, send):
+    for offset in range(4):
+        send(message(offset, line("Pan", "1")))
+    trickle = FolderTopic(f"{tmp_path}/topic", {"maxFilesPerTrigger": "2"}).subscribe(spark)
+    await_all(layers.start_gold(trickle, f"{tmp_path}/gold", None))
+    gold = gold_table(spark, f"{tmp_path}/gold")
+    assert tuples(gold.read(), "total_spent") == [(4.0,)]
+    assert gold.mark >= 1 and len(gold.outdated_folders()) == 1
+
+
+def test_an_unknown_gold_mode_is_refused(tmp_path, send):
+    with pytest.raises(ValueError, match="gold mode"):
+        layers.start_gold(send(), f"{tmp_path}/gold", None, "weekly")
+
+
 def test_a_resend_from_a_lagging_partition_is_dropped_too(spark, tmp_path, send):
     for offset in (9, 2):
         stream = send(message(offset))
@@ -210,6 +227,13 @@ def test_a_table_that_lost_its_checkpoint_is_not_silently_frozen(spark, tmp_path
     assert not spark.streams.active
 
 
+def test_silver_does_not_stream_into_a_table_that_something_else_wrote(spark, tmp_path, send):
+    table(spark, "silver_tickets", [{}]).write.parquet(f"{tmp_path}/silver")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        layers.start_silver(send(), f"{tmp_path}/silver", None)
+    assert read_silver(spark, f"{tmp_path}/silver").count() == 1
+
+
 def test_a_failing_gold_layer_ends_the_job(spark, tmp_path, send, monkeypatch):
     def full_disk(*_):
         raise OSError("disk full")

@@ -15,7 +15,11 @@ _POLL_SECONDS = 1
 def append_to(
     stream: DataFrame, path: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder."""
+    """Append a stream to a Parquet folder that is new, or that this function has filled before."""
+    # The sink would hide files that others wrote, and skip batches that another sink has logged.
+    folder = Folder(stream.sparkSession, path)
+    if not folder.holds(_CHECKPOINT) and folder.names():
+        raise ValueError(f"{path} has files but no checkpoint; start in a new folder")
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return _start(writer, path, interval)
 
