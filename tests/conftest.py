@@ -72,7 +72,6 @@ def no_shortcuts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_BYTES.key, -1)
     configure(settings.INLINE_BYTES.key, -1)
-    configure(settings.FINISH_EDGES.key, 0)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -41,6 +41,17 @@ def test_a_salted_join_spreads_identical_rows(spark, no_shortcuts, configure):
     assert sum(sizes) == 32_000 and max(sizes) < 4000
 
 
+def test_a_salted_join_spreads_a_key_that_one_partition_holds(spark, no_shortcuts, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    key = F.when(F.col("id") < 8000, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(32_000, numPartitions=4).withColumns({"key": key, "_salt": F.lit("mine")})
+    joined = salted_join(rows, spark.range(1000).toDF("key"), ["key"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 32_000 and max(sizes) < 4000
+    assert joined.first()["_salt"] == "mine"
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_BYTES.key, 5000)
@@ -101,9 +112,7 @@ def test_medians_are_the_lower_middle_value(spark):
     assert tuples(banded_lower_medians(frame, ["key"], "value", band)) == expected
 
 
-@pytest.mark.parametrize("finish_edges", [0, 100, 10_000])
-def test_components_of_chains_stars_and_loners(spark, configure, finish_edges):
-    configure(settings.FINISH_EDGES.key, finish_edges)
+def test_components_of_chains_stars_and_loners(spark, either_way):
     random = Random(4)
     chain = random.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(300, 350))]

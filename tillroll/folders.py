@@ -35,9 +35,17 @@ class Folder:
         entries = self._files.listStatus(self._root) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._entry(name), False).close()
+    def url_of(self, name: str) -> str:
+        """An entry's absolute path as a percent-encoded URL."""
+        return self._files.makeQualified(self._entry(name)).toUri().toASCIIString()
+
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Write a small file, failing if it exists."""
+        stream = self._files.create(self._entry(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""

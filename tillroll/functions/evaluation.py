@@ -1,5 +1,7 @@
 """Keeping Catalyst from repeating an expensive expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(value: Column) -> Column:
     through a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often, and wherever, it is used."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,16 +5,13 @@ pass merges every node into the neighbour with the lowest hash, which shrinks th
 constant factor on average, so even a long chain takes only a logarithmic number of passes.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import materialize
-from tillroll.settings import FINISH_EDGES
+
+_EDGES_PER_TASK = 2_000_000
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,25 +19,30 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has a bigint ``node``, and ``links`` has the columns ``node`` and ``other``.
     """
-    edges = _distinct_edges(links)
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    edges = materialize(_distinct_edges(links))
     passes: list[Lookup] = []
-    while edges.count() > FINISH_EDGES.of(nodes.sparkSession):
-        leaders = Lookup(_leaders(edges, seed=len(passes)), "node")
+    while remaining := edges.count():
+        tasks = max(cores, remaining // _EDGES_PER_TASK)
+        edges = edges.coalesce(tasks)
+        leaders = Lookup(_leaders(edges, seed=len(passes)).coalesce(tasks), "node")
         passes.append(leaders)
-        edges = _distinct_edges(_move_and_flip(_move_and_flip(edges, leaders), leaders))
+        moved = _move_and_flip(_move_and_flip(edges, leaders), leaders)
+        edges = materialize(_distinct_edges(moved).coalesce(tasks))
+    if not passes:
+        return nodes.withColumn("component", F.col("node"))
 
-    components = _finish(edges)
+    roots = passes.pop()
     for leaders in reversed(passes):
-        of_leader = Lookup(components.withColumnRenamed("node", "leader"), "leader")
-        component = F.coalesce("component", "leader").alias("component")
-        components = of_leader.join(leaders.table).select("node", component)
-    labelled = Lookup(components, "node").join(nodes)
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+        followed = roots.join(leaders.table.toDF("follower", "node"))
+        root = F.coalesce("leader", "node")
+        roots = Lookup(followed.select("follower", root).toDF("node", "leader"), "node")
+    return roots.join(nodes).withColumn("component", F.coalesce("leader", "node")).drop("leader")
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(links.filter("node != other").select(*ends).distinct())
+    return links.filter("node != other").select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -62,23 +64,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _move_and_flip(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """Move one end of each edge to its leader and swap the ends, ready to move the other."""
     return leaders.join(edges).select(F.col("other").alias("node"), F.col("leader").alias("other"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph that has shrunk to ``FINISH_EDGES``, saving its last, nearly empty passes."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["node"], batch["other"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        left, right = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-            left, right = root[left], root[right]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scaling.reuse import materialize
@@ -55,11 +55,31 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     wanted = [math.ceil(sizes.get(number, share) / share) for number in range(_KEY_BUCKETS)]
     parts = F.get(F.from_json(F.lit(json.dumps(wanted)), "array<int>"), bucket)
-    # The input partition tells even identical rows apart and, unlike a random number, is the
-    # same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(_row_hash(rows), parts).cast("int"))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that differs between rows and, unlike a random one, survives a task's rerun.
+
+    The values tell the rows of one partition apart, and the partition tells identical rows apart.
+    """
+    hashable = [
+        F.col("`" + name.replace("`", "``") + "`")
+        for name, kind in rows.dtypes
+        if "map<" not in kind and "variant" not in kind
+    ]
+    return F.hash(*hashable).cast("bigint") + F.spark_partition_id()
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -24,8 +24,6 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.tillroll.broadcastBytes", 32 << 20)
 # Largest measured category table that is embedded in the plan to rewrite lines in place.
 INLINE_BYTES = Limit("spark.tillroll.inlineBytes", 1 << 20)
-# Number of edges, of 16 bytes each, from which one task finishes a shrinking graph.
-FINISH_EDGES = Limit("spark.tillroll.finishEdges", 1_000_000)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -188,7 +188,7 @@ class VersionedTable:
         commit = Commit(version, kind, self.mark if mark is None else mark, uuid.uuid4().hex)
         writer = self._conform(rows).write.partitionBy(*self._partition_by)
         writer.parquet(f"{self.path}/{commit.name}")
-        self._markers.touch(commit.name)
+        self._markers.create(commit.name)
         # As the only writer, this object needs no further listing to know the table.
         self._history = [*current, commit]
         self._own_commits.append(commit)
