@@ -6,6 +6,7 @@ Everything is a built-in Spark function, and judging a document shuffles nothing
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillroll.scaling.reuse import materialize
 _WHITE_SPACE = r"\x20\x09-\x0D"
 # Disjoint character classes, commonest first. All other characters make up one more.
 CHARACTER_CLASSES = {
-    "lower": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "lower": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "space": _WHITE_SPACE,
     "upper": r"\p{Lu}\p{Lt}",
     "punctuation": r""".,;:'"\p{Pd}\p{Pi}\p{Pf}、。，""",
@@ -33,24 +34,24 @@ class QualityRules:
 
     It fails outright with under ``min_words`` words, or if more than ``max_repeat_percent`` of them
     lie in 8-word windows that it has twice. Otherwise it is kept unless a distance is above its
-    limit. Chance moves a short text's histogram, so the limits widen for those, and a histogram of
-    fewer than ``min_sample`` characters or words is not judged.
+    limit. Chance moves a short text's histograms, so the limits widen for those, and those of a
+    text with fewer than ``min_words`` words are not judged at all.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.33
-    min_sample: int = 50
+    max_char_distance: float = 0.18
+    max_word_distance: float = 0.3
 
 
 def language_references(
-    docs: DataFrame, n_common_words: int = 16, min_documents: int = 20
+    docs: DataFrame, n_common_words: int = 16, word_length: int = 5, min_documents: int = 20
 ) -> DataFrame:
     """What is usual in each ``lang`` of all the ``docs``, for :func:`assess_quality`.
 
-    ``char_shares`` is the median share of each character class, which junk barely moves, and
-    ``word_counts`` counts the ``common_words`` and then all others. A language needs
+    ``char_shares`` is the median share of each character class, which junk barely moves.
+    ``common_words`` are the language's function words: its commonest of up to ``word_length``
+    characters. ``word_counts`` counts them and then all other words. A language needs
     ``min_documents`` texts. The row with a null ``lang`` has the character shares of the corpus.
     """
     texts = docs.select("lang", valid_text().alias("text")).filter("text != ''")
@@ -67,18 +68,24 @@ def language_references(
         )
         .filter(f"n_documents >= {min_documents} AND (lang IS NOT NULL OR pooled = 1)")
     )
-    words = _common_words(texts.filter("lang IS NOT NULL"), n_common_words)
+    words = _common_words(texts.filter("lang IS NOT NULL"), n_common_words, word_length)
     return materialize(characters.drop("pooled").join(words, "lang", "left"))
 
 
-def _common_words(texts: DataFrame, limit: int) -> DataFrame:
-    """Per language, its commonest words with their counts, followed by the count of the rest."""
-    counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    counts = counts.groupBy("lang", "word").count()
+def _common_words(texts: DataFrame, limit: int, word_length: int) -> DataFrame:
+    """Per language, its commonest short words with their counts, and the count of the rest."""
+    short_word = F.when(F.length("word") <= word_length, F.col("word")).alias("word")
+    counts = materialize(
+        texts.select("lang", F.explode(_between_spaces(F.col("text"))).alias("word"))
+        .filter("word != ''")
+        .groupBy("lang", short_word)
+        .count()
+    )
     # Each task first cuts its own words to the limit, so no language is sorted in one place.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = (
-        counts.withColumn("place", place)
+        counts.filter("word IS NOT NULL")
+        .withColumn("place", place)
         .filter(F.col("place") <= limit)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
@@ -138,11 +145,12 @@ def _assessment(reference: Column, rules: QualityRules) -> Column:
             "n_dup_lines": _n_duplicate_lines(text),
             "n_repeat_words": _n_repeated_words(words),
         }
+        compared = partial(_compared, F.size(words), max(rules.min_words, 1))
         word_counts = _word_counts(words, reference["common_words"])
         return struct_of(
             **{name: count.cast("bigint") for name, count in counts.items()},
-            chars=_compared(classes, reference["char_shares"], rules.max_char_distance, rules),
-            words=_compared(word_counts, reference["word_counts"], rules.max_word_distance, rules),
+            chars=compared(classes, reference["char_shares"], rules.max_char_distance),
+            words=compared(word_counts, reference["word_counts"], rules.max_word_distance),
         )
 
     def verdict(found: Column) -> Column:
@@ -164,20 +172,17 @@ def _assessment(reference: Column, rules: QualityRules) -> Column:
     return let(let(valid_text(), measured), verdict)
 
 
-def _compared(histogram: Column, reference: Column, limit: float, rules: QualityRules) -> Column:
+def _compared(
+    n_words: Column, min_words: int, histogram: Column, reference: Column, limit: float
+) -> Column:
     """A histogram's ``distance`` and whether it is ``too_far``; null if it is not judged."""
-
-    def judged(counts: Column) -> Column:
-        size = _sum(counts)
-        # Chance alone gives a squared distance of about 0.18 * bins / size; allow thrice that.
-        allowed = F.sqrt(limit**2 + 0.54 * F.size(counts) / size)
-        outcome = let(
-            jensen_shannon_distance(counts, reference),
-            lambda distance: struct_of(distance=distance, too_far=distance > allowed),
-        )
-        return F.when(size >= max(rules.min_sample, 1), outcome)
-
-    return F.when(reference.isNotNull(), let(histogram, judged))
+    # Chance alone gives a squared distance of about 0.18 * bins / words; twice that is allowed.
+    allowed = F.sqrt(limit**2 + 0.36 * F.size(reference) / n_words)
+    outcome = let(
+        let(histogram, lambda counts: jensen_shannon_distance(counts, reference)),
+        lambda distance: struct_of(distance=distance, too_far=distance > allowed),
+    )
+    return F.when(reference.isNotNull() & (n_words >= min_words), outcome)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -198,20 +203,44 @@ def _shares(counts: Column) -> Column:
     return let(_sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
+def _between_spaces(text: Column) -> Column:
+    """Words and empty strings. Splitting at one plain character needs no regular expression."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
+
+
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_WHITE_SPACE}]+"), "")
+    return F.array_remove(_between_spaces(text), "")
 
 
-def _class_counts(text: Column, classes: tuple[str, ...] = (*CHARACTER_CLASSES.values(),)) -> Column:
-    """The characters in each class. Each is counted by deleting it from what the last one left."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])
-        ),
-    )
+def _class_counts(text: Column) -> Column:
+    """The characters in each class, each counted by deleting it from what the last one left.
+
+    Spaces and a-z go first, by cheaper means, and leave little for the Unicode classes to scan.
+    """
+
+    def by_class(rest: Column, classes: list[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        return let(
+            F.regexp_replace(rest, f"[{classes[0]}]+", ""),
+            lambda less: F.concat(F.array(_shrinkage(rest, less)), by_class(less, classes[1:])),
+        )
+
+    def counted(unspaced: Column) -> Column:
+        def with_plain(rest: Column) -> Column:
+            plain = F.array(_shrinkage(unspaced, rest), _shrinkage(text, unspaced))
+            others = by_class(rest, list(CHARACTER_CLASSES.values()))
+            return F.zip_with(others, plain, lambda own, more: own + F.coalesce(more, F.lit(0)))
+
+        return let(F.regexp_replace(unspaced, "[a-z]+", ""), with_plain)
+
+    return let(F.replace(text, F.lit(" ")), counted)
+
+
+def _shrinkage(before: Column, after: Column) -> Column:
+    return F.length(before) - F.length(after)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -238,7 +267,7 @@ def _n_repeated_words(words: Column) -> Column:
     def doubled(items: Column, width: int) -> Column:
         def pairs(own: Column) -> Column:
             following = F.slice(own, width + 1, F.size(own))
-            return F.zip_with(own, following, lambda left, right: F.xxhash64(left, right))
+            return F.zip_with(own, following, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
 
         return let(items, pairs)
 
@@ -258,6 +287,6 @@ def _n_repeated_words(words: Column) -> Column:
         any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_twice, let(let(F.sort_array(placed), repeated_starts), covered))
 
-    hashes = doubled(doubled(doubled(words, 1), 2), 4)
+    hashes = doubled(doubled(doubled(F.transform(words, lambda word: F.xxhash64(word)), 1), 2), 4)
     whole_windows = F.slice(hashes, 1, F.greatest(F.size(words) - 7, F.lit(0)))
     return F.coalesce(let(whole_windows, count), F.lit(0))
