@@ -31,7 +31,7 @@ _LOOKALIKES = bytes.maketrans(b"013457$@", b"oieastsa")
 _STRETCHED = re.compile(rb"([a-z])\1\1+")
 _OPEN_QUOTE = re.compile(rb"""(?<![\w\x80-\xff.,!?])["'](?!\s)(?:[^"']|(?<=\w)'(?=\w))*\Z""")
 _CLOSING_QUOTE = re.compile(rb"""(?:[^"']|'(?=\w))*(?<!\s)["']""")
-_SENTENCE_END = re.compile(rb"[.!?;\n]")
+_SENTENCE_END = re.compile(rb'[.!?;"\n]')
 _PLAIN_WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 

@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Element names and ARIA roles of the HTML standard, by what they mean for a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -21,7 +22,7 @@ _FURNITURE_ROLES = set(
     "search".split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PROSE = HEADINGS | set(
+PROSE = HEADINGS | set(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr "
     "ul".split()
 )
@@ -45,21 +46,29 @@ _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 # Class names that tell what an element has, or is filed under, and not what it is.
 _STATE_NAME = re.compile(r"(?<!\S)(?:(?:category|tag)-|(?:\S*?[-_])?(?:has|no|with|without)[-_])\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_OFF_TAG = re.compile(r"<[!/A-Za-z][^<>]*\Z")
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|\d+")
 
 
+class Place(NamedTuple):
+    """A numbered tag path, and the number of the element whose running text is on it."""
+
+    path: int = 0
+    container: int = 0
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An open element, with what it has inherited from those around it.
 
-    ``container`` numbers the element whose running text this one is part of, and ``article`` the
-    enclosing article, if any. ``furniture`` is certain from the markup, and ``suspect`` a guess
-    from names, which pages also put on wrappers around everything.
+    ``place`` is that of its own text and ``inside`` the one that its children extend. ``article``
+    numbers the enclosing article, if any. ``furniture`` is certain from the markup, and ``suspect``
+    a guess from names, which pages also put on wrappers around everything.
     """
 
     tag: str
-    path: int = 0
-    container: int = 0
+    place: Place = Place()
+    inside: Place = Place()
     article: int | None = None
     in_main: bool = False
     in_link: bool = False
@@ -81,42 +90,52 @@ def text_blocks(html: str) -> list[TextBlock]:
     """A page's visible blocks in order. Unclosed and stray tags are tolerated."""
     parser = _BlockParser()
     # Browsers read a marked section as a comment, whereas the parser may reject it.
-    parser.feed(html.replace("<![", "<!_["))
+    parser.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!_["))
     parser.close()
     parser.end_block()
     return parser.blocks
 
 
 class _BlockParser(HTMLParser):
+    """An inline element is open under its own tag, but stands for the block element around it."""
+
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[TextBlock] = []
-        self._open = [Element("")]
+        self._open = [("", Element("body"))]
         self._open_tags: Counter[str] = Counter()
-        self._paths: dict[tuple[int, str, str], int] = {}
+        self._paths: dict[tuple, int] = {}
+        self._with_paragraphs: set[int] = set()
         self._parts: list[str] = []
+        self._owner = self._current
         self._link_chars = self._n_elements = 0
 
+    @property
+    def _current(self) -> Element:
+        return self._open[-1][1]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
+        is_block = tag not in _INLINE and tag not in _UNSEEN
+        if is_block and not self._current.unseen:
             self.end_block()
         if tag in _VOID:
             return
-        if tag not in _INLINE and tag not in _UNSEEN:
+        if is_block:
             self._close("p")
             self._close("head")
-            while self._open[-1].tag in _ENDS.get(tag, ()):
-                self._close(self._open[-1].tag)
-        self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            while self._open[-1][0] in _ENDS.get(tag, ()):
+                self._close(self._open[-1][0])
+        describe = self._block_element if is_block else self._inline_element
+        self._open.append((tag, describe(tag, {name: value or "" for name, value in attrs})))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
+        if tag not in _INLINE and tag not in _UNSEEN and not self._current.unseen:
             self.end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
+        element = self._current
         if element.unseen or not self._parts and data.isspace():
             return
         if not self._parts:
@@ -127,47 +146,64 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(TextBlock(text, min(self._link_chars, len(text)), self._owner))
+            if self._owner.tag == "p":
+                self._with_paragraphs.add(self._owner.place.container)
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if any, and all that it holds."""
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._open_tags[self._open.pop()[0]] -= 1
 
-    def _element(self, tag: str, attrs: dict[str, str]) -> Element:
-        outer, role, inline = self._open[-1], attrs.get("role", "").lower(), tag in _INLINE
+    def _inline_element(self, tag: str, attrs: dict[str, str]) -> Element:
+        in_code = self._open_tags["code"] or self._open_tags["pre"]
+        if tag in _UNSEEN or _is_hidden(attrs) or not in_code and _FURNITURE_NAME.search(_names(attrs)):
+            return replace(self._current, unseen=True)
+        return replace(self._current, in_link=True) if "href" in attrs else self._current
+
+    def _block_element(self, tag: str, attrs: dict[str, str]) -> Element:
         self._n_elements += 1
-        names = _names(attrs)
-        is_main = tag == "main" or role == "main"
+        outer, role, names = self._current, attrs.get("role", "").lower(), _names(attrs)
+        is_main = "main" in (tag, role)
         is_article = "article" in (tag, role) or attrs.get("itemprop") == "articleBody"
-        is_header = tag == "header" or bool(names and _HEADER_NAME.search(names))
-        is_named = bool(names and _FURNITURE_NAME.search(names))
-        is_suspect = is_named or tag == "form" or is_header and outer.article is None
-        is_hidden = bool(attrs) and (
-            "hidden" in attrs
-            or attrs.get("aria-hidden") == "true"
-            or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-        )
-        in_code = self._open_tags["code"] or self._open_tags["pre"]
-        step = (outer.path, tag, "" if tag in _PROSE else names)
-        # A table cell that holds paragraphs lays the page out, so it is their container.
-        is_container = not inline and tag not in _PROSE
-        container = self._n_elements if is_container else outer.container
-        if outer.tag == "td" and not inline and not is_container:
-            container = -outer.path
+        is_header = outer.article is None and (tag == "header" or _HEADER_NAME.search(names))
+        is_suspect = outer.suspect or tag == "form" or is_header or _FURNITURE_NAME.search(names)
         return Element(
             tag,
-            path=outer.path if inline else self._paths.setdefault(step, len(self._paths) + 1),
-            container=container,
+            *self._places(tag, names),
             article=self._n_elements if is_article else outer.article,
             in_main=outer.in_main or is_main,
-            in_link=outer.in_link or tag == "a" and "href" in attrs,
-            unseen=outer.unseen or tag in _UNSEEN or is_hidden or inline and is_named and not in_code,
+            in_link=outer.in_link,
+            unseen=outer.unseen or _is_hidden(attrs),
             furniture=outer.furniture or tag in _FURNITURE or role in _FURNITURE_ROLES,
-            suspect=not is_main and tag not in ("html", "body") and (outer.suspect or is_suspect),
+            suspect=bool(is_suspect) and not is_main and tag not in ("html", "body"),
         )
 
+    def _places(self, tag: str, names: str) -> tuple[Place, Place]:
+        """The ``place`` and ``inside`` of a new block element.
+
+        A division without a name, or a cell of a table that lays the page out, may be anything. So
+        what it wraps gets paths of its own, while bare text in it counts as one more paragraph.
+        """
+        outer = self._current
+
+        def step(name: object, container: int) -> Place:
+            key = (outer.inside.path, tag, name)
+            return Place(self._paths.setdefault(key, len(self._paths) + 1), container)
+
+        is_layout_cell = tag == "td" and outer.inside.container not in self._with_paragraphs
+        if is_layout_cell or tag == "div" and not names:
+            own = step(self._n_elements, self._n_elements)
+            return own if outer.tag == "body" else step("", outer.inside.container), own
+        place = step("", outer.inside.container) if tag in PROSE else step(names, self._n_elements)
+        return place, place
+
+
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    by_style = "style" in attrs and _HIDING_STYLE.search(attrs["style"])
+    return bool(by_style) or "hidden" in attrs or attrs.get("aria-hidden") == "true"
+
 
 def _names(attrs: dict[str, str]) -> str:
     """An element's class and id in lower case, without numbers, so that like elements agree."""

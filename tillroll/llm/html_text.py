@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.llm.columns import valid_text
-from tillroll.llm.html_blocks import HEADINGS, TextBlock, text_blocks
+from tillroll.llm.html_blocks import HEADINGS, PROSE, TextBlock, text_blocks
 from tillroll.llm.tasks import Columns, with_text_results
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،।]")
@@ -65,12 +65,12 @@ def _fused_path_scores(blocks: list[TextBlock]) -> dict[int, float]:
     """
     by_path = defaultdict(list)
     for block in blocks:
-        by_path[block.element.path].append(block)
+        by_path[block.element.place.path].append(block)
     scores = {}
     for path, own in by_path.items():
         length, linked = sum(len(b.text) for b in own), sum(b.link_chars for b in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
-        containers = len({block.element.container for block in own})
+        containers = len({block.element.place.container for block in own})
         text = length - linked
         ratios = (text, text / containers, text / len(own), 1 + marks / containers)
         element = own[0].element
@@ -81,20 +81,26 @@ def _fused_path_scores(blocks: list[TextBlock]) -> dict[int, float]:
 
 
 def _smoothed(blocks: list[TextBlock], path_scores: dict[int, float]) -> list[float]:
-    """Each block's score, raised to the best in its container and article.
+    """Each block's score, raised to the best in its container and, for prose, in its article.
 
-    A heading is also raised to the block after it. Lists of links are not raised.
+    A heading is raised to the block that it introduces, and a headline may skip a byline or two.
+    Lists of links are not raised.
     """
-    best: dict[int | None, float] = defaultdict(float)
+    in_container, in_article = defaultdict(float), defaultdict(float)
     for block in blocks:
-        for scope in {block.element.container, block.element.article} - {None}:
-            best[scope] = max(best[scope], path_scores[block.element.path])
-    scores = [0.0] * (len(blocks) + 1)
-    for place in reversed(range(len(blocks))):
-        element = blocks[place].element
-        around = max(best[element.container], best[element.article])
-        if path_scores[element.path]:
-            scores[place] = max(around, scores[place + 1] if element.tag in HEADINGS else 0)
-        elif element.tag in HEADINGS:
-            scores[place] = min(around, scores[place + 1])
-    return scores[:-1]
+        (path, container), article = block.element.place, block.element.article
+        in_container[container] = max(in_container[container], path_scores[path])
+        if article is not None:
+            in_article[article] = max(in_article[article], path_scores[path])
+
+    scores = [0.0] * len(blocks)
+    for number, block in reversed(list(enumerate(blocks))):
+        tag, (path, container) = block.element.tag, block.element.place
+        nearby = [in_container[container]]
+        if tag == "h1" or tag in PROSE - HEADINGS:
+            nearby.append(in_article[block.element.article])
+        if tag in HEADINGS and path_scores[path]:
+            nearby += scores[number + 1 : number + (4 if tag == "h1" else 2)]
+        if tag in HEADINGS or path_scores[path]:
+            scores[number] = max(nearby)
+    return scores

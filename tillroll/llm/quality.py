@@ -41,7 +41,7 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     max_char_distance: float = 0.18
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.22
 
 
 def language_references(

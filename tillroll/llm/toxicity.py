@@ -35,7 +35,9 @@ NEAR_MISSES = frozenset(
 _STEM_LETTERS = range(4, 10)
 _MAX_KNOWN_WORDS = 100_000
 # What is believed before any label is seen, with the weight of so many uses.
-_SEED_CHANCE, _MISSPELT_SHARE, _BASE_CHANCE, _PRIOR_USES = 0.8, 0.7, 0.02, 2.0
+_SEED_CHANCE, _MISSPELT_CHANCE, _BASE_CHANCE, _PRIOR_USES = 0.8, 0.55, 0.02, 2.0
+# Whether near spellings of mined terms are abuse depends on the language, so they share a belief.
+_LIKE_ITS_PEERS = np.nan
 _MIN_CHANCE, _EM_STEPS = 0.1, 40
 
 
@@ -56,7 +58,7 @@ class ToxicityModel:
 
 def lexicon_model(words: Sequence[str] = INSULTS) -> ToxicityModel:
     """A model that has seen no labels. Terms of five letters may be one edit off, of nine two."""
-    chances = np.tile([_SEED_CHANCE, _SEED_CHANCE * _MISSPELT_SHARE], (len(words), 1))
+    chances = np.tile([_SEED_CHANCE, _MISSPELT_CHANCE], (len(words), 1))
     return ToxicityModel([_tolerant(Term(word)) for word in words], chances)
 
 
@@ -82,7 +84,7 @@ def train_toxicity(
     )
     seeds = lexicon_model(words)
     mined = [term for term in _telling_terms(usage, max_terms) if term.text not in words]
-    priors = np.vstack([seeds.chances, np.zeros((len(mined), 2))])
+    priors = np.vstack([seeds.chances, np.tile([0, _LIKE_ITS_PEERS], (len(mined), 1))])
 
     # Most mined terms only stand beside a real one. They go before misspellings are looked for.
     exact = _fitted(ToxicityModel([*map(Term, words), *mined], priors), examples)
@@ -158,7 +160,10 @@ def _word_usage(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _telling_terms(usage: DataFrame, limit: int) -> list[Term]:
-    """The words and stems whose uses lie in toxic examples most surely beyond chance."""
+    """The words and stems whose uses lie in toxic examples most surely beyond chance.
+
+    A stem stands for its words, so that their evidence is pooled.
+    """
     all_toxic, all_clean, n_words = usage.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not all_toxic or not all_clean:
         return []
@@ -188,7 +193,9 @@ def _telling_terms(usage: DataFrame, limit: int) -> list[Term]:
         .limit(limit)
         .collect()
     )
-    return [Term(row["text"], is_stem=row["is_stem"]) for row in rows]
+    terms = [Term(row["text"], is_stem=row["is_stem"]) for row in rows]
+    stems = tuple(term.text for term in terms if term.is_stem)
+    return [term for term in terms if term.is_stem or not term.text.startswith(stems)]
 
 
 def _term_uses(shared: Broadcast, texts: pa.Array) -> Columns:
@@ -215,7 +222,8 @@ def _fitted(prior: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     applying, uses = (Lists.of_lists(found[name].combine_chunks()) for name in ("chance", "uses"))
     example, which, uses = applying.owners, applying.values, uses.values
 
-    believed = prior.chances.ravel()
+    believed = prior.chances.flatten()
+    peers = np.isnan(believed)
     all_uses = np.bincount(which, uses, len(believed))
     chances, base = np.full(len(believed), 0.5), prior.base_chance
     for _ in range(_EM_STEPS):
@@ -223,6 +231,11 @@ def _fitted(prior: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         blame = toxic / (1 - (1 - base) * spared)
         guilty = np.minimum(chances[which] * blame[example], 1) * uses
         guilty_uses = np.bincount(which, guilty, len(believed))
-        chances = (guilty_uses + _PRIOR_USES * believed) / (all_uses + _PRIOR_USES)
-        base = (base * blame.sum() + _PRIOR_USES * prior.base_chance) / (len(toxic) + _PRIOR_USES)
+        believed[peers] = _estimate(guilty_uses[peers].sum(), all_uses[peers].sum(), _MISSPELT_CHANCE)
+        chances = _estimate(guilty_uses, all_uses, believed)
+        base = _estimate(base * blame.sum(), len(toxic), prior.base_chance)
     return replace(prior, chances=chances.reshape(-1, 2), base_chance=float(base))
+
+
+def _estimate(guilty: np.ndarray, uses: np.ndarray, believed: np.ndarray) -> np.ndarray:
+    return (guilty + _PRIOR_USES * believed) / (uses + _PRIOR_USES)
