@@ -39,6 +39,11 @@ def test_money_has_four_places_and_takes_halves_away_from_zero(check):
     check(amounts.stored_money, doubles, "double")
 
 
+def test_an_exponent_may_have_any_size(check):
+    check(amounts.number, {"1e-1000": 0.0, "0e99999999999": 0.0, "25e-0000001": 2.5})
+    check(amounts.money, {"0e50": 0, "1e-99999999999": 0, "1e1000": None, "5e-5": Decimal("0.0001")})
+
+
 def test_lenient_numbers(check):
     read = {"1.234,56": 1234.56, "2,99€": 2.99, "EUR 3.10": 3.1, "1 000": 1000.0}
     check(amounts.lenient_number, {**read, "1,2,3": None, "€": None})

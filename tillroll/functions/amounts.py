@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,4)"
 
 # A decimal numeral. Spark's own casts also take "NaN", "1d" or "0x1p3", which no till prints.
-_NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})? *+\z"
+_DIGITS = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMERAL, _NUMERAL = rf"{_DIGITS} *+\z", rf"{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def number(text: Column) -> Column:
@@ -19,7 +20,13 @@ def number(text: Column) -> Column:
 
 def money(text: Column) -> Column:
     """Text as an exact amount; null unless it is a numeral smaller than 1e14."""
-    return F.when(text.rlike(_NUMERAL), text.try_cast(MONEY))
+    # A decimal would spell out an extreme exponent digit by digit, so a double settles those.
+    size, exact = F.abs(number(text)), text.try_cast(MONEY)
+    return (
+        F.when(text.rlike(_PLAIN_NUMERAL), exact)
+        .when(size < 1e-5, F.lit(0).cast(MONEY))
+        .when(size < 1e15, exact)
+    )
 
 
 def stored_money(amount: Column) -> Column:

@@ -80,10 +80,10 @@ def enveloped(text: Column, key: str) -> Column:
 
     Spark's parser ignores whatever follows a complete value. Inside an object, only ``,`` or
     ``}`` may follow it, and inside a list of one only ``]``. Text that parses in both places
-    therefore has nothing after its value.
+    therefore has nothing after its value. Its numerals are kept as they are written.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone, F.concat(F.lit(f'{{"{key}":'), text, F.lit("}")))
+    return F.when(alone, F.concat(F.lit(f'{{"{key}":'), with_numerals_kept(text), F.lit("}")))
 
 
 def is_empty_object(text: Column) -> Column:

@@ -50,17 +50,19 @@ def with_status(answered: DataFrame, *paths: str) -> DataFrame:
 def read_reply_log(log: DataFrame, *paths: str) -> DataFrame:
     """:func:`read_replies` for a log whose rows may repeat: one row per ``upload_id``.
 
-    Replies are parsed before the shuffle, so that only the fields in use are moved.
+    Replies are parsed before the shuffle, so that only the fields in use are moved. Joins to them
+    are sort-merge joins, because replies compress so well that their file size says too little.
     """
-    return read_replies(log, *paths).dropDuplicates(["upload_id"])
+    return read_replies(log, *paths).dropDuplicates(["upload_id"]).hint("merge")
 
 
 def recover_json(log: DataFrame) -> DataFrame:
     """The JSON object in each upload's reply, character for character, or why there is none."""
-    return read_reply_log(log, "total").select("upload_id", "outcome", "json_text")
+    found = read_replies(log, "total").select("upload_id", "outcome", "json_text")
+    return found.dropDuplicates(["upload_id"])
 
 
 def user_tickets(uploads: DataFrame, log: DataFrame, *paths: str) -> DataFrame:
     """The uploads of known users that the extractor could read, with the ticket's fields."""
     readings = read_replies(log, *paths).filter("outcome = 'ok'").dropDuplicates(["upload_id"])
-    return uploads.filter("user_id IS NOT NULL").join(readings, "upload_id")
+    return uploads.filter("user_id IS NOT NULL").join(readings.hint("merge"), "upload_id")

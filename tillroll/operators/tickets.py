@@ -29,10 +29,8 @@ def parse_messages(messages: DataFrame, *paths: str) -> DataFrame:
     No message is dropped: one that is no JSON object has null fields. ``is_object`` tells it from
     an object that merely lacks these fields.
     """
-    text, schema, salvaged = F.col("value").cast("string"), ticket_type(paths), F.col("_salvaged")
-    # Whole lists are passed on as text, whereas single leaves are wanted for their values.
-    if not paths or LIST_FIELDS.keys() & set(paths):
-        text = ticket_json.with_numerals_kept(text)
+    text = ticket_json.with_numerals_kept(F.col("value").cast("string"))
+    schema, salvaged = ticket_type(paths), F.col("_salvaged")
     fields = {field: F.when(F.col("is_object"), salvaged[field]) for field in schema.names}
     return (
         messages.withColumn("_salvaged", evaluated_once(ticket_json.parse_object(text, schema)))
