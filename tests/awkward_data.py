@@ -5,7 +5,7 @@ The pools are small, so that ties, repeats and shared keys are common.
 """
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 from tests.builders import HEIC, JPEG, PNG, WEBP
@@ -59,7 +59,7 @@ EPOCHS = [datetime(2024, 12, 31, 22), datetime(2025, 3, 30, 1, 30)]
 
 
 def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
-    """All seven tables, with about ``size`` rows in the large ones."""
+    """All the tables, with about ``size`` rows in the large ones."""
     maker = _Maker(seed)
     uploads = [maker.upload(upload_id) for upload_id in range(-6, 3 * size, 3)]
     tables = {
@@ -73,7 +73,7 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         maker.shuffle(rows)
-    return tables
+    return tables | {"bank_movements": maker.with_repeats(list(map(maker.movement, range(size))))}
 
 
 class _Maker(Random):
@@ -181,3 +181,13 @@ class _Maker(Random):
     def label(self, label_id: int) -> dict:
         review = {"product_name": self.choice(NAMES), "category": self.choice(ANSWERS)}
         return {"label_id": label_id, "labelled_at": self.moment(), **review}
+
+    def movement(self, movement_id: int) -> dict:
+        days = [date(2024, 3, 7) + timedelta(days=lag) for lag in range(8)]
+        return {
+            "movement_id": movement_id,
+            "user_id": self.choice([1, 1, 1, 2, 3, 4, None]),
+            "booked_on": self.choice([*days, date(2024, 3, 1), date(2025, 1, 2), None]),
+            "amount": self.choice([*TOTALS, 1.0, 1.0, 0.9, 2.5000000000000004]),
+            "sector": self.choice(["supermercado", "SUPERMERCADO", "transporte", None]),
+        }

@@ -25,6 +25,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 

@@ -3,16 +3,22 @@
 import json
 from collections import Counter
 
+import pandas as pd
+import pytest
+
 from tests.builders import line, message, raw_message, stored, table, tuples
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tillroll import plans
 from tillroll.jobs import serving, upkeep
 from tillroll.jobs.monthly_gold import MonthlyGold
 from tillroll.operators import dashboard, line_spend, prices, ticket_spend
 from tillroll.plans.sql import statement
 from tillroll.schemas import TICKET_FIELDS
 from tillroll.sources.layers import read_silver
+from tillroll.sources.plain import load
 from tillroll.sources.tables import DataFolder
-from tillroll.sources.versioned import load
+from tillroll.sources.topics import PARTITION_BITS
+from tillroll.sources.versioned import VersionedTable
 
 TICKETS = [
     stored(line("Pan", "1", "Panadería"), date="2024-1-5", total=1.0),
@@ -135,8 +141,9 @@ def test_merging_replaces_all_readings_of_a_receipt_and_can_be_repeated(spark, t
     ]
     assert tuples(load(spark, paths[1]), "msg_offset") == [(4,), (5,)]
 
+    once = tuples(merged, *TICKET_FIELDS)
     again = upkeep.merge_tickets(read_silver(spark, paths[0]), messages, *paths)
-    assert tuples(again, *TICKET_FIELDS) == tuples(merged, *TICKET_FIELDS)
+    assert tuples(again, *TICKET_FIELDS) == once
 
 
 def test_each_message_lands_in_silver_or_in_quarantine(spark, tmp_path):
@@ -157,10 +164,45 @@ def test_monthly_gold_takes_overlapping_increments_across_restarts(spark, tmp_pa
         gold = MonthlyGold(spark, str(tmp_path))
         gold.start_from(table(spark, "silver_tickets", TICKETS))
         gold.merge(table(spark, "ticket_messages", increment))
-    assert gold.merged_through == 5
+    assert tuples(gold.merged_offsets()) == [(1,), (2,), (3,), (4,), (5,)]
     assert tuples(gold.read()) == [
         (None, None, None, None, 0),
         (None, "Sol", "Fruta", 4.0, 1),
         ("2024-01", "Sol", "Panadería", 1.0, 1),
         ("2024-02", "Sol", "Fruta", 2.3, 4),
     ]
+
+
+def test_monthly_gold_merges_a_lagging_partition_exactly_once(spark, tmp_path, monkeypatch):
+    def merge(*places: tuple[int, int]) -> MonthlyGold:
+        offsets = ((offset << PARTITION_BITS) + partition for partition, offset in places)
+        gold = MonthlyGold(spark, str(tmp_path))
+        gold.merge(table(spark, "ticket_messages", [message(n, line("Pan")) for n in offsets]))
+        return gold
+
+    merge((0, 100))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(VersionedTable, "accumulate")
+        merge((1, 5))
+    assert tuples(merge((1, 5), (1, 6), (0, 100)).read(), "total_spent", "num_items") == [(3.0, 3)]
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        ("gold_listing", "gold"),
+        ("publish_gold", ""),
+        ("stream_gold_latest", "gold"),
+        ("stream_gold_cumulative", "gold"),
+        ("process_ticket_stream", "gold"),
+        ("compact_silver_by_month", ""),
+    ],
+)
+def test_replaced_tables_are_plain_parquet_and_do_not_grow(spark, tmp_path, sample_dir, name, folder):
+    sizes = set()
+    for _ in range(3):
+        plans.catalog()[name](spark, sample_dir("sf0.001"), str(tmp_path))
+        by_spark = spark.read.parquet(str(tmp_path / folder)).count()
+        by_pandas = len(pd.read_parquet(tmp_path / folder, columns=["supermarket"]))
+        sizes.add((by_spark, by_pandas, len(list((tmp_path / folder).rglob("*.parquet")))))
+    assert len(sizes) == 1 and by_spark == by_pandas > 0

@@ -6,9 +6,9 @@ import pytest
 
 from tests.builders import JPEG, line, tuples
 from tillroll.cli import main
-from tillroll.sources.layers import monthly_silver_table
+from tillroll.sources.layers import read_monthly_silver
+from tillroll.sources.plain import load
 from tillroll.sources.topics import FolderTopic
-from tillroll.sources.versioned import load
 
 
 def _made_up_model():
@@ -40,8 +40,20 @@ def test_from_images_to_exports(spark, tmp_path, ingest):
     exported = spark.read.json(f"{tmp_path}/export")
     assert tuples(exported, "supermarket", "category", "total_spent") == [("Sol", "Fruta", 2.0)]
     assert tuples(FolderTopic(f"{tmp_path}/second").read(spark), "msg_key") == [("again",)]
-    monthly = monthly_silver_table(spark, f"{tmp_path}/monthly", nested=True).read()
+    monthly = read_monthly_silver(spark, f"{tmp_path}/monthly", nested=True)
     assert tuples(monthly, "month", "items.name") == [("2025-01", ["Pera"])]
+    assert tuples(spark.read.parquet(f"{tmp_path}/raw/images"), "filename") == [("a.jpg",)]
+
+
+def test_a_new_photo_under_an_old_name_is_archived_and_published(spark, tmp_path):
+    (tmp_path / "images").mkdir()
+    command = f"ingest @images --tables @raw --topic @topic --no-convert --connect {__name__}:connect"
+    for total in (1, 2, 2):
+        (tmp_path / "images" / "IMG_0001.jpg").write_bytes(JPEG + b'{"total": %d}' % total)
+        main([word.replace("@", f"{tmp_path}/") for word in command.split()], spark)
+    assert spark.read.parquet(f"{tmp_path}/raw/images").count() == 2
+    published = tuples(FolderTopic(f"{tmp_path}/topic").read(spark), "value")
+    assert [json.loads(value)["total"] for (value,) in published] == ["1", "2"]
 
 
 def test_a_missing_codec_stops_the_ingest_before_it_rejects_any_picture(spark, monkeypatch):

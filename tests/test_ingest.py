@@ -5,6 +5,7 @@ exercises routing, error handling and call counts, not reading.
 """
 
 import json
+import re
 import uuid
 from dataclasses import replace
 
@@ -20,9 +21,10 @@ from tillroll.operators.images import UNCONVERTED, normalize_images
 from tillroll.plans.ingestion import receipts_to_gold
 from tillroll.plans.sql import statement
 from tillroll.sources.layers import read_silver
+from tillroll.sources.plain import load
 from tillroll.sources.tables import deliver, stream_inbox
 from tillroll.sources.topics import FolderTopic
-from tillroll.sources.versioned import VersionedTable, load
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.queries import await_all
 from tillroll.streaming.uploads import UploadIngest
 
@@ -166,9 +168,11 @@ def test_extraction_writes_typed_nested_tickets(tmp_path, uploads, calls):
     assert tuples(found, "upload_id", "extracted", "total", "items.name") == [
         (1, True, None, ["Pera", None, "Pera", "Tornillo"]),
         (2, True, 10.0, None),
+        (5, False, None, None),
         (6, False, None, None),
         (7, False, None, None),
     ]
+    assert (5, "ValueError: cannot decode") in tuples(found, "upload_id", "failure")
     assert calls.counts() == [2, 4, 0]
 
 
@@ -187,10 +191,45 @@ def test_only_other_formats_are_converted(uploads, calls):
 
 @pytest.mark.parametrize("converter", [pillow_converter(), lambda content: "not bytes"])
 def test_a_converter_that_gives_no_image_fails_only_its_rows(uploads, converter):
-    failed = normalize_images(uploads, converter).filter("conversion_error IS NOT NULL")
+    normalized = normalize_images(uploads, converter)
+    failed = normalized.filter("conversion_error IS NOT NULL OR codec_missing")
     assert tuples(failed, "upload_id", "image") == [(2, None), (5, None)]
 
 
+def test_a_missing_codec_is_not_blamed_on_the_picture(tmp_path, uploads, calls):
+    def convert(content: bytes) -> bytes:
+        raise ModuleNotFoundError("no codec")
+
+    waiting = normalize_images(uploads, convert).filter("action = 'convert'")
+    assert set(tuples(waiting, "codec_missing", "conversion_error")) == {(True, None)}
+    with pytest.raises(Exception, match="codec is missing"):
+        extract_tickets(uploads, str(tmp_path), convert, calls.models.extractor)
+    found = extract_tickets(uploads, str(tmp_path), calls.models.converter, calls.models.extractor)
+    assert (2, True) in tuples(found, "upload_id", "extracted")
+
+
+def test_unconverted_images_never_go_to_python(uploads):
+    plan = normalize_images(uploads, UNCONVERTED)._jdf.queryExecution().executedPlan()
+    assert "Python" not in plan.toString()
+
+
+def test_the_upload_stream_never_shuffles_image_bytes(spark, tmp_path, uploads, no_shortcuts):
+    plans, models = [], Models.recorded(table(spark, "extractor_replies", []))
+
+    def extractor(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return models.extractor(rows)
+
+    deliver(uploads, f"{tmp_path}/inbox", "first")
+    stream = stream_inbox(spark, f"{tmp_path}/inbox", uploads.schema)
+    job = UploadIngest(spark, f"{tmp_path}/my tables")
+    await_all(job.start(stream, replace(models, extractor=extractor), None))
+    (plan,) = plans
+    assert "content" in plan and not re.search(r"\bExchange|InMemoryRelation", plan)
+    assert tuples(job.raw_replies.read(), "upload_id") == [(1,), (2,), (5,), (6,), (7,)]
+    assert tuples(job.archive(), "upload_id", "content") == tuples(uploads, "upload_id", "content")[:7]
+
+
 def test_the_archive_takes_any_bytes_once(spark, tmp_path):
     rows = [
         upload(1, b"plain text", meta='{"test": true, "user_id": "claimed", "test": 2}'),

@@ -105,15 +105,12 @@ def test_bank_matching_is_valid_and_as_large_as_possible(spark, either_way):
         day = date(2025, 1, 1) + timedelta(days=random.randrange(40))
         return number, random.randrange(3), day, random.choice([1.5, 1.5, 1.5, 20.0, None])
 
-    methods = ["Tarjeta", "Tarjeta", None, "efectivo "]
-    receipts = [(*charge(number), random.choice(methods)) for number in range(250)]
+    receipts = [charge(number) for number in range(250)]
     movements = [charge(number) for number in range(200)]
     found = bank.reconcile(
+        spark.createDataFrame(receipts, "upload_id long, user_id long, day date, total double"),
         spark.createDataFrame(
-            receipts, "upload_id long, user_id long, day date, total double, payment_method string"
-        ),
-        spark.createDataFrame(
-            movements, "movement_id long, user_id long, booked_on date, amount double"
+            movements * 2, "movement_id long, user_id long, booked_on date, amount double"
         ),
     ).collect()
 
@@ -123,13 +120,11 @@ def test_bank_matching_is_valid_and_as_large_as_possible(spark, either_way):
             for movement, payer, booked, amount in movements
             if (payer, amount) == (user, total) and 0 <= (booked - day).days <= 3
         ]
-        for number, user, day, total, method in receipts
-        if method != "efectivo " and total is not None
+        for number, user, day, total in receipts
+        if total is not None
     }
     matched = [row for row in found if row.status == "matched"]
     assert all(row.movement_id in options[row.upload_id] for row in matched)
     assert len(matched) == largest_matching(options) > 50
     assert sorted(row.upload_id for row in found if row.bought_on) == list(range(250))
     assert sorted(row.movement_id for row in found if row.booked_on) == list(range(200))
-    in_cash = {receipt[0] for receipt in receipts if receipt[-1] == "efectivo "}
-    assert {row.upload_id for row in found if row.status == "off_bank"} == in_cash

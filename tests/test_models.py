@@ -13,8 +13,8 @@ from tillroll.models import recommendations, segments
 from tillroll.plans import learning
 from tillroll.plans.sql import with_typed_tables
 from tillroll.schemas import CATEGORIES
+from tillroll.sources.plain import load
 from tillroll.sources.tables import DataFolder
-from tillroll.sources.versioned import load
 
 
 def exact(query: str, data_dir: str) -> list[tuple]:
@@ -108,8 +108,8 @@ def test_suggestions_beat_the_most_bought_products(spark, tmp_path, sample_dir):
     weights = np.array(weights)
     for user in model.users.collect():
         unbought = [name not in earlier[user.user_id] for name in names]
-        all_scores = (weights * user.tastes).max(axis=1)[unbought]
-        assert [row[3] for row in rows if row[0] == user.user_id] == sorted(all_scores)[:-6:-1]
+        best = sorted((weights @ user.tastes)[unbought])[:-6:-1]
+        assert [row[3] for row in rows if row[0] == user.user_id] == pytest.approx(best, rel=1e-12)
 
 
 def test_users_who_bought_nearly_everything_get_what_is_left(spark, awkward_dir, either_way):
@@ -118,10 +118,18 @@ def test_users_who_bought_nearly_everything_get_what_is_left(spark, awkward_dir,
     assert_valid_suggestions(rows, purchases(awkward_dir)[0])
 
 
-def test_hot_users_and_products_are_trained_in_parts(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", 7)
-    rows = tuples(learning.product_recommendations(spark, sample_dir("sf0.01")))
-    assert_valid_suggestions(rows, purchases(sample_dir("sf0.01"))[0])
+def test_any_number_of_tastes_and_any_division_of_the_search(spark, tmp_path, sample_dir, monkeypatch):
+    data = DataFolder(spark, sample_dir("sf0.01"))
+    tables = data.read("receipt_uploads"), data.read("extractor_replies")
+    earlier, _ = recommendations.split_purchases(*tables, learning.HOLDOUT_FROM)
+    model = recommendations.train(earlier, str(tmp_path), tastes=3)
+    assert {len(user.tastes) for user in model.users.collect()} == {3}
+    rows = tuples(recommendations.suggest(model, earlier))
+    assert_valid_suggestions(rows, purchases(data.path)[0])
+
+    monkeypatch.setattr(recommendations, "_STRETCH", 7)
+    monkeypatch.setattr(recommendations, "_FIRST_DEPTH", 0)
+    assert tuples(recommendations.suggest(model, earlier)) == rows
 
 
 def mixes(data_dir: str) -> dict[int, np.ndarray]:

@@ -25,6 +25,7 @@ SAME_RESULT_AS = {
 }
 # The plans that take another way once their intermediate tables are large.
 SIZE_DEPENDENT = [
+    "bank_reconciliation",
     "categorize_products",
     "category_cache_upsert",
     "cheaper_alternatives",

@@ -52,6 +52,19 @@ def test_a_salted_join_spreads_a_key_that_one_partition_holds(spark, no_shortcut
     assert joined.first()["_salt"] == "mine"
 
 
+def test_costly_rows_are_computed_once_for_a_large_lookup(spark, no_shortcuts):
+    computed = spark.sparkContext.accumulator(0)
+
+    def parse(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = skewed_rows(spark, 600).mapInArrow(parse, "id bigint, key bigint")
+    assert Lookup(spark.range(1000).toDF("key"), "key").join(rows, costly=True).count() == 600
+    assert computed.value == 600
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_BYTES.key, 5000)

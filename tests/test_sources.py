@@ -2,6 +2,7 @@
 
 import os
 import time
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -11,15 +12,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import JPEG, PNG, message, stored, table, tuples
+from tillroll import folders
 from tillroll.folders import shared_folder, work_folder
 from tillroll.operators.tickets import to_messages
 from tillroll.schemas import MESSAGES, SILVER, TICKET_FIELDS
 from tillroll.sources import versioned
 from tillroll.sources.images import scan_images
 from tillroll.sources.layers import read_bronze, read_gold, read_silver
+from tillroll.sources.plain import load, store
 from tillroll.sources.tables import DataFolder, empty_table, read_batches
 from tillroll.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from tillroll.sources.versioned import VersionedTable, load, store
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.queries import append_to, await_all
 
 PAIRS = "key string, value bigint"
@@ -57,26 +60,79 @@ def test_a_write_with_a_reached_mark_is_skipped_even_after_a_restart(spark, tmp_
 
 
 def test_upserts_match_null_keys_and_are_folded(spark, tmp_path, pairs, monkeypatch, either_way):
-    monkeypatch.setattr(versioned, "MAX_UPSERT_LAYERS", 2)
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 2)
     totals = VersionedTable(spark, str(tmp_path), PAIRS, ["key"])
     for mark, key in enumerate("abab"):
         totals.accumulate(pairs((key, 1), (None, 10)), [F.sum("value").alias("value")], mark)
-    totals.upsert(pairs(("a", None)))
+    totals.upsert(pairs(("a", None)), mark=4)
     assert tuples(totals.read()) == [(None, 40), ("a", None), ("b", 2)]
     assert len(totals.commits()) <= 2
 
 
-def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, pairs):
-    store(pairs(("earlier run", 0)), str(tmp_path))
+@pytest.fixture
+def earlier_run(monkeypatch):
+    """A context in which files are named as another process would name them."""
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "_RUN_TOKEN", "0" * 16)
+            yield
+
+    return context
+
+
+def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, pairs, earlier_run):
+    with earlier_run():
+        VersionedTable(spark, str(tmp_path), PAIRS).replace(pairs(("earlier run", 0)))
     writer = VersionedTable(spark, str(tmp_path), PAIRS)
     for value in range(1, 5):
         writer.replace(pairs(("a", value)))
     assert data_folders(tmp_path) == ["00000000", "00000003", "00000004"]
-    assert tuples(load(spark, str(tmp_path))) == [("a", 4)]
+    assert tuples(writer.read()) == [("a", 4)]
     outdated = [path.split("/")[-1][:8] for path in writer.outdated_folders()]
     assert outdated == ["00000000", "00000003"]
 
 
+def test_another_runs_edition_is_set_aside_and_not_deleted(spark, tmp_path, pairs, earlier_run):
+    with earlier_run():
+        store(pairs(("earlier run", 0)), str(tmp_path))
+    for value in (1, 2):
+        store(pairs(("a", value)), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path))) == [("a", 2)]
+    (retired,) = (tmp_path / "_retired").rglob("*.parquet")
+    assert tuples(spark.read.parquet(str(retired))) == [("earlier run", 0)]
+    with pytest.raises(PermissionError):
+        folders.Folder(spark, str(tmp_path)).remove("_retired")
+
+
+def test_a_failed_replacement_leaves_the_earlier_edition(spark, tmp_path, pairs, monkeypatch):
+    def refuse_new_files(folder, name, new_name):
+        if name.startswith("_edition"):
+            raise OSError("disk full")
+        rename(folder, name, new_name)
+
+    store(pairs(("a", 1)), str(tmp_path))
+    doomed = pairs(("b", 2)).withColumn("value", F.raise_error("lost executor").cast("bigint"))
+    with pytest.raises(PySparkException, match="lost executor"):
+        store(doomed, str(tmp_path))
+    rename = folders.Folder.rename
+    monkeypatch.setattr(folders.Folder, "rename", refuse_new_files)
+    with pytest.raises(OSError, match="disk full"):
+        store(pairs(("b", 2)), str(tmp_path))
+    assert tuples(load(spark, str(tmp_path))) == [("a", 1)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_many_appended_batches_leave_few_folders(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 3)
+    for batch in range(11):
+        log = VersionedTable(spark, str(tmp_path), PAIRS)
+        log.append(spark.range(batch, batch + 1, 1, 1).selectExpr("'a' key", "id value"), batch)
+    assert tuples(log.read(), "value") == [(batch,) for batch in range(11)]
+    assert tuples(log.read_last(), "value") == [(10,)] and len(data_folders(tmp_path)) == 3
+
+
 def test_a_table_can_be_replaced_from_itself(spark, tmp_path, pairs):
     first = store(pairs(("a", 1)), str(tmp_path))
     assert tuples(store(first.withColumn("value", F.col("value") + 1), str(tmp_path))) == [("a", 2)]
@@ -87,11 +143,9 @@ def test_rows_are_never_hidden_by_mixing_kinds_of_table(spark, tmp_path, pairs):
     adopted = VersionedTable(spark, f"{tmp_path}/plain", PAIRS)
     with pytest.raises(ValueError, match="plain Parquet"):
         adopted.append(pairs(("new", 2)))
-    adopted.replace(adopted.read())
-    adopted.append(pairs(("new", 2)))
-    assert adopted.read().count() == 2
-    with pytest.raises(ValueError, match="in parts"):
-        load(spark, adopted.path)
+    VersionedTable(spark, f"{tmp_path}/parts", PAIRS).append(pairs(("new", 2)))
+    with pytest.raises(ValueError, match="no part of a Parquet table"):
+        store(adopted.read(), f"{tmp_path}/parts")
 
     (tmp_path / "sink" / "_spark_metadata").mkdir(parents=True)
     with pytest.raises(ValueError, match="file sink"):

@@ -15,7 +15,7 @@ from tests.comparison import assert_matches_sql
 from tillroll.jobs.ingest import Models
 from tillroll.operators.gold import compare_layers
 from tillroll.plans.sql import statement
-from tillroll.sources.layers import gold_table, read_bronze, read_gold, read_silver
+from tillroll.sources.layers import read_bronze, read_gold, read_silver
 from tillroll.sources.tables import TABLE_SCHEMAS, DataFolder, deliver, stream_inbox
 from tillroll.sources.topics import FolderTopic
 from tillroll.sources.versioned import VersionedTable
@@ -128,7 +128,7 @@ def test_timeouts_whichever_stream_delivers_first(spark, tmp_path, data, rough_r
     log = data.read("extractor_replies")
     replies = replay(log, ascending_slices(log, "upload_id", 3)[::-1], f"{tmp_path}/replies")
     for uploads in rough_ride("receipt_uploads"):
-        watch = ExtractionWatch(spark, str(tmp_path), disorder=None)
+        watch = ExtractionWatch(spark, str(tmp_path))
         await_all(watch.start(uploads, next(replies), None))
     watch.close()
     watch.close()
@@ -137,23 +137,52 @@ def test_timeouts_whichever_stream_delivers_first(spark, tmp_path, data, rough_r
     assert_matches_sql(watch.outcomes(), statement("stream_extraction_timeouts"), data.path)
 
 
-def test_timeouts_are_final_once_the_replies_have_moved_on(spark, tmp_path):
+def test_a_reply_waits_for_its_upload_however_late_that_is_delivered(spark, tmp_path):
     def arrive(label: str, **rows) -> ExtractionWatch:
         streams = []
         for name, batch in rows.items():
             deliver(table(spark, name, batch), f"{tmp_path}/{name}", label)
             streams.append(stream_inbox(spark, f"{tmp_path}/{name}", TABLE_SCHEMAS[name]))
-        watch = ExtractionWatch(spark, str(tmp_path), disorder=timedelta(minutes=10))
+        watch = ExtractionWatch(spark, str(tmp_path))
         await_all(watch.start(*streams, None))
         return watch
 
     early = [upload(1), upload(2, minute=1), upload(3, minute=50)]
     watch = arrive("a", receipt_uploads=early, extractor_replies=[reply(9, "stray", 2)])
     assert watch.outcomes().isEmpty()
-    later = [reply(2, None, 6), reply(4, "ahead of its upload", 60)]
-    watch = arrive("b", receipt_uploads=[], extractor_replies=later)
-    assert tuples(watch.outcomes()) == [(1, "timeout", None), (2, "failed", 300_000)]
-    assert tuples(watch.waiting.read(), "upload_id") == [(3,), (4,)]
+    later = [reply(2, None, 6), reply(4, "ahead of its upload", 60.5)]
+    watch = arrive("b", receipt_uploads=[upload(5, minute=8 * 60)], extractor_replies=later)
+    assert tuples(watch.outcomes()) == [(2, "failed", 300_000)]
+    assert tuples(watch.waiting(), "upload_id") == [(1,), (3,), (5,)]
+    assert tuples(watch.overdue(NOON + timedelta(minutes=54)), "upload_id") == [(1,)]
+    watch = arrive("c", receipt_uploads=[upload(4, minute=60)], extractor_replies=later)
+    assert tuples(watch.outcomes()) == [(2, "failed", 300_000), (4, "answered", 30_000)]
+
+
+def test_an_endless_sitting_costs_each_batch_the_same(spark, tmp_path, configure, monkeypatch):
+    def counted_read(stored_table, where=None):
+        rows = read(stored_table, where)
+        rows_read.append(rows.count())
+        return rows
+
+    configure("spark.sql.shuffle.partitions", 2)
+    read, rows_read, n_batches = VersionedTable.read, [], 30
+    monkeypatch.setattr(VersionedTable, "read", counted_read)
+    stream = stream_inbox(spark, f"{tmp_path}/inbox", TABLE_SCHEMAS["receipt_uploads"])
+    sessions = UploadSessions(spark, str(tmp_path))
+    queries = sessions.start(stream, "10 milliseconds")
+    try:
+        for batch in range(n_batches):
+            rows = [upload(50 * batch + n, b"%d" % (25 * batch + n), 10 * batch) for n in range(50)]
+            deliver(table(spark, "receipt_uploads", rows).coalesce(1), f"{tmp_path}/inbox", str(batch))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_read == [0] + [1] * (n_batches - 1)
+    assert tuples(sessions.read(), "uploads", "distinct_files") == [(1500, 775)]
+    assert len(list(tmp_path.glob("sessions/0*"))) < 10 > len(list(tmp_path.glob("file_slots/0*")))
 
 
 def test_a_late_upload_joins_two_sittings(spark, tmp_path, either_way):
@@ -186,14 +215,13 @@ def test_old_windows_are_final_only_on_request(spark, tmp_path, send, max_latene
     assert dict(tuples(job.read(), "window_start", "tickets"))[NOON] == expected
 
 
-def test_one_long_run_keeps_only_the_last_two_gold_versions(spark, tmp_path, send):
+def test_one_long_run_keeps_only_the_last_gold_edition(spark, tmp_path, send):
     for offset in range(4):
         send(message(offset, line("Pan", "1")))
     trickle = FolderTopic(f"{tmp_path}/topic", {"maxFilesPerTrigger": "2"}).subscribe(spark)
     await_all(layers.start_gold(trickle, f"{tmp_path}/gold", None))
-    gold = gold_table(spark, f"{tmp_path}/gold")
-    assert tuples(gold.read(), "total_spent") == [(4.0,)]
-    assert gold.mark >= 1 and len(gold.outdated_folders()) == 1
+    all_files = map(str, (tmp_path / "gold").rglob("*.parquet"))
+    assert tuples(spark.read.parquet(*all_files), "total_spent") == [(4.0,)]
 
 
 def test_an_unknown_gold_mode_is_refused(tmp_path, send):
@@ -220,10 +248,10 @@ def test_a_running_stream_picks_up_new_messages_by_month(spark, tmp_path, send):
 
 
 def test_a_table_that_lost_its_checkpoint_is_not_silently_frozen(spark, tmp_path, send):
-    gold = gold_table(spark, f"{tmp_path}/gold")
-    gold.replace(gold.read(), mark=41)
+    prices = VersionedTable(spark, f"{tmp_path}/prices", "supermarket string")
+    prices.replace(prices.read(), mark=41)
     with pytest.raises(ValueError, match="no checkpoint"):
-        layers.process_tickets(send(), f"{tmp_path}/silver", gold.path)
+        LatestPrices(spark, prices.path).start(send(), None)
     assert not spark.streams.active
 
 
@@ -238,7 +266,7 @@ def test_a_failing_gold_layer_ends_the_job(spark, tmp_path, send, monkeypatch):
     def full_disk(*_):
         raise OSError("disk full")
 
-    monkeypatch.setattr(VersionedTable, "replace", full_disk)
+    monkeypatch.setattr("tillroll.streaming.queries.store", full_disk)
     started = time.monotonic()
     with pytest.raises(StreamingQueryException, match="disk full"):
         layers.process_tickets(send(message(1)), f"{tmp_path}/silver", f"{tmp_path}/gold")

@@ -1,18 +1,22 @@
 """Folders on any file system that Spark can reach, and the cluster's shared work folder."""
 
+import secrets
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Part of every name that this process makes up, by which it knows its own files.
+_RUN_TOKEN = secrets.token_hex(8)
+
 
 class Folder:
     """The few file operations that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,6 +26,10 @@ class Folder:
         """The absolute path with its file system's scheme."""
         return self._files.makeQualified(self._root).toString()
 
+    def child(self, name: str) -> "Folder":
+        """A folder inside this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._root)
@@ -48,12 +56,17 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry another name."""
-        if not self._files.rename(self._entry(name), self._entry(new_name)):
+        """Give an entry another name, which may lie in a subfolder that does not exist yet."""
+        target = self._entry(new_name)
+        if "/" in new_name:
+            self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._entry(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
-        """Remove an entry that the caller has itself created."""
+        """Remove an entry that this run has made under a :func:`unique_name`, and no other."""
+        if not made_in_this_run(name):
+            raise PermissionError(f"{name} in {self.path} was not made by this run")
         self._files.delete(self._entry(name), True)
 
     def _entry(self, name: str):
@@ -80,7 +93,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name(prefix: str) -> str:
     """A file name that no other run will choose."""
-    return f"{prefix}-{uuid.uuid4().hex}"
+    return f"{prefix}-{_RUN_TOKEN}{secrets.token_hex(8)}"
+
+
+def made_in_this_run(name: str) -> bool:
+    """Whether a name holds a :func:`unique_name` of this process."""
+    return _RUN_TOKEN in name
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -29,9 +29,10 @@ from tillroll.operators.tickets import MESSAGE_KEY, to_messages, with_numeric_am
 from tillroll.scaling.joins import unseen
 from tillroll.scaling.reuse import cached
 from tillroll.schemas import TICKET_FIELDS
+from tillroll.sources.plain import store
 from tillroll.sources.tables import read_parquet, spread_for_parsing
 from tillroll.sources.topics import Topic
-from tillroll.sources.versioned import VersionedTable, store
+from tillroll.sources.versioned import VersionedTable
 
 ARCHIVE = (
     "upload_id bigint, image_id string, filename string, content binary, "
@@ -87,10 +88,12 @@ def extract_tickets(
 ) -> DataFrame:
     """Write and return the table ``tickets``: a typed, nested ticket per admitted upload.
 
-    Where ``extracted`` is false, the reply was unusable and all ticket fields are null.
+    Where ``extracted`` is false, the picture did not convert or the reply was unusable, and all
+    ticket fields are null. ``failure`` then has the converter's or the extractor's error, if any.
     """
     replies = spread_for_parsing(record_replies(uploads, folder, converter, extractor).read())
-    tickets = with_numeric_amounts(read_replies(replies.filter("rejection IS NULL"))).select(
+    admitted = replies.filter("rejection IS NULL OR failure IS NOT NULL")
+    tickets = with_numeric_amounts(read_replies(admitted)).select(
         "upload_id", (F.col("outcome") == "ok").alias("extracted"), "failure", *TICKET_FIELDS
     )
     return store(tickets, f"{folder}/tickets")

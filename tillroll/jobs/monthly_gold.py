@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import printed_month
 from tillroll.operators.gold import GOLD_PATHS, combined_measures, line_spend
 from tillroll.operators.tickets import parse_messages, with_doubles
+from tillroll.scaling.joins import unseen
 from tillroll.sources.versioned import VersionedTable
 
 _KEYS = ("month", "supermarket", "category")
@@ -17,33 +18,46 @@ _SCHEMA = (
 
 
 class MonthlyGold:
-    """Spend per printed month, supermarket and category. A late receipt changes its old month."""
+    """Spend per printed month, supermarket and category. A late receipt changes its old month.
+
+    Each increment's new offsets and their spend are first logged in one write, and then added to
+    the sums. A stop between the two is made good by the next merge.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, _KEYS)
+        self._sums = VersionedTable(spark, f"{path}/sums", _SCHEMA, _KEYS)
+        self._log = VersionedTable(spark, f"{path}/increments", f"msg_offset bigint, {_SCHEMA}")
 
-    @property
-    def merged_through(self) -> int | None:
-        """The offset up to which messages are merged; it is committed together with the sums."""
-        return self._table.mark
+    def merged_offsets(self) -> DataFrame:
+        """The ``msg_offset`` of every message that has been taken in."""
+        return self._log.read().select("msg_offset").dropna()
 
     def start_from(self, silver: DataFrame) -> None:
         """Write the first version from stored tickets, unless the table exists."""
-        if not self._table.commits():
-            self._table.replace(_monthly_spend(silver))
+        if not self._sums.commits():
+            self._sums.replace(_monthly_spend(silver))
 
     def merge(self, messages: DataFrame) -> None:
-        """Add an increment. Increments must come in offset order; they may overlap or repeat."""
-        if self.merged_through is not None:
-            messages = messages.filter(F.col("msg_offset") > self.merged_through)
-        last_offset = messages.agg(F.max("msg_offset")).first()[0]
-        if last_offset is not None:
-            spend = _monthly_spend(parse_messages(messages, "date", *GOLD_PATHS))
-            self._table.accumulate(spend, combined_measures(), mark=last_offset)
+        """Add an increment. Increments may come in any order, overlap or repeat."""
+        self._catch_up()
+        lowest, highest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if lowest is None:
+            return
+        nearby = self.merged_offsets().filter(F.col("msg_offset").between(lowest, highest))
+        new = unseen(messages, nearby, "msg_offset")
+        spend = _monthly_spend(parse_messages(new, "date", *GOLD_PATHS))
+        entry = new.select("msg_offset").unionByName(spend, allowMissingColumns=True)
+        self._log.append(entry, mark=(self._log.mark or 0) + 1)
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The current table."""
-        return with_doubles(self._table.read())
+        return with_doubles(self._sums.read())
+
+    def _catch_up(self) -> None:
+        if self._log.mark != self._sums.mark:
+            spend = self._log.read_last().filter("msg_offset IS NULL")
+            self._sums.accumulate(spend, combined_measures(), self._log.mark)
 
 
 def _monthly_spend(tickets: DataFrame) -> DataFrame:

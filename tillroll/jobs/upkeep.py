@@ -19,8 +19,8 @@ from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import cached, materialize
 from tillroll.schemas import TICKET_FIELDS
-from tillroll.sources.layers import monthly_silver_table, read_bronze
-from tillroll.sources.versioned import store
+from tillroll.sources.layers import read_bronze
+from tillroll.sources.plain import store
 
 # Tickets carry no id; these four fields together stand for one paper receipt.
 RECEIPT_KEY = ("supermarket", "date", "time", "location")
@@ -60,10 +60,8 @@ def compact_by_month(silver: DataFrame, path: str, nested: bool = False) -> Data
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. With ``nested``, the lists are decoded once
     and for all, so that reports parse no JSON; text that is no list then becomes null.
     """
-    table = monthly_silver_table(silver.sparkSession, path, nested)
     by_month = silver.withColumn("month", printed_month(F.col("date"))).hint("rebalance", "month")
-    table.replace(decode_silver(by_month) if nested else by_month)
-    return table.read()
+    return store(decode_silver(by_month) if nested else by_month, path, partition_by=["month"])
 
 
 def deduplicate(silver: DataFrame, path: str) -> DataFrame:

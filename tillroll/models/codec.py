@@ -14,8 +14,8 @@ def codec_installed() -> bool:
 def pillow_converter(quality: int = 90) -> Converter:
     """A converter that re-encodes HEIC, WEBP and other pictures as RGB JPEG.
 
-    It raises an error for a picture that does not decode, and where the ``images`` extra is not
-    installed. The ingest records that error on the picture's row.
+    It raises an error for a picture that does not decode, which the ingest records on its row, and
+    an ``ImportError`` where the ``images`` extra is not installed.
     """
 
     def to_jpeg(content: bytes) -> bytes:

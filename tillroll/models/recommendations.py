@@ -1,13 +1,12 @@
 """Which products to suggest to each user, learnt from what all users bought.
 
-Non-negative implicit ALS describes users and products by a few *tastes*. A product's score for a
-user is their match in the taste where it is greatest. The best products can therefore be found
-exactly without scoring all of them: products are ranked once per taste, and a user reads each
-ranking just far enough to get past their own purchases. The work grows with the number of
-purchases, not with users times products.
+Non-negative implicit ALS describes users and products by a few *tastes*, and a product's score for a
+user is the dot product of theirs. No score exceeds the product of the two vectors' lengths. So users
+read the products from the longest vector down, and stop once no later one can beat what they have
+(Teflioudi et al., "LEMP: fast retrieval of large entries in a matrix product", 2015). That is exact,
+and since few products are popular, most are never scored.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,16 +20,17 @@ from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.ordering import ranked
 from tillroll.scaling.reuse import materialize
+from tillroll.settings import shuffle_tasks
+from tillroll.sources.plain import load, store
 from tillroll.sources.tables import empty_table
-from tillroll.sources.versioned import load, store
 
-MAX_TASTES = 8
 _PURCHASES_PER_BLOCK = 500_000
 _MAX_BLOCKS = 2048
-# ALS solves each user and each product in one task. One with more purchases than this is trained
-# as several parts, each with a random share of the purchases, whose tastes are then added up.
-PURCHASES_PER_PART = 50_000
+# How far beyond their purchases users read at first, by what factor that grows, and the places that
+# one row of work covers.
+_FIRST_DEPTH, _DEEPENING, _STRETCH = 128, 4, 50_000
 _PAIR = ["user_id", "product_name"]
+_SUGGESTIONS = "user_id bigint, position int, product_name string, score double"
 
 
 @dataclass(frozen=True)
@@ -55,34 +55,32 @@ def split_purchases(
     return pairs.filter("early").select(*_PAIR), pairs.filter("late").select(*_PAIR)
 
 
-def train(purchases: DataFrame, folder: str, seed: int = 42) -> TasteModel:
-    """Learn tastes from distinct purchases, and save the tables ``users`` and ``products``."""
+def train(purchases: DataFrame, folder: str, tastes: int = 8, seed: int = 42) -> TasteModel:
+    """Learn so many tastes from distinct purchases, and save the tables ``users`` and ``products``."""
     spark = purchases.sparkSession
     users, products, count = concurrently(
         spark,
-        lambda: _numbered_parts(purchases, "user_id"),
-        lambda: _numbered_parts(purchases, "product_name"),
+        lambda: _numbered(purchases, "user_id", "user"),
+        lambda: _numbered(purchases, "product_name", "item"),
         purchases.count,
     )
-    # With few users, more tastes would only learn each of them by heart.
-    rank = min(MAX_TASTES, max(1, math.isqrt(users.table.count()) // 2))
     user_factors = item_factors = empty_table(spark, "id int, features array<float>")
     if count:
         blocks = min(count // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS)
         # In a fixed order, the ratings give the same sums of floats whatever the file layout.
         ratings = materialize(
-            _with_part(_with_part(purchases, users, "user"), products, "item")
+            products.join(users.join(purchases).drop("purchases"))
             .select("user", "item", F.lit(1).alias("rating"))
             .repartition(blocks, "user")
             .sortWithinPartitions("user", "item")
         )
-        als = ALS(rank=rank, implicitPrefs=True, nonnegative=True, seed=seed)
+        als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, seed=seed)
         fitted = als.setNumBlocks(blocks).fit(ratings)
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
     tables = concurrently(
         spark,
-        lambda: store(_joined_parts(users, user_factors, rank), f"{folder}/users"),
-        lambda: store(_joined_parts(products, item_factors, rank), f"{folder}/products"),
+        lambda: store(_with_tastes(users, "user", user_factors), f"{folder}/users"),
+        lambda: store(_with_tastes(products, "item", item_factors), f"{folder}/products"),
     )
     return TasteModel(*tables)
 
@@ -94,20 +92,34 @@ def load_model(spark: SparkSession, folder: str) -> TasteModel:
 
 def suggest(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFrame:
     """For each user, the best ``places`` products that they have not bought, or all there are."""
-    weights = model.products.select("product_name", F.posexplode("tastes").alias("list", "weight"))
-    likings = model.users.select("*", F.posexplode("tastes").alias("list", "liking"))
-    # A taste that a user lacks scores 0 throughout; one such list is enough to fill up from.
-    readers = likings.filter("liking > 0 OR list = 0").drop("tastes")
-    lists = _ranked_lists(weights, model.products.count())
-    return _best_unbought(lists, readers, purchases, places)
+    products = model.products.select("product_name", F.col("tastes").alias("weights"))
+    longest_first = [F.desc(_dot("weights", "weights")), F.asc("product_name")]
+    catalogue = Lookup(ranked(products, longest_first).withColumnRenamed("position", "place"), "place")
+    n_products = catalogue.table.count()
+
+    depth = F.least(F.col("purchases") + places + _FIRST_DEPTH, F.lit(n_products))
+    readers = model.users.select("user_id", "tastes", F.lit(0).alias("read"), depth.alias("depth"))
+    best = empty_table(purchases.sparkSession, _SUGGESTIONS)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_name")
+    while not readers.isEmpty():
+        unbought = _scores(readers, catalogue).join(purchases, _PAIR, "left_anti")
+        best = materialize(
+            best.unionByName(unbought, allowMissingColumns=True)
+            .withColumn("position", F.row_number().over(best_first))
+            .filter(F.col("position") <= places)
+        )
+        last_placed = best.filter(F.col("position") == places).select("user_id", "score")
+        readers = materialize(_still_reading(readers, catalogue, last_placed, n_products))
+    return best
 
 
 def suggest_most_bought(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFrame:
     """The baseline: for each user, the products with most buyers among those they lack."""
-    weights = model.products.withColumns({"list": F.lit(0), "weight": F.col("purchases")})
-    readers = model.users.withColumns({"list": F.lit(0), "liking": F.lit(1.0)}).drop("tastes")
-    lists = _ranked_lists(weights, model.products.count())
-    return _best_unbought(lists, readers, purchases, places)
+    one_taste = TasteModel(
+        model.users.withColumn("tastes", F.lit([1.0])),
+        model.products.withColumn("tastes", F.array(F.col("purchases").cast("double"))),
+    )
+    return suggest(one_taste, purchases, places)
 
 
 def hit_report(later_purchases: DataFrame, **methods: DataFrame) -> DataFrame:
@@ -119,62 +131,45 @@ def hit_report(later_purchases: DataFrame, **methods: DataFrame) -> DataFrame:
     return report
 
 
-def _numbered_parts(purchases: DataFrame, column: str) -> Lookup:
-    """Each user's or product's ``parts``, numbered up to ``sum_so_far`` alike in every run."""
+def _numbered(purchases: DataFrame, column: str, number: str) -> Lookup:
+    """The users or products with their ``purchases``, numbered alike in every run."""
     counts = purchases.groupBy(column).agg(F.count("*").alias("purchases"))
-    parted = counts.withColumn("parts", F.ceil(F.col("purchases") / PURCHASES_PER_PART))
-    numbered = ranked(parted, [F.asc(column)], running_sum="parts")
-    return Lookup(numbered.select(column, "purchases", "parts", "sum_so_far"), column)
-
+    return Lookup(ranked(counts, [F.asc(column)]).withColumnRenamed("position", number), column)
 
-def _with_part(purchases: DataFrame, numbered: Lookup, name: str) -> DataFrame:
-    part = F.col("sum_so_far") - F.pmod(F.xxhash64(F.lit(name), *_PAIR), "parts")
-    return numbered.join(purchases).select(*purchases.columns, part.alias(name))
-
-
-def _joined_parts(numbered: Lookup, factors: DataFrame, rank: int) -> DataFrame:
-    numbers = F.sequence(F.col("sum_so_far") - F.col("parts") + 1, "sum_so_far")
-    tastes = F.array(*(_stable(F.sum(F.get("features", taste))) for taste in range(rank)))
-    return (
-        numbered.table.withColumn("id", F.explode(numbers))
-        .join(factors, "id")
-        .groupBy(*numbered.keys, "purchases")
-        .agg(tastes.alias("tastes"))
-    )
 
+def _with_tastes(numbered: Lookup, number: str, factors: DataFrame) -> DataFrame:
+    """Five significant digits are kept; in later ones, sums of floats can differ between runs."""
+    tastes = F.transform("features", lambda weight: F.format_string("%.4e", weight).cast("double"))
+    fitted = numbered.table.join(factors.withColumnRenamed("id", number), number)
+    return fitted.select(*numbered.keys, "purchases", tastes.alias("tastes"))
 
-def _stable(weight: Column) -> Column:
-    """Keep five significant digits; in later ones, sums of floats can differ between runs."""
-    return F.format_string("%.4e", weight).cast("double")
 
+def _dot(left: str, right: str) -> Column:
+    terms = F.zip_with(left, right, lambda one, other: one * other)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-def _ranked_lists(weights: DataFrame, products: int) -> Lookup:
-    """Every product's ``place`` in each ``list``, by descending ``weight``."""
-    order = [F.asc("list"), F.desc("weight"), F.asc("product_name")]
-    place = F.col("position") - F.col("list").cast("bigint") * products
-    placed = ranked(weights.select("list", "weight", "product_name"), order)
-    return Lookup(placed.withColumn("place", place).drop("position"), "list", "place")
 
-
-def _best_unbought(
-    lists: Lookup, readers: DataFrame, purchases: DataFrame, places: int
-) -> DataFrame:
-    # Even if all of a user's purchases head a list, this many places hold enough other products.
-    depth = F.col("purchases") + places
-    starts = F.sequence(F.lit(1), depth, F.lit(PURCHASES_PER_PART))
-    stretch = F.sequence("start", F.least(F.col("start") + PURCHASES_PER_PART - 1, depth))
+def _scores(readers: DataFrame, catalogue: Lookup) -> DataFrame:
+    """Each reader's ``score`` for the places after those they have ``read``, down to ``depth``."""
+    starts = F.sequence(F.col("read") + 1, "depth", F.lit(_STRETCH))
+    stretch = F.sequence("start", F.least(F.col("start") + _STRETCH - 1, "depth"))
     wanted = (
         readers.withColumn("start", F.explode(starts))
-        .repartition("user_id", "start")
+        .repartition(shuffle_tasks(readers.sparkSession), "user_id", "start")
         .withColumn("place", F.explode(stretch))
     )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_name")
+    return catalogue.join(wanted, "inner").select(*_PAIR, _dot("tastes", "weights").alias("score"))
+
+
+def _still_reading(
+    readers: DataFrame, catalogue: Lookup, last_placed: DataFrame, n_products: int
+) -> DataFrame:
+    """The readers for whom the next product is long enough to earn a place, with their new depth."""
+    most = F.sqrt(_dot("tastes", "tastes") * _dot("weights", "weights"))
+    depth = F.least(F.col("depth") * _DEEPENING, F.lit(n_products))
     return (
-        lists.join(wanted, "inner")
-        .groupBy(*_PAIR)
-        .agg(F.max(F.col("liking") * F.col("weight")).alias("score"))
-        .join(purchases, _PAIR, "left_anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .filter(F.col("position") <= places)
-        .select("user_id", "position", "product_name", "score")
+        catalogue.join(readers.withColumn("place", F.col("depth") + 1), "inner")
+        .join(last_placed, "user_id", "left")
+        .filter(F.col("score").isNull() | (F.col("score") < most))
+        .select("user_id", "tastes", F.col("depth").alias("read"), depth.alias("depth"))
     )

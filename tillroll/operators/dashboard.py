@@ -10,7 +10,7 @@ from tillroll.functions.dates import printed_month
 from tillroll.functions.display import SHOWN_LINE_FIELDS, format_items, format_taxes
 from tillroll.operators.tickets import entries, explode_lines, with_doubles
 from tillroll.scaling.ordering import ranked
-from tillroll.schemas import TAX_FIELDS
+from tillroll.schemas import LIST_FIELDS, TAX_FIELDS
 
 EURO_NAMES = ("EUR", "€")
 
@@ -44,17 +44,21 @@ def spend_by_supermarket(silver: DataFrame) -> DataFrame:
 
     This differs from gold, which sums line prices: totals include tax and tickets without lines.
     """
+    named = silver.filter("supermarket IS NOT NULL")
+    return _numbered_shops(named.groupBy("supermarket").agg(*_shop_measures()))
+
+
+def _shop_measures() -> list[Column]:
     total = stored_money(F.col("total"))
     not_in_euros = F.when(F.col("currency").isin(*EURO_NAMES), None).otherwise(total)
-    shops = (
-        silver.filter("supermarket IS NOT NULL")
-        .groupBy("supermarket")
-        .agg(
-            F.count("*").alias("tickets"),
-            sum_or_zero(total).alias("total_spent"),
-            sum_or_zero(not_in_euros).alias("other_currency_spent"),
-        )
-    )
+    return [
+        F.count("*").alias("tickets"),
+        sum_or_zero(total).alias("total_spent"),
+        sum_or_zero(not_in_euros).alias("other_currency_spent"),
+    ]
+
+
+def _numbered_shops(shops: DataFrame) -> DataFrame:
     return with_doubles(ranked(shops, [F.asc("supermarket")])).select(
         "supermarket",
         F.col("position").cast("int"),
@@ -64,6 +68,35 @@ def spend_by_supermarket(silver: DataFrame) -> DataFrame:
     )
 
 
+def summarize(silver: DataFrame) -> DataFrame:
+    """One scan's worth of what the dashboard needs besides the lines, per month and supermarket."""
+    filled = F.struct(*(F.count(name).alias(name) for name in _plain_columns(silver)))
+    by_month_and_shop = silver.groupBy(printed_month(F.col("date")).alias("month"), "supermarket")
+    return by_month_and_shop.agg(*_shop_measures(), filled.alias("filled"))
+
+
+def summarized_months(summary: DataFrame) -> DataFrame:
+    """:func:`tickets_per_month`, from :func:`summarize`."""
+    return number_months(in_months(summary).groupBy("month").agg(F.sum("tickets").alias("tickets")))
+
+
+def summarized_shops(summary: DataFrame) -> DataFrame:
+    """:func:`spend_by_supermarket`, from :func:`summarize`."""
+    sums = (F.sum(name).alias(name) for name in ("tickets", "total_spent", "other_currency_spent"))
+    return _numbered_shops(summary.dropna(subset="supermarket").groupBy("supermarket").agg(*sums))
+
+
+def blank_columns(summary: DataFrame) -> list[str]:
+    """The columns that :func:`display_table` leaves out, from :func:`summarize`."""
+    filled = summary.select("filled.*")
+    return [name for name, n in zip(filled.columns, filled.groupBy().sum().first()) if n == 0]
+
+
+def _plain_columns(silver: DataFrame) -> list[str]:
+    """The columns that can be blank in the ticket table. Lists always show as some text."""
+    return [name for name in silver.columns if name not in LIST_FIELDS]
+
+
 def line_categories(tickets: DataFrame) -> DataFrame:
     """The category of every line that has one."""
     return explode_lines(tickets, "category").select("category").dropna()

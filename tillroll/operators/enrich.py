@@ -62,9 +62,9 @@ def recategorize(silver: DataFrame, categories: Lookup) -> DataFrame:
 
 def category_moves(silver: DataFrame, categories: Lookup) -> DataFrame:
     """The lines and spend that :func:`recategorize` moves, or leaves, between two categories."""
-    lines = spend_lines(silver).withColumnRenamed("category", "old_category")
+    lines = spend_lines(silver).select("product_name", "total_price", "category")
     return with_doubles(
-        categories.join(lines)
+        categories.join(lines.withColumnRenamed("category", "old_category"), costly=True)
         .groupBy("old_category", F.coalesce("category", "old_category").alias("new_category"))
         .agg(F.count("*").alias("lines"), F.sum("total_price").alias("total_spent"))
     )
@@ -119,7 +119,7 @@ def _rewrite_by_join(
     ticket = F.get(F.collect_list("ticket"), 0)
     lines = F.transform("items", lambda line, index: rewrite(line, F.get("_found", index)))
     return (
-        categories.join(tickets.select(key, F.inline(pieces)))
+        categories.join(tickets.select(key, F.inline(pieces)), costly=True)
         .groupBy(key)
         .agg(ticket.alias("ticket"), found.alias("_found"))
         .select("ticket.*", evaluated_once(F.col("_found")).alias("_found"))

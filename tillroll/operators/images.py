@@ -1,6 +1,7 @@
 """Uploaded files: what they are, how they are archived, and how they reach the extractor.
 
-A *converter* turns the bytes of an image into JPEG bytes, or raises an error.
+A *converter* turns the bytes of an image into JPEG bytes, or raises an error. An ``ImportError``
+means that its codec is missing, and says nothing about the picture.
 
 An *extractor* takes a DataFrame with ``upload_id`` and ``image``, and returns it with ``reply``
 and ``failure`` in place of ``image``. It is not asked about rows whose image is null.
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import images
 from tillroll.functions.ticket_json import decode_map
 from tillroll.operators.model_calls import call_per_value
+from tillroll.scaling.joins import Lookup
 
 Converter = Callable[[bytes], bytes]
 Extractor = Callable[[DataFrame], DataFrame]
@@ -35,7 +37,7 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
 
 
-def archive_entries(uploads: DataFrame) -> DataFrame:
+def archive_entries(uploads: DataFrame, *keep: str) -> DataFrame:
     """Uploads as archive rows. ``image_id`` is the content's digest, so it survives a rerun.
 
     ``metadata`` holds the entries of ``meta``, none if that is missing or broken, and the user.
@@ -58,6 +60,7 @@ def archive_entries(uploads: DataFrame) -> DataFrame:
             "filename",
             "content",
             F.map_from_entries(unique).alias("metadata"),
+            *keep,
         )
     )
 
@@ -66,21 +69,28 @@ def normalize_images(uploads: DataFrame, converter: Converter) -> DataFrame:
     """Replace ``content`` by an ``image`` that an extractor can read, going by content alone.
 
     The ``action`` is ``keep`` for JPEG and PNG, ``convert`` for other images and ``reject`` for the
-    rest. Only images to convert leave the JVM. If the converter fails, ``image`` is null and
-    ``conversion_error`` says why.
+    rest. Only images to convert leave the JVM, and with ``UNCONVERTED`` none does. If the converter
+    fails, ``image`` is null, and either ``codec_missing`` is true or ``conversion_error`` says why.
     """
     content, found, action = F.col("content"), F.col("format"), F.col("action")
-    keep, convert = action == "keep", action == "convert"
+    keep, convert, failure = action == "keep", action == "convert", F.col("_call.failure")
     decision = F.when(found.isin(*images.READY_FORMATS), "keep").when(found.isNotNull(), "convert")
+    if converter is UNCONVERTED:
+        no_failure = F.lit(None).cast("string").alias("failure")
+        call = F.struct(F.when(convert, content).alias("result"), no_failure)
+    else:
+        call = call_per_value(F.when(convert, content), lambda: converter, bytes)
+    no_codec = F.coalesce(failure.rlike("^(Import|ModuleNotFound)Error:"), F.lit(False))
     return (
         uploads.withColumn("format", images.image_format(content))
         .withColumn("action", decision.otherwise("reject"))
-        .withColumn("_call", call_per_value(F.when(convert, content), lambda: converter, bytes))
+        .withColumn("_call", call)
         .withColumns(
             {
                 "target_format": F.when(keep, found).when(convert, "JPEG"),
                 "image": F.when(keep, content).otherwise(F.col("_call.result")),
-                "conversion_error": F.col("_call.failure"),
+                "codec_missing": no_codec,
+                "conversion_error": F.when(~no_codec, failure),
             }
         )
         .drop("content", "_call")
@@ -92,13 +102,15 @@ def read_uploads(uploads: DataFrame, converter: Converter, extractor: Extractor)
 
     A file that never reached the extractor has a ``rejection``, ``bad_extension`` or
     ``bad_image``. The others have its raw ``reply``. ``failure`` holds the error of either step.
+    A missing codec fails the job, so that no picture is rejected for good because of it.
     """
     rejection = F.col("rejection")
     screened = uploads.withColumn(
         "rejection", images.rejection(F.col("filename"), F.col("content"))
     ).withColumn("content", F.when(rejection.isNull(), F.col("content")))
+    no_codec = F.when(F.col("codec_missing"), F.raise_error("the converter's codec is missing"))
     ready = normalize_images(screened, converter).withColumn(
-        "rejection", F.coalesce(rejection, F.when(F.isnull("image"), "bad_image"))
+        "rejection", F.coalesce(rejection, no_codec.when(F.isnull("image"), "bad_image"))
     )
     answered = extractor(ready).withColumn("failure", F.coalesce("conversion_error", "failure"))
     return answered.select(*uploads.drop("content").columns, "rejection", "reply", "failure")
@@ -107,10 +119,13 @@ def read_uploads(uploads: DataFrame, converter: Converter, extractor: Extractor)
 def recorded_extractor(log: DataFrame) -> Extractor:
     """Answer from a vision model's log, to process uploads again without paying again."""
     replies = log.select(F.col("upload_id").alias("_id"), "reply", "failure")
-    # Replies compress so well that, going by file size, Spark would broadcast far too many.
-    recorded = replies.dropDuplicates(["_id"]).hint("merge")
 
     def answer(rows: DataFrame) -> DataFrame:
+        # A batch of few uploads must not shuffle the whole log.
+        asked = Lookup(rows.select(F.col("upload_id").alias("_id")), "_id")
+        wanted = asked.join(replies, "left_semi") if asked.is_small else replies
+        # Replies compress so well that, going by file size, Spark would broadcast far too many.
+        recorded = wanted.dropDuplicates(["_id"]).hint("merge")
         light = rows.withColumn("_asked", F.col("image").isNotNull()).drop("image")
         was_asked = (F.col("upload_id") == F.col("_id")) & F.col("_asked")
         return light.join(recorded, was_asked, "left").drop("_id", "_asked")

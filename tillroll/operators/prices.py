@@ -113,7 +113,7 @@ def misread_prices(
     direction = too_high.when(factor * F.col("unit_price") <= F.col("usual_price"), "low")
     return with_doubles(
         Lookup(usual, "product_name")
-        .join(incoming, "inner")
+        .join(incoming, "inner", costly=True)
         .select(*columns, "usual_price", "observations", direction.alias("direction"))
         .filter("direction IS NOT NULL")
     )

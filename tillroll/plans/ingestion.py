@@ -12,9 +12,9 @@ from tillroll.operators import images, replies, upload_reports
 from tillroll.operators.tickets import parse_messages
 from tillroll.scaling.concurrency import concurrently
 from tillroll.sources.layers import read_gold
+from tillroll.sources.plain import store
 from tillroll.sources.tables import DataFolder
 from tillroll.sources.topics import FolderTopic
-from tillroll.sources.versioned import store
 from tillroll.streaming.layers import process_tickets
 
 

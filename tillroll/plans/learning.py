@@ -10,8 +10,8 @@ from tillroll.operators.categorize import categorize
 from tillroll.operators.tickets import explode_lines
 from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.reuse import materialize
+from tillroll.sources.plain import store
 from tillroll.sources.tables import DataFolder
-from tillroll.sources.versioned import store
 
 HISTORY_FROM = date(2023, 1, 1)
 HOLDOUT_FROM = date(2025, 1, 1)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.folders import work_folder
 from tillroll.operators import line_spend, ticket_spend
+from tillroll.sources.plain import store
 from tillroll.sources.tables import DataFolder
-from tillroll.sources.versioned import store
 
 
 def spend_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

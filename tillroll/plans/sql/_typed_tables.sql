@@ -134,4 +134,43 @@ shop_prices AS NOT MATERIALIZED (
     FROM all_lines
     WHERE product_name IS NOT NULL AND supermarket IS NOT NULL AND day IS NOT NULL
         AND unit_price > 0
+),
+
+-- By date and id, each receipt takes the earliest fitting movement that is still free.
+reconciled AS NOT MATERIALIZED (
+    WITH RECURSIVE bought AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY user_id, amount ORDER BY day, upload_id) AS turn
+        FROM (
+            SELECT upload_id, user_id, day, total AS amount
+            FROM uploads JOIN readings USING (upload_id)
+            WHERE user_id IS NOT NULL
+            QUALIFY content IS NULL
+                OR upload_id = min(upload_id) OVER (PARTITION BY user_id, content)
+        )
+    ), booked AS MATERIALIZED (
+        SELECT DISTINCT movement_id, user_id, booked_on,
+            try_cast(amount::VARCHAR AS DECIMAL(18, 4))::DECIMAL(19, 4) AS amount
+        FROM bank_movements
+    ), options AS MATERIALIZED (
+        SELECT r.user_id, r.amount, turn, upload_id,
+            list(movement_id ORDER BY booked_on, movement_id) AS fitting
+        FROM bought r LEFT JOIN booked m
+            ON r.user_id = m.user_id AND r.amount = m.amount AND booked_on - day BETWEEN 0 AND 3
+        GROUP BY ALL
+    ), turns AS (
+        SELECT user_id, amount, turn, upload_id, [fitting[1]] AS taken FROM options WHERE turn = 1
+        UNION ALL
+        SELECT o.user_id, o.amount, o.turn, o.upload_id,
+            list_append(taken, [one FOR one IN fitting IF NOT list_contains(taken, one)][1])
+        FROM turns t JOIN options o
+            ON o.user_id = t.user_id AND o.amount = t.amount AND o.turn = t.turn + 1
+    )
+    SELECT coalesce(r.user_id, m.user_id) AS user_id,
+        CASE WHEN movement_id IS NULL THEN 'receipt_only'
+            WHEN r.upload_id IS NULL THEN 'movement_only' ELSE 'matched' END AS status,
+        r.upload_id, movement_id, coalesce(r.amount, m.amount)::DOUBLE AS amount,
+        day AS bought_on, booked_on
+    FROM bought r
+        LEFT JOIN turns t ON t.upload_id = r.upload_id
+        FULL JOIN booked m ON movement_id = taken[-1]
 )

@@ -7,7 +7,9 @@ WITH gaps AS (
     )
 )
 SELECT user_id, product_name, count(*) AS purchase_days, max(day) AS last_bought,
-    quantile_disc(gap, 0.5)::INTEGER AS usual_gap_days, last_bought + usual_gap_days AS next_due
+    quantile_disc(gap, 0.5)::INTEGER AS usual_gap_days,
+    CASE WHEN last_bought + usual_gap_days <= DATE '9999-12-31'
+        THEN last_bought + usual_gap_days END AS next_due
 FROM gaps
 GROUP BY user_id, product_name
 HAVING count(*) >= 3

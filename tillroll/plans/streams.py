@@ -100,13 +100,17 @@ def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 2
 ) -> DataFrame:
     """Stream the uploads through the extractor, skipping known files; one status each."""
-    data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "upload-ingest")
-    history, job = data.read("receipt_uploads"), UploadIngest(spark, out_dir)
-    models = Models.recorded(data.read("extractor_replies", parsing=False))
-    arrivals = ascending_slices(history, "upload_id", slices)
-    for uploads in replay(history, arrivals, f"{out_dir}/inbox"):
-        await_all(job.start(uploads, models, interval=None))
-    return job.statuses.read()
+    return _ingested_uploads(spark, data_dir, out_dir, slices).statuses.read()
+
+
+def stream_raw_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 2
+) -> DataFrame:
+    """Run the continuous ingest, and trace each file that it archived to the reply it was read by.
+
+    Rejected, resent and unreadable files are archived too, so that any reading can be checked.
+    """
+    return _ingested_uploads(spark, data_dir, out_dir, slices).trace_readings()
 
 
 def stream_windowed_spend(
@@ -134,8 +138,7 @@ def stream_extraction_timeouts(
 ) -> DataFrame:
     """Per admitted upload: whether the extractor answered within five minutes, and how fast."""
     data = DataFolder(spark, data_dir)
-    # Stored files can come in any order, so no upload gives up before the history has ended.
-    watch = ExtractionWatch(spark, out_dir or work_folder(spark, "timeouts"), disorder=None)
+    watch = ExtractionWatch(spark, out_dir or work_folder(spark, "timeouts"))
     if not watch.closed:
         replies = data.stream("extractor_replies", parsing=False)
         await_all(watch.start(data.stream("receipt_uploads"), replies, interval=None))
@@ -181,6 +184,18 @@ def approx_frequent_products(
     return job.read()
 
 
+def _ingested_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None, slices: int
+) -> UploadIngest:
+    data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "upload-ingest")
+    history, job = data.read("receipt_uploads"), UploadIngest(spark, out_dir)
+    models = Models.recorded(data.read("extractor_replies", parsing=False))
+    arrivals = ascending_slices(history, "upload_id", slices)
+    for uploads in replay(history, arrivals, f"{out_dir}/inbox"):
+        await_all(job.start(uploads, models, interval=None))
+    return job
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).stream("ticket_messages")
 

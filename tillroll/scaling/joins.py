@@ -33,11 +33,20 @@ class Lookup:
         self.keys = list(keys)
         self.size_bytes = measured_bytes(self.table)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        if self.size_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES.of(self.table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+        """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        A shuffle join reads the keys of the rows first. If they are ``costly`` to compute, as they
+        are when parsed from JSON, the rows are stored so that this happens only once.
+        """
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(materialize(rows) if costly else rows, self.table, self.keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

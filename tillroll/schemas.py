@@ -71,6 +71,10 @@ EXTRACTOR_REPLIES = "upload_id bigint, replied_at timestamp_ntz, reply string, f
 CATEGORY_REPLIES = "call_id bigint, replied_at timestamp_ntz, product_name string, reply string"
 CATEGORY_RULES = "rule_id bigint, keyword string, category string, priority int"
 PRODUCT_LABELS = "label_id bigint, labelled_at timestamp_ntz, product_name string, category string"
+BANK_MOVEMENTS = (
+    "movement_id bigint, user_id bigint, booked_on date, amount double, "
+    "merchant string, sector string"
+)
 
 
 def list_type(fields: Sequence[str]) -> ArrayType:

@@ -22,8 +22,9 @@ def _image_glob() -> str:
 def scan_images(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The non-empty files with an image extension in or below a folder, as anonymous uploads.
 
-    ``upload_id`` is a positive hash of the file's path, so scanning again gives the same ids. Spark
-    treats names that start with a dot or an underscore as hidden, and skips them.
+    ``upload_id`` is a positive hash of the file's path and bytes. So scanning again gives the same
+    ids, and a new photo under an old name is a new upload. A stream, however, is given each path
+    only once by Spark. Names that start with a dot or an underscore are hidden, and skipped.
     """
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     files = (
@@ -34,7 +35,7 @@ def scan_images(spark: SparkSession, folder: str, streaming: bool = False) -> Da
     )
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 2).alias("upload_id"),
+        F.shiftrightunsigned(F.xxhash64("path", "content"), 2).alias("upload_id"),
         F.lit(None).cast("bigint").alias("user_id"),
         as_utc_time(F.col("modificationTime")).alias("uploaded_at"),
         F.url_decode(encoded_name).alias("filename"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
+from tillroll.sources.plain import load
 from tillroll.sources.tables import read_parquet
 from tillroll.sources.versioned import VersionedTable
 
@@ -20,17 +21,11 @@ def read_silver(spark: SparkSession, path: str, with_origin: bool = False) -> Da
     return VersionedTable(spark, path, SILVER_WITH_ORIGIN if with_origin else schemas.SILVER).read()
 
 
-def monthly_silver_table(spark: SparkSession, path: str, nested: bool = False) -> VersionedTable:
+def read_monthly_silver(spark: SparkSession, path: str, nested: bool = False) -> DataFrame:
     """Compacted silver, with one folder per printed ``month`` and one for undated tickets."""
-    columns = schemas.NESTED_SILVER if nested else schemas.SILVER
-    return VersionedTable(spark, path, f"{columns}, month string", partition_by=["month"])
-
-
-def gold_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of spend per supermarket and category."""
-    return VersionedTable(spark, path, schemas.GOLD)
+    return load(spark, path, f"{schemas.NESTED_SILVER if nested else schemas.SILVER}, month string")
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """The current spend per supermarket and category."""
-    return gold_table(spark, path).read()
+    return load(spark, path, schemas.GOLD)

@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "category_replies": schemas.CATEGORY_REPLIES,
     "category_rules": schemas.CATEGORY_RULES,
     "product_labels": schemas.PRODUCT_LABELS,
+    "bank_movements": schemas.BANK_MOVEMENTS,
 }
 _JSON_TABLES = ("silver_tickets", "ticket_messages", "extractor_replies")
 
@@ -77,8 +78,11 @@ def deliver(rows: DataFrame, inbox: str, label: str, partition_by: Sequence[str]
     folder = Folder(rows.sparkSession, inbox)
     if not folder.holds(label):
         hidden = unique_name("_pending")
-        rows.write.partitionBy(*partition_by).parquet(f"{inbox}/{hidden}")
-        folder.rename(hidden, label)
+        try:
+            rows.write.partitionBy(*partition_by).parquet(f"{inbox}/{hidden}")
+            folder.rename(hidden, label)
+        finally:
+            folder.remove(hidden)
 
 
 def stream_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **options) -> DataFrame:

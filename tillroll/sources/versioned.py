@@ -1,19 +1,12 @@
-"""A Parquet table whose writes are atomic and safe to repeat.
+"""A Parquet table that grows by writes which are atomic and safe to repeat.
 
-Overwriting a Parquet folder in place loses the table if the job dies half-way, and appending to
-it doubles rows if a micro-batch is replayed. Here every write goes to a new subfolder and counts
-only once an empty marker file of the same name exists in ``_commits``::
-
-    gold/
-        _commits/00000007_full_41_<token>
-        00000007_full_41_<token>/part-*.parquet
-
-A write may carry a *mark*, an ascending number such as a batch id or an offset. A write whose
-mark the table has already reached is skipped. A table has one writer at a time.
+Appending to a Parquet folder doubles rows if a micro-batch is replayed. Here every write becomes a
+subfolder by one rename, and its name holds the versions that it covers and its *mark*, an ascending
+number such as a batch id. A write whose mark the table has already reached is skipped. A table has
+one writer at a time. Tables that are only ever replaced are in :mod:`tillroll.sources.plain`.
 """
 
 import re
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -21,63 +14,48 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.folders import Folder
+from tillroll.folders import Folder, made_in_this_run, unique_name
 from tillroll.scaling.joins import Lookup
 from tillroll.settings import BROADCAST_BYTES
-from tillroll.sources.tables import empty_table, read_parquet, scanned_bytes
+from tillroll.sources.plain import load
+from tillroll.sources.tables import deliver, empty_table, scanned_bytes
 
-# Upserts that may lie on top of a full version before the next one folds them all into it.
-MAX_UPSERT_LAYERS = 16
+# So many marked writes are merged into one, so many of those again, and so on. The folders then
+# grow with the logarithm of the batches. Appended rows stay where they are once they are this large.
+MERGE_FAN_IN = 8
+_MAX_MERGED_BYTES = 16 << 30
 
-_COMMIT_NAME = re.compile(r"(\d+)_(full|part)_(-?\d+)?_([0-9a-f]{32})")
+_COMMIT_NAME = re.compile(r"(\d{8,})_(\d{8,})_(-?\d+)?_(w-[0-9a-f]{32})")
 
 
 class Commit(NamedTuple):
-    """One finished write: a ``full`` version of the table, or a ``part`` added to it."""
+    """A folder with the rows of the writes from ``first`` to ``version``."""
 
     version: int
-    kind: str
+    first: int
     mark: int | None
     token: str
 
     @property
     def name(self) -> str:
-        """The name of the commit's data folder and of its marker."""
+        """The folder's name."""
         mark = "" if self.mark is None else self.mark
-        return f"{self.version:08d}_{self.kind}_{mark}_{self.token}"
-
-    @classmethod
-    def named(cls, name: str) -> "Commit":
-        """The commit that a marker's name describes."""
-        version, kind, mark, token = _COMMIT_NAME.fullmatch(name).groups()
-        return cls(int(version), kind, int(mark) if mark else None, token)
+        return f"{self.version:08d}_{self.first:08d}_{mark}_{self.token}"
 
 
 class VersionedTable:
-    """A table at ``path`` with the DDL ``schema``.
-
-    With ``keys``, it holds one row per key and takes upserts. With ``partition_by``, each version
-    has a folder per value of these columns.
-    """
+    """A table at ``path`` with the DDL ``schema``. With ``keys``, it has one row per key."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self._partition_by = list(partition_by)
         self._fields = empty_table(spark, schema).schema
-        self._data = Folder(spark, path)
-        self._markers = Folder(spark, f"{path}/_commits")
-        self._history: list[Commit] | None = None
-        self._own_commits: list[Commit] = []
+        self._folder = Folder(spark, path)
+        self._written: list[Commit] = []
 
     @property
     def mark(self) -> int | None:
@@ -91,28 +69,29 @@ class VersionedTable:
         return mark is not None and reached is not None and mark <= reached
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the current content: the last full one and all after it."""
-        history = self._history or [Commit.named(name) for name in self._markers.names()]
-        fulls = [index for index, commit in enumerate(history) if commit.kind == "full"]
-        return history[max(fulls, default=0) :]
+        """The commits that make up the current content, oldest first."""
+        current: list[Commit] = []
+        for commit in sorted(self._all_commits(), key=lambda own: (-own.version, own.first)):
+            if not current or commit.version < current[0].first:
+                current.insert(0, commit)
+        return current
 
     def outdated_folders(self) -> list[str]:
-        """The data folders that replaced versions and failed writes have left behind.
+        """The folders that later ones have replaced. A run removes only those that it wrote."""
+        return [f"{self.path}/{commit.name}" for commit in self._outdated()]
 
-        A writer removes only what it wrote itself. These can be deleted while no job is running.
-        """
-        current = {commit.name for commit in self.commits()}
-        written = (name for name in self._data.names() if _COMMIT_NAME.fullmatch(name))
-        return [f"{self.path}/{name}" for name in written if name not in current]
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. Without commits, the path is read as plain Parquet, if it exists.
 
-    def read(self) -> DataFrame:
-        """The current rows. Without commits, the path is read as plain Parquet, if it exists."""
+        ``where`` filters the files as they are scanned. Once it holds for a key, it must also hold
+        for all the key's later rows.
+        """
         commits = self.commits()
         if not commits:
-            return read_parquet(self.spark, self.path, self.schema).select(*self._fields.names)
-        if self.keys and len(commits) > 1:
-            return self._newest_per_key([self.read_commits(commit) for commit in commits])
-        return self.read_commits(*commits)
+            layers = [load(self.spark, self.path, self.schema).select(*self._fields.names)]
+        else:
+            layers = map(self.read_commits, commits) if self.keys else [self.read_commits(*commits)]
+        return self._newest_per_key([own if where is None else own.filter(where) for own in layers])
 
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The current rows that match ``rows`` in the keys that these have, and possibly others.
@@ -125,16 +104,12 @@ class VersionedTable:
         key_hash = F.xxhash64(*(key for key in self.keys if key in rows.columns)).alias("_key")
         wanted = Lookup(rows.select(key_hash).distinct(), "_key")
         hashed = (layer.select("*", key_hash) for layer in layers)
-        return self._newest_per_key([wanted.join(layer, "left_semi") for layer in hashed])
+        return self._newest_per_key([wanted.join(own, "left_semi").drop("_key") for own in hashed])
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows that these commits wrote."""
         paths = [f"{self.path}/{commit.name}" for commit in commits]
-        return self.spark.read.schema(self._fields).parquet(*paths).select(*self._fields.names)
-
-    def read_from(self, mark: int) -> DataFrame:
-        """The rows that were appended with this mark or a later one."""
-        return self.read_commits(*(commit for commit in self.commits() if commit.mark >= mark))
+        return self.spark.read.schema(self._fields).parquet(*paths)
 
     def read_last(self) -> DataFrame:
         """The rows of the latest write."""
@@ -142,20 +117,15 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, "full", mark)
+        self._write(rows, mark, whole=True)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
         """Add rows."""
-        self._commit(rows, "part", mark)
+        self._write(rows, mark)
 
     def upsert(self, rows: DataFrame, mark: int | None = None) -> None:
         """Replace the rows that have these keys and insert the others. Null keys match too."""
-        commits = self.commits()
-        if len(commits) <= MAX_UPSERT_LAYERS:
-            self._commit(rows, "part", mark)
-        else:
-            layers = [self.read_commits(commit) for commit in commits]
-            self._commit(self._newest_per_key([*layers, self._conform(rows)]), "full", mark)
+        self._write(rows, mark)
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], mark: int) -> None:
         """Upsert rows after combining them, by the aggregates ``combine``, with the stored ones."""
@@ -168,6 +138,8 @@ class VersionedTable:
         return rows.select(*self._fields.names).to(self._fields)
 
     def _newest_per_key(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1 or not self.keys:
+            return reduce(DataFrame.union, layers)
         numbered = (rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(layers))
         values = F.struct(*(name for name in self._fields.names if name not in self.keys))
         return (
@@ -178,52 +150,44 @@ class VersionedTable:
             .select(*self._fields.names)
         )
 
-    def _commit(self, rows: DataFrame, kind: str, mark: int | None) -> None:
+    def _all_commits(self) -> list[Commit]:
+        """Once it has written, the only writer needs no listing to know the table."""
+        if self._written:
+            return self._written
+        names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
+        return [Commit(int(n[1]), int(n[2]), int(n[3]) if n[3] else None, n[4]) for n in names]
+
+    def _outdated(self) -> list[Commit]:
+        current = self.commits()
+        return [commit for commit in self._all_commits() if commit not in current]
+
+    def _write(self, rows: DataFrame, mark: int | None, whole: bool = False) -> None:
         if self.covers(mark):
             return
         current = self.commits()
-        if not current:
-            self._refuse_to_hide_rows(kind)
+        if not current and any(name[0] not in "_." for name in self._folder.names()):
+            raise ValueError(f"{self.path} is a plain Parquet table, whose rows this would hide")
+        # What was replaced before this write has had a batch's time for its readers to finish.
+        stale = [commit for commit in self._outdated() if made_in_this_run(commit.name)]
+        if mark is not None and not whole:
+            self._merge_equal_neighbours()
         version = current[-1].version + 1 if current else 0
-        commit = Commit(version, kind, self.mark if mark is None else mark, uuid.uuid4().hex)
-        writer = self._conform(rows).write.partitionBy(*self._partition_by)
-        writer.parquet(f"{self.path}/{commit.name}")
-        self._markers.create(commit.name)
-        # As the only writer, this object needs no further listing to know the table.
-        self._history = [*current, commit]
-        self._own_commits.append(commit)
-        if kind == "full" and current:
-            self._remove_own_commits_before(current[0].version)
-
-    def _refuse_to_hide_rows(self, kind: str) -> None:
-        """From the first commit on, plain Parquet files in the folder are no longer read."""
-        names = self._data.names()
-        if "_spark_metadata" in names:
-            raise ValueError(f"{self.path} belongs to a streaming file sink; use another folder")
-        if kind == "part" and any(name.endswith(".parquet") or "=" in name for name in names):
-            raise ValueError(f"{self.path} is a plain Parquet table; replace it by its rows first")
-
-    def _remove_own_commits_before(self, version: int) -> None:
-        """Stop a stream from piling up versions, leaving the previous one to its readers."""
-        while self._own_commits[0].version < version:
-            name = self._own_commits.pop(0).name
-            self._markers.remove(name)
-            self._data.remove(name)
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the versioned table at ``path``, and read them back."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    table = VersionedTable(rows.sparkSession, path, schema)
-    table.replace(rows)
-    return table.read()
-
-
-def load(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that :func:`store` last wrote to ``path``."""
-    names = Folder(spark, f"{path}/_commits").names()
-    if not names:
-        raise FileNotFoundError(f"no table has been stored at {path}")
-    if Commit.named(names[-1]).kind != "full":
-        raise ValueError(f"{path} is written in parts; read it through the job that keeps it")
-    return spark.read.parquet(f"{path}/{names[-1]}")
+        self._commit(rows, version, 0 if whole else version, self.mark if mark is None else mark)
+        for commit in stale:
+            self._folder.remove(commit.name)
+            self._written.remove(commit)
+
+    def _merge_equal_neighbours(self) -> None:
+        while len(last := self.commits()[-MERGE_FAN_IN:]) == MERGE_FAN_IN:
+            if len({commit.version - commit.first for commit in last}) > 1:
+                return
+            layers = [self.read_commits(commit) for commit in last]
+            if not self.keys and sum(map(scanned_bytes, layers)) > _MAX_MERGED_BYTES:
+                return
+            merged = self._newest_per_key(layers) if self.keys else self.read_commits(*last)
+            self._commit(merged, last[-1].version, last[0].first, last[-1].mark)
+
+    def _commit(self, rows: DataFrame, version: int, first: int, mark: int | None) -> None:
+        commit, earlier = Commit(version, first, mark, unique_name("w")), self._all_commits()
+        deliver(self._conform(rows), self.path, commit.name)
+        self._written = [*earlier, commit]

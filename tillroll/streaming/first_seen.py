@@ -1,47 +1,105 @@
 """Remembering, for ever, which row of a stream first brought each digest.
 
 ``dropDuplicates`` keeps an arbitrary row of a batch, cannot say which row a copy repeats, and
-sends all copies to one task. Here the state is a streaming minimum per digest, which is combined
-before the shuffle and never holds a payload. Its updates travel beside the untouched rows, in
-the same micro-batch, to the batch handler.
+shuffles the payloads. Here one query lands the rows with their digests in a raw table. A second
+streams only that table's ids and digests, keeps an aggregate per digest as its state, and then
+fetches the new rows from the files in which they lie. No payload is hashed twice, cached or shuffled.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillroll.scaling.reuse import cached
+from tillroll.scaling.joins import Lookup
+from tillroll.scaling.reuse import materialize
+from tillroll.sources.tables import empty_table
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.queries import for_each_batch
+from tillroll.streaming.queries import after_landing, for_each_batch
+
+# The new rows are picked out by masks of 64 bits. So many, for 128 million rows, are broadcast.
+_MAX_BROADCAST_MASKS = 2_000_000
 
 
 def for_each_batch_with_firsts(
     stream: DataFrame,
     row_id: str,
+    raw_path: str,
     table: VersionedTable,
     handle: Callable[[DataFrame, DataFrame, int], None],
     interval: str | None,
-) -> StreamingQuery:
-    """Call ``handle(rows, firsts, batch_id)`` for each batch of a stream that has a ``digest``.
+) -> list[StreamingQuery]:
+    """Land a stream that has a ``digest``, and call ``handle(new, traced, batch_id)`` per batch.
 
-    ``firsts`` gives, for each non-null digest of the batch, the ``first_id``: the lowest
-    ``row_id`` in the earliest batch that had the digest.
+    ``new`` holds the whole rows that first brought their digests: those with the lowest ``row_id``
+    in the earliest batch. ``traced`` has the ``row_id`` of every row, and the ``first_id`` of its
+    digest unless that is null.
     """
-    # In a stream, the current timestamp is the batch's, and is the same when it is replayed.
-    arrival = F.struct(F.current_timestamp().alias("batch"), F.col(row_id).alias("id"))
-    firsts = (
-        stream.filter("digest IS NOT NULL")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        rows = batch.filter("file IS NOT NULL").select("id", "digest", "file", "row")
+        traced = Lookup(_first_ids(batch), "digest").join(rows)
+        new = _fetch(traced.filter("is_new AND id = first_id"), stream.schema)
+        handle(new, traced.select(F.col("id").alias(row_id), "first_id"), batch_id)
+
+    def follow(landed: DataFrame) -> StreamingQuery:
+        keys = _keys_and_states(landed, row_id, resumed_after=table.mark)
+        return for_each_batch(keys, table, split, interval, "update")
+
+    return after_landing(stream, raw_path, follow, interval)
+
+
+def _keys_and_states(landed: DataFrame, row_id: str, resumed_after: int | None) -> DataFrame:
+    """The rows' ids, digests and places, and beside them their digests' updated states."""
+    keys = landed.select(row_id, "digest", "_metadata.file_path", "_metadata.row_index")
+    keys = keys.toDF("id", "digest", "file", "row")
+    # The batch at which a run resumed comes first, since another machine's clock may be behind.
+    arrival = F.struct(
+        F.lit(resumed_after).cast("bigint").alias("run"), F.current_timestamp().alias("batch"), "id"
+    ).cast("struct<run: bigint, batch: timestamp, id: bigint>")
+    states = (
+        keys.filter("digest IS NOT NULL")
         .withColumn("arrival", arrival)
         .groupBy("digest")
-        .agg(F.min("arrival")["id"].alias("first_id"))
+        .agg(F.count("*").alias("ever"), F.min("arrival")["id"].alias("earliest"))
     )
+    return keys.unionByName(states, allowMissingColumns=True)
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows = batch.filter(F.isnull("first_id")).drop("first_id")
-            handle(rows, batch.select("digest", "first_id").dropna(), batch_id)
 
-    both = stream.unionByName(firsts, allowMissingColumns=True)
-    return for_each_batch(both, table, split, interval, "update")
+def _first_ids(batch: DataFrame) -> DataFrame:
+    """A digest is new if all its rows are in this batch, so no clock decides what is stored."""
+    is_new = F.max("ever") == F.count("id")
+    first_id = F.when(is_new, F.min("id")).otherwise(F.max("earliest"))
+    known = batch.filter("digest IS NOT NULL").groupBy("digest")
+    return known.agg(first_id.alias("first_id"), is_new.alias("is_new"))
+
+
+def _fetch(places: DataFrame, schema: StructType) -> DataFrame:
+    """The rows at these ``file`` and ``row`` positions."""
+    spark = places.sparkSession
+    masks = materialize(
+        places.groupBy("file", F.shiftright("row", 6).alias("_word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(row & 63)))").alias("_mask")
+        )
+    )
+    per_file = dict(masks.groupBy("file").count().collect())
+    if not per_file:
+        return empty_table(spark, schema.toDDL())
+    masks = masks.select(F.xxhash64("file").alias("_file"), "_word", "_mask")
+    if sum(per_file.values()) <= _MAX_BROADCAST_MASKS:
+        masks = F.broadcast(masks)
+    row = F.col("_metadata.row_index")
+    return (
+        spark.read.schema(schema)
+        .parquet(*map(unquote, per_file))
+        .withColumns(
+            {"_file": F.xxhash64("_metadata.file_path"), "_word": F.shiftright(row, 6), "_row": row}
+        )
+        .join(masks, ["_file", "_word"])
+        .filter("getbit(_mask, int(_row & 63)) = 1")
+        .select(*schema.names)
+    )

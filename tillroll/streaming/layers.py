@@ -10,11 +10,10 @@ from tillroll.functions.dates import printed_month
 from tillroll.functions.images import digest
 from tillroll.operators.gold import GOLD_PATHS, spend_by_supermarket_category
 from tillroll.operators.tickets import messages_to_silver, parse_messages
-from tillroll.scaling.joins import Lookup
-from tillroll.sources.layers import SILVER_WITH_ORIGIN, gold_table
+from tillroll.sources.layers import SILVER_WITH_ORIGIN
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.first_seen import for_each_batch_with_firsts
-from tillroll.streaming.queries import append_to, await_all, for_each_batch
+from tillroll.streaming.queries import append_to, await_all, replace_after_each_batch
 
 # How often each layer is written unless the caller says otherwise.
 SILVER_INTERVAL = "5 seconds"
@@ -76,33 +75,28 @@ def start_gold(
     mode: GoldMode = "cumulative",
 ) -> StreamingQuery:
     """Replace gold after each micro-batch: by running totals, or by the ``latest`` batch's own."""
-    gold = gold_table(messages.sparkSession, path)
     tickets = parse_messages(messages, *GOLD_PATHS).select("supermarket", "items")
     if mode == "cumulative":
         totals = spend_by_supermarket_category(tickets)
-        return for_each_batch(totals, gold, gold.replace, interval, "complete")
+        return replace_after_each_batch(totals, path, lambda batch: batch, interval, "complete")
     if mode != "latest":
         raise ValueError(f"unknown gold mode {mode!r}")
-
-    def replace_by_batch(batch: DataFrame, batch_id: int) -> None:
-        gold.replace(spend_by_supermarket_category(batch), batch_id)
-
-    return for_each_batch(tickets, gold, replace_by_batch, interval)
+    return replace_after_each_batch(tickets, path, spend_by_supermarket_category, interval)
 
 
 def start_silver_without_resends(
     messages: DataFrame, path: str, interval: str | None = SILVER_INTERVAL
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append only the first of the messages with identical bytes, however far apart they come.
 
-    Null and empty messages are dropped.
+    Null and empty messages are dropped. The others are kept, resends included, in ``_raw``.
     """
     silver = VersionedTable(messages.sparkSession, path, SILVER_WITH_ORIGIN)
 
-    def append_new(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
-        offsets = Lookup(firsts.select(F.col("first_id").alias("msg_offset")), "msg_offset")
-        silver.append(messages_to_silver(offsets.join(rows, "left_semi")), batch_id)
+    def append_new(new: DataFrame, _: DataFrame, batch_id: int) -> None:
+        silver.append(messages_to_silver(new), batch_id)
 
     filled = messages.filter(F.octet_length("value") > 0)
     digested = filled.withColumn("digest", F.unhex(digest(F.col("value"))))
-    return for_each_batch_with_firsts(digested, "msg_offset", silver, append_new, interval)
+    raw_path = f"{path}/_raw/messages"
+    return for_each_batch_with_firsts(digested, "msg_offset", raw_path, silver, append_new, interval)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.folders import Folder
+from tillroll.sources.plain import store
+from tillroll.sources.tables import FILE_STREAM_OPTIONS
 from tillroll.sources.versioned import VersionedTable
 
 _CHECKPOINT = "_checkpoint"
@@ -50,9 +52,47 @@ def for_each_batch(
     return _start(writer, table.path, interval)
 
 
-def await_all(*queries: StreamingQuery) -> None:
+def replace_after_each_batch(
+    stream: DataFrame,
+    path: str,
+    content: Callable[[DataFrame], DataFrame],
+    interval: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Make ``content(batch)`` the plain table at ``path``. A replayed batch writes the same again."""
+
+    def replace(batch: DataFrame, _: int) -> None:
+        store(content(batch), path)
+
+    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(replace), path, interval)
+
+
+def after_landing(
+    stream: DataFrame,
+    path: str,
+    follow: Callable[[DataFrame], StreamingQuery],
+    interval: str | None,
+) -> list[StreamingQuery]:
+    """Append a stream to a table, and start ``follow`` on that table's own stream.
+
+    The second query can then read light columns as often as it likes, while the source is read once.
+    Its batches have no size limit, so they never divide rows that were landed together.
+    """
+    landing = append_to(stream, path, interval)
+    try:
+        if interval is None:
+            await_all(landing)
+        reader = stream.sparkSession.readStream.schema(stream.schema)
+        landed = reader.option("maxFileAge", FILE_STREAM_OPTIONS["maxFileAge"]).parquet(path)
+        return [landing, follow(landed)]
+    except BaseException:
+        landing.stop()
+        raise
+
+
+def await_all(*jobs: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running = [query for job in jobs for query in (job if isinstance(job, list) else [job])]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -1,28 +1,31 @@
 """Each user's uploads grouped into sittings, whatever the order in which they arrive.
 
 Spark's session windows drop late rows, and counting distinct files in one would keep all digests
-of a shared account, whose sitting never ends, in a single state row. Here the files are kept in a
-table, and each batch recomputes only the sittings that it can have changed.
+of a shared account, whose sitting never ends, in a single state row. Here time is cut into slots as
+long as the gap, so that no pause fits inside one, and the state lists the slots of each user's file.
+A batch is added to the stored sittings beside it, at a cost that does not grow with their length.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.dates import as_instant
 from tillroll.functions.images import digest
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import materialize
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.queries import for_each_batch
+from tillroll.streaming.queries import after_landing, for_each_batch
 
-_FILES = "user_id bigint, uploaded_at timestamp_ntz, digest binary, size_bytes bigint, batch bigint"
-# `first_batch` is the micro-batch that brought a sitting's first file.
+_FILE_SLOTS = "user_id bigint, digest binary, slot bigint"
+# A sitting whose start has moved is retired by a row without measures.
 _SESSIONS = (
     "user_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "uploads bigint, distinct_files bigint, total_bytes bigint, first_batch bigint"
+    "uploads bigint, distinct_files bigint, total_bytes bigint, last_slot bigint"
 )
+_SITTING = ["user_id", "start"]
 
 
 class UploadSessions:
@@ -32,75 +35,120 @@ class UploadSessions:
         self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)
     ) -> None:
         self._gap = gap
-        self._files = VersionedTable(spark, f"{folder}/files", _FILES)
+        self._arrivals_path = f"{folder}/arrivals"
+        self._file_slots = VersionedTable(spark, f"{folder}/file_slots", _FILE_SLOTS)
         self._sessions = VersionedTable(
             spark, f"{folder}/sessions", _SESSIONS, keys=["user_id", "first_at"]
         )
 
-    def start(self, uploads: DataFrame, interval: str | None) -> StreamingQuery:
+    def start(self, uploads: DataFrame, interval: str | None) -> list[StreamingQuery]:
         """Keep the sessions table current from a stream of uploads."""
-        files = uploads.filter("user_id IS NOT NULL").select(
+
+        def follow(files: DataFrame) -> StreamingQuery:
+            # In a stream, the current timestamp is the batch's, and is the same when it is replayed.
+            stamped = files.withColumn("batch", F.current_timestamp())
+            slots_of_files = (
+                stamped.filter("digest IS NOT NULL")
+                .dropDuplicates(["user_id", "digest", "slot"])
+                .groupBy("user_id", "digest")
+                .agg(F.collect_list(F.struct("slot", "batch")).alias("slots"))
+            )
+            both = stamped.unionByName(slots_of_files, allowMissingColumns=True)
+            return for_each_batch(both, self._sessions, self._update, interval, "update")
+
+        arrivals = uploads.filter("user_id IS NOT NULL").select(
             "user_id",
             "uploaded_at",
+            self._slot(F.col("uploaded_at")).alias("slot"),
             F.unhex(digest(F.col("content"))).alias("digest"),
             F.coalesce(F.octet_length("content"), F.lit(0)).alias("size_bytes"),
         )
-        return for_each_batch(files, self._sessions, self._update, interval)
+        return after_landing(arrivals, self._arrivals_path, follow, interval)
 
     def read(self) -> DataFrame:
         """All sittings, open ones included."""
-        return self._sessions.read().filter("uploads IS NOT NULL").drop("first_batch")
+        return self._sessions.read().filter("uploads IS NOT NULL").drop("last_slot")
+
+    def _slot(self, time: Column) -> Column:
+        micros = F.unix_micros(as_instant(time)).cast("decimal(20,0)")
+        width = self._gap // timedelta(microseconds=1)
+        return ((micros - F.pmod(micros, F.lit(width))) / width).cast("bigint")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._files.append(batch.withColumn("batch", F.lit(batch_id)), batch_id)
-        arrived = self._files.read_last()
-        changes = self._changes(arrived) if self._sessions.commits() else self._group(arrived)
-        self._sessions.upsert(changes, batch_id)
+        batch = materialize(batch)
+        first_slot, now = batch.agg(F.min("slot"), F.unix_micros(F.max("batch"))).first()
+        if first_slot is None:
+            return
+        pieces = materialize(self._pieces(batch.filter("slot IS NOT NULL"), first_slot))
 
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        """The sittings that these files touch or precede, regrouped.
+        def slots(fresh: bool) -> Column:
+            return F.filter("slots", lambda own: (F.unix_micros(own["batch"]) == now) == fresh)["slot"]
 
-        A stored sitting whose start has moved comes back without measures, which retires it.
-        """
-        earliest = arrived.groupBy("user_id").agg(F.min("uploaded_at").alias("since"))
-        reopened = materialize(
-            Lookup(earliest, "user_id")
-            .join(self._sessions.read_for(earliest), "inner")
-            .filter(F.col("last_at") + self._gap >= F.col("since"))
-            .select("user_id", "first_at", F.col("first_batch").alias("from_batch"))
+        fresh = batch.select(
+            "user_id", "digest", slots(False).alias("earlier"), F.explode(slots(True)).alias("slot")
+        )
+        self._file_slots.append(fresh, batch_id)
+        sittings = pieces.groupBy(*_SITTING, "last_slot").agg(
+            F.max("last_at").alias("last_at"),
+            *(F.sum(name).alias(name) for name in ("uploads", "total_bytes")),
         )
-        starts = earliest.union(reopened.select("user_id", "first_at"))
-        horizons = Lookup(starts.groupBy("user_id").agg(F.min("since").alias("since")), "user_id")
-        oldest = reopened.agg(F.min("from_batch")).first()[0]
-        recent = arrived if oldest is None else self._files.read_from(oldest)
-        regrouped = self._group(horizons.join(recent, "inner").filter("uploaded_at >= since"))
-        return regrouped.join(reopened, ["user_id", "first_at"], "full")
-
-    def _group(self, files: DataFrame) -> DataFrame:
-        """Files as sittings.
-
-        Time is cut into slots as long as the gap. No pause fits inside a slot, so it is enough to
-        put a user's slots in order, and the calendar bounds those however much they upload.
+        changed = sittings.join(self._distinct_files(pieces, fresh), _SITTING, "left")
+        current = changed.fillna({"distinct_files": 0}).withColumnRenamed("start", "first_at")
+        moved = pieces.filter("slot IS NULL AND first_at != start")
+        retired = moved.select("user_id", "first_at", "last_slot")
+        self._sessions.upsert(current.unionByName(retired, allowMissingColumns=True), batch_id)
+
+    def _pieces(self, files: DataFrame, first_slot: int) -> DataFrame:
+        """The batch's slots and the stored sittings that they touch, with the sitting of each.
+
+        The calendar bounds the pieces of a user, however much they upload.
         """
-        width = f"{int(self._gap.total_seconds())} seconds"
-        slotted = files.withColumn("slot", F.window("uploaded_at", width)["start"])
-        timeline = Window.partitionBy("user_id").orderBy("slot")
-        continues = F.col("opens") <= F.lag("closes").over(timeline) + self._gap
-        slots = (
-            slotted.groupBy("user_id", "slot")
-            .agg(F.min("uploaded_at").alias("opens"), F.max("uploaded_at").alias("closes"))
-            .withColumn("start", F.when(continues, None).otherwise(F.col("opens")))
-            .select("user_id", "slot", F.max("start").over(timeline).alias("first_at"))
+        arrived = files.groupBy("user_id", "slot").agg(
+            F.min("uploaded_at").alias("first_at"),
+            F.max("uploaded_at").alias("last_at"),
+            F.count("*").alias("uploads"),
+            F.sum("size_bytes").alias("total_bytes"),
         )
+        recent = self._sessions.read(where=F.col("last_slot") >= first_slot - 1)
+        timeline = Window.partitionBy("user_id").orderBy("first_at", "slot")
+        reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col("first_at") > reached + self._gap, F.lit(True))
+        sitting = Window.partitionBy(*_SITTING)
         return (
-            Lookup(slots, "user_id", "slot")
-            .join(slotted)
-            .groupBy("user_id", "first_at")
-            .agg(
-                F.max("uploaded_at").alias("last_at"),
-                F.count("*").alias("uploads"),
-                F.count_distinct("digest").alias("distinct_files"),
-                F.sum("size_bytes").alias("total_bytes"),
-                F.min("batch").alias("first_batch"),
+            arrived.unionByName(recent.filter("uploads IS NOT NULL"), allowMissingColumns=True)
+            .withColumn("start", F.when(opens, F.col("first_at")))
+            .withColumn("start", F.max("start").over(timeline))
+            .withColumns(
+                {
+                    "first_slot": self._slot(F.col("start")),
+                    "last_slot": self._slot(F.max("last_at").over(sitting)),
+                    "n_stored": F.count_if(F.isnull("slot")).over(sitting),
+                    "n_arrived": F.count("slot").over(sitting),
+                }
             )
+            .filter("n_arrived > 0")
+        )
+
+    def _distinct_files(self, pieces: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Per sitting: its stored count, plus the files that were in none of its slots before.
+
+        Only where a late upload has joined stored sittings are their files counted anew.
+        """
+
+        def is_inside(slot: Column) -> Column:
+            return slot.between(F.col("first_slot"), F.col("last_slot"))
+
+        def counted(files: DataFrame) -> DataFrame:
+            return files.groupBy(*_SITTING).agg(F.count_distinct("digest"))
+
+        spans = [*_SITTING, "first_slot", "last_slot"]
+        grown, joined = pieces.filter("n_stored < 2"), pieces.filter("n_stored >= 2")
+        placed = Lookup(grown.select(*spans, "slot"), "user_id", "slot").join(fresh, "inner")
+        counts = grown.select(*_SITTING, "distinct_files").union(
+            counted(placed.filter(~F.exists("earlier", is_inside)))
         )
+        if (since := joined.agg(F.min("first_slot")).first()[0]) is not None:
+            files = self._file_slots.read(where=F.col("slot") >= since)
+            own = Lookup(joined.select(*spans).distinct(), "user_id").join(files, "inner")
+            counts = counts.union(counted(own.filter(is_inside(F.col("slot")))))
+        return counts.groupBy(*_SITTING).agg(F.sum("distinct_files").alias("distinct_files"))

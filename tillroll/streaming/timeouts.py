@@ -1,13 +1,13 @@
 """Matching uploads with the extractor's replies, to flag those not answered in time.
 
 A watermarked stream-stream join would silently drop an upload whose clock is behind, and would
-hold back the newest ones for ever once the streams end. Here whatever lacks its other half waits
-in a small table, so every admitted upload gets exactly one outcome.
+hold back the newest ones for ever once the streams end. Here the two halves meet in a streaming
+aggregate by upload, so a batch touches only its own ids and either stream may lag by any amount.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,30 +18,24 @@ from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.queries import for_each_batch
 
 _OUTCOMES = "upload_id bigint, status string, wait_ms bigint"
-_WAITING = "upload_id bigint, uploaded_at timestamp_ntz, replied_at timestamp_ntz, spoke boolean"
+_UNANSWERED = "upload_id bigint, uploaded_at timestamp_ntz"
 
 
 class ExtractionWatch:
     """One final outcome per admitted upload: ``answered``, ``failed`` or ``timeout``.
 
-    A reply is in time from the upload until ``limit`` later. ``disorder`` is how far out of time
-    order either stream may be within itself: an upload stops waiting once the replies have moved
-    that far past its deadline. With ``None``, it waits until :meth:`close`. One stream may lag
-    behind the other by any amount.
+    A reply is in time from the upload until ``limit`` later. The outcome is written as soon as both
+    have been delivered. Since a timely reply may be delivered late, an upload without any is only
+    :meth:`overdue` while the streams run, and times out at :meth:`close`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        limit: timedelta = timedelta(minutes=5),
-        disorder: timedelta | None = timedelta(hours=6),
+        self, spark: SparkSession, folder: str, limit: timedelta = timedelta(minutes=5)
     ) -> None:
         self._limit = limit
-        self._disorder = disorder
         self._decided = VersionedTable(spark, f"{folder}/outcomes", _OUTCOMES)
         self._given_up = VersionedTable(spark, f"{folder}/outcomes_at_close", _OUTCOMES)
-        self.waiting = VersionedTable(spark, f"{folder}/waiting", _WAITING)
+        self._came_first = VersionedTable(spark, f"{folder}/ahead_of_reply", _UNANSWERED)
 
     @property
     def closed(self) -> bool:
@@ -53,42 +47,40 @@ class ExtractionWatch:
         if self.closed:
             raise RuntimeError("this watch has been closed; start a new one in another folder")
         asked = uploads.filter(is_admitted(F.col("filename"), F.col("content")))
+        answers = replies.select("upload_id", "replied_at", F.isnotnull("reply").alias("spoke"))
         events = asked.select("upload_id", "uploaded_at").unionByName(
-            replies.select("upload_id", "replied_at", F.col("reply").isNotNull().alias("spoke")),
-            allowMissingColumns=True,
+            answers, allowMissingColumns=True
         )
-        return for_each_batch(events, self.waiting, self._match, interval)
+        halves = (F.max(name).alias(name) for name in ("uploaded_at", "replied_at", "spoke"))
+        paired = events.dropDuplicates().groupBy("upload_id").agg(*halves)
+        return for_each_batch(paired, self._came_first, self._record, interval, "update")
+
+    def waiting(self) -> DataFrame:
+        """The uploads that have no outcome yet."""
+        return self._came_first.read().join(self.outcomes(), "upload_id", "left_anti")
+
+    def overdue(self, now: datetime) -> DataFrame:
+        """The waiting uploads whose time is up at ``now``, in UTC."""
+        deadline = F.col("uploaded_at") + self._limit
+        return self.waiting().filter(deadline < F.lit(now.isoformat()).cast("timestamp_ntz"))
 
     def close(self) -> None:
         """Time out the uploads that still wait. Call it after both streams have ended for good."""
-        if self._decided.mark != self.waiting.mark:
+        if self._decided.mark != self._came_first.mark:
             raise RuntimeError("the last batch was interrupted; run the stream again first")
-        unanswered = self.waiting.read().filter("uploaded_at IS NOT NULL")
-        self._given_up.replace(self._with_outcome(unanswered))
+        if not self.closed:
+            timed_out = {"status": F.lit("timeout"), "wait_ms": F.lit(None)}
+            self._given_up.append(self.waiting().withColumns(timed_out))
 
     def outcomes(self) -> DataFrame:
         """The outcomes written so far. ``wait_ms`` is null for a timeout."""
         return self._decided.read().union(self._given_up.read())
 
-    def _match(self, events: DataFrame, batch_id: int) -> None:
-        halves = (F.max(name).alias(name) for name in ("uploaded_at", "replied_at", "spoke"))
-        paired = events.unionByName(self.waiting.read()).groupBy("upload_id").agg(*halves)
-        with cached(paired):
-            settled = F.col("uploaded_at").isNotNull() & F.col("replied_at").isNotNull()
-            if self._disorder is not None:
-                settled = F.coalesce(settled | self._hopeless(paired), F.lit(False))
-            decided = paired.filter(settled).filter("uploaded_at IS NOT NULL")
-            self._decided.append(self._with_outcome(decided), batch_id)
-            self.waiting.replace(paired.filter(~settled), batch_id)
-
-    def _hopeless(self, paired: DataFrame) -> Column:
-        """Whether the other stream has moved so far on that no partner can still be in time."""
-        slack = F.lit(self._limit + self._disorder)
-
-        def overtaken(own_time: str, other_time: str) -> Column:
-            return F.col(own_time) + slack < paired.agg(F.max(other_time)).scalar()
-
-        return overtaken("uploaded_at", "replied_at") | overtaken("replied_at", "uploaded_at")
+    def _record(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed.filter("uploaded_at IS NOT NULL")) as uploads:
+            answered = F.col("replied_at").isNotNull()
+            self._decided.append(self._with_outcome(uploads.filter(answered)), batch_id)
+            self._came_first.append(uploads.filter(~answered), batch_id)
 
     def _with_outcome(self, uploads: DataFrame) -> DataFrame:
         wait = seconds_between(F.col("uploaded_at"), F.col("replied_at"))

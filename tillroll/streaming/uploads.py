@@ -5,25 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.images import digest, is_admitted
-from tillroll.jobs.ingest import RAW_REPLIES, Models, ticket_messages
-from tillroll.operators.images import read_uploads
+from tillroll.jobs.ingest import ARCHIVE, RAW_REPLIES, Models, ticket_messages
+from tillroll.operators.images import archive_entries, read_uploads
 from tillroll.operators.replies import read_replies
 from tillroll.operators.tickets import MESSAGE_KEY, to_silver
 from tillroll.scaling.joins import Lookup
 from tillroll.schemas import SILVER
+from tillroll.sources.tables import read_parquet
 from tillroll.sources.topics import Topic
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.first_seen import for_each_batch_with_firsts
 
 
 class UploadIngest:
-    """The tables ``raw_replies``, ``tickets`` and ``statuses`` in a folder, and their stream.
+    """The tables ``images``, ``raw_replies``, ``tickets`` and ``statuses``, and their stream.
 
-    An upload's status is ``rejected`` if it is not admitted, ``duplicate`` if an earlier admitted
-    upload had the same bytes, and otherwise ``extracted`` or ``failed``.
+    Every upload is archived before anything is decided about it. Its status is ``rejected`` if it
+    is not admitted, ``duplicate`` if an earlier admitted upload had the same bytes, and otherwise
+    ``extracted`` or ``failed``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._images_path = spark, f"{folder}/images"
         self.raw_replies = VersionedTable(spark, f"{folder}/raw_replies", RAW_REPLIES)
         self.tickets = VersionedTable(spark, f"{folder}/tickets", f"upload_id bigint, {SILVER}")
         self.statuses = VersionedTable(
@@ -39,15 +42,13 @@ class UploadIngest:
         interval: str | None,
         topic: Topic | None = None,
         key: str | None = MESSAGE_KEY,
-    ) -> StreamingQuery:
+    ) -> list[StreamingQuery]:
         """Ingest a stream of uploads. The extractor is asked about new admitted files only.
 
         With a ``topic``, the extracted tickets are also categorised and published.
         """
 
-        def handle(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
-            traced = Lookup(firsts, "digest").join(rows)
-            new = traced.filter("upload_id = first_id")
+        def handle(new: DataFrame, traced: DataFrame, batch_id: int) -> None:
             # Once the replies are stored, a replay of this batch reads them instead of asking.
             self.raw_replies.append(read_uploads(new, models.converter, models.extractor), batch_id)
             usable = read_replies(self.raw_replies.read_last()).filter("outcome = 'ok'")
@@ -58,8 +59,34 @@ class UploadIngest:
             self.statuses.append(_statuses(traced, self.tickets.read_last()), batch_id)
 
         admitted = is_admitted(F.col("filename"), F.col("content"))
-        digested = uploads.withColumn("digest", F.when(admitted, F.unhex(digest(F.col("content")))))
-        return for_each_batch_with_firsts(digested, "upload_id", self.statuses, handle, interval)
+        archived = archive_entries(uploads, "uploaded_at").withColumn(
+            "digest", F.when(admitted, F.unhex("image_id"))
+        )
+        return for_each_batch_with_firsts(
+            archived, "upload_id", self._images_path, self.statuses, handle, interval
+        )
+
+    def archive(self) -> DataFrame:
+        """Every upload that has content, byte for byte, with its name and metadata."""
+        return read_parquet(self._spark, self._images_path, ARCHIVE).filter("content IS NOT NULL")
+
+    def trace_readings(self) -> DataFrame:
+        """Each archived file's size and digest, the upload that it was ``read_as``, and that reply's.
+
+        Only digests are shuffled. ``read_as`` is null for a file that was not admitted.
+        """
+        content, reply = F.col("content"), F.col("reply")
+        files = self.archive().select(
+            "upload_id",
+            "filename",
+            F.octet_length(content).cast("bigint").alias("size_bytes"),
+            digest(content).alias("sha256"),
+        )
+        read_as = F.when(F.col("status") != "rejected", F.coalesce("duplicate_of", "upload_id"))
+        origins = self.statuses.read().select("upload_id", read_as.alias("read_as"))
+        replies = self.raw_replies.read().select("upload_id", digest(reply.cast("binary")))
+        traced = Lookup(replies.toDF("read_as", "reply_sha256"), "read_as").join(origins)
+        return files.join(traced, "upload_id", "left")
 
 
 def _statuses(traced: DataFrame, tickets: DataFrame) -> DataFrame:
