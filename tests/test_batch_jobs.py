@@ -198,11 +198,13 @@ def test_monthly_gold_merges_a_lagging_partition_exactly_once(spark, tmp_path, m
         ("compact_silver_by_month", ""),
     ],
 )
-def test_replaced_tables_are_plain_parquet_and_do_not_grow(spark, tmp_path, sample_dir, name, folder):
+def test_replaced_tables_are_plain_parquet_and_do_not_grow(
+    spark, tmp_path, sample_dir, name, folder
+):
     sizes = set()
     for _ in range(3):
         plans.catalog()[name](spark, sample_dir("sf0.001"), str(tmp_path))
         by_spark = spark.read.parquet(str(tmp_path / folder)).count()
-        by_pandas = len(pd.read_parquet(tmp_path / folder, columns=["supermarket"]))
+        by_pandas = len(pd.read_parquet(tmp_path / folder))
         sizes.add((by_spark, by_pandas, len(list((tmp_path / folder).rglob("*.parquet")))))
     assert len(sizes) == 1 and by_spark == by_pandas > 0

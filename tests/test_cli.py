@@ -47,7 +47,8 @@ def test_from_images_to_exports(spark, tmp_path, ingest):
 
 def test_a_new_photo_under_an_old_name_is_archived_and_published(spark, tmp_path):
     (tmp_path / "images").mkdir()
-    command = f"ingest @images --tables @raw --topic @topic --no-convert --connect {__name__}:connect"
+    command = "ingest @images --tables @raw --topic @topic --no-convert"
+    command += f" --connect {__name__}:connect"
     for total in (1, 2, 2):
         (tmp_path / "images" / "IMG_0001.jpg").write_bytes(JPEG + b'{"total": %d}' % total)
         main([word.replace("@", f"{tmp_path}/") for word in command.split()], spark)

@@ -41,7 +41,9 @@ def test_money_has_four_places_and_takes_halves_away_from_zero(check):
 
 def test_an_exponent_may_have_any_size(check):
     check(amounts.number, {"1e-1000": 0.0, "0e99999999999": 0.0, "25e-0000001": 2.5})
-    check(amounts.money, {"0e50": 0, "1e-99999999999": 0, "1e1000": None, "5e-5": Decimal("0.0001")})
+    check(
+        amounts.money, {"0e50": 0, "1e-99999999999": 0, "1e1000": None, "5e-5": Decimal("0.0001")}
+    )
 
 
 def test_lenient_numbers(check):

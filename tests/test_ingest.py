@@ -227,7 +227,8 @@ def test_the_upload_stream_never_shuffles_image_bytes(spark, tmp_path, uploads,
     (plan,) = plans
     assert "content" in plan and not re.search(r"\bExchange|InMemoryRelation", plan)
     assert tuples(job.raw_replies.read(), "upload_id") == [(1,), (2,), (5,), (6,), (7,)]
-    assert tuples(job.archive(), "upload_id", "content") == tuples(uploads, "upload_id", "content")[:7]
+    files = tuples(uploads.dropna(subset="content"), "upload_id", "content")
+    assert tuples(job.archive(), "upload_id", "content") == files
 
 
 def test_the_archive_takes_any_bytes_once(spark, tmp_path):

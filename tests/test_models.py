@@ -118,7 +118,9 @@ def test_users_who_bought_nearly_everything_get_what_is_left(spark, awkward_dir,
     assert_valid_suggestions(rows, purchases(awkward_dir)[0])
 
 
-def test_any_number_of_tastes_and_any_division_of_the_search(spark, tmp_path, sample_dir, monkeypatch):
+def test_any_number_of_tastes_and_any_division_of_the_search(
+    spark, tmp_path, sample_dir, monkeypatch
+):
     data = DataFolder(spark, sample_dir("sf0.01"))
     tables = data.read("receipt_uploads"), data.read("extractor_replies")
     earlier, _ = recommendations.split_purchases(*tables, learning.HOLDOUT_FROM)

@@ -174,7 +174,9 @@ def test_an_endless_sitting_costs_each_batch_the_same(spark, tmp_path, configure
     try:
         for batch in range(n_batches):
             rows = [upload(50 * batch + n, b"%d" % (25 * batch + n), 10 * batch) for n in range(50)]
-            deliver(table(spark, "receipt_uploads", rows).coalesce(1), f"{tmp_path}/inbox", str(batch))
+            deliver(
+                table(spark, "receipt_uploads", rows).coalesce(1), f"{tmp_path}/inbox", str(batch)
+            )
             for query in queries:
                 query.processAllAvailable()
     finally:

@@ -25,7 +25,9 @@ PLANS = plans.catalog()
 
 def movement(movement_id: int, day: int | None, amount: float, sector: str) -> dict:
     booked_on = day and date(2024, 2, day)
-    return dict(movement_id=movement_id, user_id=1, booked_on=booked_on, amount=amount, sector=sector)
+    return dict(
+        movement_id=movement_id, user_id=1, booked_on=booked_on, amount=amount, sector=sector
+    )
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,11 @@ def folder(tmp_path_factory) -> str:
         (
             "gold_listing",
             "supermarket category total_spent num_items",
-            [("Luna", "Panadería", None, 1), ("Sol", "Fruta", 5.5, 2), ("Sol", "Panadería", 1.0, 1)],
+            [
+                ("Luna", "Panadería", None, 1),
+                ("Sol", "Fruta", 5.5, 2),
+                ("Sol", "Panadería", 1.0, 1),
+            ],
         ),
         (
             "publish_gold",
@@ -121,7 +127,9 @@ def test_nothing_is_due_after_the_year_9999(spark, tmp_path):
     folder = write_data_folder(
         tmp_path,
         receipt_uploads=map(upload, range(3)),
-        extractor_replies=[reply(n, {"date": day, "items": [line("Pan")]}) for n, day in enumerate(days)],
+        extractor_replies=[
+            reply(n, {"date": day, "items": [line("Pan")]}) for n, day in enumerate(days)
+        ],
     )
     found = tuples(PLANS["repurchase_intervals"](spark, folder), "last_bought", "next_due")
     assert found == [(date(9999, 1, 1), None)]

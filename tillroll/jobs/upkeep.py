@@ -19,7 +19,7 @@ from tillroll.scaling.concurrency import concurrently
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import cached, materialize
 from tillroll.schemas import TICKET_FIELDS
-from tillroll.sources.layers import read_bronze
+from tillroll.sources.layers import UNDATED, read_bronze, read_monthly_silver
 from tillroll.sources.plain import store
 
 # Tickets carry no id; these four fields together stand for one paper receipt.
@@ -60,8 +60,10 @@ def compact_by_month(silver: DataFrame, path: str, nested: bool = False) -> Data
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. With ``nested``, the lists are decoded once
     and for all, so that reports parse no JSON; text that is no list then becomes null.
     """
-    by_month = silver.withColumn("month", printed_month(F.col("date"))).hint("rebalance", "month")
-    return store(decode_silver(by_month) if nested else by_month, path, partition_by=["month"])
+    month = F.coalesce(printed_month(F.col("date")), F.lit(UNDATED))
+    by_month = silver.withColumn("month", month).hint("rebalance", "month")
+    store(decode_silver(by_month) if nested else by_month, path, partition_by=["month"])
+    return read_monthly_silver(silver.sparkSession, path, nested)
 
 
 def deduplicate(silver: DataFrame, path: str) -> DataFrame:

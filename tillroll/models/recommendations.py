@@ -1,10 +1,10 @@
 """Which products to suggest to each user, learnt from what all users bought.
 
-Non-negative implicit ALS describes users and products by a few *tastes*, and a product's score for a
-user is the dot product of theirs. No score exceeds the product of the two vectors' lengths. So users
-read the products from the longest vector down, and stop once no later one can beat what they have
-(Teflioudi et al., "LEMP: fast retrieval of large entries in a matrix product", 2015). That is exact,
-and since few products are popular, most are never scored.
+Non-negative implicit ALS describes users and products by a few *tastes*, and a product's score for
+a user is the dot product of theirs. No score exceeds the product of the two vectors' lengths. So
+users read the products from the longest vector down, and stop once no later one can beat what they
+have (Teflioudi et al., "LEMP: fast retrieval of large entries in a matrix product", 2015). That is
+exact, and since few products are popular, most are never scored.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,7 @@ def split_purchases(
 
 
 def train(purchases: DataFrame, folder: str, tastes: int = 8, seed: int = 42) -> TasteModel:
-    """Learn so many tastes from distinct purchases, and save the tables ``users`` and ``products``."""
+    """Learn so many tastes from distinct purchases, and save ``users`` and ``products``."""
     spark = purchases.sparkSession
     users, products, count = concurrently(
         spark,
@@ -94,7 +94,8 @@ def suggest(model: TasteModel, purchases: DataFrame, places: int = 5) -> DataFra
     """For each user, the best ``places`` products that they have not bought, or all there are."""
     products = model.products.select("product_name", F.col("tastes").alias("weights"))
     longest_first = [F.desc(_dot("weights", "weights")), F.asc("product_name")]
-    catalogue = Lookup(ranked(products, longest_first).withColumnRenamed("position", "place"), "place")
+    placed = ranked(products, longest_first).withColumnRenamed("position", "place")
+    catalogue = Lookup(placed, "place")
     n_products = catalogue.table.count()
 
     depth = F.least(F.col("purchases") + places + _FIRST_DEPTH, F.lit(n_products))
@@ -164,7 +165,7 @@ def _scores(readers: DataFrame, catalogue: Lookup) -> DataFrame:
 def _still_reading(
     readers: DataFrame, catalogue: Lookup, last_placed: DataFrame, n_products: int
 ) -> DataFrame:
-    """The readers for whom the next product is long enough to earn a place, with their new depth."""
+    """The readers for whom the next product could still earn a place, with their new depth."""
     most = F.sqrt(_dot("tastes", "tastes") * _dot("weights", "weights"))
     depth = F.least(F.col("depth") * _DEEPENING, F.lit(n_products))
     return (

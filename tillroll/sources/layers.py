@@ -1,6 +1,7 @@
 """The bronze, silver and gold layers. A layer that is missing or empty has no rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.sources.plain import load
@@ -9,6 +10,8 @@ from tillroll.sources.versioned import VersionedTable
 
 # Silver rows that came from the topic also say which message they were.
 SILVER_WITH_ORIGIN = f"msg_offset bigint, sent_at timestamp_ntz, {schemas.SILVER}"
+# The month folder of tickets without a valid date. Arrow cannot read a null partition into pandas.
+UNDATED = "undated"
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -22,8 +25,9 @@ def read_silver(spark: SparkSession, path: str, with_origin: bool = False) -> Da
 
 
 def read_monthly_silver(spark: SparkSession, path: str, nested: bool = False) -> DataFrame:
-    """Compacted silver, with one folder per printed ``month`` and one for undated tickets."""
-    return load(spark, path, f"{schemas.NESTED_SILVER if nested else schemas.SILVER}, month string")
+    """Compacted silver, with a folder per printed ``month``, which is null for undated tickets."""
+    rows = load(spark, path, f"{schemas.NESTED_SILVER if nested else schemas.SILVER}, month string")
+    return rows.withColumn("month", F.nullif("month", F.lit(UNDATED)))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tillroll.sources.plain import load
 from tillroll.sources.tables import deliver, empty_table, scanned_bytes
 
 # So many marked writes are merged into one, so many of those again, and so on. The folders then
-# grow with the logarithm of the batches. Appended rows stay where they are once they are this large.
+# grow with the logarithm of the batches. Appended rows stay put once they are this large.
 MERGE_FAN_IN = 8
 _MAX_MERGED_BYTES = 16 << 30
 

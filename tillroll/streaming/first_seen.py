@@ -3,7 +3,8 @@
 ``dropDuplicates`` keeps an arbitrary row of a batch, cannot say which row a copy repeats, and
 shuffles the payloads. Here one query lands the rows with their digests in a raw table. A second
 streams only that table's ids and digests, keeps an aggregate per digest as its state, and then
-fetches the new rows from the files in which they lie. No payload is hashed twice, cached or shuffled.
+fetches the new rows from the files in which they lie. No payload is hashed twice, cached or
+shuffled.
 """
 
 from collections.abc import Callable

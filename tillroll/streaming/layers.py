@@ -98,5 +98,5 @@ def start_silver_without_resends(
 
     filled = messages.filter(F.octet_length("value") > 0)
     digested = filled.withColumn("digest", F.unhex(digest(F.col("value"))))
-    raw_path = f"{path}/_raw/messages"
-    return for_each_batch_with_firsts(digested, "msg_offset", raw_path, silver, append_new, interval)
+    raw = f"{path}/_raw/messages"
+    return for_each_batch_with_firsts(digested, "msg_offset", raw, silver, append_new, interval)

@@ -59,7 +59,7 @@ def replace_after_each_batch(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Make ``content(batch)`` the plain table at ``path``. A replayed batch writes the same again."""
+    """Make ``content(batch)`` the plain table at ``path``. A replayed batch writes the same."""
 
     def replace(batch: DataFrame, _: int) -> None:
         store(content(batch), path)
@@ -75,8 +75,8 @@ def after_landing(
 ) -> list[StreamingQuery]:
     """Append a stream to a table, and start ``follow`` on that table's own stream.
 
-    The second query can then read light columns as often as it likes, while the source is read once.
-    Its batches have no size limit, so they never divide rows that were landed together.
+    The second query can then read light columns as often as it likes, while the source is read
+    once. Its batches have no size limit, so they never divide rows that were landed together.
     """
     landing = append_to(stream, path, interval)
     try:

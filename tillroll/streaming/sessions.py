@@ -2,8 +2,9 @@
 
 Spark's session windows drop late rows, and counting distinct files in one would keep all digests
 of a shared account, whose sitting never ends, in a single state row. Here time is cut into slots as
-long as the gap, so that no pause fits inside one, and the state lists the slots of each user's file.
-A batch is added to the stored sittings beside it, at a cost that does not grow with their length.
+long as the gap, so that no pause fits inside one, and the state lists the slots of each user's
+file. A batch is added to the stored sittings beside it, at a cost that does not grow with their
+length.
 """
 
 from datetime import timedelta
@@ -45,7 +46,7 @@ class UploadSessions:
         """Keep the sessions table current from a stream of uploads."""
 
         def follow(files: DataFrame) -> StreamingQuery:
-            # In a stream, the current timestamp is the batch's, and is the same when it is replayed.
+            # In a stream, the current timestamp is the batch's, also when that is replayed.
             stamped = files.withColumn("batch", F.current_timestamp())
             slots_of_files = (
                 stamped.filter("digest IS NOT NULL")
@@ -82,7 +83,8 @@ class UploadSessions:
         pieces = materialize(self._pieces(batch.filter("slot IS NOT NULL"), first_slot))
 
         def slots(fresh: bool) -> Column:
-            return F.filter("slots", lambda own: (F.unix_micros(own["batch"]) == now) == fresh)["slot"]
+            chosen = F.filter("slots", lambda own: (F.unix_micros(own["batch"]) == now) == fresh)
+            return chosen["slot"]
 
         fresh = batch.select(
             "user_id", "digest", slots(False).alias("earlier"), F.explode(slots(True)).alias("slot")

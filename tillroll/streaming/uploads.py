@@ -71,7 +71,7 @@ class UploadIngest:
         return read_parquet(self._spark, self._images_path, ARCHIVE).filter("content IS NOT NULL")
 
     def trace_readings(self) -> DataFrame:
-        """Each archived file's size and digest, the upload that it was ``read_as``, and that reply's.
+        """Each archived file with the upload that it was ``read_as``, and that one's reply.
 
         Only digests are shuffled. ``read_as`` is null for a file that was not admitted.
         """
