@@ -33,7 +33,9 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark, either_way):
     leaks = [edited(random, item, number % 7) for number, item in enumerate(items)]
     texts = [f"{prose(random, 9 * n)} {leak} {prose(random, 30)}" for n, leak in enumerate(leaks)]
     texts += [prose(random, 300) for _ in range(30)]
-    found = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = flag_contamination(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    )
 
     expected = [(number, False, None, 0.0) for number in range(len(texts))]
     for number, item in enumerate(map(plain_words, items)):
@@ -45,7 +47,8 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark, either_way):
 def test_odd_documents_and_items(spark):
     random = Random(2)
     item, essay, before = prose(random, 30), prose(random, 500), prose(random, 80_000)
-    items = [(8, item), (7, item), (None, essay), (1, None), (2, ""), (3, "the"), (4, "Où est Léa ?")]
+    items = [(8, item), (7, item), (None, essay), (1, None), (2, ""), (3, "the")]
+    items.append((4, "Où est Léa ?"))
     rows = [
         (1, f"{before} {item}"),
         *[(2, item.upper().replace(" ", " —\n"))] * 200,

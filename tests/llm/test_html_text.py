@@ -14,6 +14,7 @@ from tests.llm.builders import assert_clashes_kept, pages, prose, sample_rows, w
 from tillroll.llm.html_text import extract_main_text, main_text
 from tillroll.llm.queries import page_texts
 
+SOUP = "<p> </p> <div> </div> <td> <a> <h1> < > & ' <!-- <![ x. \n".split(" ")
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>Latest news, and more</a></ul>"
 # Each layout has the article's headline and body, and other running text where it says {other}.
 LAYOUTS = {
@@ -24,8 +25,9 @@ LAYOUTS = {
         "<form><label>{other}</label><input><button>Send</button></form>"
     ),
     "named divisions": (
-        "<body class='has-sidebar'><div id='header'>{other}</div><div class='cookieBar'>{other}</div>"
-        "<div class='post'>{headline}<div class='text'>{body}<div class='ad-slot'>{other}</div></div>"
+        "<body class='has-sidebar'><div id='header'>{other}</div>"
+        "<div class='cookieBar'>{other}</div><div class='post'>{headline}"
+        "<div class='text'>{body}<div class='ad-slot'>{other}</div></div>"
         "</div><div class='sidebar'><p>{other}</p></div><div class='comment-7'><p>{other}</p></div>"
     ),
     "meaningless names": (
@@ -35,8 +37,8 @@ LAYOUTS = {
         + "</div></div><div class='y'>{other}</div>"
     ),
     "no names": (
-        "<div><div>{links}</div></div><div><div>{headline}{body}</div><div><p>{other}</p></div></div>"
-        "<div>" + "<div><p>{other}</p></div>" * 6 + "</div><div>{other}</div>"
+        "<div><div>{links}</div></div><div><div>{headline}{body}</div><div><p>{other}</p></div>"
+        "</div><div>" + "<div><p>{other}</p></div>" * 6 + "</div><div>{other}</div>"
     ),
     "table": (
         "<table><tr><td colspan=3>Our site<tr><td>{links}<td>{headline}{body}<td><p>{other}</p>"
@@ -64,8 +66,8 @@ def test_the_article_and_nothing_else(layout, seed):
     page = LAYOUTS[layout].format(
         headline="<h1>Big news</h1>", body=body, links=LINKS, other=prose(random, 35)
     )
-    blocks = ["Big news", first, "Yes.", "Part two", f"{second} See", "one", "two", "Said so", third]
-    assert main_text(page).split("\n") == blocks
+    blocks = ["Big news", first, "Yes.", "Part two", f"{second} See", "one", "two", "Said so"]
+    assert main_text(page).split("\n") == [*blocks, third]
 
 
 @pytest.mark.parametrize(
@@ -86,7 +88,7 @@ def test_markup_details(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <a> <h1> < > & ' <!-- <![ x. \n".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -94,7 +96,8 @@ def test_any_tag_soup_gives_trimmed_lines(parts):
 
 def test_odd_rows(spark):
     lines = [prose(Random(number), 50) for number in range(8000)]
-    rows = [(1, None, None), (None, "u", ""), *[(2, "u", "<p>😀</p>")] * 2, (3, "u", "<p>".join(lines))]
+    rows = [(1, None, None), (None, "u", ""), *[(2, "u", "<p>😀</p>")] * 2]
+    rows.append((3, "u", "<p>".join(lines)))
     found = extract_main_text(with_clashes(pages(spark, rows))).collect()
     expected = [(1, ""), (None, ""), (2, "😀"), (2, "😀"), (3, "\n".join(lines))]
     assert_same_rows(

@@ -30,7 +30,9 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
     hidden = [(key, text, "secret" if is_held_out(key) else lang) for key, text, lang in rows]
     documents(spark, hidden).write.parquet(f"{tmp_path}/documents.parquet")
     found = {row.doc_id: row for row in document_languages(spark, str(tmp_path)).collect()}
-    assert all(row.held_out == is_held_out(key) and 0 < row.score <= 1 for key, row in found.items())
+    assert all(
+        row.held_out == is_held_out(key) and 0 < row.score <= 1 for key, row in found.items()
+    )
     right = [found[key].lang_pred == lang for key, _, lang in rows if is_held_out(key)]
     assert len(found) == len(rows) and np.mean(right) > 0.98
 

@@ -46,7 +46,8 @@ def test_the_filters_lose_no_match(spark, percent):
     random = Random(1)
     notices = [edited(random, text, random.randrange(3)) for _, text in TEMPLATES * 4]
     texts = [f"{prose(random, random.randrange(150))} {own} {prose(random, 20)}" for own in notices]
-    texts += [None, "", "mit", "license", "MIT\n_License mit license", "MIT Licenseé", "mit\xa0license"]
+    texts += [None, "", "mit", "license", "MIT\n_License mit license"]
+    texts += ["MIT Licenseé", "mit\xa0license"]
     texts.append(prose(random, 50_000) + " general-public-LICENSE")
     rows = [(number % 100 or None, text) for number, text in enumerate(texts)] + [(1, texts[1])]
     found = scan_licenses(with_clashes(documents(spark, rows)), containment=percent / 100)

@@ -103,7 +103,8 @@ def test_any_examples_are_placed_completely_within_any_limits(examples, limits):
     prompts, answers = np.array(examples).T
     placed, losses, used = Counter(), Counter(), defaultdict(lambda: np.zeros(3))
     for piece in place_examples(prompts + answers, prompts, limits):
-        assert piece.length and (piece.start, piece.offset) == (placed[piece.example], used[piece.sequence][0])
+        assert piece.length and piece.start == placed[piece.example]
+        assert piece.offset == used[piece.sequence][0]
         placed[piece.example] += piece.length
         losses[piece.example] += piece.loss_tokens
         used[piece.sequence] += (piece.length, 1, piece.loss_tokens)

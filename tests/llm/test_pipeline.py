@@ -37,7 +37,9 @@ def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, tmp_path):
     docs = write_corpus(spark, tmp_path, [*rows, rows[4]], [item])
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     assert [[key for (key,) in tuples(stage, "doc_id")] for stage in stages] == [
         sorted([*range(30), 4, 33, 34, 35, 36]),

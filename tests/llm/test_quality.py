@@ -32,11 +32,12 @@ def references(spark):
 
 def test_measures_equal_plain_counting(spark, references):
     random = Random(2)
-    parts = ["a", "a", "a", "b#", "😀<", " ", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\xa0", "\x1c"]
+    parts = [*"aaa    \n\t\x0b\xa0\x1c", "b#", "😀<", "\r\n"]
     texts = ["".join(random.choices(parts, k=random.randrange(200))) for _ in range(60)]
     texts += [" ".join(random.choices("ab", k=size)) for size in range(5, 60)]
     long_text = prose(random, 100_000)
-    texts += [None, "", " \n \n", "w " * 8, "w " * 9, "x\n\nx\n x", long_text + " " + long_text[:999]]
+    texts += [None, "", " \n \n", "w " * 8, "w " * 9, "x\n\nx\n x"]
+    texts.append(f"{long_text} {long_text[:999]}")
     rows = [(number % 50 or None, text, "en") for number, text in enumerate(texts + texts[:3])]
     found = assess_quality(with_clashes(documents(spark, rows)), references).collect()
     measured = [(row.doc_id, *(row[name] for name in BASE)) for row in found]

@@ -36,12 +36,15 @@ def awkward_corpus(window: int) -> list[tuple]:
     for _ in range(40):
         start = random.randrange(300)
         shared = passage[start : start + window + random.randrange(-3, 40)]
-        texts.append(prose(random, random.randrange(9)) + shared + prose(random, random.randrange(9)))
+        texts.append(
+            prose(random, random.randrange(9)) + shared + prose(random, random.randrange(9))
+        )
     texts += ["".join(random.choices("ab\0é", k=random.randrange(90))) for _ in range(40)]
     texts += ["z" * (window + 1), "y" * window, "ping pong " * 99, "", None, None, "tiny", "tiny"]
     texts += [prose(random, 20_000) + passage + prose(random, 9), *[texts[2]] * 30]
     rows = list(zip(random.sample(range(-50, 1000), len(texts)), texts))
-    return rows + [rows[0], (rows[1][0], texts[7] + "!"), (None, texts[9]), (None, passage[::-1] * 2)]
+    rows += [rows[0], (rows[1][0], texts[7] + "!")]
+    return rows + [(None, texts[9]), (None, passage[::-1] * 2)]
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -80,7 +83,9 @@ def test_the_sample_documents(spark, sample_dir):
     expected = []
     for doc_id, spans, kept in without_repeats(rows, 200, keep_first=False):
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest())
+        )
     assert_same_rows(repeated_passages(spark, sample_dir("sf0.001")).collect(), expected)
 
 

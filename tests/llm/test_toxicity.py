@@ -77,7 +77,7 @@ def test_labels_teach_new_terms_and_innocent_neighbours(spark):
 def test_empty_tables(spark):
     docs, nothing = documents(spark, [(1, "idiot")]), documents(spark, [])
     untaught = train_toxicity(nothing, labels(spark, []))
-    assert score_toxicity(docs, untaught).collect() == score_toxicity(docs, lexicon_model()).collect()
+    assert score_toxicity(docs, untaught).first() == score_toxicity(docs, lexicon_model()).first()
     assert score_toxicity(nothing, untaught).collect() == []
 
 
@@ -93,7 +93,9 @@ def test_held_out_accuracy(spark, sample_dir):
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.builds(Term, st.text("abc", min_size=1, max_size=6), st.integers(0, 2), st.booleans())),
+    st.lists(
+        st.builds(Term, st.text("abc", min_size=1, max_size=6), st.integers(0, 2), st.booleans())
+    ),
     st.lists(st.text("abcd", max_size=8)),
 )
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):

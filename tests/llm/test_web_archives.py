@@ -38,7 +38,9 @@ def foreign_package(folder, index_name="index.cdx", warc_method=zipfile.ZIP_STOR
     index = f"!meta 0 {{}}\ncom,example)/ 20250101000000 {json.dumps(entry)}\n".encode()
     with zipfile.ZipFile(folder / f"{index_name}.wacz", "w", zipfile.ZIP_DEFLATED) as package:
         package.writestr("archive/a.warc", FOREIGN_RECORD, warc_method)
-        package.writestr(f"indexes/{index_name}", gzip.compress(index) if "gz" in index_name else index)
+        package.writestr(
+            f"indexes/{index_name}", gzip.compress(index) if "gz" in index_name else index
+        )
 
 
 def test_odd_pages_come_back_as_they_were(spark, tmp_path, either_way):

@@ -19,7 +19,9 @@ INSULTS = (
 ).split()
 
 # Words near a term that tell how it is used, and what they multiply its weight by.
-_REPORTING = set(b"called calling calls insult phrase quote quoted said says slur term word".split())
+_REPORTING = set(
+    b"called calling calls insult phrase quote quoted said says slur term word".split()
+)
 _NEGATING = set(b"aren isn never not wasn weren".split())
 _ADDRESSING = set(b"u ur you your youre yourself".split())
 _QUOTED, _REPORTED, _NEGATED, _ADDRESSED = 0.05, 0.1, 0.1, 1.5

@@ -2,8 +2,9 @@
 
 A row per fingerprint, counted and joined back, would shuffle many times the corpus. Here the texts
 are dealt into blocks by their digests. A block sends each hash bucket one row with its distinct
-fingerprints in that bucket, packed at four bytes each, and gets their counts back in the same order.
-Blocks and rows depend only on the corpus's content, so a task that is run again repeats them.
+fingerprints in that bucket, packed at four bytes each, and gets their counts back in the same
+order. Blocks and rows depend only on the corpus's content, so a task that is run again repeats
+them.
 """
 
 import math
@@ -101,7 +102,7 @@ def map_counted_blocks(
 
 
 def _without_heavy_groups(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The rows, with each group of copies above ``limit`` bytes as one row, and their total size."""
+    """The rows, with each group of copies above ``limit`` bytes as one row, and their size."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(text_digest(), F.col("doc_id").cast("bigint"), text)
     rows = rows.toDF("digest", "doc_id", "text")

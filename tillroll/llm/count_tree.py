@@ -1,9 +1,9 @@
 """An R-tree over count vectors, which finds the sets that may be similar to a given one.
 
 Follows Zhang et al., "An efficient framework for exact set similarity search using tree structure
-indexes" (ICDE 2017). Tokens are hashed into groups, and a set is the point that counts its tokens in
-each group. Two sets share at most the sum of their points' coordinate minima. The same holds with
-the upper corner of a box for all the points in it, so one test can rule out a whole subtree.
+indexes" (ICDE 2017). Tokens are hashed into groups, and a set is the point that counts its tokens
+in each group. Two sets share at most the sum of their points' coordinate minima. The same holds
+with the upper corner of a box for all the points in it, so one test can rule out a whole subtree.
 """
 
 from collections.abc import Iterator
@@ -69,7 +69,8 @@ class CountTree:
                 wanted = (node < len(smallest)) & ((node + 1) * _FANOUT**level > first_leaf[query])
                 query, node = query[wanted], node[wanted]
                 bound = np.minimum(points[query], corners[node]).sum(axis=1, dtype=np.uint32)
-                possible = reaches(bound.astype(np.int64), sizes[query] + smallest[node], similarity)
+                least_sizes = sizes[query] + smallest[node]
+                possible = reaches(bound.astype(np.int64), least_sizes, similarity)
                 if level:
                     yield from below(level - 1, query[possible], node[possible])
                 elif possible.any():

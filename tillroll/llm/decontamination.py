@@ -33,7 +33,8 @@ class LeakRule:
     the fewest items have, and then those whose words are rarest in the corpus. A document with
     ``min_seeds`` of them, or all there are, is aligned. An equal word earns 1, and a changed, added
     or missing word costs 1/2. The item has leaked if that makes ``min_score`` of its length, but at
-    least ``min_words`` or else its whole length. ``enough_words`` suffice for an item of any length.
+    least ``min_words`` or else its whole length. ``enough_words`` suffice for an item of any
+    length.
     """
 
     seed_words: int = 3
@@ -49,11 +50,11 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``n_items``, and describe each row's best leak.
 
-    ``benchmark`` has ``item_id`` and ``text``. The leak is given by ``item_id``, by ``score``, which
-    is 1 for a verbatim copy, and by its ``first_word`` and ``last_word`` in the document, counted
-    from 0. A clean row has a score of 0 and nulls. Ties go to the smallest ``item_id``, and items
-    with the same text count as one. Null texts have no words, and an item with fewer words than a
-    seed matches nothing. Rows with the same text get the same result, whatever their ids.
+    ``benchmark`` has ``item_id`` and ``text``. The leak is given by ``item_id``, by ``score``,
+    which is 1 for a verbatim copy, and by its ``first_word`` and ``last_word`` in the document,
+    counted from 0. A clean row has a score of 0 and nulls. Ties go to the smallest ``item_id``, and
+    items with the same text count as one. Null texts have no words, and an item with fewer words
+    than a seed matches nothing. Rows with the same text get the same result, whatever their ids.
     """
     rows, name = with_match(docs, text_digest(), _leaking_texts(docs, benchmark, rule))
     leak = F.col(name)

@@ -44,7 +44,9 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 # Class names that tell what an element has, or is filed under, and not what it is.
-_STATE_NAME = re.compile(r"(?<!\S)(?:(?:category|tag)-|(?:\S*?[-_])?(?:has|no|with|without)[-_])\S*")
+_STATE_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|tag)-|(?:\S*?[-_])?(?:has|no|with|without)[-_])\S*"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<[!/A-Za-z][^<>]*\Z")
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|\d+")
@@ -158,7 +160,8 @@ class _BlockParser(HTMLParser):
 
     def _inline_element(self, tag: str, attrs: dict[str, str]) -> Element:
         in_code = self._open_tags["code"] or self._open_tags["pre"]
-        if tag in _UNSEEN or _is_hidden(attrs) or not in_code and _FURNITURE_NAME.search(_names(attrs)):
+        is_furniture = not in_code and _FURNITURE_NAME.search(_names(attrs))
+        if tag in _UNSEEN or is_furniture or _is_hidden(attrs):
             return replace(self._current, unseen=True)
         return replace(self._current, in_link=True) if "href" in attrs else self._current
 

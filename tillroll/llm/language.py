@@ -1,9 +1,10 @@
 """Language identification that allows for documents in several languages.
 
 Follows Lui, Lau and Baldwin, "Automatic detection and language identification of multilingual
-documents" (TACL 2014), with expectation-maximisation (EM) in place of sampling. Each word comes from
-one language, which gives it the likelihood of its byte n-grams. EM estimates the languages' shares
-of a document, and a language joins the document's set only if it pays a penalty in likelihood.
+documents" (TACL 2014), with expectation-maximisation (EM) in place of sampling. Each word comes
+from one language, which gives it the likelihood of its byte n-grams. EM estimates the languages'
+shares of a document, and a language joins the document's set only if it pays a penalty in
+likelihood.
 """
 
 from collections.abc import Iterator

@@ -2,8 +2,9 @@
 
 A state of a Levenshtein automaton is a position in a term with the edits spent to get there. Its
 intersection with a trie runs the automata of all the terms at once, positions being trie nodes
-(Schulz and Mihov, "Fast string correction with Levenshtein automata", 2002). The intersection is made
-deterministic as words need it, so a word costs one lookup per letter, until no term is in reach.
+(Schulz and Mihov, "Fast string correction with Levenshtein automata", 2002). The intersection is
+made deterministic as words need it, so a word costs one lookup per letter, until no term is in
+reach.
 """
 
 from collections.abc import Sequence

@@ -1,9 +1,10 @@
 """Finding license notices with an exact set-similarity join of text blocks and templates.
 
-Blocks and templates are sets of tokens, a token being two adjacent words. A block matches a template
-if it contains enough of the template's tokens. The join follows Xiao et al., "Efficient similarity
-joins for near duplicate detection" (WWW 2008): tokens are ordered by how many blocks of the corpus
-have them, and prefix, length and positional filters leave few pairs to verify, but lose none.
+Blocks and templates are sets of tokens, a token being two adjacent words. A block matches a
+template if it contains enough of the template's tokens. The join follows Xiao et al., "Efficient
+similarity joins for near duplicate detection" (WWW 2008): tokens are ordered by how many blocks of
+the corpus have them, and prefix, length and positional filters leave few pairs to verify, but lose
+none.
 
 The texts are read once. Only their tokens that some template has leave the scan.
 """
@@ -152,7 +153,7 @@ def _blocks(words: Lists, wording: _Wording) -> pa.ListArray:
 def _containment_join(
     blocks: DataFrame, templates: list[tuple[str, set[int]]], containment: float
 ) -> DataFrame:
-    """The ``row`` and ``match`` of each block that contains enough of a template, some repeatedly."""
+    """The ``row`` and ``match`` of each block that has enough of a template, some repeatedly."""
     spark = blocks.sparkSession
     # There is one count per token of the templates, however large the corpus.
     uses = Counter(dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect()))

@@ -67,7 +67,7 @@ def _anchors(data: np.ndarray, start: int, window: int) -> tuple[np.ndarray, ...
 
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The powers of the rolling hash's base, those that undo a shift by each place, and the places."""
+    """The powers of the rolling hash's base, those that undo each shift, and the places."""
     places = np.arange(1 << _PLACE_BITS, dtype=np.uint64)
     inverse = np.uint64(pow(_BASE, -1, 1 << 64))
     return np.uint64(_BASE) ** (places + 1), inverse**places, places

@@ -160,7 +160,8 @@ def place_examples(lengths: np.ndarray, prompts: np.ndarray, limits: Limits) ->
         room, loss_room = limits.tokens, limits.loss_tokens
         for _ in range(limits.segments):
             # Every piece needs one segment, so that term is the same for all and is left out.
-            match = tokens * (room / limits.tokens**2) + losses * (loss_room / limits.loss_tokens**2)
+            match = tokens * (room / limits.tokens**2)
+            match += losses * (loss_room / limits.loss_tokens**2)
             fitting = match * ((tokens <= room) & (losses <= loss_room))
             example = int(fitting.argmax() if fitting.any() else match.argmax())
             length, loss = map(int, head(example, room, loss_room))

@@ -92,10 +92,11 @@ def _common_words(texts: DataFrame, limit: int, word_length: int) -> DataFrame:
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     top_counts = F.col("top")["count"]
+    rest = F.col("total") - _sum(top_counts, "bigint")
     return commonest.join(totals, "lang").select(
         "lang",
         F.col("top.word").alias("common_words"),
-        F.array_append(top_counts, F.col("total") - _sum(top_counts, "bigint")).alias("word_counts"),
+        F.array_append(top_counts, rest).alias("word_counts"),
     )
 
 

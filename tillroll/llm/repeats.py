@@ -110,8 +110,8 @@ def _shared_pieces(rule: RepeatRule, block: Block, count: Counter) -> Columns:
     text = np.searchsorted(texts.offsets, start, "right") - 1
 
     data, first_seen = texts.values.tobytes(), {}
-    spans = enumerate(zip(start.tolist(), end.tolist()))
-    firsts = np.array([first_seen.setdefault(data[a:b], n) for n, (a, b) in spans], np.int64)
+    spans = enumerate(zip(memoryview(start), memoryview(end)))
+    firsts = np.fromiter((first_seen.setdefault(data[a:b], n) for n, (a, b) in spans), np.int64)
     new = firsts == np.arange(len(firsts))
     described = {
         "data": pa.array(list(first_seen), pa.binary()),
@@ -199,7 +199,7 @@ def _with_hot_pieces_split(stored: DataFrame, window: int) -> DataFrame:
     return (
         stored.select("digest", "first_id", "start", "end", "piece.*")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift)))
-        .withColumns({name: F.when(hot, new).otherwise(F.col(name)) for name, new in single.items()})
+        .withColumns({key: F.when(hot, new).otherwise(F.col(key)) for key, new in single.items()})
     )
 
 

@@ -30,14 +30,15 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The order of some suffixes of short strings, group by group, and its LCP array.
 
-    Entry ``i`` of the LCP array is the length of the prefix that suffixes ``i - 1`` and ``i`` of the
-    order share, or -1 where a group begins.
+    Entry ``i`` of the LCP array is the length of the prefix that suffixes ``i - 1`` and ``i`` of
+    the order share, or -1 where a group begins.
     """
     width = int(lengths.max()) + 1
     keys = np.empty((len(starts), width + 8), np.uint8)
     keys[:, :4] = groups.astype(">u4")[:, None].view(np.uint8)
     keys[:, 4:-4] = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    keys[:, 4:-4] &= sliding_window_view(np.repeat(np.uint8([255, 0]), width), width)[width - lengths]
+    masks = sliding_window_view(np.repeat(np.uint8([255, 0]), width), width)
+    keys[:, 4:-4] &= masks[width - lengths]
     # The length puts a string before its extensions by zero bytes, which look like padding.
     keys[:, -4:] = lengths.astype(">u4")[:, None].view(np.uint8)
     order = np.argsort(keys.view(f"V{width + 8}").ravel(), kind="stable")

@@ -99,9 +99,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and the ``cues`` behind it, from each row's whole ``text`` alone.
 
-    A cue has the number of its ``word``, its ``term``, the ``edits`` between them and its ``context``
-    score. A null, empty or harmless text gets the model's base chance. Rows are scored one by one,
-    without a shuffle, so repeated rows get the same score.
+    A cue has the number of its ``word``, its ``term``, the ``edits`` between them and its
+    ``context`` score. A null, empty or harmless text gets the model's base chance. Rows are scored
+    one by one, without a shuffle, so repeated rows get the same score.
     """
     return with_text_results(
         docs,
@@ -231,7 +231,7 @@ def _fitted(prior: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         blame = toxic / (1 - (1 - base) * spared)
         guilty = np.minimum(chances[which] * blame[example], 1) * uses
         guilty_uses = np.bincount(which, guilty, len(believed))
-        believed[peers] = _estimate(guilty_uses[peers].sum(), all_uses[peers].sum(), _MISSPELT_CHANCE)
+        believed[peers] = _estimate(guilty_uses @ peers, all_uses @ peers, _MISSPELT_CHANCE)
         chances = _estimate(guilty_uses, all_uses, believed)
         base = _estimate(base * blame.sum(), len(toxic), prior.base_chance)
     return replace(prior, chances=chances.reshape(-1, 2), base_chance=float(base))

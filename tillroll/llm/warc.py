@@ -20,7 +20,7 @@ _GZIP, _GZIP_MAGIC, _GZIP_LEVEL = 31, b"\x1f\x8b", 1
 
 
 class Record(NamedTuple):
-    """A record as it is written and read. Revisits have the digest of a payload but not its bytes."""
+    """A record as it is written and read. Revisits have a payload's digest but not its bytes."""
 
     page_id: int | None
     url: str | None
@@ -40,10 +40,15 @@ def target_uri(url: str | None) -> str:
     return quote(url, safe=string.punctuation) if url else "about:blank"
 
 
+def timestamp(date: datetime) -> str:
+    """A time in UTC as WARC writes it."""
+    return f"{date:%Y-%m-%dT%H:%M:%SZ}"
+
+
 def encode_record(record: Record, name: str, date: datetime, original_url: str | None) -> bytes:
     """A response or revisit record as a gzip member, with an id made from a unique ``name``."""
     http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _BLANK_LINE
-    block, moment = http_head + (record.payload or b""), f"{date:%Y-%m-%dT%H:%M:%SZ}"
+    block, moment = http_head + (record.payload or b""), timestamp(date)
     page = {"page_id": record.page_id, "url": record.url, "refers_to": record.refers_to}
     fields = {
         "WARC-Type": record.record_type,

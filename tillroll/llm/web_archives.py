@@ -1,8 +1,8 @@
 """Web archives packaged as ZIP files (WACZ): WARC members under ``archive/``, with CDXJ indexes.
 
 Nothing is extracted to read them. The ZIP directories tell where the members lie, the indexes tell
-where the records lie in those, and Spark deals the byte ranges out, so that one huge package is read
-by many tasks. Tasks reach the files through ``pyarrow.fs``.
+where the records lie in those, and Spark deals the byte ranges out, so that one huge package is
+read by many tasks. Tasks reach the files through ``pyarrow.fs``.
 """
 
 import gzip
@@ -35,6 +35,8 @@ RECORDS = (
 )
 _MANIFEST = "_manifest"
 _WARC_NAME, _INDEX_PATH = "data.warc.gz", "indexes/index.cdxj"
+_PAGE_LIST_PATH = "pages/pages.jsonl"
+_PAGE_LIST_HEADER = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _RANGES_PER_TASK = 16
 
@@ -84,9 +86,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2 << 20)
     """Every indexed record of a folder's packages, with the columns of ``RECORDS``.
 
     These are the packages of the manifest, or else all ``*.wacz`` files. Records that start within
-    the same ``range_bytes`` are fetched with one read. Revisits have a null ``payload``, and records
-    from other writers have null ids. A package that is damaged, has no index or has compressed its
-    WARC members fails the job, so that no record goes missing unnoticed.
+    the same ``range_bytes`` are fetched with one read. Revisits have a null ``payload``, and
+    records from other writers have null ids. A package that is damaged, has no index or has
+    compressed its WARC members fails the job, so that no record goes missing unnoticed.
     """
     cores = spark.sparkContext.defaultParallelism
     packages = _packages(spark, folder)
@@ -110,7 +112,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2 << 20)
     )
     record_ranges = (
         map_partitions(
-            index_ranges, _index_entries, "package string, name string, offset bigint, length bigint"
+            index_ranges,
+            _index_entries,
+            "package string, name string, offset bigint, length bigint",
         )
         .groupBy("package", "name", F.floor(F.col("offset") / range_bytes))
         .agg(F.sort_array(F.collect_set(F.struct("offset", "length"))).alias("records"))
@@ -165,29 +169,32 @@ def _write_archives(
 
 
 def _write_package(stream: pa.NativeFile, name: str, pages: Iterable[dict], date: datetime) -> None:
-    lines, size, digest = [], 0, hashlib.sha256()
+    """Stream the records into the package. Only its index and its list of pages are held."""
+    index, listed, size, digest = [], [_PAGE_LIST_HEADER], 0, hashlib.sha256()
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_STORED) as package:
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as member:
             for page in pages:
                 record, original_url = _as_record(page)
                 data = warc.encode_record(record, f"{name}#{size}", date, original_url)
-                lines.append(warc.index_line(record, date, _WARC_NAME, size, len(data)))
+                index.append(warc.index_line(record, date, _WARC_NAME, size, len(data)))
+                listed.append({"url": warc.target_uri(record.url), "ts": warc.timestamp(date)})
                 member.write(data)
                 digest.update(data)
                 size += len(data)
-        index = "".join(sorted(lines)).encode()
-        package.writestr(_INDEX_PATH, index)
-        resources = [
-            {"name": path.partition("/")[2], "path": path, "hash": f"sha256:{own}", "bytes": length}
-            for path, own, length in (
-                (f"archive/{_WARC_NAME}", digest.hexdigest(), size),
-                (_INDEX_PATH, hashlib.sha256(index).hexdigest(), len(index)),
-            )
-        ]
+        resources = [_resource(f"archive/{_WARC_NAME}", digest.hexdigest(), size)]
+        page_lines = (f"{json.dumps(entry)}\n" for entry in listed)
+        for path, lines in ((_INDEX_PATH, sorted(index)), (_PAGE_LIST_PATH, page_lines)):
+            content = "".join(lines).encode()
+            package.writestr(path, content)
+            resources.append(_resource(path, hashlib.sha256(content).hexdigest(), len(content)))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr("datapackage.json", json.dumps(description))
 
 
+def _resource(path: str, sha256: str, size: int) -> dict:
+    return {"name": path.partition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+
+
 def _as_record(page: dict) -> tuple[warc.Record, str | None]:
     """A page's record, and the URL of the first page with its payload."""
     first, digest = page["first"] or page, warc.payload_digest(page["payload"])

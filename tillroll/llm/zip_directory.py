@@ -53,7 +53,8 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
         _, packed, local = _widened([unpacked, packed, local], extra)
         # The local header has an extra field of its own, so only it tells where the data starts.
         header = file.read_at(_LOCAL_HEADER.layout.size, local)
-        yield Member(name, method, local + len(header) + sum(_unpack(_LOCAL_HEADER, header)), packed)
+        header_size = len(header) + sum(_unpack(_LOCAL_HEADER, header))
+        yield Member(name, method, local + header_size, packed)
         at = name_start + sum(lengths)
 
 
