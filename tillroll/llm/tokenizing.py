@@ -2,17 +2,18 @@
 
 import json
 import os
-from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillroll.llm.arrays import Lists
+from tillroll.llm.arrays import Lists, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_CHUNKS = 1 << 19
+_KNOWN_BYTES = 12 << 20
+_CALL_CHUNKS = 256
 
 # Kinds of bytes. No white space beyond ASCII starts with a byte other than C2, E1, E2 or E3.
 _UNSURE, _BLANK, _LINE_BREAK, _LETTER, _SIGN, _BEYOND_ASCII = range(6)
@@ -40,26 +41,48 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_chunks = _splits_into_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        # A byte-level token is written with one character per byte.
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known, self._ids = pa.array([], pa.string()), self._encode([])
 
     def __call__(self, texts: pa.Array) -> Lists:
         """The ids of texts that are not null."""
         if not self._by_chunks:
-            return _unpacked(self._packed_ids(texts.to_pylist()))
+            return self._encode(texts.to_pylist())
         data, bounds = Lists.of_bytes(texts)
+        if not len(data):
+            return Lists(np.empty(0, np.int32), bounds)
         cuts = _word_boundaries(data, bounds)
-        chunks = Lists(data, cuts).to_binary().view(pa.string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _CACHED_CHUNKS:
-            self._known.clear()
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        self._known.update(zip(new, self._packed_ids(new)))
-        ids = _unpacked([self._known[chunk] for chunk in distinct]).take(chunks.indices.to_numpy())
+        numbers = self._numbered(Lists(data, cuts).to_binary().view(pa.string()))
+        ids = self._ids.take(numbers)
         return Lists(ids.values, ids.offsets[np.searchsorted(cuts, bounds)])
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _numbered(self, chunks: pa.Array) -> np.ndarray:
+        """The position of each chunk among the known ones, after learning those that are new."""
+        if self._known.nbytes > _KNOWN_BYTES:
+            # The chunks that were met first are mostly the frequent ones.
+            kept = slice(0, len(self._known) // 4)
+            self._known, self._ids = self._known[kept], self._ids.part(kept)
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        words = new.to_numpy(zero_copy_only=False).tolist()
+        groups = [words[at : at + _CALL_CHUNKS] for at in range(0, len(words), _CALL_CHUNKS)]
+        ids = self._encode(groups, is_pretokenized=True).values
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), Lists.of_bytes(new).offsets[1:])
+        self._known = numbered.dictionary
+        self._ids = Lists(
+            np.concatenate([self._ids.values, ids]),
+            np.concatenate([self._ids.offsets, len(self._ids.values) + ends]),
+        )
+        return numbered.indices.to_numpy()[n_known:]
+
+    def _encode(self, inputs: list, is_pretokenized: bool = False) -> Lists:
+        """One input at a time, which keeps the library to the task's own core."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([own], is_pretokenized=is_pretokenized)[0].ids for own in inputs]
+        return Lists.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
 
 @lru_cache(maxsize=1)
@@ -68,18 +91,16 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _unpacked(ids: list[bytes]) -> Lists:
-    return Lists.of_bytes(pa.array(ids, pa.large_binary()), np.int32)
-
-
 def _splits_into_words(definition: dict) -> bool:
-    """Whether nothing but the standard byte-level pattern stands between a text and the model."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the standard byte-level pattern alone feeds a model whose tokens cover every byte."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
