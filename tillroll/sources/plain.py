@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.folders import Folder, made_in_this_run, unique_name
 from tillroll.sources.tables import read_parquet
 
-RETIRED = "_retired"
-_SWAPPING = "_swapping"
+_RETIRED, _EDITION, _SWAPPING = "_retired", "_edition", "_swapping"
 _DATA_FILE = re.compile(r"part-.*\.parquet")
 
 
@@ -30,34 +29,59 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
     If that fails, the earlier edition stays. A folder that holds anything but a table is refused.
     """
-    spark, staged = rows.sparkSession, unique_name("_edition")
+    spark, edition = rows.sparkSession, unique_name(_EDITION)
     folder = Folder(spark, path)
-    entries = folder.names()
-    if "_spark_metadata" in entries:
+    if folder.holds("_spark_metadata"):
         raise ValueError(f"{path} belongs to a streaming file sink; use another folder")
-    earlier = [*_data_files(folder), *(name for name in entries if name.startswith(_SWAPPING))]
-    retiring = {file: f"{RETIRED}/{staged}/{file}" for file in earlier}
+    finish_replacing(spark, path)
+    earlier = list(_data_files(folder))
     try:
-        rows.write.partitionBy(*partition_by).parquet(f"{path}/{staged}")
-        arriving = {
-            f"{staged}/{file}": f"{file.rpartition('part-')[0]}part-{number:05d}{staged}.parquet"
-            for number, file in enumerate(_data_files(folder.child(staged)))
-        }
-        _rename_all_or_none(folder, retiring | arriving)
+        rows.write.partitionBy(*partition_by).parquet(f"{path}/{edition}")
+        _rename_all_or_none(folder, _SWAPPING + edition, _moves(folder, earlier, edition))
     finally:
-        folder.remove(staged)
+        folder.remove(edition)
     if all(map(made_in_this_run, earlier)):
-        folder.remove(f"{RETIRED}/{staged}")
+        folder.remove(f"{_RETIRED}/{edition}")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def load(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The table at ``path``. With a ``schema``, a missing table has columns but no rows."""
-    if any(name.startswith(_SWAPPING) for name in Folder(spark, path).names()):
-        raise OSError(f"{path} is half replaced; try again, or rerun its job if that was killed")
+    if _markers(Folder(spark, path)):
+        raise OSError(f"{path} is half replaced; if its writer has died, call finish_replacing")
     return read_parquet(spark, path, schema) if schema else spark.read.parquet(path)
 
 
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Complete the renames of a writer that died among them, if one did."""
+    folder = Folder(spark, path)
+    for marker in _markers(folder):
+        edition = marker.removeprefix(_SWAPPING)
+        earlier = [file for file in _data_files(folder) if edition not in file]
+        for name, new_name in _moves(folder, earlier, edition).items():
+            folder.rename(name, new_name)
+        folder.rename(marker, f"{_RETIRED}/{marker}")
+
+
+def leftovers(spark: SparkSession, path: str) -> list[str]:
+    """The hidden folders with files of other runs. They can be deleted while no job is writing."""
+    folder = Folder(spark, path)
+    hidden = (name for name in folder.names() if name.startswith((_RETIRED, _EDITION)))
+    return [f"{path}/{name}" for name in hidden if folder.child(name).names()]
+
+
+def _markers(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith(_SWAPPING)]
+
+
+def _moves(folder: Folder, earlier: list[str], edition: str) -> dict[str, str]:
+    """The renames that set the earlier files aside and bring in an edition's, under its name."""
+    return {file: f"{_RETIRED}/{edition}/{file}" for file in earlier} | {
+        f"{edition}/{file}": f"{file.removesuffix('.parquet')}{edition}.parquet"
+        for file in _data_files(folder.child(edition))
+    }
+
+
 def _data_files(folder: Folder) -> Iterator[str]:
     """The relative paths of a table's files, those in partition folders included."""
     for name in folder.names():
@@ -71,9 +95,8 @@ def _data_files(folder: Folder) -> Iterator[str]:
             raise ValueError(f"{folder.path} holds {name}, which is no part of a Parquet table")
 
 
-def _rename_all_or_none(folder: Folder, moves: dict[str, str]) -> None:
+def _rename_all_or_none(folder: Folder, marker: str, moves: dict[str, str]) -> None:
     """An error undoes the renames. A marker tells :func:`load` if the process dies among them."""
-    marker = unique_name(_SWAPPING)
     folder.create(marker)
     with ExitStack() as undo:
         undo.callback(folder.remove, marker)
