@@ -77,6 +77,7 @@ def test_the_article_and_nothing_else(layout, seed):
         ("<p>un<b>believ</b>able<!-- <p>no</p> --><br>next", "unbelievable\nnext"),
         ("<p>shown<span hidden>no</span><i style='display: none'>no</i></p></div></b>", "shown"),
         ("<nav>Home</nav><footer>Only furniture.</footer><div class='ad'>Buy.</div>", ""),
+        ("<div class='x'>We use, like all, cookies.</div><div id='post'><p>Short one", "Short one"),
         ("<head><title>Tab</title><body>Plain text.", "Plain text."),
         ("<![what[ever]]><p>Cut off.<a href='", "Cut off."),
         ("<div>" * 20_000 + "Deep.", "Deep."),

@@ -42,6 +42,7 @@ _FURNITURE_NAME = re.compile(
     r"|notice|pagination|popup|promo|related|replies|reply|share|sharing|sidebar|signup|social"
     r"|sponsor\w*|subscribe|widgets?)(?![a-z])"
 )
+_CONTENT_NAME = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 # Class names that tell what an element has, or is filed under, and not what it is.
 _STATE_NAME = re.compile(
@@ -73,6 +74,7 @@ class Element:
     inside: Place = Place()
     article: int | None = None
     in_main: bool = False
+    named_content: bool = False
     in_link: bool = False
     unseen: bool = False
     furniture: bool = False
@@ -177,6 +179,7 @@ class _BlockParser(HTMLParser):
             *self._places(tag, names),
             article=self._n_elements if is_article else outer.article,
             in_main=outer.in_main or is_main,
+            named_content=outer.named_content or bool(_CONTENT_NAME.search(names)),
             in_link=outer.in_link,
             unseen=outer.unseen or _is_hidden(attrs),
             furniture=outer.furniture or tag in _FURNITURE or role in _FURNITURE_ROLES,

@@ -19,8 +19,9 @@ from tillroll.llm.tasks import Columns, with_text_results
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،।]")
 _MAX_LINK_SHARE = 0.7
-# What a path's score is multiplied by if it lies outside the content that its page marks.
-_OUTSIDE_MARKED_CONTENT = 0.05
+# What a path's score is multiplied by inside <main> or <article>, inside an element whose name
+# suggests content, and in the container of a headline. These let a short article beat a long notice.
+_MARKED, _NAMED, _HEADLINED = 20, 6, 2
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
@@ -66,6 +67,7 @@ def _fused_path_scores(blocks: list[TextBlock]) -> dict[int, float]:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.place.path].append(block)
+    headlined = {block.element.place.container for block in blocks if block.element.tag == "h1"}
     scores = {}
     for path, own in by_path.items():
         length, linked = sum(len(b.text) for b in own), sum(b.link_chars for b in own)
@@ -74,8 +76,10 @@ def _fused_path_scores(blocks: list[TextBlock]) -> dict[int, float]:
         text = length - linked
         ratios = (text, text / containers, text / len(own), 1 + marks / containers)
         element = own[0].element
-        unmarked = (not element.in_main) + (element.article is None)
-        fused = math.prod(ratios) ** (1 / len(ratios)) * _OUTSIDE_MARKED_CONTENT**unmarked
+        fused = math.prod(ratios) ** (1 / len(ratios))
+        fused *= _MARKED ** (element.in_main + (element.article is not None))
+        fused *= _NAMED**element.named_content
+        fused *= _HEADLINED ** (element.place.container in headlined)
         scores[path] = 0.0 if linked > _MAX_LINK_SHARE * length else fused
     return scores
 
