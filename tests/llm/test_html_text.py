@@ -81,6 +81,8 @@ def test_the_article_and_nothing_else(layout, seed):
         ("<head><title>Tab</title><body>Plain text.", "Plain text."),
         ("<![what[ever]]><p>Cut off.<a href='", "Cut off."),
         ("<div>" * 20_000 + "Deep.", "Deep."),
+        ("Unclosed." + "<a " * 200_000, "Unclosed."),
+        ("<P title='a > b'>1 < 2<svg/><SCRIPT>'</p>'</Script > &#" + "9" * 5000, "1 < 2 \ufffd"),
     ],
     ids=lambda value: value[:20],
 )

@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tillroll.llm.html_tokens import tokens
+
 # Element names and ARIA roles of the HTML standard, by what they mean for a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
@@ -49,7 +50,6 @@ _STATE_NAME = re.compile(
     r"(?<!\S)(?:(?:category|tag)-|(?:\S*?[-_])?(?:has|no|with|without)[-_])\S*"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CUT_OFF_TAG = re.compile(r"<[!/A-Za-z][^<>]*\Z")
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|\d+")
 
 
@@ -92,19 +92,22 @@ class TextBlock:
 
 def text_blocks(html: str) -> list[TextBlock]:
     """A page's visible blocks in order. Unclosed and stray tags are tolerated."""
-    parser = _BlockParser()
-    # Browsers read a marked section as a comment, whereas the parser may reject it.
-    parser.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!_["))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    collector = _BlockCollector()
+    for token in tokens(html):
+        if isinstance(token, str):
+            collector.add_text(token)
+        elif token.closes:
+            collector.end_tag(token.name)
+        else:
+            collector.start_tag(token.name, token.attributes)
+    collector.end_block()
+    return collector.blocks
+
+
+class _BlockCollector:
     """An inline element is open under its own tag, but stands for the block element around it."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[TextBlock] = []
         self._open = [("", Element("body"))]
         self._open_tags: Counter[str] = Counter()
@@ -118,7 +121,7 @@ class _BlockParser(HTMLParser):
     def _current(self) -> Element:
         return self._open[-1][1]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block and not self._current.unseen:
             self.end_block()
@@ -130,15 +133,15 @@ class _BlockParser(HTMLParser):
             while self._open[-1][0] in _ENDS.get(tag, ()):
                 self._close(self._open[-1][0])
         describe = self._block_element if is_block else self._inline_element
-        self._open.append((tag, describe(tag, {name: value or "" for name, value in attrs})))
+        self._open.append((tag, describe(tag, attrs)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN and not self._current.unseen:
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._current
         if element.unseen or not self._parts and data.isspace():
             return
