@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.brute_force import connected_groups
 from tests.comparison import assert_same_rows
@@ -29,7 +30,7 @@ from tillroll.llm.words import NON_SPACE, Words, ngrams
 
 
 def awkward_corpus() -> list[tuple]:
-    """Families of near copies around the threshold, a chain, a hot text and all kinds of odd rows."""
+    """Families of near copies around the threshold, a chain, forms, a hot text and odd rows."""
     random, texts = Random(1), []
     for length, n_copies in [(60, 70), (25, 15), (200, 15)]:
         original = prose(random, length)
@@ -39,6 +40,9 @@ def awkward_corpus() -> list[tuple]:
     long_text, footer = prose(random, 60_000), prose(random, 40)
     texts += [long_text, edited(random, long_text, 50), *[texts[3]] * 80]
     texts += [f"{prose(random, n)} {footer}" for n in range(1, 12)]
+    form = prose(random, 60)
+    texts += [form, *(f"{form} number{n}" for n in range(20))]
+    texts += [f"{form} {prose(random, size)}" for size in (5, 5, 10, 10, 30, 30)]
     texts += [None, None, "", " \t\n", " \t\n", "one", "ONE ", "one two", "two one", "É a", "é a"]
     texts += ["a\x1cb", "a b", "a\xa0b", "a a a a a a", "a a a a a a a", "nul\0", "nul"]
     rows = list(zip(random.sample(range(-50, 1000), len(texts)), texts))
@@ -49,7 +53,7 @@ def awkward_corpus() -> list[tuple]:
     "similarity",
     [
         Similarity(3, 0.9),
-        Similarity(5, 0.8, token_groups=16, slice_sets=9, slice_shingles=50_000, block_bytes=20_000),
+        Similarity(5, 0.8, token_groups=16, slice_sets=9, slice_shingles=50_000, block_bytes=9000),
         Similarity(1, 0.5),
     ],
 )
@@ -67,6 +71,13 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     assert_same_rows(found.collect(), [(12, 10, 11, 1), (11, 9, 11, 1), (10, 8, 10, 0)])
 
 
+def test_a_huge_group_of_filled_in_forms_is_not_compared_pair_by_pair(spark):
+    form, size = prose(Random(3), 50), 60_000
+    text = F.concat_ws(" ", F.lit(form), "id").alias("text")
+    found = link_documents(spark.range(size).select(F.col("id").alias("doc_id"), text))
+    assert found.drop("doc_id").distinct().collect() == [(47, 0, size - 1)]
+
+
 def test_exactly_one_row_of_each_group_stays(spark, no_shortcuts):
     rows = awkward_corpus()
     docs = with_clashes(documents(spark, rows))

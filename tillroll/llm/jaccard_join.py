@@ -2,39 +2,43 @@
 
 One R-tree cannot hold a corpus, so the sets are first dealt into cells that lose no link:
 
-1. Shingles are ordered by how many texts have them. Similar sets share one of the first few of each,
-   their prefixes. A set whose prefix is all its own has no partner and goes no further.
-2. The sets with a given shingle in their prefixes meet in the cell named after the first of them,
-   so near copies meet in a few cells and not once per shingle. A large cell is cut into slices,
-   and each pair of slices is a tile of its own.
-3. In a tile, a count-vector R-tree (:mod:`tillroll.llm.count_tree`) bounds the overlaps, and the
-   surviving pairs are verified. Only link counts and a spanning forest leave the task.
-
-Shingles are compared as 64-bit hashes. Exact copies are folded first and cost no more than one text.
+1. Shingles are ordered by how many texts have them. Similar sets share one of the first few of
+   each, their prefixes. A set whose prefix is all its own has no partner and goes no further.
+2. Texts of one *shape*, which differ only in shingles that no other text has, have the same
+   partners. They go on as one set, so filled-in templates cost no more than exact copies.
+3. The sets of about one size with a given shingle in their prefixes meet in the cell named after
+   the first of them, so near copies meet in a few cells and not once per shingle. A large cell is
+   cut into slices, and each pair of slices is a tile of its own.
+4. In a tile, a count-vector R-tree (:mod:`tillroll.llm.count_tree`) bounds the overlaps, and the
+   surviving pairs are verified (:mod:`tillroll.llm.tile_links`). No list of pairs leaves a task.
+
+Shingles are compared as 64-bit hashes.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Lists, run_starts
 from tillroll.llm.blocks import BLOCK_BYTES, Block, Counter, map_counted_blocks
 from tillroll.llm.columns import text_digest, with_match
-from tillroll.llm.count_tree import CountTree, count_vectors, reaches
-from tillroll.llm.tasks import Columns, map_partitions, whole_groups
+from tillroll.llm.count_tree import reaches
+from tillroll.llm.tasks import Columns, map_partitions
+from tillroll.llm.tile_links import FORESTS, link_tiles
 from tillroll.llm.words import NON_SPACE, Words, ngrams
 from tillroll.scaling.components import with_components
 from tillroll.scaling.joins import Lookup, salted_join
 from tillroll.scaling.reuse import materialize
+from tillroll.settings import shuffle_tasks
 
-_TEXT = "node bigint, digest binary, first_id bigint"
 _BYTES_PER_WORD = 6
+_SMALLEST_SLICE = 96
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Similarity:
     shingle_words: int = 5
     threshold: float = 0.8
     token_groups: int = 256
-    slice_sets: int = 512
+    slice_sets: int = 4096
     slice_shingles: int = 1 << 20
     block_bytes: int = BLOCK_BYTES
 
@@ -109,7 +113,8 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             docs,
             lambda texts: _shingles(texts, similarity.shingle_words).values,
             partial(_with_prefixes, similarity),
-            f"{_TEXT}, copies bigint, size bigint, prefix array<bigint>, shingles binary",
+            "node bigint, digest binary, first_id bigint, copies bigint, size bigint, "
+            "prefix array<bigint>, shingles binary",
             _BYTES_PER_WORD,
             similarity.block_bytes,
         )
@@ -151,40 +156,86 @@ def _with_prefixes(similarity: Similarity, block: Block, count: Counter) -> Colu
 
 def _linked_texts(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``digest``, ``component``, ``component_id`` and ``n_links`` of each text that has links."""
-    forests = materialize(
-        map_partitions(
-            _tiles(sets, similarity).repartition("tile").sortWithinPartitions("tile", "slice"),
-            partial(_link_tiles, similarity),
-            f"{_TEXT}, n_links bigint, other bigint",
+    shape = F.unhex(F.md5(F.concat("shingles", F.col("size").cast("string").cast("binary"))))
+    texts = sets.withColumn("shape", F.when(F.size("prefix") > 0, shape))
+    suspects = texts.filter("shape IS NOT NULL OR copies > 1 AND size > 0")
+    other_copies = F.coalesce("mutual_copies", "copies") - 1
+    grouped = materialize(
+        Lookup(_linked_shapes(texts.filter("shape IS NOT NULL"), similarity), "shape")
+        .join(suspects.drop("prefix", "shingles"))
+        .select(
+            "digest",
+            "first_id",
+            F.coalesce("component", "node").alias("component"),
+            (F.coalesce("n_links", F.lit(0)) + other_copies).alias("n_links"),
         )
+        .filter("n_links > 0")
     )
-    text = ["node", "digest", "first_id"]
-    copied = sets.filter("copies > 1 AND size > 0").select(*text, F.col("copies") - 1)
-    linked = (
-        forests.drop("other").union(copied).groupBy(*text).agg(F.sum("n_links").alias("n_links"))
-    )
-    grouped = materialize(with_components(linked, forests))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = Lookup(names, "component").join(grouped)
     return named.select("digest", "component", "component_id", "n_links")
 
 
-def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets, once for each tile that they are in."""
-    filed = sets.select("node", "size", F.explode("prefix").alias("shingle"))
+def _linked_shapes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked ``shape`` with its ``component`` and its ``n_links`` to rows of other shapes.
+
+    If the shape's own texts link with each other, ``mutual_copies`` is the number of their rows.
+    """
+    alike = (F.first(name).alias(name) for name in ("size", "prefix", "shingles"))
+    shapes = materialize(
+        texts.groupBy("shape").agg(
+            F.min("node").alias("node"), F.sum("copies").alias("copies"), *alike
+        )
+    )
+    link = partial(link_tiles, similarity.fraction, similarity.token_groups)
+    forests = materialize(map_partitions(_tiles(shapes, similarity), link, FORESTS))
+    mutual = reaches(F.length("shingles") / 8, 2 * F.col("size"), similarity.fraction)
+    within = shapes.filter(mutual & (F.col("copies") > 1)).select("node", "shape", "copies")
+    linked = (
+        forests.unionByName(within, allowMissingColumns=True)
+        .groupBy("node", "shape")
+        .agg(F.sum("n_links").alias("n_links"), F.max("copies").alias("mutual_copies"))
+    )
+    return with_components(linked, forests).drop("node")
+
+
+def _cells(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The ``node``, ``size`` and ``cells`` of each set that meets another."""
+    filed = sets.withColumn("band", F.explode(_size_bands(least))).select(
+        "node", "size", "band", F.explode("prefix").alias("shingle")
+    )
     cell_of_shingle = (
-        filed.groupBy("shingle")
+        filed.groupBy("band", "shingle")
         .agg(F.min("node").alias("cell"), F.count("*").alias("n_sets"))
         .filter("n_sets > 1")
         .drop("n_sets")
     )
-    placed = materialize(
-        salted_join(filed, cell_of_shingle, ["shingle"], "inner")
+    return (
+        salted_join(filed, cell_of_shingle, ["band", "shingle"], "inner")
         .groupBy("node", "size")
         .agg(F.collect_set("cell").alias("cells"))
     )
+
+
+def _size_bands(least: Fraction) -> Column:
+    """The band of a set's size and that of its largest possible partner, mostly the same.
+
+    They keep a compilation from being sent to the cell of each text that it contains.
+    """
+    width = max(-4 * math.log(least), 0.1)
+    sizes = F.col("size"), F.expr(f"size * {least.denominator} DIV {least.numerator}")
+    return F.array_distinct(F.array(*(F.floor(F.log(size) / width) for size in sizes)))
+
+
+def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets, once for each tile that they are in, partitioned and sorted by tile."""
+    placed = materialize(_cells(sets, similarity.fraction))
+    # A cell is cut until its tiles can occupy all tasks, and further only to bound their memory.
+    tasks = shuffle_tasks(sets.sparkSession)
     load = F.greatest(
-        F.count("*") / similarity.slice_sets, F.sum("size") / similarity.slice_shingles
+        F.least(F.count("*") / _SMALLEST_SLICE, F.lit(math.isqrt(2 * tasks))),
+        F.count("*") / similarity.slice_sets,
+        F.sum("size") / similarity.slice_shingles,
     )
     large_cells = (
         placed.select("size", F.explode("cells").alias("cell"))
@@ -192,106 +243,16 @@ def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.least(F.ceil(load), F.count("*")).alias("n_slices"))
         .filter("n_slices > 1")
     )
-    members = (
-        sets.filter(F.size("prefix") > 0)
-        .drop("prefix")
-        .join(placed.drop("size"), "node")
-        .withColumn("cell", F.explode("cells"))
-    )
+    members = sets.drop("prefix").join(placed.drop("size"), "node")
     n_slices = F.coalesce("n_slices", F.lit(1))
-    slices = F.least("slice", "facing"), F.greatest("slice", "facing")
+    low, high = F.least("slice", "facing"), F.greatest("slice", "facing")
+    task = F.pmod(F.hash("cell") + F.shiftright(high * (high + 1), 1) + low, F.lit(tasks))
     return (
         Lookup(large_cells, "cell")
-        .join(members)
+        .join(members.withColumn("cell", F.explode("cells")))
         .withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        .withColumn("tile", F.concat_ws(" ", "cell", *slices))
-        .drop("n_slices")
+        .withColumn("tile", F.concat_ws(" ", "cell", low, high))
+        .repartitionById(tasks, task.cast("int"))
+        .sortWithinPartitions("tile", "slice")
     )
-
-
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A row per tile and linked set: its links there, and the first set that they lead to."""
-    for rows in whole_groups(batches, "tile"):
-        nodes, copies, sizes, cell, own_slice, facing = (
-            rows[name].to_numpy() for name in ("node", "copies", "size", "cell", "slice", "facing")
-        )
-        sets, cells = Lists.of_bytes(rows["shingles"], np.uint64), Lists.of_lists(rows["cells"])
-        earlier_cells = cells.where(cells.values < cell[cells.owners])
-        n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        starts = np.flatnonzero(run_starts(rows["tile"].to_numpy(zero_copy_only=False)))
-        for tile in map(slice, starts, [*starts[1:], len(rows)]):
-            n_probing = np.count_nonzero(own_slice[tile] < facing[tile])
-            if own_slice[tile.start] != facing[tile.start] and n_probing in (0, len(sizes[tile])):
-                continue
-            forest = np.arange(len(sizes[tile]))
-            for left, right in _links(
-                sets.part(tile), sizes[tile], earlier_cells.part(tile), n_probing, similarity
-            ):
-                np.add.at(n_links[tile], left, copies[tile][right])
-                np.add.at(n_links[tile], right, copies[tile][left])
-                forest = _connected(forest, left, right)
-            roots[tile] = forest + tile.start
-        firsts = nodes.copy()
-        np.minimum.at(firsts, roots, nodes)
-        linked = np.flatnonzero(n_links)
-        yield {
-            **{name: rows[name].take(linked) for name in ("node", "digest", "first_id")},
-            "n_links": n_links[linked],
-            "other": firsts[roots[linked]],
-        }
-
-
-def _links(
-    sets: Lists, sizes: np.ndarray, earlier_cells: Lists, n_probing: int, similarity: Similarity
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A tile's similar pairs, but for those that have met in an earlier cell.
-
-    The first ``n_probing`` sets are paired with the rest; if that is 0, all with each other.
-    """
-    points = count_vectors(sets, min(similarity.token_groups, int(sizes.max())))
-    tree, least = CountTree(points[n_probing:], sizes[n_probing:]), similarity.fraction
-    if n_probing:
-        survivors = tree.pairs_with(points[:n_probing], sizes[:n_probing], least)
-    else:
-        survivors = tree.pairs_within(least)
-    common_cells, common_shingles = _Overlaps(earlier_cells), _Overlaps(sets)
-    for left, right in survivors:
-        new = common_cells(left, right + n_probing) == 0
-        left, right = left[new], right[new] + n_probing
-        similar = reaches(common_shingles(left, right), sizes[left] + sizes[right], least)
-        yield left[similar], right[similar]
-
-
-class _Overlaps:
-    """The exact sizes of intersections, for pairs of sets that come grouped by their left set."""
-
-    def __init__(self, sets: Lists) -> None:
-        self._sets, self._marks = sets, None
-
-    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        overlaps = np.zeros(len(left), np.int64)
-        if not len(left) or not len(self._sets.values):
-            return overlaps
-        if self._marks is None:
-            distinct, numbers = np.unique(self._sets.values, return_inverse=True)
-            self._numbered = list(Lists(numbers, self._sets.offsets).each())
-            self._marks = np.zeros(len(distinct), bool)
-        marked = self._numbered[0][:0]
-        for pair, (one, other) in enumerate(zip(left.tolist(), right.tolist())):
-            if self._numbered[one] is not marked:
-                self._marks[marked] = False
-                marked = self._numbered[one]
-                self._marks[marked] = True
-            overlaps[pair] = np.count_nonzero(self._marks[self._numbered[other]])
-        self._marks[marked] = False
-        return overlaps
-
-
-def _connected(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The root of each member's tree after the trees of these pairs have been merged."""
-    while ((left := roots[left]) != (right := roots[right])).any():
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
