@@ -10,6 +10,8 @@ from tests.awkward_data import awkward_tables
 from tests.builders import write_data_folder
 from tillroll import settings
 
+_QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -17,6 +19,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "3g")
+        # Thousands of tiny jobs spend their time compiling, not running what was compiled.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILATION)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
