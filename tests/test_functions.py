@@ -34,7 +34,7 @@ def test_only_decimal_numerals_are_numbers(check):
 
 def test_money_has_four_places_and_takes_halves_away_from_zero(check):
     cases = {"1.00005": Decimal("1.0001"), "-1.00005": Decimal("-1.0001"), "1e-999": Decimal(0)}
-    check(amounts.money, {**cases, "1e14": None, "1e999": None, "1e-999999999": None, "٣": None})
+    check(amounts.money, {**cases, "1e14": None, "1e999": None, "1e-999999999": 0, "٣": None})
     doubles = {1.00005: Decimal("1.0001"), 1e14: None, float("inf"): None, float("nan"): None}
     check(amounts.stored_money, doubles, "double")
 
