@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Lists, run_starts
@@ -22,6 +22,7 @@ from tillroll.llm.columns import text_digest
 from tillroll.llm.tasks import Columns, arrow_schema, ship_package
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import materialize
+from tillroll.settings import shuffle_tasks
 
 BLOCK_BYTES = 3 << 20
 _FINGERPRINTS_PER_BUCKET = 1 << 20
@@ -91,14 +92,19 @@ def map_counted_blocks(
 
         return pa.table(decide(Block.of(rows), count), fields)
 
-    block = F.pmod(F.xxhash64("digest"), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block).repartition("block").groupBy("block")
-    answers = (
-        blocks.applyInArrow(ask, "block bigint, bucket bigint, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answers, "block bigint, bucket bigint, counts binary")
+    numbered = texts.withColumn("block", F.pmod(F.hash("digest"), F.lit(n_blocks)))
+    blocks = _dealt_evenly(numbered, "block", n_blocks)
+    questions = blocks.applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
+    answers = _dealt_evenly(questions, "bucket", n_buckets).applyInArrow(
+        _answers, "block int, bucket int, counts binary"
     )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    return blocks.cogroup(_dealt_evenly(answers, "block", n_blocks)).applyInArrow(conclude, schema)
+
+
+def _dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Groups of equal size go to the tasks in turn; hashing would give one twice its share."""
+    tasks = min(count, shuffle_tasks(rows.sparkSession))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def _without_heavy_groups(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
@@ -129,12 +135,12 @@ def _without_heavy_groups(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
 def _questions(block: int, keys: np.ndarray) -> pa.Table:
     """A row per bucket, with the block's distinct keys in it and how often the block has each."""
     keys, counts = np.unique(keys, return_counts=True)
-    buckets = (keys >> 32).astype(np.int64)
+    buckets = (keys >> 32).astype(np.int32)
     starts = np.flatnonzero(run_starts(buckets))
     offsets = np.append(starts, len(keys))
     return pa.table(
         {
-            "block": np.full(len(starts), block),
+            "block": np.full(len(starts), block, np.int32),
             "bucket": buckets[starts],
             "keys": Lists(keys.astype(np.uint32), offsets).to_binary(),
             "counts": Lists(counts.astype(np.uint32), offsets).to_binary(),
