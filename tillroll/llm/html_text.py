@@ -20,7 +20,7 @@ from tillroll.llm.tasks import Columns, with_text_results
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،।]")
 _MAX_LINK_SHARE = 0.7
 # What a path's score is multiplied by inside <main> or <article>, inside an element whose name
-# suggests content, and in the container of a headline. These let a short article beat a long notice.
+# suggests content, and in the container of a headline. So a short article beats a long notice.
 _MARKED, _NAMED, _HEADLINED = 20, 6, 2
 
 

@@ -38,9 +38,8 @@ def link_tiles(
             if own_slice[tile.start] != facing[tile.start] and n_probing in (0, len(sizes[tile])):
                 continue
             forest = np.arange(len(sizes[tile]))
-            for left, right in _links(
-                sets.part(tile), sizes[tile], earlier_cells.part(tile), n_probing, least, token_groups
-            ):
+            own = sets.part(tile), sizes[tile], earlier_cells.part(tile)
+            for left, right in _links(*own, n_probing, least, token_groups):
                 np.add.at(n_links[tile], left, copies[tile][right])
                 np.add.at(n_links[tile], right, copies[tile][left])
                 forest = _connected(forest, left, right)
