@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Lists, run_starts
 from tillroll.llm.columns import text_digest
+from tillroll.llm.shuffles import freeing_shuffles
 from tillroll.llm.tasks import Columns, arrow_schema, ship_package
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.reuse import materialize
@@ -63,7 +64,7 @@ def map_counted_blocks(
     bytes_per_fingerprint: float,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Count the 64-bit ``fingerprints`` of all distinct texts, then call ``decide`` on each block.
+    """Count the 64-bit ``fingerprints`` of all distinct texts, and store what ``decide`` concludes.
 
     ``decide(block, count)`` passes its texts' fingerprints to ``count`` and gets their counts. A
     count is never too low, and it is the same wherever it is asked for. It is too high only if two
@@ -98,7 +99,9 @@ def map_counted_blocks(
     answers = _dealt_evenly(questions, "bucket", n_buckets).applyInArrow(
         _answers, "block int, bucket int, counts binary"
     )
-    return blocks.cogroup(_dealt_evenly(answers, "block", n_blocks)).applyInArrow(conclude, schema)
+    answered = blocks.cogroup(_dealt_evenly(answers, "block", n_blocks))
+    with freeing_shuffles(spark):
+        return materialize(answered.applyInArrow(conclude, schema))
 
 
 def _dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:

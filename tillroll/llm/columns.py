@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import evaluated_once
+from tillroll.llm.shuffles import freeing_shuffles
 from tillroll.scaling.joins import Lookup, spare_name
 
 
@@ -41,5 +42,6 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFram
     """
     key_name, name = spare_name("_key", rows), spare_name("_match", rows)
     first, *others = table.columns
-    lookup = Lookup(table.select(first, F.struct(*others)).toDF(key_name, name), key_name)
+    with freeing_shuffles(rows.sparkSession):
+        lookup = Lookup(table.select(first, F.struct(*others)).toDF(key_name, name), key_name)
     return lookup.join(rows.withColumn(key_name, key)).drop(key_name), name

@@ -108,16 +108,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per distinct text. Only one that may have a partner has a prefix and shingles."""
-    return materialize(
-        map_counted_blocks(
-            docs,
-            lambda texts: _shingles(texts, similarity.shingle_words).values,
-            partial(_with_prefixes, similarity),
-            "node bigint, digest binary, first_id bigint, copies bigint, size bigint, "
-            "prefix array<bigint>, shingles binary",
-            _BYTES_PER_WORD,
-            similarity.block_bytes,
-        )
+    return map_counted_blocks(
+        docs,
+        lambda texts: _shingles(texts, similarity.shingle_words).values,
+        partial(_with_prefixes, similarity),
+        "node bigint, digest binary, first_id bigint, copies bigint, size bigint, "
+        "prefix array<bigint>, shingles binary",
+        _BYTES_PER_WORD,
+        similarity.block_bytes,
     )
 
 

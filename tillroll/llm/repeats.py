@@ -28,7 +28,6 @@ from tillroll.llm.columns import struct_of, text_digest, with_fields, with_match
 from tillroll.llm.minimizers import MAX_WINDOW, cut_into_pieces
 from tillroll.llm.suffix_array import anchored_factors
 from tillroll.llm.tasks import Columns, map_partitions, whole_groups
-from tillroll.scaling.reuse import materialize
 
 _SPAN = "digest binary, start int, end int"
 
@@ -78,16 +77,14 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
 def _with_cuts(docs: DataFrame, rule: RepeatRule) -> tuple[DataFrame, str]:
     """The rows with an array of the offsets at which their repeats start and end, and its name."""
-    stored = materialize(
-        map_counted_blocks(
-            docs,
-            lambda texts: cut_into_pieces(Lists.of_bytes(texts), rule.min_bytes).fingerprint,
-            partial(_shared_pieces, rule),
-            f"{_SPAN}, first_id bigint, copied boolean, "
-            "piece struct<data binary, anchor bigint, anchor_at int, hot boolean, n bigint>",
-            rule.min_bytes / 4,
-            rule.block_bytes,
-        )
+    stored = map_counted_blocks(
+        docs,
+        lambda texts: cut_into_pieces(Lists.of_bytes(texts), rule.min_bytes).fingerprint,
+        partial(_shared_pieces, rule),
+        f"{_SPAN}, first_id bigint, copied boolean, "
+        "piece struct<data binary, anchor bigint, anchor_at int, hot boolean, n bigint>",
+        rule.min_bytes / 4,
+        rule.block_bytes,
     )
     copied = stored.filter("copied").select("digest", "first_id", "copied")
     rows, name = with_match(docs, text_digest(), _cuts(stored, rule).join(copied, "digest", "full"))
