@@ -59,8 +59,10 @@ class LexiconAutomaton:
                 path.append(path[-1].children.setdefault(letter, _Node()))
             path[-1].terms.append(number)
             if term.is_stem:
-                ending = _Node(terms=[number], budget=term.edits)
+                ending = path[-1].any_ending or _Node()
                 path[-1].any_ending = ending.any_ending = ending
+                ending.terms.append(number)
+                path.append(ending)
             for node in path:
                 node.budget = max(node.budget, term.edits)
         self._forget()
