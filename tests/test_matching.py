@@ -78,6 +78,30 @@ def test_alternatives_are_exact_for_names_of_any_length(spark, tmp_path, subset_
     assert_matches_sql(found, statement("cheaper_alternatives"), folder)
 
 
+def test_long_names_that_differ_in_words_of_their_own(spark, tmp_path, either_way):
+    random = Random(9)
+    templates = [[f"w{n}" for n in range(first, first + 14)] for first in (0, 2, 4, 30)]
+    names = [
+        ["hamper", *random.choice(templates), *(f"lot{n}-{k}" for k in range(random.randrange(9)))]
+        for n in range(300)
+    ]
+    names += [[head, *reversed(rest)] for head, *rest in names[:100]]
+    ticket = stored(*(line(" ".join(name), str(random.randrange(1, 30))) for name in names))
+    folder = write_data_folder(tmp_path, silver_tickets=[ticket] * 3)
+    found = cheaper_alternatives(DataFolder(spark, folder).read("silver_tickets"))
+    assert_matches_sql(found, statement("cheaper_alternatives"), folder)
+
+
+def test_a_large_family_of_long_names_is_not_compared_pair_by_pair(spark, tmp_path):
+    family = " ".join(f"w{n}" for n in range(15))
+    lines = [line(f"{family} lot{n}", str(n + 1)) for n in range(30_000)]
+    tickets = [stored(*lines[at : at + 100]) for at in range(0, len(lines), 100)]
+    folder = write_data_folder(tmp_path, silver_tickets=tickets)
+    found = cheaper_alternatives(DataFolder(spark, folder).read("silver_tickets"), min_lines=1)
+    suggested = found.groupBy("alternative", "similarity").count()
+    assert tuples(suggested) == [(f"{family} lot0", 15 / 17, 29_999)]
+
+
 def test_long_baskets_count_in_full(spark, tmp_path):
     random = Random(8)
     sizes = [130, 129, 128, 65, 64, 100, *[6] * 200]

@@ -6,7 +6,8 @@ has a similarity from one half up to, but not including, one: equal words mean t
 Thousands of milks are all alike, so listing similar pairs would be quadratic. Instead each name
 is filed under the subsets of its words, only the cheapest under each subset are kept, and every
 product looks up its own subsets. That is exact, and linear in the number of products. The rare
-names with too many words for it go through an exact prefix-filter join.
+names with too many words for it are folded by shape, and only the shapes go through an exact
+prefix-filter join.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from tillroll.operators.tickets import priced_lines, with_doubles
 from tillroll.scaling.joins import Lookup
 from tillroll.scaling.medians import lower_medians
 from tillroll.scaling.reuse import materialize
+from tillroll.settings import shuffle_tasks
 
 # A name of this many distinct words is filed under 1486 subsets; a usual one, under 11.
 SUBSET_WORDS = 12
@@ -36,7 +38,6 @@ def cheaper_alternatives(
         .withColumn("words", evaluated_once(F.array_distinct(words(F.col("product_name")))))
         .filter(F.array_size("words") > 0)
         .select(
-            F.monotonically_increasing_id().alias("id"),
             "product_name",
             F.col("unit_price").alias("price"),
             F.get("words", 0).alias("head"),
@@ -46,7 +47,7 @@ def cheaper_alternatives(
     )
     candidates = _by_subsets(products.filter(F.col("length") <= subset_words))
     if not products.filter(F.col("length") > subset_words).isEmpty():
-        candidates = candidates.unionByName(_by_rare_words(products, subset_words))
+        candidates = candidates.unionByName(_by_shapes(products, subset_words))
 
     shared = 1 + F.array_size(F.array_intersect("rest", "offer.rest"))
     either = 1 + F.array_size(F.array_union("rest", "offer.rest"))
@@ -93,30 +94,95 @@ def _by_subsets(products: DataFrame) -> DataFrame:
     return found.select("product_name", "price", "rest", "offer")
 
 
-def _by_rare_words(products: DataFrame, subset_words: int) -> DataFrame:
+def _by_shapes(products: DataFrame, subset_words: int) -> DataFrame:
     """Candidates in which at least one name is long.
 
-    Names that share half of their words share one from the rarer half of each.
+    Two offers are kept per shape, because the cheapest may have just the words of the product.
     """
     in_reach = products.filter(2 * F.col("length") > subset_words)
-    spelt_out = in_reach.select("id", "price", "length", "head", F.explode("rest").alias("word"))
-    usage = Lookup(spelt_out.groupBy("head", "word").count(), "head", "word")
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
-    rare = materialize(
-        usage.join(spelt_out)
-        .withColumn("rarity", rarity)
-        .filter("rarity <= length DIV 2 + 1 AND count > 1")
-        .select("head", "word", F.struct("price", "id", "length").alias("one"))
+    worded = in_reach.withColumn("wording", _digest("head", "rest"))
+    wordings = _with_shapes(
+        worded.groupBy("wording", "head", "length").agg(F.min(_offer()).alias("offer"))
     )
-    long_names = rare.filter(F.col("one.length") > subset_words).withColumnRenamed("one", "other")
-    pairs = (
-        Lookup(long_names, "head", "word")
-        .join(rare, "inner")
-        .filter("one.price != other.price AND one.length / other.length BETWEEN 0.5 AND 2")
-        .select(F.greatest("one", "other")["id"], F.least("one", "other")["id"])
-        .toDF("id", "cheaper")
-        .distinct()
+    place = F.row_number().over(Window.partitionBy("shape").orderBy("offer"))
+    cheapest = materialize(
+        wordings.withColumn("place", place)
+        .filter("place <= 2")
+        .orderBy("offer.price", "offer.product_name")
+        .withColumn("rank", F.monotonically_increasing_id())
     )
-    offers = Lookup(in_reach.select("id", _offer()).toDF("cheaper", "offer"), "cheaper")
-    found = Lookup(in_reach, "id").join(offers.join(pairs))
+    partners = _cheapest_partners(cheapest.filter("place = 1"), subset_words)
+    choices = partners.union(cheapest.select("shape", "rank"))
+    offers = Lookup(cheapest.select("rank", "offer"), "rank").join(choices, costly=True)
+    shaped = Lookup(wordings.select("wording", "shape"), "wording").join(worded, "inner")
+    found = Lookup(offers, "shape").join(shaped, "inner")
     return found.select("product_name", "price", "rest", "offer")
+
+
+def _digest(*parts: str | Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(" ", *parts), 256))
+
+
+def _with_shapes(wordings: DataFrame) -> DataFrame:
+    """The wordings that may have a partner, with their ``shared`` later words, rarest first.
+
+    Those of one ``shape`` differ only in words that no other has, such as a batch number, so they
+    are equally similar to every other wording.
+    """
+    spelt_out = wordings.select("wording", "head", F.explode("offer.rest").alias("word"))
+    usage = Lookup(spelt_out.groupBy("head", "word").count().filter("count > 1"), "head", "word")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    shared = usage.join(spelt_out, "inner").groupBy("wording").agg(rarest_first.alias("shared"))
+    return materialize(
+        wordings.join(shared, "wording")
+        .filter("2 * (1 + size(shared)) >= length")
+        .withColumn("shape", _digest("head", F.col("length").cast("string"), "shared"))
+    )
+
+
+def _cheapest_partners(shapes: DataFrame, subset_words: int) -> DataFrame:
+    """For each ``shape`` and degree of similarity, the lowest ``rank`` among the other shapes.
+
+    Pairs are verified and aggregated in the task that forms them, so none is stored or shuffled.
+    """
+    members = materialize(
+        _cells(shapes, subset_words)
+        .join(shapes, "rank")
+        .select("cell", F.struct("length", "rank", "shape", "shared").alias("one"))
+        .repartition(shuffle_tasks(shapes.sparkSession), "one.rank")
+    )
+    long_names = members.filter(F.col("one.length") > subset_words).toDF("cell", "other")
+    one, other = F.col("one"), F.col("other")
+    common = 1 + F.array_size(F.array_intersect(one["shared"], other["shared"]))
+    both_ways = (
+        F.struct(asking["shape"].alias("shape"), offering["rank"].alias("rank"))
+        for asking, offering in ((one, other), (other, one))
+    )
+    return (
+        Lookup(long_names, "cell")
+        .join(members, "inner")
+        .filter((one < other) & (2 * one["length"] >= other["length"]))
+        .withColumn("similarity", common / (one["length"] + other["length"] - common))
+        .filter("similarity >= 0.5")
+        .select("similarity", F.inline(F.array(*both_ways)))
+        .groupBy("shape", "similarity")
+        .agg(F.min("rank").alias("rank"))
+        .drop("similarity")
+    )
+
+
+def _cells(shapes: DataFrame, subset_words: int) -> DataFrame:
+    """Each ``cell`` in which the shape of a ``rank`` meets others.
+
+    Names that share half of their words share one from the rarer half of each. Rare words of the
+    very same shapes make one cell, so two long names meet once and not once per word.
+    """
+    rare = F.slice("shared", 1, F.expr("size(shared) + 2 - int(ceil(length / 2))"))
+    filed = shapes.select("rank", "length", "head", F.explode(rare).alias("word"))
+    worthwhile = (F.count("*") > 1) & (F.max("length") > subset_words)
+    cells = (
+        filed.groupBy("head", "word")
+        .agg(F.bit_xor(F.xxhash64("rank")).alias("cell"), worthwhile.alias("worthwhile"))
+        .filter("worthwhile")
+    )
+    return Lookup(cells, "head", "word").join(filed, "inner").select("rank", "cell").distinct()
