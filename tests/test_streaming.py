@@ -15,6 +15,7 @@ from tests.comparison import assert_matches_sql
 from tillroll.jobs.ingest import Models
 from tillroll.operators.gold import compare_layers
 from tillroll.plans.sql import statement
+from tillroll.plans.streams import stream_gold_latest
 from tillroll.sources.layers import read_bronze, read_gold, read_silver
 from tillroll.sources.tables import TABLE_SCHEMAS, DataFolder, deliver, stream_inbox
 from tillroll.sources.topics import FolderTopic
@@ -24,7 +25,7 @@ from tillroll.streaming.categories import CategorizedLines
 from tillroll.streaming.monitors import FrequentProducts, WindowedSpend
 from tillroll.streaming.prices import LatestPrices, PriceDropAlerts
 from tillroll.streaming.queries import await_all
-from tillroll.streaming.replay import ascending_slices, replay
+from tillroll.streaming.replay import ascending_slices, equal_ranges, replay, replay_in_place
 from tillroll.streaming.sessions import UploadSessions
 from tillroll.streaming.timeouts import ExtractionWatch
 from tillroll.streaming.uploads import UploadIngest
@@ -82,6 +83,31 @@ def test_bronze_silver_and_gold(spark, tmp_path, data, rough_ride):
     assert tuples(read_bronze(spark, bronze)) == tuples(data.read("ticket_messages"))
 
 
+def test_a_replay_in_place_that_starts_again_after_a_crash(spark, tmp_path, data):
+    silver, gold = f"{tmp_path}/silver", f"{tmp_path}/gold"
+    history = data.read("ticket_messages")
+    slices = equal_ranges(history, "msg_offset", 3)
+    arrived = [slices[0], slices[0] | slices[1]]
+    for so_far, messages in zip(arrived, replay_in_place(data, "ticket_messages", slices)):
+        layers.process_tickets(messages, silver, gold, None, None)
+        stored = read_silver(spark, silver, with_origin=True)
+        assert tuples(stored, "msg_offset") == tuples(history.filter(so_far), "msg_offset")
+    forget_last_commits(tmp_path)
+    for messages in replay_in_place(data, "ticket_messages", slices):
+        layers.process_tickets(messages, silver, gold, None, None)
+    compared = compare_layers(read_silver(spark, silver), read_gold(spark, gold))
+    assert_matches_sql(compared, statement("process_ticket_stream"), data.path)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["gold", "silver"]
+
+
+def test_the_latest_gold_stays_when_its_replay_is_run_again(spark, tmp_path, data):
+    for crashed in (False, False, True):
+        if crashed:
+            forget_last_commits(tmp_path)
+        gold = stream_gold_latest(spark, data.path, str(tmp_path))
+        assert_matches_sql(gold, statement("stream_gold_latest"), data.path)
+
+
 @pytest.mark.parametrize(
     ("job", "source", "in_order", "result"),
     [

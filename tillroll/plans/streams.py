@@ -1,7 +1,7 @@
 """The streaming jobs, run over the stored history until they have caught up with it.
 
-Most jobs stream the table's files where they lie. Those that write gold or depend on the order of
-arrival get the history replayed in slices, and are stopped and resumed between slices.
+Most jobs stream the table's files where they lie; those that write gold are stopped and resumed on
+the way. Only jobs that depend on the order of arrival get a copy, sorted into micro-batches.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from tillroll.streaming.categories import CategorizedLines
 from tillroll.streaming.monitors import FrequentProducts, WindowedSpend
 from tillroll.streaming.prices import LatestPrices, PriceDropAlerts
 from tillroll.streaming.queries import await_all
-from tillroll.streaming.replay import ascending_slices, replay
+from tillroll.streaming.replay import ascending_slices, equal_ranges, replay, replay_in_place
 from tillroll.streaming.sessions import UploadSessions
 from tillroll.streaming.timeouts import ExtractionWatch
 from tillroll.streaming.uploads import UploadIngest
@@ -33,7 +33,7 @@ def process_ticket_stream(
     """Run silver and gold off one stream, with a restart, and set them side by side per shop."""
     out_dir = out_dir or work_folder(spark, "layers")
     silver, gold = f"{out_dir}/silver", f"{out_dir}/gold"
-    for messages in _messages_by_offset(spark, data_dir, out_dir, slices):
+    for messages in _messages_with_stops(spark, data_dir, slices):
         layers.process_tickets(messages, silver, gold, silver_interval=None, gold_interval=None)
     return compare_layers(read_silver(spark, silver), read_gold(spark, gold))
 
@@ -47,11 +47,12 @@ def stream_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def stream_gold_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream to a gold table that shows only the last micro-batch: the last month sent."""
-    out_dir = out_dir or work_folder(spark, "gold")
-    history = DataFolder(spark, data_dir).read("ticket_messages")
+    data, out_dir = DataFolder(spark, data_dir), out_dir or work_folder(spark, "gold")
+    history = data.read("ticket_messages", parsing=False)
     last_month = history.agg(F.trunc(F.to_date(F.max("sent_at")), "month")).first()[0]
     is_recent = F.col("sent_at") >= F.lit(last_month)
-    for messages in replay(history, [~is_recent, is_recent], f"{out_dir}/inbox"):
+    arrivals = [~is_recent, is_recent]
+    for messages in replay_in_place(data, "ticket_messages", arrivals, last_at_once=True):
         await_all(layers.start_gold(messages, f"{out_dir}/gold", interval=None, mode="latest"))
     return read_gold(spark, f"{out_dir}/gold")
 
@@ -61,7 +62,7 @@ def stream_gold_cumulative(
 ) -> DataFrame:
     """Stream to a gold table that covers every message so far, and return it."""
     out_dir = out_dir or work_folder(spark, "gold")
-    for messages in _messages_by_offset(spark, data_dir, out_dir, slices):
+    for messages in _messages_with_stops(spark, data_dir, slices):
         await_all(layers.start_gold(messages, f"{out_dir}/gold", interval=None))
     return read_gold(spark, f"{out_dir}/gold")
 
@@ -200,6 +201,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).stream("ticket_messages")
 
 
+def _messages_with_stops(spark: SparkSession, data_dir: str, slices: int) -> Iterator[DataFrame]:
+    data = DataFolder(spark, data_dir)
+    ranges = equal_ranges(data.read("ticket_messages", parsing=False), "msg_offset", slices)
+    return replay_in_place(data, "ticket_messages", ranges)
+
+
 def _messages_by_offset(
     spark: SparkSession, data_dir: str, out_dir: str, slices: int
 ) -> Iterator[DataFrame]:

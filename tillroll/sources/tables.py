@@ -90,6 +90,14 @@ def stream_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **op
     return spark.readStream.schema(schema).options(**options).parquet(f"{inbox}/[^_.]*")
 
 
+def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
+    """A Parquet file or folder as a stream: in batches of bounded size, or else all ``at_once``."""
+    options = {"maxFileAge": FILE_STREAM_OPTIONS["maxFileAge"]} if at_once else FILE_STREAM_OPTIONS
+    parent, slash, name = path.rpartition("/")
+    # The file source takes a single or a missing file only through a pattern, hence the braces.
+    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+
+
 def export_records(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder as JSON records, one per line, with null fields spelt out."""
     rows.write.option("ignoreNullFields", "false").json(path)
@@ -114,10 +122,5 @@ class DataFolder:
     def stream(self, table: str, parsing: bool = True) -> DataFrame:
         """A table as a stream of its files, oldest first, without copying it."""
         scan = self.read(table, parsing=False)
-        # The file source takes a single file only through a pattern, hence the braces.
-        files = (
-            self.spark.readStream.schema(TABLE_SCHEMAS[table])
-            .options(**FILE_STREAM_OPTIONS)
-            .parquet(f"{self.path}/{{{table}.parquet}}")
-        )
+        files = stream_files(self.spark, self.path_of(table), TABLE_SCHEMAS[table])
         return spread_for_parsing(files, scan) if parsing and table in _JSON_TABLES else files

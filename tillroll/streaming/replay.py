@@ -2,26 +2,61 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.folders import Folder
-from tillroll.sources.tables import BATCH_BYTES, deliver, scanned_bytes, stream_inbox
+from tillroll.folders import Folder, unique_name
+from tillroll.sources.tables import (
+    BATCH_BYTES,
+    TABLE_SCHEMAS,
+    DataFolder,
+    deliver,
+    scanned_bytes,
+    spread_for_parsing,
+    stream_files,
+    stream_inbox,
+)
 
 
 def ascending_slices(rows: DataFrame, column: str, at_least: int) -> list[Column]:
-    """Conditions that divide a stored table into consecutive ranges of an integer column.
+    """Enough :func:`equal_ranges` of a stored table to bring them to a micro-batch's size."""
+    return equal_ranges(rows, column, max(at_least, math.ceil(scanned_bytes(rows) / BATCH_BYTES)))
 
-    A large table gets as many ranges as it takes to bring them to the size of a micro-batch.
-    """
-    count = max(at_least, math.ceil(scanned_bytes(rows) / BATCH_BYTES))
+
+def equal_ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
+    """Conditions that divide rows into consecutive ranges of an integer column."""
     lowest, highest = (bound or 0 for bound in rows.agg(F.min(column), F.max(column)).first())
     ends = [lowest + (highest - lowest) * step // count for step in range(1, count + 1)]
     starts = [lowest, *(end + 1 for end in ends)]
     return [F.col(column).between(start, end) for start, end in zip(starts, ends)]
 
 
+def replay_in_place(
+    data: DataFolder, table: str, slices: Sequence[Column], last_at_once: bool = False
+) -> Iterator[DataFrame]:
+    """Yield a stream of a table's own files that holds one slice more each time. Nothing is copied.
+
+    Run the job to its end on each yielded stream. Every slice is a source with its own progress in
+    the job's checkpoint, and finds no files until its turn has come. It then arrives in
+    micro-batches of bounded size, or in a single one if it is the last and ``last_at_once``.
+
+    Each slice scans the row groups that its condition cannot rule out, so this suits a few slices.
+    The table and the slices must stay the same until the job has seen them all.
+    """
+    scan, nowhere = data.read(table, parsing=False), f"{data.path}/{unique_name('withheld')}"
+
+    def source(number: int, turn: int) -> DataFrame:
+        path = data.path_of(table) if number <= turn else nowhere
+        at_once = last_at_once and number == len(slices) - 1
+        return stream_files(data.spark, path, TABLE_SCHEMAS[table], at_once).filter(slices[number])
+
+    for turn in range(len(slices)):
+        sources = (source(number, turn) for number in range(len(slices)))
+        yield spread_for_parsing(reduce(lambda first, more: first.union(more), sources), scan)
+
+
 def replay(rows: DataFrame, slices: Sequence[Column], inbox: str) -> Iterator[DataFrame]:
     """Deliver one slice after another to the folder ``inbox``, yielding its stream each time.
 
