@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillroll.sources.tables import TABLE_SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run a query over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.execute(sql)
 
 
