@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batch boundaries, restarts and replayed batches."""
 
+import re
 import time
 from collections import Counter
 from datetime import timedelta
@@ -131,6 +132,25 @@ def test_dropping_resends(spark, tmp_path, data, rough_ride):
     assert_matches_sql(firsts, statement("stream_drop_resends"), data.path)
 
 
+def test_a_resend_is_dropped_after_the_clock_has_stepped_back(spark, tmp_path, send):
+    silver = tmp_path / "silver"
+
+    def run(messages) -> None:
+        await_all(layers.start_silver_without_resends(messages, str(silver), None))
+
+    run(send(message(1, line("milk", "1"))))
+    # The first batch is run again with a made-up time, as on a machine whose clock is far ahead.
+    log = silver / "_checkpoint" / "offsets" / "0"
+    ahead, n_times = re.subn(r'(?<="batchTimestampMs":)\d+', "9" * 13, log.read_text())
+    assert n_times == 1
+    log.write_text(ahead)
+    log.with_name(".0.crc").unlink(missing_ok=True)
+    forget_last_commits(tmp_path)
+    run(send())
+    run(send(message(2, line("milk", "1")), message(3, line("tea", "2"))))
+    assert tuples(read_silver(spark, str(silver), with_origin=True), "msg_offset") == [(1,), (3,)]
+
+
 def test_ingesting_uploads(spark, tmp_path, data, rough_ride):
     models = Models.recorded(data.read("extractor_replies"))
     topic = FolderTopic(f"{tmp_path}/topic")
