@@ -16,6 +16,7 @@ from tillroll.llm.quality import (
     jensen_shannon_distance,
     keep_good_documents,
     language_references,
+    word_histogram,
 )
 from tillroll.llm.queries import document_quality
 
@@ -72,6 +73,15 @@ def test_without_references_only_the_base_rules_decide(spark):
     assert assess_quality(nothing, language_references(nothing)).collect() == []
 
 
+def test_common_words_are_counted_only_as_whole_words(spark):
+    random, common = Random(5), ["a", "aa", "él", "的"]
+    texts = [random.choices([*common, "aaa", "ba", "l", "élan"], k=size) for size in range(40)]
+    rows = spark.createDataFrame([(words,) for words in texts], "words array<string>")
+    for words, found in rows.select("words", word_histogram(rows.words, F.lit(common))).collect():
+        expected = [words.count(word) for word in common]
+        assert found == [*expected, len(words) - sum(expected)]
+
+
 def test_the_distance(spark):
     p, q = np.array([0.5, 0.3, 0.2]), np.array([0.1, 0.1, 0.8])
     divergence = (p @ np.log2(2 * p / (p + q)) + q @ np.log2(2 * q / (p + q))) / 2

@@ -147,7 +147,7 @@ def _assessment(reference: Column, rules: QualityRules) -> Column:
             "n_repeat_words": _n_repeated_words(words),
         }
         compared = partial(_compared, F.size(words), max(rules.min_words, 1))
-        word_counts = _word_counts(words, reference["common_words"])
+        word_counts = word_histogram(words, reference["common_words"])
         return struct_of(
             **{name: count.cast("bigint") for name, count in counts.items()},
             chars=compared(classes, reference["char_shares"], rules.max_char_distance),
@@ -231,7 +231,7 @@ def _class_counts(text: Column) -> Column:
 
     def counted(unspaced: Column) -> Column:
         def with_plain(rest: Column) -> Column:
-            plain = F.array(_shrinkage(unspaced, rest), _shrinkage(text, unspaced))
+            plain = F.array(_bytes_lost(unspaced, rest), _bytes_lost(text, unspaced))
             others = by_class(rest, list(CHARACTER_CLASSES.values()))
             return F.zip_with(others, plain, lambda own, more: own + F.coalesce(more, F.lit(0)))
 
@@ -244,17 +244,31 @@ def _shrinkage(before: Column, after: Column) -> Column:
     return F.length(before) - F.length(after)
 
 
-def _word_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, followed by the number of other words."""
+def _bytes_lost(before: Column, after: Column) -> Column:
+    return F.octet_length(before) - F.octet_length(after)
 
-    def counted(found: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        return F.array_append(each, F.size(words) - F.size(found))
 
-    return let(
-        let(common, lambda known: F.filter(words, lambda word: F.array_contains(known, word))),
-        counted,
+def word_histogram(words: Column, common: Column) -> Column:
+    """How often each ``common`` word is among the ``words``, followed by the number of the others.
+
+    Words hold no ASCII white space. Those short enough to count are joined into one string, since
+    deleting a word from that is much cheaper than comparing it with each element of an array.
+    """
+
+    def marked(word: Column) -> Column:
+        return F.concat(F.lit("\t"), word, F.lit(" "))
+
+    def uses(line: Column, word: Column) -> Column:
+        deleted = _bytes_lost(line, F.replace(line, marked(word)))
+        return (deleted / F.octet_length(marked(word))).cast("int")
+
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    short = let(longest, lambda most: F.filter(words, lambda word: F.octet_length(word) <= most))
+    each = let(
+        marked(F.array_join(short, " \t")),
+        lambda line: F.transform(common, lambda word: uses(line, word)),
     )
+    return let(each, lambda counts: F.array_append(counts, F.size(words) - _sum(counts, "int")))
 
 
 def _n_duplicate_lines(text: Column) -> Column:
