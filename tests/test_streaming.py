@@ -18,7 +18,13 @@ from tillroll.operators.gold import compare_layers
 from tillroll.plans.sql import statement
 from tillroll.plans.streams import stream_gold_latest
 from tillroll.sources.layers import read_bronze, read_gold, read_silver
-from tillroll.sources.tables import TABLE_SCHEMAS, DataFolder, deliver, stream_inbox
+from tillroll.sources.tables import (
+    FILE_STREAM_OPTIONS,
+    TABLE_SCHEMAS,
+    DataFolder,
+    deliver,
+    stream_inbox,
+)
 from tillroll.sources.topics import FolderTopic
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import layers
@@ -101,6 +107,14 @@ def test_a_replay_in_place_that_starts_again_after_a_crash(spark, tmp_path, data
     assert sorted(path.name for path in tmp_path.iterdir()) == ["gold", "silver"]
 
 
+def test_the_last_month_arrives_at_once_from_many_files(spark, tmp_path, data, monkeypatch):
+    monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    data.read("ticket_messages").repartition(3).write.parquet(f"{tmp_path}/ticket_messages.parquet")
+    gold = stream_gold_latest(spark, str(tmp_path), str(tmp_path))
+    assert_matches_sql(gold, statement("stream_gold_latest"), data.path)
+    assert len(list(tmp_path.glob("gold/_checkpoint/commits/[0-9]*"))) == 3 + 1
+
+
 def test_the_latest_gold_stays_when_its_replay_is_run_again(spark, tmp_path, data):
     for crashed in (False, False, True):
         if crashed:
